@@ -1,0 +1,87 @@
+"""Folders on any file system that the cluster can reach."""
+
+from __future__ import annotations
+
+import os
+import re
+import tempfile
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """A folder, seen through the Hadoop file system that its path names."""
+
+    def __init__(self, spark: SparkSession, path: str | os.PathLike) -> None:
+        self.spark = spark
+        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        root = self._new_path(os.fspath(path))
+        self._files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.path: str = self._files.makeQualified(root).toString()
+
+    @classmethod
+    def scratch(cls, spark: SparkSession):
+        """A new folder that all executors share. It is removed when the application ends."""
+        folder = cls(spark, f"{_shared_root(spark)}/salesprep-{uuid.uuid4().hex}")
+        folder.create()
+        folder._files.deleteOnExit(folder._new_path(folder.path))
+        return folder
+
+    def path_of(self, name: str) -> str:
+        """The path of an entry."""
+        return f"{self.path}/{name}"
+
+    def subfolder(self, name: str):
+        """A folder of the same kind inside this one."""
+        return type(self)(self.spark, self.path_of(name))
+
+    def create(self) -> None:
+        """Make the folder if it does not exist."""
+        self._files.mkdirs(self._new_path(self.path))
+
+    def has(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._files.exists(self._new_path(self.path_of(name)))
+
+    def size_of(self, name: str) -> int:
+        """The length of a file in bytes."""
+        return self._files.getFileStatus(self._new_path(self.path_of(name))).getLen()
+
+    def numbered(self, label: str) -> list[int]:
+        """The numbers n of the entries named ``label=n``, in ascending order."""
+        root = self._new_path(self.path)
+        entries = self._files.listStatus(root) if self._files.exists(root) else []
+        found = [re.fullmatch(rf"{label}=(-?\d+)", entry.getPath().getName()) for entry in entries]
+        return sorted(int(match[1]) for match in found if match)
+
+    def move_in(self, path: str, name: str) -> None:
+        """Rename ``path`` to an entry of this folder, which must not exist yet."""
+        target = self.path_of(name)
+        if self.has(name) or not self._files.rename(self._new_path(path), self._new_path(target)):
+            raise OSError(f"cannot rename {path} to {target}")
+
+    def publish(self, name: str, write: Callable[[str], object]) -> None:
+        """Create an entry all at once, unless an earlier run has done so.
+
+        ``write`` fills a hidden path, which is then renamed. Readers see the whole entry or
+        none, and nothing that exists is ever overwritten.
+        """
+        if not self.has(name):
+            staging = self.path_of(f"_staging-{uuid.uuid4().hex}")
+            write(staging)
+            self.move_in(staging, name)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="salesprep-"))
+    return context.getCheckpointDir()

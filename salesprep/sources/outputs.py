@@ -1,0 +1,79 @@
+"""Writing results so that a stopped job can be run again.
+
+An output folder belongs to one run of one job. Its tables appear whole or not at all, and a
+table that is there is not computed again, so running the job again with the same folder
+resumes it. Use a new folder for new inputs or parameters.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+from salesprep.execution import side_by_side
+from salesprep.functions.columns import named
+from salesprep.sources.folders import Folder
+
+# A table, or a function that builds it. Pass a function if building already runs Spark jobs,
+# so that a resumed run skips those too.
+Rows = DataFrame | Callable[[], DataFrame]
+
+
+class Output(Folder):
+    """The folder that holds the Parquet tables of one run."""
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str | None) -> Output:
+        """The named folder or, without a path, one that lasts as long as the application."""
+        return cls.scratch(spark) if path is None else cls(spark, path)
+
+    def read(self, name: str) -> DataFrame:
+        """A stored table."""
+        return self.spark.read.parquet(self.path_of(name))
+
+    def table(self, name: str, rows: Rows) -> DataFrame:
+        """The stored table of this name, built and written first if it is not there."""
+        if self.has(name):
+            return self.read(name)
+        df = _built(rows)
+        self.publish(name, df.write.parquet)
+        return self.spark.read.schema(df.schema).parquet(self.path_of(name))
+
+    def tables(self, **tables: Rows) -> dict[str, DataFrame]:
+        """Like ``table`` for several independent tables, which are written at the same time."""
+        writes = [partial(self.table, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, side_by_side(self.spark, *writes)))
+
+    def tables_by(self, name: str, rows: Rows, column: str, values: Sequence[str]) -> DataFrame:
+        """Like ``table``, but stored as one table ``name/value`` for each value of a column.
+
+        All of them are written in one pass and appear together. The result is their union.
+        """
+
+        def write(path: str) -> None:
+            df, staging = _built(rows), Folder(self.spark, path)
+            df.withColumn("table", named(column)).write.partitionBy("table").parquet(path)
+            for value in values:
+                if staging.has(f"table={value}"):
+                    staging.move_in(staging.path_of(f"table={value}"), value)
+                else:
+                    df.limit(0).write.parquet(staging.path_of(value))
+
+        self.publish(name, write)
+        return self.spark.read.parquet(*[self.path_of(f"{name}/{value}") for value in values])
+
+
+def _built(rows: Rows) -> DataFrame:
+    return rows if isinstance(rows, DataFrame) else rows()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut a table's lineage by writing it to shared storage, where no lost executor harms it."""
+    return Output.scratch(df.sparkSession).table("rows", df)
+
+
+def union_all(tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all the tables, with nulls in the columns that a table lacks."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
