@@ -78,3 +78,12 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     if not any(_can_be_nan(df, name) for name in df.columns):
         return df
     return df.selectExpr(*[f"{present_sql(df, name)} AS {quoted(name)}" for name in df.columns])
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value as the output of a generator, for use as a column of its own.
+
+    Spark pushes a filter through a projection by copying the projected expressions into it,
+    once for each mention. It cannot push a filter through the generator that feeds it.
+    """
+    return F.explode(F.array(value))

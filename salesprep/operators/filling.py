@@ -5,14 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesprep.functions.columns import (
-    as_names,
-    number,
-    numeric_columns,
-    present,
-    present_sql,
-    quoted_all,
-)
+from salesprep.functions.columns import as_names, number, numeric_columns, present, quoted_all
 from salesprep.operators.fitted import FITTED, Fitted, statistic
 from salesprep.operators.ordering import ALL_ROWS, EARLIER, SO_FAR
 from salesprep.operators.series import CHUNK, ChunkedSeries, Series
@@ -82,38 +75,47 @@ def _fill(
         return df
 
     chunks = series.chunked(df)
-    # A frame that runs to the end of the partition is quadratic in Spark, so a backward fill
-    # is a running frame over the reversed order. After a forward fill, only gaps before a
-    # chunk's first value remain, and that value is the same for all of them.
-    within = chunks.within_chunk(reverse=directions[0] == BACKWARD)
-    lookups = [(F.last, within.rowsBetween(*SO_FAR)), (F.first, within.rowsBetween(*ALL_ROWS))]
-    values = [present(df, name) for name in columns]
-    nearby, sources = {}, {name: [] for name in columns}
-    for direction, (pick, frame) in zip(directions, lookups):
-        for index, name in enumerate(columns):
-            nearby[f"_{direction}_{index}"] = pick(values[index], ignorenulls=True).over(frame)
-            sources[name].append(f"_{direction}_{index}")
-            if chunks.has_cuts:
-                sources[name].append(f"_carried_{direction}_{index}")
-
-    filled = chunks.label(df).withColumns(nearby)
+    filled = _with_nearest_in_chunk(df, chunks, columns, directions)
+    origins = ["near"]
     if chunks.has_cuts:
         filled = chunks.attach(filled, _carried_values(df, chunks, columns, directions))
-    first_found = {name: F.expr(f"coalesce({', '.join(sources[name])})") for name in columns}
+        origins.append("carried")
+    first_found = {
+        name: F.coalesce(*[f"_{origin}_{way}_{index}" for way in directions for origin in origins])
+        for index, name in enumerate(columns)
+    }
     return filled.withColumns(first_found).selectExpr(*quoted_all(df.columns))
 
 
+def _with_nearest_in_chunk(
+    df: DataFrame, chunks: ChunkedSeries, columns: Sequence[str], directions: Sequence[str]
+) -> DataFrame:
+    """Add the value that each direction finds for each column inside the row's own chunk.
+
+    A frame that runs to the end of the partition is quadratic in Spark, so a backward fill is
+    a running frame over the reversed order. After a forward fill, only gaps before a chunk's
+    first value remain, and that value is the same for all of them.
+    """
+    within = chunks.within_chunk(reverse=directions[0] == BACKWARD)
+    lookups = [(F.last, within.rowsBetween(*SO_FAR)), (F.first, within.rowsBetween(*ALL_ROWS))]
+    nearest = {
+        f"_near_{way}_{index}": pick(present(df, name), ignorenulls=True).over(frame)
+        for way, (pick, frame) in zip(directions, lookups)
+        for index, name in enumerate(columns)
+    }
+    is_last = F.isnull(F.lead(F.lit(0)).over(within))
+    return chunks.label(df).withColumns(nearest | {"_is_last": is_last})
+
+
 def _carried_values(
     df: DataFrame, chunks: ChunkedSeries, columns: Sequence[str], directions: Sequence[str]
 ) -> DataFrame:
     """For each chunk, the values that reach it from other chunks, even across all-null ones."""
-    edges, carried = [], []
-    for direction in directions:
-        at_edge = "max_by" if direction == FORWARD else "min_by"
-        others = chunks.across_chunks(reverse=direction == BACKWARD).rowsBetween(*EARLIER)
-        for index, name in enumerate(columns):
-            value, edge = present_sql(df, name), f"_carried_{direction}_{index}"
-            edges.append(F.expr(f"{at_edge}({value}, nvl2({value}, _sort_key, NULL)) AS {edge}"))
-            carried.append(F.last(edge, ignorenulls=True).over(others).alias(edge))
-    summary = chunks.summarise(df.withColumn("_sort_key", chunks.sort_key()), *edges)
-    return summary.select(*quoted_all(chunks.keys), CHUNK, *carried)
+    edges = _with_nearest_in_chunk(chunks.cut_rows(df), chunks, columns, directions)
+    carried = []
+    for way in directions:
+        others = chunks.across_chunks(reverse=way == BACKWARD).rowsBetween(*EARLIER)
+        for index in range(len(columns)):
+            edge = F.last(f"_near_{way}_{index}", ignorenulls=True)
+            carried.append(edge.over(others).alias(f"_carried_{way}_{index}"))
+    return edges.where("_is_last").select(*quoted_all(chunks.keys), CHUNK, *carried)

@@ -31,7 +31,8 @@ def with_offsets(
             {"_before_chunk": F.lit(0).cast("long"), "_in_chunk": unknown, "_in_series": unknown}
         )
     across = chunks.across_chunks()
-    offsets = chunks.summarise(df, F.sum(weight).alias("_in_chunk")).withColumns(
+    by_chunk = chunks.label(chunks.cut_rows(df)).groupBy(*quoted_all(chunks.keys), CHUNK)
+    offsets = by_chunk.agg(F.sum(weight).alias("_in_chunk")).withColumns(
         {
             "_before_chunk": F.sum("_in_chunk").over(across.rowsBetween(*EARLIER)),
             "_in_series": F.sum("_in_chunk").over(across.rowsBetween(*ALL_ROWS)),

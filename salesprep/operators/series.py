@@ -27,7 +27,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesprep import sizing
-from salesprep.functions.columns import as_names, named, quoted, quoted_all, require_columns
+from salesprep.functions.columns import (
+    as_names,
+    computed_once,
+    quoted,
+    quoted_all,
+    require_columns,
+)
 from salesprep.functions.literals import from_text, to_text
 from salesprep.operators.joins import join_on
 
@@ -43,6 +49,10 @@ SAMPLES_PER_CHUNK = 64
 # A chunk holds at least this many rows for each row that it borrows from its neighbours.
 ROWS_PER_BORROWED_ROW = 12
 
+# From the marks that a row has passed: its own chunk, and the chunks beside the nearest cut.
+HOME_CHUNK = "(_passed + 1) DIV 3"
+BOTH_SIDES = "array(_passed DIV 3, _passed DIV 3 + 1)"
+
 
 @dataclass(frozen=True)
 class Series:
@@ -88,93 +98,96 @@ class Series:
         """Choose cuts for the long series of ``df``, at the cost of a count and a narrow scan.
 
         ``back`` and ``ahead`` are the rows that a frame reads before and after its own row.
-        The result is a ``Series`` too: pass it on, and fills and positions reuse its cuts.
+        Operators call this themselves. To spare several of them the scan, pass them the result,
+        which is valid for any table that still has all the rows of ``df``.
         """
         require_columns(df, self.columns)
+        uncut = ChunkedSeries(self.keys, self.order)
         if self.short:
-            return ChunkedSeries(self.keys, self.order, short=True)
+            return uncut
         total = df.count()
         stride = max(SAMPLES_PER_CHUNK, ROWS_PER_BORROWED_ROW * (back + ahead))
         most_chunks = max(1, min(MAX_CHUNKS, MAX_SAMPLE_ROWS // stride))
         rows = max(sizing.chunk_rows(df.sparkSession, total), math.ceil(total / most_chunks))
         if total <= rows:
-            return ChunkedSeries(self.keys, self.order)
+            return uncut
         stride = max(min(stride, rows), back + ahead)
 
         sample = df.select(*quoted_all(self.columns)).sample(min(1.0, stride / rows), seed=0)
-        by_series = sample.repartition(*quoted_all(self.keys) or [1])
+        cuts = self._every_nth(sample, stride, back, ahead)
+        in_order = F.sort_array(F.flatten(F.collect_list("marks")))
+        marks, series = cuts.agg(F.transform(in_order, to_text), F.collect_set("series")).first()
+        return ChunkedSeries(
+            self.keys, self.order, marks, cuts.schema["marks"].dataType, series, (back, ahead)
+        )
+
+    def _every_nth(self, sample: DataFrame, stride: int, back: int, ahead: int) -> DataFrame:
+        """The three ``marks`` of each cut, and the fingerprint of its ``series``."""
         key, in_order = self.sort_key(), self.window()
         around = F.array(F.lag(key, back).over(in_order), key, F.lead(key, ahead).over(in_order))
-        candidates = by_series.distinct().select(
-            _fingerprint(self.keys).alias("series"),
-            F.row_number().over(in_order).alias("place"),
-            around.alias("marks"),
-        )
-        all_marks = F.sort_array(F.flatten(F.collect_list("marks")))
-        cuts = (
-            candidates.where(f"(place - 1) % {stride} = 0 AND place > 1 AND marks[2] IS NOT NULL")
-            .agg(
-                F.collect_set("series").alias("series"),
-                F.size(all_marks).alias("mark_count"),
-                to_text(all_marks).alias("marks"),
+        return (
+            sample.repartition(*quoted_all(self.keys) or [1])
+            .distinct()
+            .select(
+                _fingerprint(self.keys).alias("series"),
+                F.row_number().over(in_order).alias("place"),
+                around.alias("marks"),
             )
-            .first()
+            .where(f"(place - 1) % {stride} = 0 AND place > 1 AND marks[2] IS NOT NULL")
         )
-        if not cuts.series:
-            return ChunkedSeries(self.keys, self.order)
-        marks = from_text(cuts.marks, candidates.schema["marks"].dataType)
-        return ChunkedSeries(self.keys, self.order, marks, cuts.mark_count, tuple(cuts.series))
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True, eq=False, repr=False)
 class ChunkedSeries(Series):
     """A series definition with its cuts. ``CHUNK`` is null in the series that stay whole."""
 
-    marks: Column | None = None
-    mark_count: int = 0
-    cut_fingerprints: tuple[int, ...] = ()
+    marks: Sequence[str] = ()
+    marks_type: ArrayType | None = None
+    cut_fingerprints: Sequence[int] = ()
+    reach: tuple[int, int] = (0, 0)
 
     @property
     def has_cuts(self) -> bool:
         """Whether any series is cut."""
-        return self.mark_count > 0
+        return bool(self.marks)
 
     def chunked(self, df: DataFrame, back: int = 0, ahead: int = 0) -> ChunkedSeries:
-        """Keep these cuts, unless rows must be borrowed: that needs marks from ``df`` itself."""
-        return super().chunked(df, back, ahead) if back or ahead else self
+        """Keep these cuts, unless their marks lie too close together for the frames."""
+        if self.has_cuts and (back > self.reach[0] or ahead > self.reach[1]):
+            return super().chunked(df, back, ahead)
+        return self
 
     def within_chunk(self, reverse: bool = False) -> WindowSpec:
         """The window over the rows of each chunk."""
         return self.window(CHUNK, reverse=reverse)
 
     def across_chunks(self, reverse: bool = False) -> WindowSpec:
-        """The window over the rows of ``summarise``: one for each chunk of a series."""
+        """The window over a summary that has one row for each chunk of a series."""
         return Series(self.keys, CHUNK).window(reverse=reverse)
 
+    def cut_rows(self, df: DataFrame) -> DataFrame:
+        """The rows of the series that are cut."""
+        return df.where(self._is_cut())
+
     def label(self, df: DataFrame) -> DataFrame:
         """Add each row's ``CHUNK``."""
         if not self.has_cuts:
             return df.withColumn(CHUNK, F.lit(None).cast("long"))
-        return df.withColumn(CHUNK, F.floor((self._marks_passed() + 1) / 3))
+        located = self._with_marks_passed(df)
+        return located.withColumn(CHUNK, computed_once(F.expr(HOME_CHUNK))).drop("_passed")
 
     def label_and_lend(self, df: DataFrame) -> DataFrame:
         """Like ``label``, and give a ``BORROWED`` copy of rows near a cut to its other side."""
         if not self.has_cuts:
             return self.label(df).withColumn(BORROWED, F.lit(False))
-        home = "(_passed + 1) DIV 3"
-        both_sides = "array(_passed DIV 3, _passed DIV 3 + 1)"
+        chunks = f"if(_passed % 3 > 0, {BOTH_SIDES}, array({HOME_CHUNK}))"
         return (
-            df.withColumn("_passed", self._marks_passed())
-            .withColumn(CHUNK, F.expr(f"explode(if(_passed % 3 > 0, {both_sides}, array({home})))"))
-            .withColumn(BORROWED, F.expr(f"NOT {CHUNK} <=> {home}"))
+            self._with_marks_passed(df)
+            .withColumn(CHUNK, F.explode(F.expr(chunks)))
+            .withColumn(BORROWED, F.expr(f"NOT {CHUNK} <=> {HOME_CHUNK}"))
             .drop("_passed")
         )
 
-    def summarise(self, df: DataFrame, *aggregates: Column) -> DataFrame:
-        """Aggregate each chunk of the series that are cut. The result has one row per chunk."""
-        cut_rows = self.label(df.where(self._is_cut()))
-        return cut_rows.groupBy(*quoted_all(self.keys), CHUNK).agg(*aggregates)
-
     def attach(self, labelled: DataFrame, summary: DataFrame) -> DataFrame:
         """Give each row its chunk's summary. ``MAX_CHUNKS`` bounds what is broadcast."""
         return join_on(labelled, F.broadcast(summary), [*self.keys, CHUNK])
@@ -182,21 +195,21 @@ class ChunkedSeries(Series):
     def _is_cut(self) -> Column:
         return _fingerprint(self.keys).isin(*self.cut_fingerprints)
 
-    def _marks_passed(self) -> Column:
-        """How many marks lie at or before the row, found by binary search."""
-        steps = F.lit([2**power for power in reversed(range(self.mark_count.bit_length()))])
-
-        def search(key: Column) -> Column:
-            def advance(passed: Column, step: Column) -> Column:
-                reached = F.try_element_at(self.marks, passed + step) <= key
-                return F.when(reached, passed + step).otherwise(passed)
+    def _with_marks_passed(self, df: DataFrame) -> DataFrame:
+        """Add ``_passed``, the number of marks at or before the row, by binary search.
 
-            return F.aggregate(steps, F.lit(0), advance)
-
-        # The one-element array builds the sort key once for the row, not once for each step.
-        return F.when(self._is_cut(), F.transform(F.array(self.sort_key()), search)[0])
+        Each step finds one more bit of that number and holds only the marks that it can meet.
+        As a chain of projections the search is compiled, whereas a fold would be interpreted.
+        """
+        df = df.withColumns({"_key": self.sort_key(), "_passed": F.when(self._is_cut(), 0)})
+        for bit in reversed(range(len(self.marks).bit_length())):
+            midpoints = self.marks[2**bit - 1 :: 2 ** (bit + 1)]
+            midpoint = F.get(from_text(f"[{','.join(midpoints)}]", self.marks_type), "_passed")
+            next_bit = F.when(midpoint <= F.col("_key"), 1).otherwise(0)
+            df = df.withColumn("_passed", F.expr("2 * _passed") + next_bit)
+        return df.drop("_key")
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:
     """A hash of the series keys. A collision only makes a short series take the long route."""
-    return F.xxhash64(F.lit(0), *[named(key) for key in keys])
+    return F.xxhash64(F.lit(0), *quoted_all(keys))

@@ -5,13 +5,11 @@ into *records*, and ``check_records`` types them. Every file has a record number
 even if it is empty, so that findings about a whole file have a row to stand on.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesprep import sizing
-from salesprep.functions.columns import quoted, quoted_all
+from salesprep.functions.columns import computed_once, quoted, quoted_all
 from salesprep.functions.csv_text import split_fields, split_records, typed_sql, value_sql
 from salesprep.sources.catalog import Table
 
@@ -48,7 +46,7 @@ def split_files(files: DataFrame) -> DataFrame:
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add the ``fields`` of each ``record``."""
-    return records.withColumn("fields", _computed_once(split_fields(F.col("record"))))
+    return records.withColumn("fields", computed_once(split_fields(F.col("record"))))
 
 
 def check_records(records: DataFrame, *tables: Table) -> DataFrame:
@@ -90,7 +88,7 @@ def check_records(records: DataFrame, *tables: Table) -> DataFrame:
         .withColumns({text: F.expr(value_sql(text)) for text in texts.values()})
         .withColumns({name: F.expr(typed_sql(texts[name], kind)) for name, kind in types.items()})
         .withColumns({"_unfit": F.concat_ws(", ", *unfit), "_absent": F.concat_ws(", ", *absent)})
-        .withColumn("_verdict", _computed_once(F.expr(verdict)))
+        .withColumn("_verdict", computed_once(F.expr(verdict)))
         .selectExpr(
             *FILE_COLUMNS,
             "record_number",
@@ -103,11 +101,6 @@ def check_records(records: DataFrame, *tables: Table) -> DataFrame:
     )
 
 
-def _computed_once(value: Column) -> Column:
-    """The value as the output of a generator, so that later filters cannot copy the expression."""
-    return F.explode(F.array(value))
-
-
 def reject_missing_keys(checked: DataFrame, table: Table) -> DataFrame:
     """Also reject the sound records that lack a part of the table's key."""
     gaps = F.concat_ws(", ", *[F.when(F.isnull(quoted(key)), key) for key in table.key])

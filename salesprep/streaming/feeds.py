@@ -11,9 +11,9 @@ from salesprep.operators.fitted import FITTED, Fitted, statistic
 from salesprep.sources.deliveries import BINARY_FILE_SCHEMA, FILES_TABLE, describe_files
 from salesprep.sources.folders import Folder
 
-MIN_BATCHES = 3
+MIN_BATCHES = 2
 MAX_BATCHES = 1_000
-ROWS_PER_BATCH = 500_000_000
+BATCH_ROWS_PER_CORE = 500_000
 
 
 def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -85,7 +85,8 @@ class ArrivalFeed:
         total = rows.count()
         if not total:
             return
-        batches = max(self.min_batches, min(MAX_BATCHES, math.ceil(total / ROWS_PER_BATCH)))
+        batch_rows = BATCH_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+        batches = max(self.min_batches, min(MAX_BATCHES, math.ceil(total / batch_rows)))
         shares = [(index + 1) / batches for index in range(batches)]
         ends = Fitted(rows.agg(F.percentile_approx(arrival, shares, 100 * batches).alias("ends")))
         batch = last + 1 + F.size(F.filter(statistic("ends"), lambda end: end < arrival))
