@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from salesprep import plans
 from salesprep.session import build_session
-from salesprep.sources.outputs import Output
+from salesprep.storage.outputs import Output
 
 Job = Callable[..., DataFrame]
 

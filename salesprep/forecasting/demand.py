@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesprep.forecasting.relative import clipped, stored_model, uplift
 from salesprep.operators.samples import LOOKAHEAD, LOOKBACK, consecutive_runs
 from salesprep.operators.series import Series
-from salesprep.sources.outputs import Output
+from salesprep.storage.outputs import Output
 
 RECENT_ROWS = 7
 # This many inputs at each end, the returns and the bulk orders, are left out of the level.
@@ -29,20 +29,15 @@ def describe_samples(sales: DataFrame, series: Series) -> DataFrame:
         {"quantity": F.col("quantity").cast("double"), "discount": clipped(F.col("discount"), 1.0)}
     )
     runs = consecutive_runs(days, series, ["date", "discount", "quantity"], LOOKBACK + LOOKAHEAD)
-    ranked = runs.withColumns(
-        {
-            "inputs": F.sort_array(F.slice("run.quantity", 1, LOOKBACK)),
-            "last": F.sort_array(F.slice("run.quantity", LOOKBACK - RECENT_ROWS + 1, RECENT_ROWS)),
-            "discounts": F.slice("run.discount", 1, LOOKBACK),
-        }
-    ).withColumn("level", _mean_of("inputs", range(TRIMMED_ROWS, LOOKBACK - TRIMMED_ROWS)))
-    recent = uplift(_mean_of("last", range(1, RECENT_ROWS - 1)), F.col("level"))
-    return ranked.select(
+    inputs = F.slice("run.quantity", 1, LOOKBACK)
+    last = F.slice("run.quantity", LOOKBACK - RECENT_ROWS + 1, RECENT_ROWS)
+    recent = uplift(_trimmed_mean(last, RECENT_ROWS, 1), F.col("level"))
+    return runs.withColumn("level", _trimmed_mean(inputs, LOOKBACK, TRIMMED_ROWS)).select(
         *series.keys,
         "sample_id",
         "level",
         clipped(recent, RECENT_LIMIT).alias("recent"),
-        _mean_of("discounts", range(LOOKBACK)).alias("usual_discount"),
+        (_sum(F.slice("run.discount", 1, LOOKBACK)) / LOOKBACK).alias("usual_discount"),
         F.slice("run", LOOKBACK + 1, LOOKAHEAD).alias("targets"),
     )
 
@@ -84,6 +79,10 @@ def _inputs(target: Column) -> dict[str, Column]:
     return dict(zip(INPUTS, values + [(weekday == day).cast("int") for day in range(1, 7)]))
 
 
-def _mean_of(array: str, places: range) -> Column:
-    """Spelled out, the sum is compiled; a fold over the array would be interpreted."""
-    return F.expr(" + ".join(f"{array}[{place}]" for place in places)) / len(places)
+def _trimmed_mean(values: Column, length: int, trimmed: int) -> Column:
+    kept = length - 2 * trimmed
+    return _sum(F.slice(F.sort_array(values), trimmed + 1, kept)) / kept
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.execution import cached
-from salesprep.sources.outputs import Output
+from salesprep.storage.outputs import Output
 
 RIDGE = 1e-3
 

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.forecasting.relative import clipped, stored_model, uplift
+from salesprep.functions.columns import computed_once
 from salesprep.functions.dates import on_circle
 from salesprep.operators.joins import join_on
 from salesprep.operators.ordering import last_rows
 from salesprep.operators.series import Series
 from salesprep.sources.catalog import MARKDOWNS
-from salesprep.sources.outputs import Output
+from salesprep.storage.outputs import Output
 
 # With one row per date, the calendar bounds the length of a series.
 WEEKS = Series(("store", "dept"), "date", short=True)
@@ -67,10 +68,9 @@ def level_of(history: Column) -> Column:
 
 def train(weeks: DataFrame, out: Output) -> LinearRegressionModel:
     """Fit on weeks that have a ``history``, and store the model as ``weekly_model``."""
-    history = F.col("history")
     examples = (
-        weeks.withColumns(_history_inputs(history) | _week_inputs())
-        .withColumn("uplift", uplift(F.col("weekly_sales"), level_of(history)))
+        _with_inputs(weeks)
+        .withColumn("uplift", uplift(F.col("weekly_sales"), F.col("level")))
         .where(F.col("uplift").between(*PLAUSIBLE_UPLIFT))
         .selectExpr("dept", *HISTORY_INPUTS, *WEEK_INPUTS, "uplift", "1 AS weight")
     )
@@ -79,12 +79,8 @@ def train(weeks: DataFrame, out: Output) -> LinearRegressionModel:
 
 def predict(model: LinearRegressionModel, weeks: DataFrame) -> DataFrame:
     """Add ``predicted``, one step ahead of each week's ``history``."""
-    history = F.col("history")
-    scored = model.transform(
-        _vectorise(weeks.withColumns(_history_inputs(history) | _week_inputs()))
-    )
-    predicted = level_of(history) * (1 + F.col("predicted_uplift"))
-    return scored.select(*weeks.columns, predicted.alias("predicted"))
+    scored = model.transform(_vectorise(_with_inputs(weeks)))
+    return scored.selectExpr(*weeks.columns, "level * (1 + predicted_uplift) AS predicted")
 
 
 def forecast(model: LinearRegressionModel, latest: DataFrame, future: DataFrame) -> DataFrame:
@@ -100,10 +96,12 @@ def forecast(model: LinearRegressionModel, latest: DataFrame, future: DataFrame)
     )
 
     def extend(known: Column, week: Column) -> Column:
-        history = _tail(known, HISTORY_WEEKS)
-        inputs = _history_inputs(history).values()
-        momentum = sum(value * float(weight) for value, weight in zip(inputs, model.coefficients))
-        return F.array_append(known, level_of(history) * (1 + week["predicted_uplift"] + momentum))
+        def next_week(level: Column) -> Column:
+            inputs = _history_inputs(_tail(known, HISTORY_WEEKS), level).values()
+            momentum = sum(x * float(weight) for x, weight in zip(inputs, model.coefficients))
+            return level * (1 + week["predicted_uplift"] + momentum)
+
+        return F.concat(known, F.transform(F.array(level_of(known)), next_week))
 
     return (
         join_on(ahead, latest, WEEKS.keys, "inner")
@@ -114,8 +112,13 @@ def forecast(model: LinearRegressionModel, latest: DataFrame, future: DataFrame)
     )
 
 
-def _history_inputs(history: Column) -> dict[str, Column]:
-    level = level_of(history)
+def _with_inputs(weeks: DataFrame) -> DataFrame:
+    history = F.col("history")
+    levelled = weeks.withColumn("level", computed_once(level_of(history)))
+    return levelled.withColumns(_history_inputs(history, F.col("level")) | _week_inputs())
+
+
+def _history_inputs(history: Column, level: Column) -> dict[str, Column]:
     values = [*[F.try_element_at(history, F.lit(-lag)) for lag in LAGS], _median(history)]
     return {
         name: clipped(uplift(value, level), LAG_LIMIT)

@@ -49,14 +49,13 @@ _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def without_byte_order_mark(text: Column) -> Column:
-    """The text without a leading byte-order mark."""
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-
-
 def split_records(content: Column) -> Column:
     """The records of a file. Line breaks inside quotes stay; empty lines outside them go."""
-    return F.regexp_extract_all(without_byte_order_mark(content), F.lit(_RECORD), 0)
+    has_mark = content.startswith(BYTE_ORDER_MARK)
+    text = F.when(has_mark, F.substr(content, F.lit(2))).otherwise(content)
+    with_quotes = F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.when(content.contains('"'), with_quotes).otherwise(F.array_remove(lines, ""))
 
 
 def split_fields(record: Column) -> Column:

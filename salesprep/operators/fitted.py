@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesprep.functions.columns import quoted_all
 from salesprep.functions.literals import from_text, to_text
 from salesprep.operators.joins import join_on
+from salesprep.storage.outputs import materialize
 
 FITTED = "_fitted"
 
@@ -20,10 +21,12 @@ class Fitted:
 
     Statistics come from an ordinary aggregation and go back by a join, never through a window
     over the group, so a group that holds most of the table costs no more than many small ones.
+    They are computed once, on first use. ``stored`` says that the table is read from files.
     """
 
     table: DataFrame
     by: Sequence[str] = ()
+    stored: bool = False
 
     @property
     def statistics(self) -> list[str]:
@@ -34,20 +37,28 @@ class Fitted:
         """Add the struct ``FITTED``, whose fields ``statistic`` reads; null in unknown groups."""
         if not self.by:
             return df.withColumn(FITTED, self._constant)
-        return join_on(df, self._packed, self.by)
-
-    @property
-    def _packed(self) -> DataFrame:
-        packed = F.struct(*quoted_all(self.statistics)).alias(FITTED)
-        return self.table.select(*quoted_all(self.by), packed)
+        return join_on(df, self._per_group, self.by)
 
     @cached_property
     def _constant(self) -> Column:
-        """The only row as a literal: computed once, then applied without a join or shuffle."""
-        packed = self._packed
+        """The only row as a literal, which is applied without a join or shuffle."""
+        packed = self._packed(self.table)
         (text,) = packed.select(to_text(F.col(FITTED))).first()
         return from_text(text, packed.schema[FITTED].dataType)
 
+    @cached_property
+    def _per_group(self) -> DataFrame:
+        """The table as files, whose true size tells Spark whether it may broadcast them.
+
+        Its guess for an aggregate is near the size of the input, so it would shuffle the large
+        side of the join before finding out that it need not have.
+        """
+        return self._packed(self.table if self.stored else materialize(self.table))
+
+    def _packed(self, table: DataFrame) -> DataFrame:
+        packed = F.struct(*quoted_all(self.statistics)).alias(FITTED)
+        return table.select(*quoted_all(self.by), packed)
+
 
 def statistic(name: str) -> Column:
     """One statistic in a table that ``Fitted.attach`` returned."""

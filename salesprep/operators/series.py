@@ -27,13 +27,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesprep import sizing
-from salesprep.functions.columns import (
-    as_names,
-    computed_once,
-    quoted,
-    quoted_all,
-    require_columns,
-)
+from salesprep.functions.columns import as_names, computed_once, quoted, quoted_all, require_columns
 from salesprep.functions.literals import from_text, to_text
 from salesprep.operators.joins import join_on
 
@@ -46,8 +40,9 @@ MAX_CHUNKS = 32_768
 MAX_SAMPLE_ROWS = 20_000_000
 
 SAMPLES_PER_CHUNK = 64
-# A chunk holds at least this many rows for each row that it borrows from its neighbours.
-ROWS_PER_BORROWED_ROW = 12
+# A chunk holds at least this many rows for each row that it borrows, and for each sampled row.
+ROWS_PER_BORROWED_ROW = 10
+ROWS_PER_SAMPLED_ROW = 10
 
 # From the marks that a row has passed: its own chunk, and the chunks beside the nearest cut.
 HOME_CHUNK = "(_passed + 1) DIV 3"
@@ -108,7 +103,8 @@ class Series:
         total = df.count()
         stride = max(SAMPLES_PER_CHUNK, ROWS_PER_BORROWED_ROW * (back + ahead))
         most_chunks = max(1, min(MAX_CHUNKS, MAX_SAMPLE_ROWS // stride))
-        rows = max(sizing.chunk_rows(df.sparkSession, total), math.ceil(total / most_chunks))
+        rows = sizing.chunk_rows(df.sparkSession, total, at_least=ROWS_PER_SAMPLED_ROW * stride)
+        rows = max(rows, math.ceil(total / most_chunks))
         if total <= rows:
             return uncut
         stride = max(min(stride, rows), back + ahead)
@@ -116,23 +112,20 @@ class Series:
         sample = df.select(*quoted_all(self.columns)).sample(min(1.0, stride / rows), seed=0)
         cuts = self._every_nth(sample, stride, back, ahead)
         in_order = F.sort_array(F.flatten(F.collect_list("marks")))
-        marks, series = cuts.agg(F.transform(in_order, to_text), F.collect_set("series")).first()
+        marks, series = cuts.agg(F.transform(in_order, to_text), F.collect_set("_series")).first()
         return ChunkedSeries(
             self.keys, self.order, marks, cuts.schema["marks"].dataType, series, (back, ahead)
         )
 
     def _every_nth(self, sample: DataFrame, stride: int, back: int, ahead: int) -> DataFrame:
-        """The three ``marks`` of each cut, and the fingerprint of its ``series``."""
-        key, in_order = self.sort_key(), self.window()
+        """The three ``marks`` of each cut, and the fingerprint of its ``_series``."""
+        key, in_order = self.sort_key(), self.window("_series")
         around = F.array(F.lag(key, back).over(in_order), key, F.lead(key, ahead).over(in_order))
         return (
-            sample.repartition(*quoted_all(self.keys) or [1])
+            sample.withColumn("_series", computed_once(_fingerprint(self.keys)))
+            .repartition("_series")
             .distinct()
-            .select(
-                _fingerprint(self.keys).alias("series"),
-                F.row_number().over(in_order).alias("place"),
-                around.alias("marks"),
-            )
+            .select("_series", F.row_number().over(in_order).alias("place"), around.alias("marks"))
             .where(f"(place - 1) % {stride} = 0 AND place > 1 AND marks[2] IS NOT NULL")
         )
 
@@ -162,8 +155,10 @@ class ChunkedSeries(Series):
         return self.window(CHUNK, reverse=reverse)
 
     def across_chunks(self, reverse: bool = False) -> WindowSpec:
-        """The window over a summary that has one row for each chunk of a series."""
-        return Series(self.keys, CHUNK).window(reverse=reverse)
+        """The window over a summary that has one row for each chunk of a series that is cut."""
+        in_order = F.desc(CHUNK) if reverse else F.asc(CHUNK)
+        # Without keys, the constant spares the log a false alarm about a table in one partition.
+        return Window.partitionBy(*quoted_all(self.keys), F.isnull(CHUNK)).orderBy(in_order)
 
     def cut_rows(self, df: DataFrame) -> DataFrame:
         """The rows of the series that are cut."""

@@ -14,7 +14,7 @@ from salesprep.sources import catalog, records
 from salesprep.sources.catalog import Table
 from salesprep.sources.deliveries import absent_files, latest_files, read_deliveries
 from salesprep.sources.inference import infer_column_types
-from salesprep.sources.outputs import Output, materialize, union_all
+from salesprep.storage.outputs import Output, materialize, union_all
 
 logger = logging.getLogger(__name__)
 

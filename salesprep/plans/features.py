@@ -24,8 +24,8 @@ from salesprep.plans import retail
 from salesprep.plans.preparation import join_stores
 from salesprep.plans.retail import ALL_BY_DATE, DEPARTMENT_WEEKS, PRODUCT_DAYS, SALE, WEEK
 from salesprep.sources.catalog import DEPT_SALES, INVENTORY, PRODUCT_SALES
-from salesprep.sources.outputs import Output
 from salesprep.sources.tables import read_table
+from salesprep.storage.outputs import Output
 
 INTERACTIONS = (
     ("quantity", "unit_price"),

@@ -16,8 +16,8 @@ from salesprep.plans import retail
 from salesprep.plans.preparation import prepare_forecast_horizon, prepare_store_sales_by_series
 from salesprep.plans.retail import DEPARTMENT, DEPARTMENT_WEEKS, WEEK
 from salesprep.sources.catalog import DEPT_HORIZON, DEPT_SALES, PRODUCT_SALES, STORE_FEATURES
-from salesprep.sources.outputs import Output
 from salesprep.sources.tables import read_table, read_tables
+from salesprep.storage.outputs import Output
 
 
 def baseline_forecast_backtest(

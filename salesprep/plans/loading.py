@@ -15,7 +15,7 @@ from salesprep.execution import cached
 from salesprep.sources import records
 from salesprep.sources.catalog import INVENTORY, PRODUCT_SALES, PRODUCTS, WEEKLY_TABLES, Table
 from salesprep.sources.deliveries import absent_files, read_deliveries
-from salesprep.sources.outputs import Output, union_all
+from salesprep.storage.outputs import Output, union_all
 
 logger = logging.getLogger(__name__)
 

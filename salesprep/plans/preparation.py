@@ -22,8 +22,8 @@ from salesprep.sources.catalog import (
     STORE_FEATURES,
     STORES,
 )
-from salesprep.sources.outputs import Output, union_all
 from salesprep.sources.tables import read_table
+from salesprep.storage.outputs import Output, union_all
 
 # The tables that run_all_preparation writes, with the amount that its summary checks.
 AMOUNTS = {

@@ -10,8 +10,8 @@ from salesprep.operators.scaling import KINDS, Scaler
 from salesprep.operators.splitting import TEST_SHARE, TRAIN, mark_split, side_of
 from salesprep.plans import retail
 from salesprep.sources.catalog import DEPT_SALES, INVENTORY, PRODUCT_SALES, STORE_FEATURES
-from salesprep.sources.outputs import Output, union_all
 from salesprep.sources.tables import read_table
+from salesprep.storage.outputs import Output, union_all
 
 
 def standard_scale(spark: SparkSession, source: str) -> DataFrame:

@@ -23,10 +23,11 @@ def configured_chunk_rows(spark: SparkSession) -> int | None:
     return int(setting)
 
 
-def chunk_rows(spark: SparkSession, total_rows: int) -> int:
+def chunk_rows(spark: SparkSession, total_rows: int, at_least: int = 0) -> int:
     """Rows per chunk: few enough to keep every core busy and to sort in one task's memory."""
     fair_share = total_rows // (CHUNKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return configured_chunk_rows(spark) or min(max(fair_share, MIN_CHUNK_ROWS), MAX_CHUNK_ROWS)
+    wanted = max(min(fair_share, MAX_CHUNK_ROWS), MIN_CHUNK_ROWS, at_least)
+    return configured_chunk_rows(spark) or wanted
 
 
 def estimated_bytes(df: DataFrame) -> int:

@@ -1 +1 @@
-"""Reading tables and CSV deliveries, and writing results that survive a stop."""
+"""Reading input tables and CSV deliveries."""

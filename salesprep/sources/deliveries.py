@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesprep.sources.folders import Folder
 from salesprep.sources.records import ABSENT_FILE
+from salesprep.storage.folders import Folder
 
 FILES_TABLE = "csv_files.parquet"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from salesprep.functions.csv_text import typed_sql, value_sql
 from salesprep.sources.catalog import Table
-from salesprep.sources.folders import Folder
 from salesprep.sources.tables import read_records
+from salesprep.storage.folders import Folder
 
 # A gap rules out bigint and boolean, and a column without any value counts as double.
 NARROWEST_TYPE = """CASE

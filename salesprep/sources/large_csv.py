@@ -12,8 +12,8 @@ from salesprep.functions.csv_text import split_fields
 from salesprep.operators.fitted import FITTED, Fitted
 from salesprep.operators.ordering import add_position, add_running_total
 from salesprep.operators.series import Series
-from salesprep.sources.outputs import materialize
 from salesprep.sources.records import FILE_COLUMNS, with_fields
+from salesprep.storage.outputs import materialize
 
 FILE_ORDER = Series(order=("block", "line"))
 NOT_EMPTY = r"text NOT IN ('', '\r')"

@@ -30,9 +30,10 @@ class BadRecordError(ValueError):
 
 def split_files(files: DataFrame) -> DataFrame:
     """One row per record: its file, ``header``, ``record_number``, ``record`` and ``fields``."""
+    texts = computed_once(split_records(F.col("content")))
     records = (
-        files.withColumn("_records", split_records(F.col("content")))
-        .withColumn("header", split_fields(F.get("_records", 0)))
+        files.select(*FILE_COLUMNS, texts.alias("_records"))
+        .withColumn("header", computed_once(split_fields(F.get("_records", 0))))
         .selectExpr(*FILE_COLUMNS, "header", "posexplode_outer(_records) AS (_place, record)")
         .withColumn("record_number", F.expr("bigint(coalesce(_place, 0))"))
         .drop("_place")

@@ -9,9 +9,9 @@ from salesprep.functions.columns import nan_to_null, quoted_all
 from salesprep.sources import records
 from salesprep.sources.catalog import Table
 from salesprep.sources.deliveries import describe_files
-from salesprep.sources.folders import Folder
 from salesprep.sources.large_csv import split_large_file
-from salesprep.sources.outputs import materialize
+from salesprep.storage.folders import Folder
+from salesprep.storage.outputs import materialize
 
 # A CSV file up to this size is read in one piece.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024

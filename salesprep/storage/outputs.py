@@ -11,10 +11,12 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesprep.execution import side_by_side
 from salesprep.functions.columns import named
-from salesprep.sources.folders import Folder
+from salesprep.storage.folders import Folder
 
 # A table, or a function that builds it. Pass a function if building already runs Spark jobs,
 # so that a resumed run skips those too.
@@ -74,6 +76,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return Output.scratch(df.sparkSession).table("rows", df)
 
 
+def read_paths(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """All Parquet files below these paths, of which there may be none, as one table."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """The rows of all the tables, with nulls in the columns that a table lacks."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salesprep.functions.columns import nan_to_null
 from salesprep.operators.fitted import FITTED, Fitted, statistic
 from salesprep.sources.deliveries import BINARY_FILE_SCHEMA, FILES_TABLE, describe_files
-from salesprep.sources.folders import Folder
+from salesprep.storage.folders import Folder
 
 MIN_BATCHES = 2
 MAX_BATCHES = 1_000

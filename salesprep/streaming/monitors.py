@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.operators.quality import ALERT_PERCENT, count_missing
-from salesprep.sources.outputs import Output
-from salesprep.sources.versioned import VersionedTable
+from salesprep.storage.outputs import Output
+from salesprep.storage.versioned import VersionedTable
 from salesprep.streaming.sinks import for_each_batch
 
 

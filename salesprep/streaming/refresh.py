@@ -10,8 +10,8 @@ from salesprep.operators.joins import join_on
 from salesprep.operators.ordering import last_rows
 from salesprep.operators.series import Series
 from salesprep.operators.series_features import SeriesFeature, add_series_features
-from salesprep.sources.folders import Folder
-from salesprep.sources.versioned import VersionedTable, by_month
+from salesprep.storage.folders import Folder
+from salesprep.storage.versioned import VersionedTable, by_month
 
 
 class FeatureTable:

@@ -15,8 +15,8 @@ from salesprep.operators.joins import join_on
 from salesprep.operators.ordering import SO_FAR, last_rows
 from salesprep.operators.series import Series
 from salesprep.operators.series_features import SeriesFeature, add_series_features
-from salesprep.sources.outputs import Output
-from salesprep.sources.versioned import VersionedTable
+from salesprep.storage.outputs import Output
+from salesprep.storage.versioned import VersionedTable
 from salesprep.streaming.feeds import ArrivalFeed
 from salesprep.streaming.sinks import append_batch, for_each_batch, read_batches
 

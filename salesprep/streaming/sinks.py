@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from salesprep.execution import cached
-from salesprep.sources.outputs import Output, Rows
+from salesprep.storage.outputs import Output, Rows, read_paths
 from salesprep.streaming.feeds import ArrivalFeed
 
 
@@ -48,8 +48,7 @@ def append_batch(out: Output, name: str, batch: int, rows: Rows) -> None:
 
 def read_batches(out: Output, name: str, schema: StructType) -> DataFrame:
     """The table that ``append_batch`` has built so far."""
-    paths = [out.path_of(name)] if out.has(name) else []
-    return out.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    return read_paths(out.spark, [out.path_of(name)] if out.has(name) else [], schema)
 
 
 def _catch_up(writer: DataStreamWriter, out: Output, feed: ArrivalFeed | None) -> None:

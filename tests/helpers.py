@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from salesprep.operators.series import Series
-from salesprep.sources.folders import Folder
+from salesprep.storage.folders import Folder
 
 IN_ORDER = Series(order="i")
 

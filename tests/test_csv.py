@@ -12,10 +12,10 @@ from hypothesis import strategies as st
 from salesprep.plans import deliveries, loading, preparation, preparation_sql
 from salesprep.sources import catalog, records
 from salesprep.sources.catalog import PRODUCT_SALES, STORES
-from salesprep.sources.folders import Folder
 from salesprep.sources.inference import infer_table
 from salesprep.sources.records import BadRecordError
 from salesprep.sources.tables import read_records, read_table
+from salesprep.storage.folders import Folder
 from tests import odd_tables
 from tests.comparison import assert_same_rows, run_sql
 

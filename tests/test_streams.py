@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from salesprep.plans import streams
-from salesprep.sources.folders import Folder
+from salesprep.storage.folders import Folder
 from salesprep.streaming.feeds import ArrivalFeed
 from tests import odd_tables
 from tests.helpers import column
