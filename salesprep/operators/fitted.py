@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesprep.functions.columns import quoted_all
 from salesprep.functions.literals import from_text, to_text
 from salesprep.operators.joins import join_on
-from salesprep.storage.outputs import materialize
+from salesprep.storage.outputs import materialize, union_all
 
 FITTED = "_fitted"
 
@@ -37,8 +37,14 @@ class Fitted:
         """Add the struct ``FITTED``, whose fields ``statistic`` reads; null in unknown groups."""
         if not self.by:
             return df.withColumn(FITTED, self._constant)
+        if self._slot in df.columns:
+            return df.withColumnRenamed(self._slot, FITTED)
         return join_on(df, self._per_group, self.by)
 
+    @property
+    def _slot(self) -> str:
+        return f"{FITTED}_{id(self)}"
+
     @cached_property
     def _constant(self) -> Column:
         """The only row as a literal, which is applied without a join or shuffle."""
@@ -60,6 +66,22 @@ class Fitted:
         return table.select(*quoted_all(self.by), packed)
 
 
+def preload(df: DataFrame, *fitted: Fitted) -> DataFrame:
+    """Fetch several statistics of the same groups with one join, for one later use of each.
+
+    Successive joins on the same keys share a shuffle. To keep that saving, adaptive execution
+    would leave a frequent key in one task, whereas it does split a single join.
+    """
+    by = tuple(fitted[0].by)
+    if any(tuple(other.by) != by for other in fitted):
+        raise ValueError("statistics that are preloaded together must have the same groups")
+    if not by:
+        return df
+    stacked = union_all([one._per_group.withColumnRenamed(FITTED, one._slot) for one in fitted])
+    slots = [F.first(one._slot, ignorenulls=True).alias(one._slot) for one in fitted]
+    return join_on(df, stacked.groupBy(*quoted_all(by)).agg(*slots), by)
+
+
 def statistic(name: str) -> Column:
     """One statistic in a table that ``Fitted.attach`` returned."""
     return F.col(FITTED)[name]

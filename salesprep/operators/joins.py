@@ -62,31 +62,42 @@ def join_tables(
 
     if how == "left" and not sizing.fits_one_task(right):
         matchable = right if match_nulls else right.dropna(subset=quoted_all(keys))
-        crowded = measure_key_load(matchable, keys).crowded
-        if crowded is not None:
-            return _salted_left_join(left, matchable, keys, crowded.drop("_crowd_id"))
+        load = measure_key_load(matchable, keys)
+        if load.is_skewed:
+            return _salted_left_join(left, matchable, keys, load.crowded)
     return join_on(left, right, keys, how, match_nulls)
 
 
+def salt_keys(
+    crowded_side: DataFrame,
+    other_side: DataFrame,
+    keys: Sequence[str],
+    crowded: DataFrame,
+    salt: str = SALT,
+) -> tuple[DataFrame, DataFrame]:
+    """Add one more join key that spreads each of the ``crowded`` keys over its ``_chunks``.
+
+    The crowded side's rows are dealt over the salts, and the other side's go to each of them.
+    """
+    chunks = crowded.select(*quoted_all(keys), "_chunks")
+    salts = F.coalesce("_chunks", F.lit(1))
+    one_salt = F.pmod(F.xxhash64(*quoted_all(crowded_side.columns)), salts)
+    dealt = join_on(crowded_side, F.broadcast(chunks), keys).withColumn(salt, one_salt)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copied = join_on(other_side, F.broadcast(chunks), keys).withColumn(salt, every_salt)
+    return dealt.drop("_chunks"), copied.drop("_chunks")
+
+
 def _salted_left_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame
 ) -> DataFrame:
-    """Deal a crowded key's right rows over its salts and send its left rows to each of them."""
-    salts = F.coalesce("_chunks", F.lit(1))
-    dealt = (
-        join_on(right, crowded, keys)
-        .withColumn(SALT, F.pmod(F.xxhash64(*quoted_all(right.columns)), salts))
-        .withColumn("_matched", F.lit(True))
-        .drop("_chunks")
-    )
-    copied = join_on(left, crowded, keys).withColumn(
-        SALT, F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    marked = join_on(left, crowded.drop("_chunks"), keys)
+    dealt, copied = salt_keys(right.withColumn("_matched", F.lit(True)), marked, keys, crowded)
     # A crowded key is sure to have partners, so a copy that met an empty salt is no result.
     return (
         join_on(copied, dealt, [*keys, SALT])
-        .where("_chunks IS NULL OR _matched")
-        .drop("_chunks", SALT, "_matched")
+        .where("_crowd_id IS NULL OR _matched")
+        .drop("_crowd_id", SALT, "_matched")
     )
 
 

@@ -40,7 +40,7 @@ def mark_repeated_outliers(
     keys = list(as_names(by)) or ["_everything"]
     rows = df.withColumns({"_value": number(df, column), "_everything": F.lit(True)})
     load = measure_key_load(rows, keys)
-    if load.crowded is None:
+    if not load.is_skewed:
         marked = _mark_in_tasks(rows, keys, threshold, load.total_chunks)
     else:
         ordinary = join_on(rows, load.crowded, keys, "anti")

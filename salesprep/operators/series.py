@@ -39,7 +39,6 @@ BORROWED = "_borrowed"
 MAX_CHUNKS = 32_768
 MAX_SAMPLE_ROWS = 20_000_000
 
-SAMPLES_PER_CHUNK = 64
 # A chunk holds at least this many rows for each row that it borrows, and for each sampled row.
 ROWS_PER_BORROWED_ROW = 10
 ROWS_PER_SAMPLED_ROW = 10
@@ -101,7 +100,7 @@ class Series:
         if self.short:
             return uncut
         total = df.count()
-        stride = max(SAMPLES_PER_CHUNK, ROWS_PER_BORROWED_ROW * (back + ahead))
+        stride = max(sizing.SAMPLES_PER_CHUNK, ROWS_PER_BORROWED_ROW * (back + ahead))
         most_chunks = max(1, min(MAX_CHUNKS, MAX_SAMPLE_ROWS // stride))
         rows = sizing.chunk_rows(df.sparkSession, total, at_least=ROWS_PER_SAMPLED_ROW * stride)
         rows = max(rows, math.ceil(total / most_chunks))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from salesprep import sizing
 from salesprep.functions.columns import present, quoted_all
 
-SAMPLES_PER_CHUNK = 64
 # Upper limit on the keys that are collected and broadcast, whatever the size of the table.
 MAX_CROWDED_KEYS = 100_000
 
@@ -20,20 +19,19 @@ class KeyLoad:
     """How a table's rows are spread over its keys, measured in chunks of one task's work.
 
     ``crowded`` lists the keys with more than one chunk, each with a unique ``_crowd_id`` and
-    its number of ``_chunks``. It is small enough to broadcast, and None if there are none.
+    its number of ``_chunks``. It is bounded by ``MAX_CROWDED_KEYS`` and marked for broadcast.
     """
 
     total_chunks: int
-    crowded: DataFrame | None
+    crowded: DataFrame
+    is_skewed: bool
 
 
 def measure_key_load(df: DataFrame, keys: Sequence[str]) -> KeyLoad:
     """Estimate the load of each key from a sample of the key columns."""
     spark, total = df.sparkSession, df.count()
     rows = max(sizing.chunk_rows(spark, total), math.ceil(total / MAX_CROWDED_KEYS))
-    if total <= rows:
-        return KeyLoad(1, None)
-    rate = min(1.0, SAMPLES_PER_CHUNK / rows)
+    rate = min(1.0, sizing.SAMPLES_PER_CHUNK / rows)
     crowded = (
         df.select(*[present(df, key).alias(key) for key in keys])
         .sample(rate, seed=0)
@@ -44,5 +42,5 @@ def measure_key_load(df: DataFrame, keys: Sequence[str]) -> KeyLoad:
     )
     # Collected, so that every plan that uses the list sees the same keys.
     found = crowded.toArrow()
-    frozen = F.broadcast(spark.createDataFrame(found, crowded.schema)) if found.num_rows else None
-    return KeyLoad(math.ceil(total / rows), frozen)
+    frozen = F.broadcast(spark.createDataFrame(found, crowded.schema))
+    return KeyLoad(max(1, math.ceil(total / rows)), frozen, found.num_rows > 0)

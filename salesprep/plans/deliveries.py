@@ -12,7 +12,7 @@ from salesprep.operators.series import Series
 from salesprep.plans import retail
 from salesprep.sources import catalog, records
 from salesprep.sources.catalog import Table
-from salesprep.sources.deliveries import absent_files, latest_files, read_deliveries
+from salesprep.sources.deliveries import complete_folders, latest_files, read_deliveries
 from salesprep.sources.inference import infer_column_types
 from salesprep.storage.outputs import Output, materialize, union_all
 
@@ -74,9 +74,8 @@ def prepare_delivered_store_sales(
     ``prepared_store_sales`` and ``rejects``.
     """
     names = [table.file_name for table in WEEKLY_DELIVERY]
-    files = read_deliveries(spark, source, names)
-    absent = absent_files(files, names)
-    checked = _check(latest_files(files).join(absent, "folder", "anti"), WEEKLY_DELIVERY)
+    files, absent = complete_folders(read_deliveries(spark, source, names), names)
+    checked = _check(latest_files(files), WEEKLY_DELIVERY)
 
     def prepare() -> DataFrame:
         train, _, features, stores = _by_folder(checked, WEEKLY_DELIVERY)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesprep.execution import cached
 from salesprep.sources import records
 from salesprep.sources.catalog import INVENTORY, PRODUCT_SALES, PRODUCTS, WEEKLY_TABLES, Table
-from salesprep.sources.deliveries import absent_files, read_deliveries
+from salesprep.sources.deliveries import complete_folders, read_deliveries
 from salesprep.storage.outputs import Output, union_all
 
 logger = logging.getLogger(__name__)
@@ -50,13 +50,11 @@ def load_store_dataset(
     The result stacks the four stored tables, with each row's ``file_name``.
     """
     names = [table.file_name for table in WEEKLY_TABLES]
-    files = read_deliveries(spark, source, names)
-    absent = absent_files(files, names)
+    files, absent = complete_folders(read_deliveries(spark, source, names), names)
     if incomplete := absent.select("folder").distinct().count():
         logger.error("%d folder(s) lack one of %s and are left out", incomplete, ", ".join(names))
 
-    complete = files.join(absent, "folder", "anti")
-    stored = _store(complete, WEEKLY_TABLES, Output.at(spark, output), strict, [absent])
+    stored = _store(files, WEEKLY_TABLES, Output.at(spark, output), strict, [absent])
     return union_all(
         [
             rows.select("file_id", F.lit(table.file_name).alias("file_name"), *table.columns)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesprep.operators.fitted import preload
 from salesprep.operators.row_features import parse_date_column
 from salesprep.operators.scaling import KINDS, Scaler
 from salesprep.operators.splitting import TEST_SHARE, TRAIN, mark_split, side_of
@@ -83,7 +84,9 @@ def scale_by_series(spark: SparkSession, source: str, output: str | None = None)
     """Scale each store and product on its own, and store the scalers for inverting forecasts."""
     sales = read_table(spark, source, PRODUCT_SALES).select(*retail.SALE, "quantity")
     fitted = [Scaler(kind).fit(sales, ["quantity"], by=retail.STORE_PRODUCT) for kind in KINDS]
-    for scaler in store_scalers(Output.at(spark, output), *fitted):
+    scalers = store_scalers(Output.at(spark, output), *fitted)
+    sales = preload(sales, *[scaler.fitted for scaler in scalers])
+    for scaler in scalers:
         sales = scaler.transform(sales, into={"quantity": f"quantity_{scaler.kind}"})
     return sales.drop("quantity")
 

@@ -8,6 +8,8 @@ CHUNK_ROWS_SETTING = "spark.salesprep.chunkRows"
 MIN_CHUNK_ROWS = 1_000
 MAX_CHUNK_ROWS = 2_000_000
 CHUNKS_PER_CORE = 8
+# Sampling this many rows of a chunk gives its size to about an eighth.
+SAMPLES_PER_CHUNK = 64
 
 # Data of this stored size is an ordinary load for one task.
 TASK_BYTES = 64 * 1024 * 1024

@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesprep.operators.fitted import FITTED, Fitted, statistic
 from salesprep.sources.records import ABSENT_FILE
 from salesprep.storage.folders import Folder
+from salesprep.storage.outputs import materialize
 
 FILES_TABLE = "csv_files.parquet"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -61,16 +63,20 @@ def describe_files(found: DataFrame, root: Folder) -> DataFrame:
 
 def latest_files(files: DataFrame) -> DataFrame:
     """Of the files that a folder got under one name, the one with the highest id."""
-    newest = files.groupBy("folder", "file_name").agg(F.max("file_id").alias("file_id"))
-    return files.join(newest.select("file_id"), "file_id", "semi")
+    name = ["folder", "file_name"]
+    newest = files.groupBy(*name).agg(F.max("file_id").alias("newest"), F.count("*").alias("n"))
+    # Few files are sent twice, so this table is usually broadcast and no content is shuffled.
+    resent = Fitted(newest.where("n > 1"), name)
+    is_latest = F.coalesce(F.col("file_id") == statistic("newest"), F.lit(True))
+    return resent.attach(files).where(is_latest).drop(FITTED)
 
 
-def absent_files(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """A reject for each of the names that a folder with some of them lacks."""
+def complete_folders(files: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The files of the folders that hold all the names, and a reject for each absent file."""
     lacking = F.array_except(F.lit(list(names)), F.collect_set("file_name"))
-    return (
-        files.where(F.col("file_name").isin(*names))
-        .groupBy("folder")
+    absent = materialize(
+        files.groupBy("folder")
         .agg(F.explode(lacking).alias("file_name"))
         .withColumns({"reason": F.lit(ABSENT_FILE), "detail": F.lit("the folder is left out")})
     )
+    return files.join(absent, "folder", "anti"), absent

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from salesprep.operators.filling import fill_forward
 from salesprep.operators.joins import join_on
-from salesprep.operators.ordering import SO_FAR, last_rows
+from salesprep.operators.ordering import last_rows
 from salesprep.operators.series import Series
 from salesprep.operators.series_features import SeriesFeature, add_series_features
-from salesprep.storage.outputs import Output
+from salesprep.storage.outputs import Output, read_paths
 from salesprep.storage.versioned import VersionedTable
 from salesprep.streaming.feeds import ArrivalFeed
 from salesprep.streaming.sinks import append_batch, for_each_batch, read_batches
@@ -62,16 +62,12 @@ def keep_latest_features(
     tail = Series(series.keys, series.order, short=True)
 
     def latest(rows: DataFrame) -> DataFrame:
-        recent = F.collect_list(F.struct(*stream.columns)).over(tail.window().rowsBetween(*SO_FAR))
         described = add_series_features(last_rows(rows, series, needed), tail, *features)
-        return (
-            described.withColumn("recent", recent)
-            .withColumn("_has_next", F.lead(F.lit(True)).over(tail.window()))
-            .where("_has_next IS NULL")
-            .drop("_has_next")
-        )
+        last = F.max_by(F.struct(*described.columns), series.sort_key()).alias("last")
+        recent = F.collect_list(F.struct(*stream.columns)).alias("recent")
+        return described.groupBy(*series.keys).agg(last, recent).select("last.*", "recent")
 
-    schema = latest(out.spark.createDataFrame([], stream.schema)).schema
+    schema = latest(read_paths(out.spark, [], stream.schema)).schema
     table = VersionedTable(out.subfolder("latest_features"), schema)
 
     def handle(rows: DataFrame, batch: int) -> None:

@@ -89,7 +89,8 @@ def _row_makers(rng: random.Random) -> dict:
 
     def product():
         text = rng.choice(['6" "tray", \\n', "two\r\n\nlines", "茶 🍋", '"', "x" * 30_000])
-        return maybe(BIG_ID + rng.randint(1, 5), 0.2), "tea", maybe("Dry"), maybe(6), amount(3), text
+        key = maybe(BIG_ID + rng.randint(1, 5), 0.2)
+        return key, "tea", maybe("Dry"), maybe(6), amount(3), text
 
     return {
         "dept_sales": weekly_sale,
@@ -157,6 +158,7 @@ def _csv(rng: random.Random, table: catalog.Table, rows: list[tuple]) -> str | N
     lines = [",".join(header).title() if rng.random() < 0.03 else ",".join(header)]
     for row in rows:
         fields = [written(dict(zip(names, row)).get(name, 1)) for name in header]
-        lines.append(",".join(rng.choices([fields, fields[:2], fields + [""], []], [91, 3, 3, 3])[0]))
+        (record,) = rng.choices([fields, fields[:2], fields + [""], []], [91, 3, 3, 3])
+        lines.append(",".join(record))
     text = rng.choice(["", "﻿", "\n"]) + rng.choice(["\n", "\r\n"]).join(lines)
     return rng.choices([text, text + "\n", "", None], [30, 66, 2, 2])[0]

@@ -28,7 +28,8 @@ def assert_near_rank(estimate, values, share):
 
 
 def test_bounds_by_store(spark, source):
-    sql = "SELECT store_id, list(revenue) FILTER (NOT isnan(revenue)) v FROM product_sales GROUP BY 1"
+    sql = """SELECT store_id, list(revenue) FILTER (NOT isnan(revenue)) AS v
+             FROM product_sales GROUP BY 1"""
     revenues = {row["store_id"]: row["v"] or [] for row in run_sql(source, sql).to_pylist()}
     found = approx_iqr_bounds_by_store(spark, source).collect()
     assert len(found) == len(revenues)
@@ -49,7 +50,8 @@ def test_capping(spark, source):
         assert_near_rank(q1, rows.weekly_sales.dropna(), 0.25)
         assert_near_rank(q3, rows.weekly_sales.dropna(), 0.75)
         margin = 1.5 * (q3 - q1)
-        np.testing.assert_allclose(rows.capped_sales, rows.weekly_sales.clip(q1 - margin, q3 + margin))
+        capped = rows.weekly_sales.clip(q1 - margin, q3 + margin)
+        np.testing.assert_allclose(rows.capped_sales, capped)
 
 
 def test_duplicate_counts(spark, source):

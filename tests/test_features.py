@@ -127,5 +127,6 @@ def test_interactions_chain_widen_and_skip_absent_columns(spark):
     )
     pairs = [("a", "a"), ("a_x_a", "b"), ("a", "absent"), ("a", "flag")]
     result = row_features.add_interactions(df, pairs)
-    assert result.dtypes[3:] == [("a_x_a", "bigint"), ("a_x_a_x_b", "double"), ("a_x_flag", "bigint")]
+    assert result.columns[3:] == ["a_x_a", "a_x_a_x_b", "a_x_flag"]
+    assert [kind for _, kind in result.dtypes[3:]] == ["bigint", "double", "bigint"]
     assert [row[3:] for row in result.collect()] == [(10**10, 5e9, 100_000), (4, None, 0)]

@@ -105,7 +105,8 @@ def test_every_horizon_row_is_forecast_and_each_week_feeds_the_next(
     assert np.isfinite(result.toPandas().forecast).all()
 
     model = LinearRegressionModel.load(str(tmp_path / "weekly_model"))
-    future, latest = (spark.read.parquet(str(tmp_path / t)) for t in ("future_weeks", "latest_history"))
+    future = spark.read.parquet(str(tmp_path / "future_weeks"))
+    latest = spark.read.parquet(str(tmp_path / "latest_history"))
     modelled = result.where("basis = 'model'").select(*weekly.WEEKS.columns, "forecast").distinct()
     weeks = join_on(join_on(modelled, future, weekly.WEEKS.columns), latest, weekly.WEEKS.keys)
     earlier = F.collect_list("forecast").over(weekly.WEEKS.window().rowsBetween(-99, -1))

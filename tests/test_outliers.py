@@ -96,6 +96,7 @@ def test_repeated_removal_matches_brute_force(spark, chunk_rows, by):
         values = {i: v for i, k, v in rows if v is not None and v == v and group in (k, "all")}
         expected |= removal_passes(values)
 
-    marked = mark_repeated_outliers(session.createDataFrame(rows, "i int, k long, v double"), "v", by)
+    df = session.createDataFrame(rows, "i int, k long, v double")
+    marked = mark_repeated_outliers(df, "v", by)
     assert max(expected.values()) >= 3
     assert column(marked, "removed_in_pass") == [expected.get(i) for i in range(len(rows))]

@@ -86,4 +86,5 @@ def test_new_csv_files_are_picked_up_from_a_folder(spark, tmp_path):
         (date(2025, 1, 3), 0),
         (date(2025, 1, 4), 1),
     ]
-    assert column(spark.read.parquet(f"{output}/rejects"), "folder", "batch") == ["drop-3", "drop-4"]
+    rejects = spark.read.parquet(f"{output}/rejects")
+    assert column(rejects, "folder", "batch") == ["drop-3", "drop-4"]
