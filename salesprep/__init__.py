@@ -1,3 +1,84 @@
-"""Prepare store sales, stock and product data for forecasting, on Spark."""
+"""Prepare store sales, stock and product data for forecasting, on Spark.
+
+The operators below work on any DataFrame. Ready-made jobs over the retail tables are in
+``salesprep.plans``.
+"""
+
+from salesprep.functions.columns import numeric_columns
+from salesprep.operators.filling import (
+    fill_backward,
+    fill_both_ways,
+    fill_constant,
+    fill_forward,
+    fill_mean,
+)
+from salesprep.operators.joins import audit_join, join_tables
+from salesprep.operators.outliers import add_zscores, iqr_bounds, treat_outliers, zscore_bounds
+from salesprep.operators.quality import (
+    count_duplicates,
+    count_missing,
+    estimate_duplicates,
+    profile_columns,
+    profile_ranges,
+    profile_types,
+)
+from salesprep.operators.repeated_outliers import mark_repeated_outliers
+from salesprep.operators.row_features import (
+    add_calendar,
+    add_cycles,
+    add_interactions,
+    add_seasons,
+    add_weekend_flag,
+    parse_date_column,
+)
+from salesprep.operators.samples import cut_samples
+from salesprep.operators.scaling import Scaler
+from salesprep.operators.series import Series
+from salesprep.operators.series_features import Lags, Rolling, Trend, add_series_features
+from salesprep.operators.splitting import mark_split, mark_split_at_date, split_train_test
+from salesprep.session import build_session
+from salesprep.sources.inference import infer_table
+from salesprep.sources.tables import read_table
 
 __version__ = "0.1.0"
+
+__all__ = [
+    "Lags",
+    "Rolling",
+    "Scaler",
+    "Series",
+    "Trend",
+    "add_calendar",
+    "add_cycles",
+    "add_interactions",
+    "add_seasons",
+    "add_series_features",
+    "add_weekend_flag",
+    "add_zscores",
+    "audit_join",
+    "build_session",
+    "count_duplicates",
+    "count_missing",
+    "cut_samples",
+    "estimate_duplicates",
+    "fill_backward",
+    "fill_both_ways",
+    "fill_constant",
+    "fill_forward",
+    "fill_mean",
+    "infer_table",
+    "iqr_bounds",
+    "join_tables",
+    "mark_repeated_outliers",
+    "mark_split",
+    "mark_split_at_date",
+    "numeric_columns",
+    "parse_date_column",
+    "profile_columns",
+    "profile_ranges",
+    "profile_types",
+    "read_table",
+    "split_train_test",
+    "treat_outliers",
+    "zscore_bounds",
+]

@@ -73,11 +73,10 @@ def finite(name: str) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def nan_to_null(df: DataFrame) -> DataFrame:
-    """Replace NaN by null in every floating-point column."""
-    if not any(_can_be_nan(df, name) for name in df.columns):
-        return df
-    return df.selectExpr(*[f"{present_sql(df, name)} AS {quoted(name)}" for name in df.columns])
+def nan_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Replace NaN by null in these columns, by default in all."""
+    names = [name for name in columns or df.columns if _can_be_nan(df, name)]
+    return df.withColumns({name: present(df, name) for name in names}) if names else df
 
 
 def computed_once(value: Column) -> Column:

@@ -10,9 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesprep import sizing
-from salesprep.functions.columns import as_names, present, quoted, quoted_all, require_columns
-from salesprep.operators.skew import measure_key_load
+from salesprep.functions.columns import (
+    as_names,
+    nan_to_null,
+    present,
+    quoted,
+    quoted_all,
+    require_columns,
+)
+from salesprep.operators.skew import burdensome_keys
 
 SALT = "_salt"
 
@@ -30,10 +36,9 @@ def join_on(
     side with one row per key, such as a table of fitted statistics.
     """
     twins = {key: f"_right_key_{index}" for index, key in enumerate(keys)}
-    right = right.withColumnsRenamed(twins)
-    pairs = [(present(left, key), present(right, twin)) for key, twin in twins.items()]
-    condition = [a.eqNullSafe(b) if match_nulls else a == b for a, b in pairs]
-    return left.join(right, condition, how).drop(*twins.values())
+    equals = "<=>" if match_nulls else "="
+    condition = [F.expr(f"{quoted(key)} {equals} {twin}") for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
 def join_tables(
@@ -49,22 +54,16 @@ def join_tables(
     A missing key matches a missing key unless ``match_nulls`` is false. Other columns that
     both tables have get the left and the right suffix.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"unknown join type {how!r}: choose left or inner")
-    keys = as_names(keys)
-    if not keys:
-        raise ValueError("a join needs at least one key")
-    require_columns(left, keys, "the left table")
-    require_columns(right, keys, "the right table")
+    keys = _checked_keys(left, right, keys, how)
     shared = [name for name in left.columns if name in right.columns and name not in keys]
-    left = left.withColumnsRenamed({name: name + suffixes[0] for name in shared})
-    right = right.withColumnsRenamed({name: name + suffixes[1] for name in shared})
-
-    if how == "left" and not sizing.fits_one_task(right):
-        matchable = right if match_nulls else right.dropna(subset=quoted_all(keys))
-        load = measure_key_load(matchable, keys)
-        if load.is_skewed:
-            return _salted_left_join(left, matchable, keys, load.crowded)
+    left, right = (
+        nan_to_null(side, keys).withColumnsRenamed({name: name + suffix for name in shared})
+        for side, suffix in zip((left, right), suffixes)
+    )
+
+    matchable = right if match_nulls else right.dropna(subset=quoted_all(keys))
+    if how == "left" and (crowded := burdensome_keys(matchable, keys)) is not None:
+        return _salted_left_join(left, matchable, keys, crowded)
     return join_on(left, right, keys, how, match_nulls)
 
 
@@ -108,9 +107,7 @@ def audit_join(
 
     Only the row counts of each key meet, so auditing a join that would explode is cheap.
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"unknown join type {how!r}: choose left or inner")
-    keys = as_names(keys)
+    keys = _checked_keys(left, right, keys, how)
 
     def side(df: DataFrame, is_left: bool) -> DataFrame:
         values = [present(df, key).alias(key) for key in keys]
@@ -132,3 +129,16 @@ def audit_join(
         .agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
         .selectExpr(*[f"coalesce(sum({rows}), 0) AS {name}" for name, rows in totals.items()])
     )
+
+
+def _checked_keys(
+    left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str
+) -> tuple[str, ...]:
+    if how not in ("left", "inner"):
+        raise ValueError(f"unknown join type {how!r}: choose left or inner")
+    keys = as_names(keys)
+    if not keys:
+        raise ValueError("a join needs at least one key")
+    require_columns(left, keys, "the left table")
+    require_columns(right, keys, "the right table")
+    return keys

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesprep.execution import cached
 from salesprep.functions import moments
-from salesprep.functions.columns import as_names, number, quoted_all
+from salesprep.functions.columns import as_names, named, number, quoted_all
 from salesprep.operators.joins import join_on
 from salesprep.operators.outliers import ZSCORE_THRESHOLD
 from salesprep.operators.skew import measure_key_load
@@ -37,8 +37,13 @@ def mark_repeated_outliers(
     A pass removes all values strictly more than ``threshold`` sample deviations from the mean
     of the group's remaining values. Missing values always stay.
     """
-    keys = list(as_names(by)) or ["_everything"]
-    rows = df.withColumns({"_value": number(df, column), "_everything": F.lit(True)})
+    groups = [named(key) for key in as_names(by)] or [F.lit(True)]
+    keys = [f"_key_{index}" for index in range(len(groups))]
+    rows = df.select(
+        *[group.alias(key) for group, key in zip(groups, keys)],
+        number(df, column).alias("_value"),
+        F.struct(*quoted_all(df.columns)).alias("_row"),
+    )
     load = measure_key_load(rows, keys)
     if not load.is_skewed:
         marked = _mark_in_tasks(rows, keys, threshold, load.total_chunks)
@@ -48,7 +53,7 @@ def mark_repeated_outliers(
         marked = _mark_in_tasks(ordinary, keys, threshold, load.total_chunks).unionByName(
             _mark_by_aggregation(crowded, threshold).drop("_crowd_id", "_chunks")
         )
-    return marked.select(*quoted_all(df.columns), F.col("_pass").alias(name))
+    return marked.select("_row.*", F.col("_pass").alias(name))
 
 
 def _mark_in_tasks(rows: DataFrame, keys: list[str], threshold: float, batches: int) -> DataFrame:

@@ -22,6 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -161,7 +162,7 @@ class ChunkedSeries(Series):
 
     def cut_rows(self, df: DataFrame) -> DataFrame:
         """The rows of the series that are cut."""
-        return df.where(self._is_cut())
+        return df.where(self._is_cut)
 
     def label(self, df: DataFrame) -> DataFrame:
         """Add each row's ``CHUNK``."""
@@ -186,22 +187,30 @@ class ChunkedSeries(Series):
         """Give each row its chunk's summary. ``MAX_CHUNKS`` bounds what is broadcast."""
         return join_on(labelled, F.broadcast(summary), [*self.keys, CHUNK])
 
+    @cached_property
     def _is_cut(self) -> Column:
         return _fingerprint(self.keys).isin(*self.cut_fingerprints)
 
     def _with_marks_passed(self, df: DataFrame) -> DataFrame:
-        """Add ``_passed``, the number of marks at or before the row, by binary search.
+        """Add ``_passed``, the number of marks at or before the row."""
+        df = df.withColumns({"_key": self.sort_key(), "_passed": F.when(self._is_cut, 0)})
+        for step in self._search_steps:
+            df = df.withColumn("_passed", step)
+        return df.drop("_key")
+
+    @cached_property
+    def _search_steps(self) -> list[Column]:
+        """A binary search in which each step finds one more bit of ``_passed``.
 
-        Each step finds one more bit of that number and holds only the marks that it can meet.
-        As a chain of projections the search is compiled, whereas a fold would be interpreted.
+        A step holds only the marks that it can meet. As a chain of projections the search is
+        compiled, whereas a fold over an array would be interpreted.
         """
-        df = df.withColumns({"_key": self.sort_key(), "_passed": F.when(self._is_cut(), 0)})
+        steps = []
         for bit in reversed(range(len(self.marks).bit_length())):
             midpoints = self.marks[2**bit - 1 :: 2 ** (bit + 1)]
             midpoint = F.get(from_text(f"[{','.join(midpoints)}]", self.marks_type), "_passed")
-            next_bit = F.when(midpoint <= F.col("_key"), 1).otherwise(0)
-            df = df.withColumn("_passed", F.expr("2 * _passed") + next_bit)
-        return df.drop("_key")
+            steps.append(F.expr("2 * _passed") + F.when(midpoint <= F.col("_key"), 1).otherwise(0))
+        return steps
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesprep import sizing
-from salesprep.functions.columns import present, quoted_all
+from salesprep.functions.columns import quoted_all
 
 # Upper limit on the keys that are collected and broadcast, whatever the size of the table.
 MAX_CROWDED_KEYS = 100_000
@@ -33,7 +33,7 @@ def measure_key_load(df: DataFrame, keys: Sequence[str]) -> KeyLoad:
     rows = max(sizing.chunk_rows(spark, total), math.ceil(total / MAX_CROWDED_KEYS))
     rate = min(1.0, sizing.SAMPLES_PER_CHUNK / rows)
     crowded = (
-        df.select(*[present(df, key).alias(key) for key in keys])
+        df.select(*quoted_all(keys))
         .sample(rate, seed=0)
         .groupBy(*quoted_all(keys))
         .agg(F.ceil(F.count("*") / (rate * rows)).alias("_chunks"))
@@ -44,3 +44,11 @@ def measure_key_load(df: DataFrame, keys: Sequence[str]) -> KeyLoad:
     found = crowded.toArrow()
     frozen = F.broadcast(spark.createDataFrame(found, crowded.schema))
     return KeyLoad(max(1, math.ceil(total / rows)), frozen, found.num_rows > 0)
+
+
+def burdensome_keys(lookup: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """A lookup table's crowded keys, or None. A table that fits one task is not even scanned."""
+    if sizing.fits_one_task(lookup):
+        return None
+    load = measure_key_load(lookup, keys)
+    return load.crowded if load.is_skewed else None

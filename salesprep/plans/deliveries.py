@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesprep.operators.joins import join_on
 from salesprep.operators.ordering import add_position
 from salesprep.operators.series import Series
 from salesprep.plans import retail
@@ -80,9 +81,9 @@ def prepare_delivered_store_sales(
     def prepare() -> DataFrame:
         train, _, features, stores = _by_folder(checked, WEEKLY_DELIVERY)
         keyless = records.rejected(checked).where("record_number = 0")
-        weeks = retail.with_conditions(train.join(keyless, "folder", "anti"), features, PER_FOLDER)
-        joined = retail.with_stores(weeks, stores, PER_FOLDER)
-        in_order = Series(PER_FOLDER, retail.WEEKLY_IDS).chunked(joined)
+        train = join_on(train, keyless.select("folder"), PER_FOLDER, "anti")
+        record_order = Series(PER_FOLDER, retail.WEEKLY_IDS)
+        joined, in_order = retail.join_weeks(train, features, stores, record_order, 0, PER_FOLDER)
         prepared = retail.prepare_weeks(joined, in_order)
         values = prepared.drop(*in_order.columns).columns
         return add_position(prepared, in_order).select("folder", "position", *values)

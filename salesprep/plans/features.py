@@ -21,10 +21,9 @@ from salesprep.operators.series_features import (
     add_series_features,
 )
 from salesprep.plans import retail
-from salesprep.plans.preparation import join_stores
 from salesprep.plans.retail import ALL_BY_DATE, DEPARTMENT_WEEKS, PRODUCT_DAYS, SALE, WEEK
-from salesprep.sources.catalog import DEPT_SALES, INVENTORY, PRODUCT_SALES
-from salesprep.sources.tables import read_table
+from salesprep.sources.catalog import DEPT_SALES, INVENTORY, PRODUCT_SALES, STORE_FEATURES, STORES
+from salesprep.sources.tables import read_table, read_tables
 from salesprep.storage.outputs import Output
 
 INTERACTIONS = (
@@ -162,18 +161,21 @@ def sales_stock_features(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def weekly_feature_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def weekly_feature_table(
+    spark: SparkSession, source: str, output: str | None = None, *, window: int = 30
+) -> DataFrame:
     """Write ``weekly_features``: sales with store data, calendar, last week and recent shape."""
 
     def build() -> DataFrame:
-        joined = join_stores(spark, source)
+        tables = read_tables(spark, source, DEPT_SALES, STORE_FEATURES, STORES)
+        joined, series = retail.join_weeks(*tables, retail.JOINED_DEPARTMENT_WEEKS, window - 1)
         weeks = joined.drop(*retail.CONDITIONS, "is_holiday", "is_holiday_features")
         return add_series_features(
             row_features.add_calendar(retail.zero_markdowns(weeks)),
-            retail.JOINED_DEPARTMENT_WEEKS,
+            series,
             Lags("weekly_sales", [1]),
-            Rolling("weekly_sales", [30], ["mean", "std"]),
-            Trend("weekly_sales"),
+            Rolling("weekly_sales", [window], ["mean", "std"]),
+            Trend("weekly_sales", window),
         )
 
     return Output.at(spark, output).table("weekly_features", build)

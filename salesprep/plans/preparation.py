@@ -22,7 +22,7 @@ from salesprep.sources.catalog import (
     STORE_FEATURES,
     STORES,
 )
-from salesprep.sources.tables import read_table
+from salesprep.sources.tables import read_table, read_tables
 from salesprep.storage.outputs import Output, union_all
 
 # The tables that run_all_preparation writes, with the amount that its summary checks.
@@ -71,15 +71,18 @@ def prepare_store_sales(spark: SparkSession, source: str, *, strict: bool = Fals
     Every gap, in keys and dates too, takes the value above it, even from another store. With
     ``strict``, unreadable date text fails the job instead of counting as a gap.
     """
-    return retail.prepare_weeks(join_stores(spark, source, strict=strict), retail.JOINED_FILE_ORDER)
+    tables = read_tables(spark, source, DEPT_SALES, STORE_FEATURES, STORES)
+    joined, series = retail.join_weeks(*tables, retail.JOINED_FILE_ORDER, strict=strict)
+    return retail.prepare_weeks(joined, series)
 
 
 def prepare_store_sales_by_series(
     spark: SparkSession, source: str, *, strict: bool = False
 ) -> DataFrame:
     """Join the weekly sales and fill within each store and department, so no history leaks."""
-    joined = join_stores(spark, source, strict=strict)
-    return retail.prepare_weeks(joined, retail.JOINED_DEPARTMENT_WEEKS)
+    tables = read_tables(spark, source, DEPT_SALES, STORE_FEATURES, STORES)
+    joined, series = retail.join_weeks(*tables, retail.JOINED_DEPARTMENT_WEEKS, strict=strict)
+    return retail.prepare_weeks(joined, series)
 
 
 def prepare_product_sales(
@@ -117,18 +120,22 @@ def run_all_preparation(spark: SparkSession, source: str, output: str | None = N
     tables of ``AMOUNTS`` the job writes ``validation_report``. Run it again with the same
     output folder to resume after a stop.
     """
-    inputs = {}
-    for table in (DEPT_SALES, STORE_FEATURES, STORES, PRODUCT_SALES, INVENTORY, PRODUCTS):
-        inputs[table.name] = read_table(spark, source, table)
-        require_columns(inputs[table.name], table.key, table.name)
-    for table in (DEPT_SALES, STORE_FEATURES, STORES):
-        require_columns(inputs[table.name], ["row_id"], table.name)
+    weekly, daily = (DEPT_SALES, STORE_FEATURES, STORES), (PRODUCT_SALES, INVENTORY, PRODUCTS)
+    tables = read_tables(spark, source, *weekly, *daily)
+    inputs = {table.name: df for table, df in zip(weekly + daily, tables)}
+    for table in weekly + daily:
+        order = ["row_id"] if table in weekly else []
+        require_columns(inputs[table.name], [*order, *table.key], table.name)
+    *weekly_tables, sales, inventory, products = tables
+
+    def prepare_weeks() -> DataFrame:
+        return retail.prepare_weeks(*retail.join_weeks(*weekly_tables, retail.JOINED_FILE_ORDER))
 
     stored = Output.at(spark, output).tables(
         validation_report=lambda: validation_report(inputs),
-        prepared_store_sales=lambda: prepare_store_sales(spark, source),
-        prepared_product_sales=lambda: prepare_product_sales(spark, source),
-        sales_inventory=lambda: merge_sales_inventory(spark, source),
+        prepared_store_sales=prepare_weeks,
+        prepared_product_sales=lambda: retail.prepare_days(sales, products),
+        sales_inventory=retail.with_stock(sales, inventory),
     )
     return union_all(
         [

@@ -7,6 +7,7 @@ a data set of its own.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesprep.functions.columns import quoted_all
 from salesprep.operators.filling import fill_both_ways, fill_constant, fill_mean
@@ -18,8 +19,9 @@ from salesprep.operators.row_features import (
     add_weekend_flag,
     parse_date_column,
 )
-from salesprep.operators.series import Series
+from salesprep.operators.series import ChunkedSeries, Series
 from salesprep.operators.series_features import Lags, Rolling, Trend, add_series_features
+from salesprep.operators.skew import burdensome_keys
 from salesprep.sources.catalog import INVENTORY, MARKDOWNS, PRODUCTS, STORE_FEATURES, STORES
 
 DEPARTMENT = ("store", "dept")
@@ -62,6 +64,30 @@ def with_stores(weeks: DataFrame, stores: DataFrame, within: Sequence[str] = ())
     return _ids_first(join_tables(weeks, stores, [*within, *STORES.key]))
 
 
+def join_weeks(
+    sales: DataFrame,
+    features: DataFrame,
+    stores: DataFrame,
+    series: Series,
+    back: int = 0,
+    within: Sequence[str] = (),
+    strict: bool = False,
+) -> tuple[DataFrame, ChunkedSeries]:
+    """Weekly sales with conditions and stores, and cuts for the joined rows' ``series``.
+
+    The cuts are chosen on the sales alone, which spares running the joins for them, unless a
+    crowded key in a lookup table could blow up a few sales rows into a long series.
+    """
+    sales, features = (parse_date_column(df, strict=strict) for df in (sales, features))
+    joined = with_stores(with_conditions(sales, features, within), stores, within)
+    lookups = [(features, STORE_FEATURES.key), (stores, STORES.key)]
+    if any(burdensome_keys(df, [*within, *key]) is not None for df, key in lookups):
+        return joined, series.chunked(joined, back)
+    no_ids = {name: F.lit(None).cast(joined.schema[name].dataType) for name in WEEKLY_IDS[1:]}
+    # The joined rows of a sale sort before its mark or on it, so one more sale is borrowed.
+    return joined, series.chunked(sales.withColumns(no_ids), back + 1)
+
+
 def with_products(sales: DataFrame, products: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the master data of each sale's product."""
     products = products.withColumnRenamed("row_id", "products_row_id")
@@ -83,7 +109,8 @@ def prepare_weeks(joined: DataFrame, series: Series) -> DataFrame:
 
     Markdowns are zeroed first, so that one week's promotion is not carried into the next.
     """
-    return add_calendar(fill_both_ways(zero_markdowns(joined), series))
+    columns = joined.drop(*series.columns, *MARKDOWNS).columns
+    return add_calendar(fill_both_ways(zero_markdowns(joined), series, columns))
 
 
 def prepare_days(

@@ -1,5 +1,6 @@
 """Reading an input table from a folder that holds it as Parquet or as a CSV file."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """The table from ``{name}.parquet`` in the source folder, or else from its CSV file.
 
     NaN comes back as null. Raises ``FileNotFoundError`` if neither is there. A CSV file with a
-    bad record raises ``BadRecordError``; the loading jobs set such records aside instead.
+    bad record or without a key column raises ``BadRecordError``; the loading jobs set such
+    records aside instead.
     """
     folder, stored = Folder(spark, source), f"{table.name}.parquet"
     if folder.has(stored):
@@ -30,7 +32,8 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
         raise FileNotFoundError(f"{folder.path} holds neither {stored} nor {table.file_name}")
 
     # Operators scan their input more than once, and text is too slow for that.
-    checked = materialize(records.check_records(read_records(folder, table.file_name), table))
+    keyed = replace(table, required=table.key)
+    checked = materialize(records.check_records(read_records(folder, table.file_name), keyed))
     records.raise_on_rejects(records.rejected(checked))
     rows = records.accepted(checked, table, "record_number AS row_id", "received_at")
     unwanted = {"row_id", "received_at"}.difference(table.provenance)

@@ -5,15 +5,18 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from salesprep.functions.columns import nan_to_null
 from salesprep.operators.fitted import FITTED, Fitted, statistic
 from salesprep.sources.deliveries import BINARY_FILE_SCHEMA, FILES_TABLE, describe_files
 from salesprep.storage.folders import Folder
+from salesprep.storage.outputs import read_paths
 
 MIN_BATCHES = 2
 MAX_BATCHES = 1_000
-BATCH_ROWS_PER_CORE = 500_000
+BATCH_ROWS_PER_CORE = 1_000_000
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
 def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -23,7 +26,7 @@ def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
         raise FileNotFoundError(f"{folder.path_of(stored)} does not exist")
     schema = spark.read.parquet(folder.path_of(stored)).schema
     # Written as a pattern, the path may name a single file as well as a folder.
-    return nan_to_null(spark.readStream.schema(schema).parquet(folder.path_of(f"{{{stored}}}")))
+    return nan_to_null(_reader(spark).schema(schema).parquet(folder.path_of(f"{{{stored}}}")))
 
 
 def stream_deliveries(spark: SparkSession, source: str, file_name: str) -> DataFrame:
@@ -32,17 +35,23 @@ def stream_deliveries(spark: SparkSession, source: str, file_name: str) -> DataF
     if folder.has(FILES_TABLE):
         files = stream_table(spark, source, FILES_TABLE.removesuffix(".parquet"))
         return files.where(F.col("file_name") == file_name)
-    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=file_name)
+    reader = _reader(spark).options(recursiveFileLookup=True, pathGlobFilter=file_name)
     return describe_files(reader.load(folder.path, "binaryFile", BINARY_FILE_SCHEMA), folder)
 
 
+def _reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes a backlog in several batches, so that a stop loses little work."""
+    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", limit)
+
+
 class ArrivalFeed:
     """Delivers a table's rows in batches of ascending ``received_at``.
 
     The files of a stored table are in no order that a watermark or a carried value could rely
     on. The feed sorts a backlog into batches with one write and then moves them into its inbox
     one at a time, which also bounds the state and the work that a stop can lose. A later run
-    on the same folder adds only the rows that were received since.
+    on the same folder adds only the rows that the table has gained since.
     """
 
     def __init__(self, folder: Folder, rows: DataFrame, min_batches: int = MIN_BATCHES) -> None:
@@ -59,8 +68,8 @@ class ArrivalFeed:
 
     def read(self, batch: int) -> DataFrame:
         """The rows of one delivered batch."""
-        reader = self.inbox.spark.read.schema(self.rows.schema)
-        return reader.parquet(self.inbox.path_of(f"batch={batch}"))
+        path = self.inbox.path_of(f"batch={batch}")
+        return read_paths(self.inbox.spark, [path], self.rows.schema)
 
     def deliver(self) -> Iterator[int]:
         """Yield the number of every batch, oldest first, each once it is in the inbox."""
@@ -76,12 +85,20 @@ class ArrivalFeed:
                 self.inbox.move_in(waiting.path_of(f"batch={batch}"), f"batch={batch}")
                 yield batch
 
+    def _new_rows(self) -> DataFrame:
+        if not self.inbox.numbered("batch"):
+            return self.rows
+        delivered = read_paths(self.inbox.spark, [self.inbox.path], self.rows.schema)
+        timed = Fitted(delivered.agg(F.max("received_at").alias("latest"))).attach(self.rows)
+        is_later = F.col("received_at") > statistic("latest")
+        if timed.where(~is_later).count() > delivered.count():
+            # Some new rows are not stamped later than the old ones; only a comparison finds them.
+            return self.rows.exceptAll(delivered)
+        return timed.where(is_later).drop(FITTED)
+
     def _sort_new_rows(self) -> None:
-        rows, arrival = self.rows, F.col("received_at")
+        rows, arrival = self._new_rows(), F.col("received_at")
         last = max(self.inbox.numbered("batch"), default=-1)
-        if last >= 0:
-            seen = Fitted(self.read(last).agg(F.max(arrival).alias("latest")))
-            rows = seen.attach(rows).where(arrival > statistic("latest")).drop(FITTED)
         total = rows.count()
         if not total:
             return

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesprep.operators.quality import ALERT_PERCENT, count_missing
 from salesprep.storage.outputs import Output
 from salesprep.storage.versioned import VersionedTable
-from salesprep.streaming.sinks import for_each_batch
+from salesprep.streaming.sinks import for_each_stateful_batch
 
 
 def monitor_missing_values(
@@ -21,7 +21,7 @@ def monitor_missing_values(
     by_day = stream.withColumn("received_day", F.to_date("received_at"))
     counts = count_missing(by_day, columns, ["received_day"], threshold)
     report = VersionedTable(out.subfolder("missing_values"), counts.schema)
-    for_each_batch(counts, out, lambda rows, batch: report.replace(batch, rows), "complete")
+    for_each_stateful_batch(counts, out, lambda rows, n: report.replace(n, rows), "complete")
     return report.read()
 
 
@@ -56,5 +56,5 @@ def monitor_duplicates(
         copies.upsert(batch, changed, counted)
         report.replace(batch, summarise(copies.read()))
 
-    for_each_batch(counts, out, update, "update")
+    for_each_stateful_batch(counts, out, update, "update")
     return report.read()

@@ -14,6 +14,8 @@ from salesprep.execution import cached
 from salesprep.storage.outputs import Output, Rows, read_paths
 from salesprep.streaming.feeds import ArrivalFeed
 
+BatchHandler = Callable[[DataFrame, int], object]
+
 
 def append_to_table(
     stream: DataFrame, out: Output, name: str, feed: ArrivalFeed | None = None
@@ -24,21 +26,27 @@ def append_to_table(
 
 
 def for_each_batch(
-    stream: DataFrame,
-    out: Output,
-    handle: Callable[[DataFrame, int], object],
-    mode: str = "append",
-    feed: ArrivalFeed | None = None,
+    stream: DataFrame, out: Output, handle: BatchHandler, feed: ArrivalFeed | None = None
 ) -> None:
     """Pass each micro-batch and its number to ``handle``, which may see the last one twice."""
+    _catch_up(stream.writeStream.foreachBatch(handle), out, feed)
+
+
+def for_each_stateful_batch(
+    stream: DataFrame, out: Output, handle: BatchHandler, mode: str = "append"
+) -> None:
+    """Like ``for_each_batch``, for a stream that aggregates or drops duplicates.
+
+    Computing a batch is what commits its state. That happens exactly once here, whether
+    ``handle`` reads the batch several times or, in a replay, not at all.
+    """
 
     def compute_once(rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            # State is committed by computing the batch, even if a replay has nothing to write.
             rows.count()
             handle(rows, batch)
 
-    _catch_up(stream.writeStream.outputMode(mode).foreachBatch(compute_once), out, feed)
+    _catch_up(stream.writeStream.outputMode(mode).foreachBatch(compute_once), out, None)
 
 
 def append_batch(out: Output, name: str, batch: int, rows: Rows) -> None:

@@ -10,12 +10,16 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from salesprep.operators.filling import fill_backward, fill_both_ways, fill_forward
+from salesprep.operators.filling import fill_backward, fill_both_ways, fill_forward, fill_mean
 from salesprep.operators.ordering import add_position, add_running_total, last_rows
+from salesprep.operators.outliers import treat_outliers
 from salesprep.operators.quantiles import exact_quantiles
+from salesprep.operators.repeated_outliers import mark_repeated_outliers
 from salesprep.operators.samples import cut_samples
+from salesprep.operators.scaling import Scaler
 from salesprep.operators.series import CHUNK, Series
 from salesprep.operators.series_features import Lags, Rolling, Trend, add_series_features
+from salesprep.operators.splitting import mark_split
 from tests.helpers import IN_ORDER, column, series_of
 
 pytestmark = pytest.mark.usefixtures("tiny_chunks")
@@ -154,3 +158,29 @@ def test_a_series_needs_an_order_and_its_columns(spark):
         Series("store")
     with pytest.raises(ValueError, match="lacks the column"):
         add_position(series_of(spark, [1]), Series("store", "i"))
+
+
+def test_marks_keep_dates_beyond_four_digit_years(spark):
+    df = spark.range(60).selectExpr("id AS i", "date_from_unix_date(int(id - 30) * 200000) AS day")
+    lagged = add_series_features(df, Series(order="day"), Lags("i", [2])).drop("day")
+    assert column(lagged, "i_lag_2") == [None, None, *range(58)]
+
+
+def test_odd_names_and_float_keys_pass_through_every_operator(spark):
+    key, value = "store.no", "net `sales`"
+    rows = [(i, [None, float("nan"), 1.0][i % 3], None if i % 7 else 1.0) for i in range(90)]
+    df = spark.createDataFrame(rows, "i long, k double, v double").toDF("i", key, value)
+    series = Series(key, "i")
+    results = [
+        add_position(df, series),
+        fill_both_ways(df, series),
+        fill_mean(df, by=[key]),
+        Scaler().fit(df, [value], by=[key]).transform(df),
+        treat_outliers(df, value, action="ffill", by=[key], series=series),
+        mark_repeated_outliers(df, value, by=[key]),
+        mark_split(df, series),
+    ]
+    for result in results:
+        assert result.columns[:3] == df.columns
+        assert column(result, "i") == list(range(90))
+    assert cut_samples(df, series, value, 2, 1, keep=[value]).count() == 84

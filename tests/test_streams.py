@@ -34,6 +34,10 @@ def test_a_feed_delivers_every_row_once_and_never_splits_an_arrival_time(spark,
     assert sorted(row.id for batch in batches for row in batch) == list(range(300))
     assert all(max(earlier) < min(later) for earlier, later in zip(times, times[1:]))
 
+    with_copies = ArrivalFeed(Folder(spark, tmp_path), rows.union(rows.where("id IN (0, 7)")))
+    later = [with_copies.read(batch).collect() for batch in with_copies.deliver()][4:]
+    assert [row.id for batch in later for row in batch] == [0, 7]
+
 
 def test_the_wait_for_a_partner_is_exact_across_daylight_saving_and_before_1970(spark, tmp_path):
     sold = {1: datetime(2024, 3, 3, 2, 30), 2: datetime(1969, 7, 20), None: datetime(2024, 11, 1)}
