@@ -39,6 +39,7 @@ from salesprep.operators.splitting import mark_split, mark_split_at_date, split_
 from salesprep.session import build_session
 from salesprep.sources.inference import infer_table
 from salesprep.sources.tables import read_table
+from salesprep.storage.outputs import materialize
 
 __version__ = "0.1.0"
 
@@ -72,6 +73,7 @@ __all__ = [
     "mark_repeated_outliers",
     "mark_split",
     "mark_split_at_date",
+    "materialize",
     "numeric_columns",
     "parse_date_column",
     "profile_columns",

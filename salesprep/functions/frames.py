@@ -7,99 +7,103 @@ grow with the logarithm of the width. Summaries merge by the pairwise formula of
 and LeVeque (1979), which never subtracts two large sums.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+# Arguments for successive calls of ``withColumns``. A step may read the columns of earlier ones.
 Steps = list[dict[str, Column]]
 
 NARROW_ROWS = 32
 PARTS = 4
 
 OVER_FRAME = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+STATISTICS = tuple(OVER_FRAME)
+
+# A summary has the count, the mean, the squared distances from it, and the extreme values.
+NO_VALUES = "struct(0D AS n, 0D AS mean, 0D AS squares, double(NULL) AS low, double(NULL) AS high)"
 FROM_SUMMARY = {
-    "mean": "{s}.mean",
+    "mean": "if({s}.n > 0, {s}.mean, NULL)",
     "std": "if({s}.n > 1, if({s}.low = {s}.high, 0, sqrt({s}.squares / ({s}.n - 1))), NULL)",
     "min": "{s}.low",
     "max": "{s}.high",
 }
-STATISTICS = tuple(OVER_FRAME)
 
 
-def frame_statistics(
-    value: Column, window: WindowSpec, wanted: Mapping[str, tuple[str, int]], lag: int, prefix: str
-) -> Steps:
-    """Steps of ``withColumns`` that add each ``name: (statistic, width)`` of ``wanted``.
+class SlidingFrames:
+    """Collects the ``steps`` that compute statistics of one value over frames of several widths.
 
-    Frames end ``lag`` rows before their row. The helper columns start with ``prefix``.
+    Frames end ``lag`` rows before their row. Helper columns start with ``prefix``.
     """
-    steps: Steps = []
-
-    def add(step: int, name: str, column: Column) -> str:
-        steps.extend({} for _ in range(step + 1 - len(steps)))
-        steps[step][name] = column
-        return name
-
-    def rows(skip: int, width: int) -> WindowSpec:
-        return window.rowsBetween(1 - lag - skip - width, -lag - skip)
 
-    ready: dict[int, int] = {}
+    def __init__(self, value: Column, window: WindowSpec, lag: int, prefix: str) -> None:
+        self.value, self.window, self.lag, self.prefix = value, window, lag, prefix
+        self.steps: Steps = []
+        self._readable_from: dict[str, int] = {}
 
-    def summarise(width: int) -> int:
-        """Plan the summary of a frame of this width; return the first step that may read it."""
-        name, part = f"{prefix}_{width}", width // PARTS
-        if width in ready:
-            return ready[width]
+    def add(self, name: str, statistic: str, width: int) -> None:
+        """Compute one statistic over frames of one width into the column ``name``."""
         if width <= NARROW_ROWS:
-            add(0, name, _summary(value, rows(0, width)))
-            return ready.setdefault(width, 1)
-        step = summarise(part)
-        parts = [f"{prefix}_{part}"]
-        for k in range(1, PARTS):
-            parts.append(add(step, f"{name}_part_{k}", F.lag(parts[0], k * part).over(window)))
-        if width % PARTS:
-            rest = rows(PARTS * part, width % PARTS)
-            parts.append(add(step, f"{name}_rest", _summary(value, rest)))
-        mean = add(step + 1, f"{name}_mean", _merged_mean(parts))
-        add(step + 2, name, _merged_summary(parts, mean))
-        return ready.setdefault(width, step + 3)
-
-    for name, (kind, width) in wanted.items():
-        if width <= NARROW_ROWS:
-            add(0, name, OVER_FRAME[kind](value).over(rows(0, width)))
+            self._put(name, OVER_FRAME[statistic](self.value).over(self._frame(width)))
         else:
-            add(summarise(width), name, F.expr(FROM_SUMMARY[kind].format(s=f"{prefix}_{width}")))
-    return steps
-
-
-def _summary(value: Column, frame: WindowSpec) -> Column:
-    count = F.count(value).over(frame)
-    return F.struct(
-        count.alias("n"),
-        F.avg(value).over(frame).alias("mean"),
-        (F.var_pop(value).over(frame) * count).alias("squares"),
-        F.min(value).over(frame).alias("low"),
-        F.max(value).over(frame).alias("high"),
-    )
+            summary = self._summary(width)
+            self._put(name, F.expr(FROM_SUMMARY[statistic].format(s=summary)), summary)
 
+    def _summary(self, width: int) -> str:
+        name = f"{self.prefix}_{width}"
+        if name in self._readable_from:
+            return name
+        if width <= NARROW_ROWS:
+            return self._put(name, self._summarise(self._frame(width)))
 
-def _total(term: str, parts: Sequence[str]) -> str:
-    return " + ".join(f"coalesce({term.format(s=part)}, 0)" for part in parts)
+        part, rest = divmod(width, PARTS)
+        parts = [self._summary(part)]
+        for k in range(1, PARTS):
+            earlier = F.coalesce(F.lag(parts[0], k * part).over(self.window), F.expr(NO_VALUES))
+            parts.append(self._put(f"{name}_part_{k}", earlier, parts[0]))
+        if rest:
+            oldest = self._summarise(self._frame(rest, skip=width - rest))
+            parts.append(self._put(f"{name}_rest", oldest, parts[0]))
+        total, count = _sum("{s}.n * {s}.mean", parts), _sum("{s}.n", parts)
+        mean = self._put(f"{name}_mean", F.expr(f"{total} / greatest({count}, 1)"), *parts)
+        return self._put(name, _merge(parts, mean), mean)
+
+    def _summarise(self, frame: WindowSpec) -> Column:
+        count = F.count(self.value).over(frame).cast("double")
+        return F.struct(
+            count.alias("n"),
+            F.zeroifnull(F.avg(self.value).over(frame)).alias("mean"),
+            F.zeroifnull(F.var_pop(self.value).over(frame) * count).alias("squares"),
+            F.min(self.value).over(frame).alias("low"),
+            F.max(self.value).over(frame).alias("high"),
+        )
+
+    def _frame(self, width: int, skip: int = 0) -> WindowSpec:
+        end = -self.lag - skip
+        return self.window.rowsBetween(end - width + 1, end)
+
+    def _put(self, name: str, column: Column, *reads: str) -> str:
+        """Place a column in the first step that can read the helper columns it needs."""
+        step = max((self._readable_from[other] for other in reads), default=0)
+        if step == len(self.steps):
+            self.steps.append({})
+        self.steps[step][name] = column
+        self._readable_from[name] = step + 1
+        return name
 
 
-def _merged_mean(parts: Sequence[str]) -> Column:
-    return F.expr(f"try_divide({_total('{s}.n * {s}.mean', parts)}, {_total('{s}.n', parts)})")
+def _sum(term: str, parts: Sequence[str], **names: str) -> str:
+    return "(" + " + ".join(term.format(s=part, **names) for part in parts) + ")"
 
 
-def _merged_summary(parts: Sequence[str], mean: str) -> Column:
-    distance = "({s}.mean - " + mean + ")"
-    squares = "{s}.squares + {s}.n * " + f"{distance} * {distance}"
+def _merge(parts: Sequence[str], mean: str) -> Column:
+    squares = "{s}.squares + {s}.n * ({s}.mean - {mean}) * ({s}.mean - {mean})"
     return F.expr(
         f"""struct(
-            {_total("{s}.n", parts)} AS n,
+            {_sum("{s}.n", parts)} AS n,
             {mean} AS mean,
-            {_total(squares, parts)} AS squares,
+            {_sum(squares, parts, mean=mean)} AS squares,
             least({", ".join(f"{part}.low" for part in parts)}) AS low,
             greatest({", ".join(f"{part}.high" for part in parts)}) AS high)"""
     )

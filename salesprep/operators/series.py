@@ -93,8 +93,9 @@ class Series:
         """Choose cuts for the long series of ``df``, at the cost of a count and a narrow scan.
 
         ``back`` and ``ahead`` are the rows that a frame reads before and after its own row.
-        Operators call this themselves. To spare several of them the scan, pass them the result,
-        which is valid for any table that still has all the rows of ``df``.
+        Operators call this themselves. To spare several of them the scan, pass them the result.
+        It is right for any table, except that with ``back`` or ``ahead`` the table must still
+        have all the rows of ``df``: its marks rely on them.
         """
         require_columns(df, self.columns)
         uncut = ChunkedSeries(self.keys, self.order)

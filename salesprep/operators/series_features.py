@@ -7,14 +7,14 @@ Describe the features, then add them all with one shuffle and one sort::
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import zip_longest
+from itertools import product, zip_longest
 from typing import Protocol
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from salesprep.functions.columns import finite, present, quoted_all, require_columns
-from salesprep.functions.frames import STATISTICS, Steps, frame_statistics
+from salesprep.functions.frames import STATISTICS, SlidingFrames, Steps
 from salesprep.operators.series import BORROWED, Series
 
 # Default lags and rolling widths, and the default width of the trend.
@@ -91,13 +91,11 @@ class Rolling:
         return max(self.windows, default=1) - 1 + self.lag, 0
 
     def steps(self, df: DataFrame, window: WindowSpec) -> Steps:
-        wanted = {
-            self._name(kind, width): (kind, width)
-            for width in self.windows
-            for kind in self.statistics
-        }
         prefix = f"_frame_{df.columns.index(self.column)}_{self.lag}"
-        return frame_statistics(finite(self.column), window, wanted, self.lag, prefix)
+        frames = SlidingFrames(finite(self.column), window, self.lag, prefix)
+        for width, kind in product(self.windows, self.statistics):
+            frames.add(self._name(kind, width), kind, width)
+        return frames.steps
 
     def _name(self, kind: str, width: int) -> str:
         source = f"{self.column}_lag_{self.lag}" if self.lag else self.column
