@@ -80,7 +80,8 @@ def read_paths(spark: SparkSession, paths: Sequence[str], schema: StructType) ->
     """All Parquet files below these paths, of which there may be none, as one table."""
     if paths:
         return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    nothing = spark.range(0).where(F.lit(False))
+    return nothing.select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:

@@ -6,14 +6,16 @@ to resume it after a stop, or on a schedule to take in what has arrived since.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from salesprep.execution import cached
 from salesprep.storage.outputs import Output, Rows, read_paths
 from salesprep.streaming.feeds import ArrivalFeed
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 BatchHandler = Callable[[DataFrame, int], object]
 
 
@@ -61,7 +63,7 @@ def read_batches(out: Output, name: str, schema: StructType) -> DataFrame:
 
 def _catch_up(writer: DataStreamWriter, out: Output, feed: ArrivalFeed | None) -> None:
     writer = writer.option("checkpointLocation", out.path_of("progress"))
-    query = (writer if feed else writer.trigger(availableNow=True)).start()
+    query = _start(writer if feed else writer.trigger(availableNow=True), out.spark)
     try:
         if feed:
             for _ in feed.deliver():
@@ -70,3 +72,18 @@ def _catch_up(writer: DataStreamWriter, out: Output, feed: ArrivalFeed | None) -
             query.awaitTermination()
     finally:
         query.stop()
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start with one partition per core, unless the session has chosen a number itself.
+
+    Partitions of state are never merged or split, so Spark's default of 200 is too many for one
+    machine and too few for a large cluster. The query copies the setting as it starts.
+    """
+    if spark.conf.get(PARTITIONS_SETTING, None) is not None:
+        return writer.start()
+    spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(PARTITIONS_SETTING)
