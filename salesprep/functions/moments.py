@@ -22,3 +22,8 @@ def mean(value: Column) -> Column:
 def sample_deviation(value: Column) -> Column:
     """Aggregate: the sample standard deviation; null below two values, 0 for equal values."""
     return F.when((F.count(value) > 1) & all_equal(value), 0.0).otherwise(F.stddev_samp(value))
+
+
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """Aggregate: the mean of the non-null values, each counted ``weight`` times."""
+    return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))

@@ -21,6 +21,8 @@ from salesprep.functions.columns import (
 from salesprep.operators.skew import burdensome_keys
 
 SALT = "_salt"
+# Default suffixes of the left and the right column where both tables use a name.
+SUFFIXES = ("_x", "_y")
 
 
 def join_on(
@@ -46,7 +48,7 @@ def join_tables(
     right: DataFrame,
     keys: str | Sequence[str],
     how: str = "left",
-    suffixes: tuple[str, str] = ("_x", "_y"),
+    suffixes: tuple[str, str] = SUFFIXES,
     match_nulls: bool = True,
 ) -> DataFrame:
     """Left or inner join of two business tables. Repeated keys multiply rows.
@@ -55,18 +57,24 @@ def join_tables(
     both tables have get the left and the right suffix.
     """
     keys = _checked_keys(left, right, keys, how)
-    shared = [name for name in left.columns if name in right.columns and name not in keys]
-    left, right = (
-        nan_to_null(side, keys).withColumnsRenamed({name: name + suffix for name in shared})
-        for side, suffix in zip((left, right), suffixes)
-    )
-
+    left, right = with_suffixes(nan_to_null(left, keys), nan_to_null(right, keys), keys, suffixes)
     matchable = right if match_nulls else right.dropna(subset=quoted_all(keys))
     if how == "left" and (crowded := burdensome_keys(matchable, keys)) is not None:
         return _salted_left_join(left, matchable, keys, crowded)
     return join_on(left, right, keys, how, match_nulls)
 
 
+def with_suffixes(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str] = SUFFIXES
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables, with a suffix on each column but the keys that the other one has too."""
+    shared = [name for name in left.columns if name in right.columns and name not in keys]
+    return (
+        left.withColumnsRenamed({name: name + suffixes[0] for name in shared}),
+        right.withColumnsRenamed({name: name + suffixes[1] for name in shared}),
+    )
+
+
 def salt_keys(
     crowded_side: DataFrame,
     other_side: DataFrame,

@@ -26,6 +26,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from salesprep import sizing
 from salesprep.functions.columns import as_names, computed_once, quoted, quoted_all, require_columns

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.functions.columns import quoted_all
-from salesprep.operators.filling import fill_both_ways, fill_constant, fill_mean
+from salesprep.operators.filling import fill_both_ways, fill_constant, fill_mean, join_and_fill_mean
 from salesprep.operators.joins import join_tables
 from salesprep.operators.row_features import (
     add_calendar,
@@ -88,10 +88,10 @@ def join_weeks(
     return joined, series.chunked(sales.withColumns(no_ids), back + 1)
 
 
-def with_products(sales: DataFrame, products: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Add the master data of each sale's product."""
     products = products.withColumnRenamed("row_id", "products_row_id")
-    return _ids_first(join_tables(sales, products, [*within, *PRODUCTS.key]))
+    return _ids_first(join_tables(sales, products, PRODUCTS.key))
 
 
 def with_stock(sales: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -124,10 +124,13 @@ def prepare_days(
     Means are taken after the join, so a product's attributes weigh as much as it has sales
     rows. Numeric keys are filled like any number unless ``exclude`` names them.
     """
-    if products is not None:
-        sales = with_products(sales, products, within)
-    filled = fill_mean(sales, by=within, exclude=[*DAILY_IDS, *exclude])
-    return add_weekend_flag(add_calendar(filled))
+    unfilled = [*DAILY_IDS, *exclude]
+    if products is None:
+        filled = fill_mean(sales, by=within, exclude=unfilled)
+    else:
+        products = products.withColumnRenamed("row_id", "products_row_id")
+        filled = join_and_fill_mean(sales, products, [*within, *PRODUCTS.key], within, unfilled)
+    return add_weekend_flag(add_calendar(_ids_first(filled)))
 
 
 def add_demand_features(sales: DataFrame, series: Series = PRODUCT_DAYS) -> DataFrame:

@@ -42,7 +42,7 @@ def fit_scalers(
 ) -> DataFrame:
     """Fit scalers on the daily sales, store each as ``{kind}_scaler`` and list them as stored."""
     sales = read_table(spark, source, PRODUCT_SALES)
-    fitted = [Scaler(kind).fit(sales, columns) for kind in kinds]
+    fitted = Scaler.fit_kinds(kinds, sales, columns)
     return union_all([s.describe() for s in store_scalers(Output.at(spark, output), *fitted)])
 
 
@@ -70,20 +70,17 @@ def minmax_scale_future_weeks(
 def inverse_scale(spark: SparkSession, source: str) -> DataFrame:
     """Scale the weekly sales with both scalers, and restore them from the scaled values alone."""
     sales = read_table(spark, source, DEPT_SALES).select("row_id", "weekly_sales")
-    result = sales
-    for kind in KINDS:
-        scaler = Scaler(kind).fit(sales, ["weekly_sales"])
-        result = scaler.transform(result, into={"weekly_sales": f"{kind}_scaled"})
-        result = scaler.inverse_transform(
-            result, {f"{kind}_scaled": "weekly_sales"}, into={f"{kind}_scaled": f"{kind}_restored"}
-        )
-    return result.drop("weekly_sales")
+    for scaler in Scaler.fit_kinds(list(KINDS), sales, ["weekly_sales"]):
+        scaled, restored = f"{scaler.kind}_scaled", f"{scaler.kind}_restored"
+        sales = scaler.transform(sales, into={"weekly_sales": scaled})
+        sales = scaler.inverse_transform(sales, {scaled: "weekly_sales"}, into={scaled: restored})
+    return sales.drop("weekly_sales")
 
 
 def scale_by_series(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Scale each store and product on its own, and store the scalers for inverting forecasts."""
     sales = read_table(spark, source, PRODUCT_SALES).select(*retail.SALE, "quantity")
-    fitted = [Scaler(kind).fit(sales, ["quantity"], by=retail.STORE_PRODUCT) for kind in KINDS]
+    fitted = Scaler.fit_kinds(list(KINDS), sales, ["quantity"], by=retail.STORE_PRODUCT)
     scalers = store_scalers(Output.at(spark, output), *fitted)
     sales = preload(sales, *[scaler.fitted for scaler in scalers])
     for scaler in scalers:

@@ -6,16 +6,18 @@ are best kept, or holds the files themselves in one subfolder per delivery.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesprep.operators.fitted import FITTED, Fitted, statistic
-from salesprep.sources.records import ABSENT_FILE
-from salesprep.storage.folders import Folder
-from salesprep.storage.outputs import materialize
+from salesprep.sources.records import ABSENT_FILE, LARGE_FILE
+from salesprep.storage.folders import Folder, as_pattern
+from salesprep.storage.outputs import materialize, union_all
 
 FILES_TABLE = "csv_files.parquet"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# A file up to this size is read in one piece.
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 
 def read_deliveries(
@@ -34,17 +36,23 @@ def read_deliveries(
     if not folder.has("."):
         raise FileNotFoundError(f"{folder.path} does not exist")
     pattern = "{" + ",".join(names) + "}" if names else "*.csv"
-    found = spark.read.load(
-        folder.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern
-    )
-    files = describe_files(found, folder)
+    files = read_files(folder, folder.path, recursiveFileLookup="true", pathGlobFilter=pattern)
     for name in required:
         if files.where(F.col("file_name") == name).isEmpty():
             raise FileNotFoundError(f"{folder.path} holds neither {FILES_TABLE} nor any {name}")
     return files
 
 
-def describe_files(found: DataFrame, root: Folder) -> DataFrame:
+def read_files(root: Folder, path: str, **options: str) -> DataFrame:
+    """The files at a path below ``root``. Large ones come with their location, not their text."""
+    found = root.spark.read.load(as_pattern(path), "binaryFile", **options)
+    is_large = F.col("length") > WHOLE_FILE_BYTES
+    location = F.struct("path", F.col("_metadata.file_path").alias("uri")).alias(LARGE_FILE)
+    large = describe_files(found.where(is_large), root, location).drop("content")
+    return union_all([describe_files(found.where(~is_large), root), large])
+
+
+def describe_files(found: DataFrame, root: Folder, *more: Column) -> DataFrame:
     """Turn rows of Spark's ``binaryFile`` source into delivered files.
 
     The id is a hash of the path below ``root``, so it is the same in every run. The arrival
@@ -58,6 +66,7 @@ def describe_files(found: DataFrame, root: Folder) -> DataFrame:
         F.substring_index("path", "/", -1).alias("file_name"),
         F.expr(f"timestampadd(MICROSECOND, {since_epoch}) AS received_at"),
         F.col("content").cast("string"),
+        *more,
     )
 
 

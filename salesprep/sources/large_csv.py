@@ -1,45 +1,39 @@
-"""Records of one CSV file of any size, read by many tasks.
+"""Records of CSV files of any size, each read by many tasks.
 
-Spark's reader gives a file with line breaks inside quotes to a single task. Here the file is
-read as lines, which splits anywhere: a line continues a record exactly if an odd number of
-quotes precedes it.
+Spark's reader gives a file with line breaks inside quotes to a single task. Here a file is read
+as lines, which splits anywhere: a line continues a record exactly if an odd number of quotes
+precedes it.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesprep.functions.csv_text import split_fields
-from salesprep.operators.fitted import FITTED, Fitted
 from salesprep.operators.ordering import add_position, add_running_total
 from salesprep.operators.series import Series
-from salesprep.sources.records import FILE_COLUMNS, with_fields
+from salesprep.storage.folders import as_pattern
 from salesprep.storage.outputs import materialize
 
-FILE_ORDER = Series(order=("block", "line"))
+FILE_ORDER = Series("uri", ("block", "line"))
 NOT_EMPTY = r"text NOT IN ('', '\r')"
 
 
-def split_large_file(file: DataFrame, path: str) -> DataFrame:
-    """What ``split_files`` gives for the one file in ``file``, without reading it in one piece."""
-    lines = _lines(file, path)
+def read_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``record`` and ``record_number`` of every record, with the ``uri`` of its file."""
+    lines = _lines(spark, paths)
     if lines.where("quotes % 2 = 1").isEmpty():
         records = add_position(lines.where(NOT_EMPTY), FILE_ORDER, "record_number")
     else:
         records = _join_continued_lines(lines)
-    records = materialize(
-        records.select("record_number", F.regexp_replace("text", r"\r\z", "").alias("record"))
-    )
-    first = records.where("record_number = 0").first()
-    header = split_fields(F.lit(first.record if first else None).cast("string"))
-    if first is None:
-        records = file.selectExpr("0L AS record_number", "string(NULL) AS record")
-    about_file = Fitted(file.select(*FILE_COLUMNS, header.alias("header")))
-    return with_fields(about_file.attach(records).select(f"{FITTED}.*", "record", "record_number"))
+    without_line_end = F.regexp_replace("text", r"\r\z", "")
+    return materialize(records.select("uri", "record_number", without_line_end.alias("record")))
 
 
-def _lines(file: DataFrame, path: str) -> DataFrame:
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines with their place. Stored, since the place depends on how the scan was split."""
-    lines = file.sparkSession.read.text(path, lineSep="\n").select(
+    lines = spark.read.text([as_pattern(path) for path in paths], lineSep="\n").select(
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
@@ -58,6 +52,6 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
     return (
         add_running_total(marked, in_order, "starts", "records_so_far")
-        .groupBy(F.expr("records_so_far - 1 AS record_number"))
+        .groupBy("uri", F.expr("records_so_far - 1 AS record_number"))
         .agg(F.array_join(parts["text"], "\n").alias("text"))
     )

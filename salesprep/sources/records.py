@@ -12,9 +12,13 @@ from salesprep import sizing
 from salesprep.functions.columns import computed_once, quoted, quoted_all
 from salesprep.functions.csv_text import split_fields, split_records, typed_sql, value_sql
 from salesprep.sources.catalog import Table
+from salesprep.sources.large_csv import read_large_files
+from salesprep.storage.outputs import materialize
 
 FILE_COLUMNS = ("file_id", "folder", "file_name", "received_at")
 REJECT_COLUMNS = (*FILE_COLUMNS, "record_number", "reason", "detail", "record")
+# Optional column of files: the path and uri of a file that is too large to be one value.
+LARGE_FILE = "large_file"
 
 # Values of ``reason``.
 ABSENT_FILE = "absent_file"
@@ -30,6 +34,16 @@ class BadRecordError(ValueError):
 
 def split_files(files: DataFrame) -> DataFrame:
     """One row per record: its file, ``header``, ``record_number``, ``record`` and ``fields``."""
+    records = _split_content(files)
+    if LARGE_FILE in files.columns:
+        large = files.where(F.isnotnull(LARGE_FILE)).select(*FILE_COLUMNS, f"{LARGE_FILE}.*")
+        if paths := [file.path for file in large.select("path").collect()]:
+            small = _split_content(files.where(F.isnull(LARGE_FILE)))
+            records = small.unionByName(_split_large(large, paths))
+    return records.withColumn("fields", computed_once(split_fields(F.col("record"))))
+
+
+def _split_content(files: DataFrame) -> DataFrame:
     texts = computed_once(split_records(F.col("content")))
     records = (
         files.select(*FILE_COLUMNS, texts.alias("_records"))
@@ -41,13 +55,16 @@ def split_files(files: DataFrame) -> DataFrame:
     # A scan of few tasks may be dominated by one large file; a scan of many tasks cannot be.
     cores = files.sparkSession.sparkContext.defaultParallelism
     if not files.isStreaming and sizing.estimated_bytes(files) < cores * sizing.TASK_BYTES:
-        records = records.repartition(cores, "file_id", F.expr("record_number DIV 1000"))
-    return with_fields(records)
+        return records.repartition(cores, "file_id", F.expr("record_number DIV 1000"))
+    return records
 
 
-def with_fields(records: DataFrame) -> DataFrame:
-    """Add the ``fields`` of each ``record``."""
-    return records.withColumn("fields", computed_once(split_fields(F.col("record"))))
+def _split_large(files: DataFrame, paths: list[str]) -> DataFrame:
+    records = read_large_files(files.sparkSession, paths)
+    first = records.where("record_number = 0")
+    headers = first.select("uri", split_fields(F.col("record")).alias("header"))
+    described = materialize(files.drop("path").join(headers, "uri"))
+    return records.join(described, "uri").drop("uri")
 
 
 def check_records(records: DataFrame, *tables: Table) -> DataFrame:

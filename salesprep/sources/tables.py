@@ -9,14 +9,10 @@ from salesprep.execution import side_by_side
 from salesprep.functions.columns import nan_to_null, quoted_all
 from salesprep.sources import records
 from salesprep.sources.catalog import Table
-from salesprep.sources.deliveries import describe_files
-from salesprep.sources.large_csv import split_large_file
+from salesprep.sources.deliveries import read_files
 from salesprep.storage.folders import Folder
 from salesprep.storage.outputs import materialize
 
-# A CSV file up to this size is read in one piece.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """The table from ``{name}.parquet`` in the source folder, or else from its CSV file.
@@ -45,14 +41,9 @@ def read_tables(spark: SparkSession, source: str, *tables: Table) -> list[DataFr
     return side_by_side(spark, *[partial(read_table, spark, source, table) for table in tables])
 
 
-def read_records(
-    folder: Folder, file_name: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_records(folder: Folder, file_name: str) -> DataFrame:
     """The records of one CSV file, numbered in file order."""
     path = folder.path_of(file_name)
     if not folder.has(file_name):
         raise FileNotFoundError(f"{path} does not exist")
-    file = describe_files(folder.spark.read.load(path, "binaryFile"), folder)
-    if folder.size_of(file_name) <= whole_file_bytes:
-        return records.split_files(file)
-    return split_large_file(file, path)
+    return records.split_files(read_files(folder, path))

@@ -76,6 +76,11 @@ class Folder:
             self.move_in(staging, name)
 
 
+def as_pattern(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesprep.execution import cached
 from salesprep.operators.joins import join_on
 from salesprep.operators.ordering import last_rows
 from salesprep.operators.series import Series
 from salesprep.operators.series_features import SeriesFeature, add_series_features
 from salesprep.storage.folders import Folder
+from salesprep.storage.outputs import materialize
 from salesprep.storage.versioned import VersionedTable, by_month
 
 
@@ -51,11 +51,10 @@ class FeatureTable:
             *self.inputs, (place >= F.col("_first_new")).alias("_changes")
         )
         reach = max(feature.reach[0] for feature in self.features)
-        affected = (
+        affected = materialize(
             last_rows(touched.where("NOT _changes"), self.series, reach)
             .unionByName(touched.where("_changes"))
             .unionByName(rows.withColumn("_changes", F.lit(True)))
         )
-        with cached(affected):
-            recomputed = add_series_features(affected, self.series, *self.features)
-            self.table.upsert(batch, recomputed.where("_changes").drop("_changes"), ["row_id"])
+        recomputed = add_series_features(affected, self.series, *self.features)
+        self.table.upsert(batch, recomputed.where("_changes").drop("_changes"), ["row_id"])

@@ -12,12 +12,13 @@ from hypothesis import strategies as st
 from salesprep.plans import deliveries, loading, preparation, preparation_sql
 from salesprep.sources import catalog, records
 from salesprep.sources.catalog import PRODUCT_SALES, STORES
+from salesprep.sources.deliveries import read_deliveries
 from salesprep.sources.inference import infer_table
 from salesprep.sources.records import BadRecordError
-from salesprep.sources.tables import read_records, read_table
-from salesprep.storage.folders import Folder
+from salesprep.sources.tables import read_table
 from tests import odd_tables
 from tests.comparison import assert_same_rows, run_sql
+from tests.helpers import column
 
 FIELDS = st.text('ab ,"\n\r\\é🍋', max_size=6)
 TABLES = st.lists(st.lists(FIELDS, min_size=1, max_size=4), min_size=1, max_size=6)
@@ -94,15 +95,21 @@ def test_each_reject_keeps_its_text_and_reason(spark):
 
 
 @pytest.mark.parametrize("text", ["plain, text", 'two\r\n\n"lines"\n'])
-def test_a_file_read_by_many_tasks_gives_the_same_records(spark, tmp_path, text):
+def test_files_read_by_many_tasks_give_the_same_records(spark, tmp_path, monkeypatch, text):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
     rows = [["n", "text"], *[[str(n), text * (n % 3)] for n in range(1500)]]
-    folder = Folder(session, put(tmp_path, {"big.csv": "﻿\n" + as_csv(rows) + "\r\n\n"}))
-    split = read_records(folder, "big.csv", whole_file_bytes=0)
-    whole = read_records(folder, "big.csv")
-    assert [row.fields for row in split.orderBy("record_number").collect()] == rows
-    assert_same_rows(split.select(whole.columns).toArrow(), whole.toArrow())
+    put(tmp_path / "drop [1]", {"big.csv": "\ufeff\n" + as_csv(rows) + "\r\n\n"})
+    put(tmp_path / "drop 2", {"other.csv": as_csv(rows[::-1]), "small.csv": "a\n1\n"})
+
+    whole = records.split_files(read_deliveries(session, str(tmp_path)))
+    monkeypatch.setattr("salesprep.sources.deliveries.WHOLE_FILE_BYTES", 100)
+    files = read_deliveries(session, str(tmp_path))
+    split = records.split_files(files)
+
+    assert files.where("content IS NULL").count() == 2
+    assert column(split.where("file_name = 'big.csv'"), "fields", "record_number") == rows
+    assert_same_rows(split.toArrow(), whole.toArrow())
 
 
 def test_jobs_give_the_same_result_from_csv_files_as_from_tables(spark, tmp_path):
