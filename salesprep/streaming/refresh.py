@@ -1,5 +1,7 @@
 """Updating stored series features for new and late rows without recomputing the history."""
 
+import math
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +15,9 @@ from salesprep.storage.folders import Folder
 from salesprep.storage.outputs import materialize
 from salesprep.storage.versioned import VersionedTable, by_month
 
+# A guess at how dense a series is. It decides where context is looked for first, not the result.
+USUAL_ROWS_PER_MONTH = 15
+
 
 class FeatureTable:
     """A stored table of rows with backward-looking features, partitioned by month.
@@ -44,17 +49,38 @@ class FeatureTable:
         if not self.table.versions():
             self.table.replace(batch, add_series_features(rows, self.series, *self.features))
             return
+        recomputed = add_series_features(self._affected(rows), self.series, *self.features)
+        self.table.upsert(batch, recomputed.where("_changes").drop("_changes"), ["row_id"])
+
+    def _affected(self, rows: DataFrame) -> DataFrame:
+        """The new rows and the stored ones after them, marked ``_changes``, with their context.
 
+        Most series find their context in the few months before the batch. Only the sparse and
+        the new ones are looked up in the rest of the history.
+        """
         keys, place = self.series.keys, self.series.sort_key()
+        reach = max(feature.reach[0] for feature in self.features)
+        old_months, recent_months = self._divide_history(rows, reach)
         first_new = rows.groupBy(*keys).agg(F.min(place).alias("_first_new"))
-        touched = join_on(self.read().select(*self.inputs), first_new, keys, "inner").select(
+        recent = join_on(self.table.read(recent_months), first_new, keys, "inner").select(
             *self.inputs, (place >= F.col("_first_new")).alias("_changes")
         )
-        reach = max(feature.reach[0] for feature in self.features)
         affected = materialize(
-            last_rows(touched.where("NOT _changes"), self.series, reach)
-            .unionByName(touched.where("_changes"))
+            last_rows(recent.where("NOT _changes"), self.series, reach)
+            .unionByName(recent.where("_changes"))
             .unionByName(rows.withColumn("_changes", F.lit(True)))
         )
-        recomputed = add_series_features(affected, self.series, *self.features)
-        self.table.upsert(batch, recomputed.where("_changes").drop("_changes"), ["row_id"])
+        if not old_months:
+            return affected
+
+        context = affected.groupBy(*keys).agg(F.expr("count_if(NOT _changes) AS _context"))
+        sparse = materialize(context.where(F.col("_context") < reach).select(*keys))
+        older = join_on(self.table.read(old_months).select(*self.inputs), sparse, keys, "semi")
+        more = materialize(last_rows(older, self.series, reach))
+        return affected.unionByName(more.withColumn("_changes", F.lit(False)))
+
+    def _divide_history(self, rows: DataFrame, reach: int) -> tuple[list[int], list[int]]:
+        """The stored months well before the batch, if skipping them pays, and the others."""
+        stored, touched = self.table.partitions(), self.table.partitions_of(rows)
+        old = bisect_left(stored, min(touched, default=0)) - math.ceil(reach / USUAL_ROWS_PER_MONTH)
+        return (stored[:old], stored[old:]) if old > 2 * len(touched) else ([], stored)
