@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesprep.operators.joins import join_on
@@ -44,23 +44,26 @@ def delivery_quality_report(spark: SparkSession, source: str) -> DataFrame:
     key = catalog.PRODUCT_SALES.key
     files = read_deliveries(spark, source, optional=[table.file_name for table in tables])
     checked = records.check_records(records.split_files(files), *tables)
+    key_values = [records.value_of(name) for name in key]
     sound = "is_record AND reason IS NULL"
-    counted = {
-        "records": "is_record, copies",
-        "overlong_records": f"reason = '{records.OVERLONG}', copies",
-        "unfit_records": f"reason = '{records.UNFIT}', copies",
-        "missing_key_records": f"{sound} AND ({' OR '.join(f'{k} IS NULL' for k in key)}), copies",
-        "duplicate_key_records": f"{sound}, copies - 1",
-    }
+    key_is_missing = " OR ".join(f"{value} IS NULL" for value in key_values)
     has_keys = F.array_size(F.array_except(F.lit(list(key)), "header")) == 0
+
+    def count(condition: str, each: str = "copies") -> Column:
+        return F.expr(f"sum(if({condition}, {each}, 0))")
+
     return (
         checked.withColumn("is_record", F.col("record_number") > 0)
-        .groupBy("file_id", "file_name", "is_record", "reason", *key)
+        .groupBy("file_id", "file_name", "is_record", "reason", *key_values)
         .agg(F.count("*").alias("copies"), F.max(has_keys).alias("has_keys"))
         .groupBy("file_id", "file_name")
         .agg(
             F.max("has_keys").alias("has_keys"),
-            *[F.expr(f"sum(if({rule}, 0)) AS {name}") for name, rule in counted.items()],
+            count("is_record").alias("records"),
+            count(f"reason = '{records.OVERLONG}'").alias("overlong_records"),
+            count(f"reason = '{records.UNFIT}'").alias("unfit_records"),
+            count(f"{sound} AND ({key_is_missing})").alias("missing_key_records"),
+            count(sound, each="copies - 1").alias("duplicate_key_records"),
         )
     )
 

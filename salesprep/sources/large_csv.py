@@ -17,6 +17,7 @@ from salesprep.storage.outputs import materialize
 
 FILE_ORDER = Series("uri", ("block", "line"))
 NOT_EMPTY = r"text NOT IN ('', '\r')"
+MAX_RECORD_CHARACTERS = 1_000_000
 
 
 def read_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -49,9 +50,22 @@ def _join_continued_lines(lines: DataFrame) -> DataFrame:
         .withColumn("starts", F.expr("1 - (quotes_so_far - quotes) % 2"))
         .where(f"starts = 0 OR {NOT_EMPTY}")
     )
+    _refuse_runaway_quotes(marked)
     parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
     return (
         add_running_total(marked, in_order, "starts", "records_so_far")
         .groupBy("uri", F.expr("records_so_far - 1 AS record_number"))
         .agg(F.array_join(parts["text"], "\n").alias("text"))
     )
+
+
+def _refuse_runaway_quotes(marked: DataFrame) -> None:
+    """A quote that is never closed would gather the rest of its file in one task."""
+    runaway = (
+        marked.groupBy("uri", "block")
+        .agg(F.max("starts").alias("starts"), F.sum(F.length("text")).alias("characters"))
+        .where(f"starts = 0 AND characters > {MAX_RECORD_CHARACTERS}")
+        .first()
+    )
+    if runaway is not None:
+        raise ValueError(f"{runaway.uri} has a quote left open before byte {runaway.block}")

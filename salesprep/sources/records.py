@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesprep import sizing
-from salesprep.functions.columns import computed_once, quoted, quoted_all
+from salesprep.functions.columns import computed_once, quoted
 from salesprep.functions.csv_text import split_fields, split_records, typed_sql, value_sql
 from salesprep.sources.catalog import Table
 from salesprep.sources.large_csv import read_large_files
@@ -19,6 +19,8 @@ FILE_COLUMNS = ("file_id", "folder", "file_name", "received_at")
 REJECT_COLUMNS = (*FILE_COLUMNS, "record_number", "reason", "detail", "record")
 # Optional column of files: the path and uri of a file that is too large to be one value.
 LARGE_FILE = "large_file"
+# Keeps the typed columns of checked records apart from the findings, whatever they are called.
+VALUE_PREFIX = "value_"
 
 # Values of ``reason``.
 ABSENT_FILE = "absent_file"
@@ -79,6 +81,7 @@ def check_records(records: DataFrame, *tables: Table) -> DataFrame:
     if any(types[name] != kind for table in tables for name, kind in table.columns.items()):
         raise ValueError("tables that are checked together must agree on their column types")
     texts = {name: f"_text_{index}" for index, name in enumerate(types)}
+    values = {VALUE_PREFIX + name: F.expr(typed_sql(texts[name], types[name])) for name in types}
 
     def field(name: str) -> Column:
         value = F.get("fields", F.array_position("header", name).cast("int") - 1)
@@ -86,7 +89,7 @@ def check_records(records: DataFrame, *tables: Table) -> DataFrame:
         return F.when(F.col("file_name").isin(known_in), value) if len(tables) > 1 else value
 
     unfit = [
-        F.when(F.expr(f"{text} IS NOT NULL AND {quoted(name)} IS NULL"), name)
+        F.when(F.expr(f"{text} IS NOT NULL AND {value_of(name)} IS NULL"), name)
         for name, text in texts.items()
     ]
     absent = [
@@ -104,13 +107,13 @@ def check_records(records: DataFrame, *tables: Table) -> DataFrame:
         records.withColumn("header", F.expr("coalesce(header, array())"))
         .withColumns({text: field(name) for name, text in texts.items()})
         .withColumns({text: F.expr(value_sql(text)) for text in texts.values()})
-        .withColumns({name: F.expr(typed_sql(texts[name], kind)) for name, kind in types.items()})
+        .withColumns(values)
         .withColumns({"_unfit": F.concat_ws(", ", *unfit), "_absent": F.concat_ws(", ", *absent)})
         .withColumn("_verdict", computed_once(F.expr(verdict)))
         .selectExpr(
             *FILE_COLUMNS,
             "record_number",
-            *quoted_all(types),
+            *map(value_of, types),
             "_verdict[0] AS reason",
             "_verdict[1] AS detail",
             "nvl2(_verdict, record, NULL) AS record",
@@ -119,11 +122,16 @@ def check_records(records: DataFrame, *tables: Table) -> DataFrame:
     )
 
 
+def value_of(name: str) -> str:
+    """The SQL name of a declared column in checked records."""
+    return quoted(VALUE_PREFIX + name)
+
+
 def reject_missing_keys(checked: DataFrame, table: Table) -> DataFrame:
     """Also reject the sound records that lack a part of the table's key."""
-    gaps = F.concat_ws(", ", *[F.when(F.isnull(quoted(key)), key) for key in table.key])
+    gaps = F.concat_ws(", ", *[F.when(F.isnull(value_of(key)), key) for key in table.key])
     applies = F.expr("reason IS NULL AND record_number > 0") & (gaps != "")
-    values = F.to_csv(F.struct(*quoted_all(table.columns)), {"escape": '"'})
+    values = F.to_csv(F.struct(*map(value_of, table.columns)), {"escape": '"'})
     findings = {"reason": F.lit(MISSING_KEY), "detail": gaps, "record": values}
     return checked.withColumns(
         {name: F.when(applies, value).otherwise(F.col(name)) for name, value in findings.items()}
@@ -134,7 +142,7 @@ def accepted(checked: DataFrame, table: Table, *provenance: str) -> DataFrame:
     """A table's sound records: the ``provenance`` expressions, then its typed columns."""
     sound = checked.where("reason IS NULL AND record_number > 0")
     own = sound.where(F.col("file_name") == table.file_name)
-    return own.selectExpr(*provenance, *quoted_all(table.columns))
+    return own.selectExpr(*provenance, *[f"{value_of(n)} AS {quoted(n)}" for n in table.columns])
 
 
 def rejected(checked: DataFrame) -> DataFrame:

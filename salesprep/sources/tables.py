@@ -13,6 +13,8 @@ from salesprep.sources.deliveries import read_files
 from salesprep.storage.folders import Folder
 from salesprep.storage.outputs import materialize
 
+PROVENANCE = {"row_id": "record_number", "received_at": "received_at"}
+
 
 def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """The table from ``{name}.parquet`` in the source folder, or else from its CSV file.
@@ -31,9 +33,10 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     keyed = replace(table, required=table.key)
     checked = materialize(records.check_records(read_records(folder, table.file_name), keyed))
     records.raise_on_rejects(records.rejected(checked))
-    rows = records.accepted(checked, table, "record_number AS row_id", "received_at")
-    unwanted = {"row_id", "received_at"}.difference(table.provenance)
-    return rows.selectExpr("row_id", *quoted_all(table.columns), "received_at").drop(*unwanted)
+    added = [name for name in table.provenance if name not in table.columns]
+    rows = records.accepted(checked, table, *[f"{PROVENANCE[name]} AS {name}" for name in added])
+    last = ["received_at"] if "received_at" in added else []
+    return rows.selectExpr(*quoted_all(rows.drop(*last).columns), *last)
 
 
 def read_tables(spark: SparkSession, source: str, *tables: Table) -> list[DataFrame]:

@@ -112,6 +112,15 @@ def test_files_read_by_many_tasks_give_the_same_records(spark, tmp_path, monkeyp
     assert_same_rows(split.toArrow(), whole.toArrow())
 
 
+def test_a_quote_left_open_in_a_large_file_is_refused(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1500k")
+    monkeypatch.setattr("salesprep.sources.deliveries.WHOLE_FILE_BYTES", 100)
+    source = put(tmp_path, {"stores.csv": 'store\n"1\n' + ("9" * 999 + "\n") * 4000})
+    with pytest.raises(ValueError, match="quote left open"):
+        read_table(session, source, STORES)
+
+
 def test_jobs_give_the_same_result_from_csv_files_as_from_tables(spark, tmp_path):
     tables, files = odd_tables.build(), {}
     for table in catalog.ALL_TABLES:
@@ -133,10 +142,10 @@ def test_jobs_give_the_same_result_from_csv_files_as_from_tables(spark, tmp_path
 
 
 def test_an_undeclared_file_is_read_with_inferred_types(spark, tmp_path):
-    source = put(tmp_path, {"visits.csv": "id,n,open,price.eur\n1,2,TRUE,NA\n2,,false,n.a.\n"})
+    source = put(tmp_path, {"visits.csv": "row_id,n,reason,price.eur\n7,2,TRUE,NA\n8,,false,-\n"})
     visits = read_table(spark, source, infer_table(spark, source, "visits.csv"))
-    assert [kind for _, kind in visits.dtypes[1:]] == ["bigint", "double", "boolean", "string"]
-    assert sorted(visits.collect()) == [(1, 1, 2, True, None), (2, 2, None, False, "n.a.")]
+    assert [kind for _, kind in visits.dtypes] == ["bigint", "double", "boolean", "string"]
+    assert sorted(visits.collect()) == [(7, 2, True, None), (8, None, False, "-")]
 
 
 @pytest.mark.parametrize(
