@@ -142,7 +142,11 @@ def _with_nearest_in_chunk(
 def _carried_values(
     df: DataFrame, chunks: ChunkedSeries, columns: Sequence[str], directions: Sequence[str]
 ) -> DataFrame:
-    """For each chunk, the values that reach it from other chunks, even across all-null ones."""
+    """For each chunk, the values that reach it from other chunks, even across all-null ones.
+
+    The rows of cut series are sorted once more for this. If all columns of a whole table are
+    filled, Spark serves both sorts from the same shuffle.
+    """
     edges = _with_nearest_in_chunk(chunks.cut_rows(df), chunks, columns, directions)
     carried = []
     for way in directions:

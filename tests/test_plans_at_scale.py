@@ -102,6 +102,11 @@ def test_whole_table_statistics_are_applied_without_a_shuffle_or_join(spark, sma
     assert shuffles(plan) == 0 and "Join" not in plan
 
 
+def test_a_whole_table_fill_joins_and_shuffles_its_input_once(spark, small_source):
+    plan = executed_plan(preparation.prepare_store_sales(spark, small_source))
+    assert "ReusedExchange" in plan and plan.count("FileScan") == 3
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_source):
     plan = executed_plan(preparation.store_department_history(spark, small_source, store=2, dept=3))
     assert "EqualTo(store,2)" in plan and "EqualTo(dept,3)" in plan
