@@ -40,6 +40,7 @@ from salesprep.session import build_session
 from salesprep.sources.inference import infer_table
 from salesprep.sources.tables import read_table
 from salesprep.storage.outputs import materialize
+from salesprep.storage.versioned import read_versioned, superseded_paths
 
 __version__ = "0.1.0"
 
@@ -80,7 +81,9 @@ __all__ = [
     "profile_ranges",
     "profile_types",
     "read_table",
+    "read_versioned",
     "split_train_test",
+    "superseded_paths",
     "treat_outliers",
     "zscore_bounds",
 ]

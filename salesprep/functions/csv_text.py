@@ -41,7 +41,7 @@ VALUE_FORMS = {
     "date": ISO_DAY,
 }
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'

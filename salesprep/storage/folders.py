@@ -1,12 +1,11 @@
 """Folders on any file system that the cluster can reach."""
 
-from __future__ import annotations
-
 import os
 import re
 import tempfile
 import uuid
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +23,7 @@ class Folder:
         self.path: str = self._files.makeQualified(root).toString()
 
     @classmethod
-    def scratch(cls, spark: SparkSession):
+    def scratch(cls, spark: SparkSession) -> Self:
         """A new folder that all executors share. It is removed when the application ends."""
         folder = cls(spark, f"{_shared_root(spark)}/salesprep-{uuid.uuid4().hex}")
         folder.create()
@@ -35,7 +34,7 @@ class Folder:
         """The path of an entry."""
         return f"{self.path}/{name}"
 
-    def subfolder(self, name: str):
+    def subfolder(self, name: str) -> Self:
         """A folder of the same kind inside this one."""
         return type(self)(self.spark, self.path_of(name))
 
@@ -47,10 +46,6 @@ class Folder:
         """Whether an entry exists."""
         return self._files.exists(self._new_path(self.path_of(name)))
 
-    def size_of(self, name: str) -> int:
-        """The length of a file in bytes."""
-        return self._files.getFileStatus(self._new_path(self.path_of(name))).getLen()
-
     def numbered(self, label: str) -> list[int]:
         """The numbers n of the entries named ``label=n``, in ascending order."""
         root = self._new_path(self.path)
@@ -86,7 +81,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="salesprep-"))
     return context.getCheckpointDir()

@@ -160,5 +160,5 @@ def _csv(rng: random.Random, table: catalog.Table, rows: list[tuple]) -> str | N
         fields = [written(dict(zip(names, row)).get(name, 1)) for name in header]
         (record,) = rng.choices([fields, fields[:2], fields + [""], []], [91, 3, 3, 3])
         lines.append(",".join(record))
-    text = rng.choice(["", "﻿", "\n"]) + rng.choice(["\n", "\r\n"]).join(lines)
+    text = rng.choice(["", "\ufeff", "\n"]) + rng.choice(["\n", "\r\n"]).join(lines)
     return rng.choices([text, text + "\n", "", None], [30, 66, 2, 2])[0]

@@ -67,7 +67,7 @@ def test_a_huge_field_full_of_quotes_is_read_whole(spark):
 
 def test_each_reject_keeps_its_text_and_reason(spark):
     content = (
-        "﻿\r\ndate,quantity,quantity,note\r\n"
+        "\ufeff\r\ndate,quantity,quantity,note\r\n"
         '2025-01-01,"7",x,ok\r\n\r\n'
         "2025-01-02\r\n"
         '"NA",#N/A N/A\r\n'

@@ -6,9 +6,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from salesprep.plans import streams
+from salesprep.plans.streams_sql import STREAM_MERGE_SALES_INVENTORY
 from salesprep.storage.folders import Folder
 from salesprep.streaming.feeds import ArrivalFeed
+from salesprep.streaming.sinks import PARTITIONS_SETTING
 from tests import odd_tables
+from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import column
 
 SCHEMAS = {name: table.schema for name, table in odd_tables.build().items()}
@@ -92,3 +95,29 @@ def test_new_csv_files_are_picked_up_from_a_folder(spark, tmp_path):
     ]
     rejects = spark.read.parquet(f"{output}/rejects")
     assert column(rejects, "folder", "batch") == ["drop-3", "drop-4"]
+
+
+def test_state_has_a_partition_per_core_unless_the_session_chooses(spark, odd_source, tmp_path):
+    session = spark.newSession()
+    session.conf.unset(PARTITIONS_SETTING)
+    streams.stream_missing_value_monitor(session, odd_source, str(tmp_path))
+    state = spark.read.load(str(tmp_path / "progress"), "state-metadata").first()
+    assert state.numPartitions == spark.sparkContext.defaultParallelism
+    assert session.conf.get(PARTITIONS_SETTING, None) is None
+
+
+def test_salting_keys_that_are_crowded_in_either_stream_changes_no_pair(
+    spark, tiny_chunks, tmp_path
+):
+    def rows(counts):
+        stores = [store for store, count in counts.items() for _ in range(count)]
+        return [
+            {"row_id": n, "store_id": store, "received_at": datetime(2024, 1, 1 + n % 3 * 10)}
+            for n, store in enumerate(stores)
+        ]
+
+    arrive(tmp_path, "product_sales", rows({None: 20, 1: 30, 2: 2, 3: 1}))
+    source = arrive(tmp_path, "inventory", rows({None: 20, 1: 2, 2: 30, 3: 1}))
+    pairs = streams.stream_merge_sales_inventory(spark, source, str(tmp_path / "out"))
+    assert spark.read.parquet(str(tmp_path / "out" / "crowded_keys")).count() == 4
+    assert_same_rows(pairs.toArrow(), run_sql(source, STREAM_MERGE_SALES_INVENTORY))
