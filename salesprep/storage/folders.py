@@ -4,7 +4,8 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,16 @@ class Folder:
         folder._files.deleteOnExit(folder._new_path(folder.path))
         return folder
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator[Self]:
+        """A new folder that all executors share. It is removed when the block ends."""
+        folder = cls.scratch(spark)
+        try:
+            yield folder
+        finally:
+            folder._files.delete(folder._new_path(folder.path), True)
+
     def path_of(self, name: str) -> str:
         """The path of an entry."""
         return f"{self.path}/{name}"

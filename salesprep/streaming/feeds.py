@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from salesprep.functions.columns import nan_to_null
 from salesprep.operators.fitted import FITTED, Fitted, statistic
@@ -24,9 +25,15 @@ def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     folder, stored = Folder(spark, source), f"{name}.parquet"
     if not folder.has(stored):
         raise FileNotFoundError(f"{folder.path_of(stored)} does not exist")
-    schema = spark.read.parquet(folder.path_of(stored)).schema
+    path = folder.path_of(stored)
+    return nan_to_null(stream_parquet(spark, path, spark.read.parquet(path).schema))
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet file or folder as a stream of its files."""
+    parent, _, name = Folder(spark, path).path.rpartition("/")
     # Written as a pattern, the path may name a single file as well as a folder.
-    return nan_to_null(_reader(spark).schema(schema).parquet(folder.path_of(f"{{{stored}}}")))
+    return _reader(spark).schema(schema).parquet(f"{parent}/{{{name}}}")
 
 
 def stream_deliveries(spark: SparkSession, source: str, file_name: str) -> DataFrame:
