@@ -8,15 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesprep.llm.exact_dedup import deduplicate_files
+from salesprep.llm.language import LanguageIdentifier
+from salesprep.llm.lattice import PieceModel
 from salesprep.llm.license_templates import NAMING_PHRASES
 from salesprep.llm.licenses import scan_licenses
+from salesprep.llm.likelihood import score_likelihood
 from salesprep.llm.mixing import mix_sources
+from salesprep.llm.neighbours import MultiIndex
 from salesprep.llm.packing import pack_documents
+from salesprep.llm.pii import PiiTagger
+from salesprep.llm.pii_patterns import PATTERN_KINDS
+from salesprep.llm.quality import KEEP_FROM, QualityClassifier
 from salesprep.llm.simhash import cluster_near_duplicates
 from salesprep.llm.tokenizing import Encoder, read_vocabulary
 
 SOURCE_WEIGHTS = (1, 2, 3)
 PACKING_TOKENIZER = "word_bpe_49k.json"
+SCORING_VOCABULARY = "piece_bpe_32k.model"
 END_ID = 2
 
 
@@ -25,6 +33,22 @@ def read_corpus_table(spark: SparkSession, source: str, name: str = "documents")
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def language_predictions(spark: SparkSession, source: str) -> DataFrame:
+    """Predict every document's language, having learned from four fifths of the documents."""
+    docs, held_out = read_corpus_table(spark, source), _in_fold(0, of=5)
+    predicted = LanguageIdentifier.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
+
+
+def nearest_neighbours(
+    spark: SparkSession, source: str, *, k: int = 5, query_every: int = 50
+) -> DataFrame:
+    """Find the nearest embeddings by cosine for each one whose id is a multiple of 50."""
+    embeddings = read_corpus_table(spark, source, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    return MultiIndex.build(embeddings).search(queries, k)
+
+
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Give every document its SimHash, in hex, and the smallest id among its near duplicates."""
     clustered = cluster_near_duplicates(read_corpus_table(spark, source))
@@ -58,11 +82,51 @@ def license_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document's quality, having learned from three quarters of the labels."""
+    docs = read_corpus_table(spark, source)
+    scored = fit_quality(docs, source).score(docs)
+    predicted = (F.col("score") >= KEEP_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", _quality_fold().alias("held_out"), "score", predicted)
+
+
+def personal_data_report(spark: SparkSession, source: str) -> DataFrame:
+    """List the personal data in every document, as kind:start:end.
+
+    The counts and ``base_sha256`` cover the pattern matches, and ``spans`` covers everything.
+    """
+
+    def listed(spans: str) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long")
+
+    docs = read_corpus_table(spark, source)
+    found = PiiTagger.fit(docs).find(docs)
+    return found.withColumn("base", F.filter("spans", lambda span: span.by_pattern)).select(
+        "doc_id",
+        *[counted(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Say for every document which copy of its text stays. Rerun it to take in new files."""
     return deduplicate_files(spark, f"{source}/documents.parquet", output).drop("file", "row")
 
 
+def likelihood_scores(
+    spark: SparkSession, source: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Give every document its log probability, having learned from nine tenths of them."""
+    vocabulary = read_vocabulary(spark, SCORING_VOCABULARY, tokenizer_dir)
+    pieces = PieceModel.from_sentencepiece(vocabulary)
+    return score_likelihood(read_corpus_table(spark, source), pieces, _in_fold(0, of=10))
+
+
 def packed_sequences(
     spark: SparkSession, source: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -77,6 +141,12 @@ def source_mix(spark: SparkSession, source: str, *, seed: int = 0) -> DataFrame:
     return report.select(F.col("id").alias("doc_id"), *columns)
 
 
+def fit_quality(docs: DataFrame, source: str) -> QualityClassifier:
+    """The classifier that these documents and the folder's training labels give."""
+    labels = read_corpus_table(docs.sparkSession, source, "labels")
+    return QualityClassifier.fit(docs, labels.where(~_quality_fold()))
+
+
 def pack_corpus(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of these documents, with their ids, under the corpus's tokenizer."""
     definition = read_vocabulary(docs.sparkSession, PACKING_TOKENIZER, tokenizer_dir)
@@ -88,3 +158,12 @@ def with_checksums(pieces: DataFrame, *more_columns: str) -> DataFrame:
     checksum = F.crc32("ids").alias("ids_crc32")
     place = ["doc_tokens", "sequence_id", "offset", "padded_length"]
     return pieces.select("doc_id", "start", "length", checksum, *place, *more_columns)
+
+
+def _quality_fold() -> Column:
+    return _in_fold(2, of=4)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document is held out from learning, as is any without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of == fold, F.lit(True))

@@ -14,10 +14,10 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     return likely.orderBy(_draw(), F.xxhash64(*rows.columns)).limit(limit)
 
 
-def bounded_sample_by_label(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` distinct rows of each non-null ``label``, with their ``rank`` from 1.
+def bounded_sample_by_label(rows: DataFrame, limit: int) -> tuple[DataFrame, list]:
+    """At most ``limit`` distinct rows of each non-null ``label``, and the list of those labels.
 
-    Raises ``ValueError`` beyond ``MAX_CLASSES`` labels.
+    The rows get their ``rank`` in the draw, from 1. Over ``MAX_CLASSES`` labels are an error.
     """
     rows = rows.where(F.isnotnull("label"))
     sizes = rows.groupBy("label").agg(F.approx_count_distinct(_draw())).take(MAX_CLASSES + 1)
@@ -26,7 +26,8 @@ def bounded_sample_by_label(rows: DataFrame, limit: int) -> DataFrame:
     cutoffs = [F.when(F.col("label") == label, _cutoff(ids, limit)) for label, ids in sizes]
     likely = rows.where(_draw() < F.coalesce(*cutoffs, F.lit(0))).distinct()
     order = Window.partitionBy("label").orderBy(_draw(), F.xxhash64(*rows.columns))
-    return likely.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
+    ranked = likely.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= limit), [label for label, _ in sizes]
 
 
 def _draw() -> Column:
