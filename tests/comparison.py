@@ -7,8 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from salesprep.sources.catalog import ALL_TABLES
-
 RELATIVE_ERROR = 1e-9
 ABSOLUTE_ERROR = 1e-7
 
@@ -16,11 +14,9 @@ ABSOLUTE_ERROR = 1e-7
 def run_sql(source: Path | str, sql: str) -> pa.Table:
     """Run DuckDB SQL over views of the Parquet tables in a folder."""
     with duckdb.connect() as connection:
-        for name in [*[table.name for table in ALL_TABLES], "csv_files"]:
-            path = Path(source) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(source).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
