@@ -132,14 +132,16 @@ def _graph(documents: Sequence[Sequence[Mention]], features: Mapping[str, int])
 
 
 def _spans(mentions: Sequence[Mention], labels: Iterator[int]) -> list[Span]:
-    """The labelled mentions outside patterns, with attached ones of one kind joined."""
+    """The labelled mentions outside patterns, with attached ones of one kind joined.
+
+    A name must be all letters, and any other kind must have a digit.
+    """
     spans = []
-    for mention, label in zip(mentions, labels):
-        if LABELS[label] is None or mention.pattern:
-            continue
-        follows = spans and spans[-1].kind == LABELS[label] and spans[-1].end + 1 == mention.start
-        start = spans.pop().start if follows and mention.is_attached else mention.start
-        spans.append(Span(LABELS[label], start, mention.end))
+    for mention, kind in zip(mentions, map(LABELS.__getitem__, labels)):
+        if kind and not mention.pattern and (kind == "name") == mention.key.isalpha():
+            follows = spans and spans[-1].kind == kind and spans[-1].end + 1 == mention.start
+            start = spans.pop().start if follows and mention.is_attached else mention.start
+            spans.append(Span(kind, start, mention.end))
     return spans
 
 

@@ -100,10 +100,10 @@ def annotate(text: str, seed: int) -> Example:
         for sentence in SENTENCE_END.split(text)
         if CUES.keys().isdisjoint(TOKEN.findall(sentence.lower()))
     ]
-    for is_personal in (True, True, False, False):
+    for is_personal in (True, True, False, False, False):
         topic, values = random.choice(TOPICS), _invent(random)
         kinds = dict.fromkeys(VALUES, topic.kind if is_personal else None)
-        opening = random.choice(topic.introductions if is_personal else topic.decoys)
+        opening = random.choice(topic.introductions if is_personal else topic.decoys + topic.echoes)
         for template in [opening, *random.choices(topic.echoes, k=random.choice(ECHO_COUNTS))]:
             parts = enumerate(PLACEHOLDER.split(f" {template} "))
             filled = [(values[part], kinds.get(part)) if n % 2 else (part, None) for n, part in parts]

@@ -26,11 +26,13 @@ CUE_WORDS = {
 CUES = {word: cue for cue, words in CUE_WORDS.items() for word in words.split()}
 # Words that may stand between a cue and what it announces.
 LINK_WORDS = frozenset("is ist est es number no me us at on".split())
+# What may stand between two tokens of one span.
+JOINTS = (" ", "-", "_", "'")
 
 CUE_REACH = 3
 # Numbers are similar if they end in the same digits, whatever their prefix and grouping.
 NUMBER_KEY_DIGITS = 7
-FEATURES_PER_MENTION = 6
+FEATURES_PER_MENTION = 7
 
 
 class Mention(NamedTuple):
@@ -64,29 +66,25 @@ def find_mentions(text: str, patterns: Sequence[Span]) -> list[Mention]:
         for span in patterns
         for n in range(bisect_right(ends, span.start), bisect_left(starts, span.end))
     }
-    chosen = set(covered)
+    chosen, cues = set(covered), {}
     for n in notable:
         if tokens[n].isalpha():
             after = range(n + 1, min(n + 1 + CUE_REACH, len(tokens)))
             announced = takewhile(lambda m: _shape(tokens[m]) != "lower", after)
-            chosen.update(m for m in announced if _shape(tokens[m]) not in ("link", *CUE_WORDS))
+            cues |= {m: n for m in announced if _shape(tokens[m]) not in ("link", *CUE_WORDS)}
         elif len(tokens[n]) >= NUMBER_KEY_DIGITS:
             chosen.add(n)
+    chosen.update(cues)
     plain_words = {token for n, token in enumerate(tokens) if n not in chosen}
     keys = {_key(tokens[n]) for n in chosen} - plain_words
     chosen.update(n for n, token in enumerate(tokens) if not token.islower() and _key(token) in keys)
-    return [
-        Mention(
-            n,
-            starts[n],
-            ends[n],
-            covered.get(n),
-            _key(tokens[n]),
-            gaps[n] in (" ", "-", "_", "'"),
-            _features(tokens, gaps, n, covered.get(n)),
-        )
-        for n in sorted(chosen)
-    ]
+    mentions, seen = [], set()
+    for n in sorted(chosen):
+        key, pattern = _key(tokens[n]), covered.get(n)
+        features = (*_context(tokens, gaps, n, cues.get(n)), f"in {pattern}", f"echo {key in seen}")
+        mentions.append(Mention(n, starts[n], ends[n], pattern, key, gaps[n] in JOINTS, features))
+        seen.add(key)
+    return mentions
 
 
 def _is_number(token: str) -> bool:
@@ -103,20 +101,23 @@ def _shape(token: str) -> str:
         case = "lower" if token == word else "UPPER" if token.isupper() else "Capital"
         return CUES.get(word) or ("link" if token in LINK_WORDS else case)
     if not _is_number(token):
-        return "code" if len(token) < 16 else "long code"
+        return "code"
     return f"number {bisect_right([7, 13, 20], sum(map(str.isdigit, token)))}"
 
 
-def _features(tokens: list[str], gaps: list[str], n: int, pattern: str | None) -> tuple[str, ...]:
+def _context(tokens: list[str], gaps: list[str], n: int, cue: int | None) -> tuple[str, ...]:
+    """The token's shape, alone and beside its neighbours, and the way to it from its cue."""
+
     def shape(m: int) -> str:
         return _shape(tokens[m]) if 0 <= m < len(tokens) else "edge"
 
     def gap(m: int) -> str:
-        return BLANKS.sub("", gaps[m])[:3] if m >= 0 else ""
+        return BLANKS.sub("", gaps[m])[:3]
 
     own = shape(n)
-    after_one = f"{shape(n - 1)}[{gap(n)}]{own}"
-    after_two = f"{shape(n - 2)}[{gap(n - 1)}]{after_one}"
-    after_three = f"{shape(n - 3)}[{gap(n - 2)}]{after_two}"
-    before = f"ahead: {own}[{gap(n + 1)}]{shape(n + 1)}"
-    return f"pattern: {pattern}", own, after_one, after_two, after_three, before
+    nearby = own, f"{shape(n - 1)}[{gap(n)}]<{own}>", f"<{own}>[{gap(n + 1)}]{shape(n + 1)}"
+    if cue is None:
+        return *nearby, "no cue", f"no cue for {own}"
+    marks = "".join(map(gap, range(cue + 1, n + 1)))
+    is_parted = any(mark in marks for mark in ".!?|")
+    return *nearby, f"{shape(cue)}[{marks}]{n - cue}", f"{shape(cue)} for {own}, parted {is_parted}"
