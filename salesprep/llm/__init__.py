@@ -18,7 +18,7 @@ from salesprep.llm.packing import assemble_sequences, pack_documents
 from salesprep.llm.pii import PiiTagger
 from salesprep.llm.quality import QualityClassifier
 from salesprep.llm.simhash import cluster_near_duplicates, drop_near_duplicates
-from salesprep.llm.tokenizing import Encoder, read_vocabulary
+from salesprep.llm.tokenizing import Encoder, WordEncoder, read_vocabulary
 
 # Kernels travel to the executors with their code, so the package need not be installed there.
 cloudpickle.register_pickle_by_value(salesprep)
@@ -31,6 +31,7 @@ __all__ = [
     "PiiTagger",
     "QualityClassifier",
     "Template",
+    "WordEncoder",
     "assemble_sequences",
     "cluster_near_duplicates",
     "deduplicate_files",

@@ -20,7 +20,7 @@ from salesprep.llm.pii import PiiTagger
 from salesprep.llm.pii_patterns import PATTERN_KINDS
 from salesprep.llm.quality import KEEP_FROM, QualityClassifier
 from salesprep.llm.simhash import cluster_near_duplicates
-from salesprep.llm.tokenizing import Encoder, read_vocabulary
+from salesprep.llm.tokenizing import WordEncoder, read_vocabulary
 
 SOURCE_WEIGHTS = (1, 2, 3)
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -150,7 +150,7 @@ def fit_quality(docs: DataFrame, source: str) -> QualityClassifier:
 def pack_corpus(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of these documents, with their ids, under the corpus's tokenizer."""
     definition = read_vocabulary(docs.sparkSession, PACKING_TOKENIZER, tokenizer_dir)
-    return pack_documents(docs, Encoder(definition, by_word=True), END_ID)
+    return pack_documents(docs, WordEncoder(definition), END_ID)
 
 
 def with_checksums(pieces: DataFrame, *more_columns: str) -> DataFrame:

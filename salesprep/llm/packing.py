@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salesprep.functions.columns import named
 from salesprep.llm.tasks import Columns, map_batches, text_of, with_id
-from salesprep.llm.tokenizing import ID_TYPE, Encoder
+from salesprep.llm.tokenizing import ID_BYTES, Encoder, pack_ids
 
 PIECE_FIELDS = {
     "start": "long",
@@ -83,7 +83,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     """One row per sequence: ``sequence_id``, its padded ``ids`` and its pieces' ``offsets``."""
     ordered = F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     missing = (F.max("padded_length") - F.sum("length")).cast("int").alias("missing")
-    padding = F.unhex(F.repeat(F.lit(_packed(pad_id).hex()), F.col("missing")))
+    padding = F.unhex(F.repeat(F.lit(pack_ids([pad_id]).hex()), F.col("missing")))
     content = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (
         pieces.groupBy("sequence_id")
@@ -128,10 +128,6 @@ def harmonic_bins(pieces: Iterable[Piece], capacity: int) -> Iterator[list[Piece
         leftovers = skipped
 
 
-def _packed(token: int) -> bytes:
-    return np.array(token, ID_TYPE).tobytes()
-
-
 def _pack_partition(
     encoder: Encoder,
     end_id: int,
@@ -140,15 +136,15 @@ def _pack_partition(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
     def pieces() -> Iterator[Piece]:
-        end, width = _packed(end_id), ID_TYPE.itemsize
+        end = pack_ids([end_id])
         for batch in batches:
             names, texts = batch["id"].to_pylist(), batch["text"]
             # A fixed shuffle keeps the copies of a repeated document apart.
             for row in np.random.default_rng(0).permutation(batch.num_rows).tolist():
                 ids, start = encoder.encode(texts[row].as_py()) + end, 0
-                for length in cut_lengths(len(ids) // width, capacity, max_padding):
-                    part = ids[start * width : (start + length) * width]
-                    yield Piece(names[row], start, len(ids) // width, part, length)
+                for length in cut_lengths(len(ids) // ID_BYTES, capacity, max_padding):
+                    part = ids[start * ID_BYTES : (start + length) * ID_BYTES]
+                    yield Piece(names[row], start, len(ids) // ID_BYTES, part, length)
                     start += length
 
     first_id = TaskContext.get().partitionId() << SEQUENCE_BITS

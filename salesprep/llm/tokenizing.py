@@ -1,18 +1,21 @@
 """Turning texts into token ids with an existing tokenizer."""
 
 import os
+import string
+import struct
+from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import islice, pairwise
 
-import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from salesprep.llm.tasks import text_slices
 
-ID_TYPE = np.dtype("<u4")
+ID_BYTES = 4
 CACHED_WORDS = 800_000
 MAX_CACHED_WORD_BYTES = 48
+PUNCTUATION = string.punctuation.encode()
+END_OF_CYRILLIC = 0x0530
 
 
 def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> bytes:
@@ -26,16 +29,10 @@ def read_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -
 
 
 class Encoder:
-    """Encodes texts as little-endian 32-bit ids, without adding special tokens.
+    """Encodes whole texts with a ``tokenizers`` tokenizer, given as its JSON ``definition``."""
 
-    ``definition`` is the JSON of a ``tokenizers`` tokenizer. Set ``by_word`` for one that drops
-    white space and never looks across it. It then sees each distinct word once instead of every
-    text, which gives the same ids several times faster.
-    """
-
-    def __init__(self, definition: bytes, by_word: bool = False) -> None:
-        self.definition, self.by_word = definition, by_word
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, definition: bytes) -> None:
+        self.definition = definition
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -45,28 +42,64 @@ class Encoder:
         return tokenizer
 
     def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text."""
-        if self.by_word:
-            return b"".join([self._encode_words(part.split()) for part in text_slices(text)])
+        """The ids of a UTF-8 text as little-endian 32-bit numbers, with no special tokens added."""
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
-
-    def _encode_words(self, words: list[bytes]) -> bytes:
-        ids = list(map(self._known.get, words))
-        if gaps := [place for place, known in enumerate(ids) if known is None]:
-            learned = self._learn(list({words[place] for place in gaps}))
-            for place in gaps:
-                ids[place] = learned[words[place]]
-        return b"".join(ids)
-
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        texts = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        cuts = ID_TYPE.itemsize * np.searchsorted(encoding.word_ids, range(len(words) + 1))
-        learned = dict(zip(words, [ids[start:end] for start, end in pairwise(cuts.tolist())]))
-        if len(self._known) > CACHED_WORDS:
-            # The words that came first are, by and large, the frequent ones.
-            self._known = dict(islice(self._known.items(), CACHED_WORDS * 3 // 4))
-        self._known.update(item for item in learned.items() if len(item[0]) <= MAX_CACHED_WORD_BYTES)
-        return learned
+        return pack_ids(encoding.ids)
+
+
+class WordEncoder(Encoder):
+    """The same ids, many times faster, from a tokenizer that works on runs of letters.
+
+    It must drop white space and part letters from punctuation. Then a word's ids can be
+    remembered, and a plain run of letters can go straight to the merges.
+    """
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text as little-endian 32-bit numbers, with no special tokens added."""
+        ids_of = self._known.__getitem__
+        return b"".join([b"".join(map(ids_of, part.split())) for part in text_slices(text)])
+
+    @cached_property
+    def _known(self) -> dict[bytes, bytes]:
+        return _WordCache(self._encode_word)
+
+    @cached_property
+    def _spellings(self) -> dict[str, str]:
+        """How the merges see each Latin, Greek or Cyrillic letter that stays a single letter."""
+        spellings = {}
+        for letter in filter(str.isalpha, map(chr, range(END_OF_CYRILLIC))):
+            normal = self._tokenizer.normalizer.normalize_str(letter)
+            if len(normal) == 1:
+                spellings[letter] = self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0]
+        return spellings
+
+    def _encode_word(self, word: bytes) -> bytes:
+        stem = word.rstrip(PUNCTUATION)
+        letters = list(map(self._spellings.get, stem.decode(errors="replace")))
+        if not letters or None in letters:
+            return super().encode(word)
+        if stem != word:
+            return self._known[stem] + self._known[word[len(stem) :]]
+        return pack_ids([token.id for token in self._tokenizer.model.tokenize("".join(letters))])
+
+
+class _WordCache(dict):
+    """Remembers the ids of a bounded number of short words."""
+
+    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
+        self.encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.encode(word)
+        if len(self) >= CACHED_WORDS:
+            # The newest entries go: the words that came first are, by and large, the frequent ones.
+            for _ in range(CACHED_WORDS // 4):
+                self.popitem()
+        if len(word) <= MAX_CACHED_WORD_BYTES:
+            self[word] = ids
+        return ids
+
+
+def pack_ids(ids: Sequence[int]) -> bytes:
+    """Token ids as little-endian 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)

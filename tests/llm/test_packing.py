@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from salesprep.llm import Encoder, assemble_sequences, jobs, pack_documents, read_vocabulary
+from salesprep.llm import assemble_sequences, jobs, pack_documents
 from salesprep.llm.packing import Piece, cut_lengths, harmonic_bins
+from salesprep.llm.tokenizing import Encoder, WordEncoder, read_vocabulary
 from tests.helpers import executed_plan
 from tests.llm.corpora import ODD_ROWS, documents, from_rows, in_order, prose, rows_of, stored_rows
 
@@ -51,7 +52,7 @@ def test_every_id_lies_in_one_piece_and_little_is_padding(spark, medium_source,
 
 
 def test_odd_rows_come_back_from_assembled_sequences(odd_docs, definition):
-    packed = pack_documents(odd_docs, Encoder(definition, by_word=True), 2, capacity=100)
+    packed = pack_documents(odd_docs, WordEncoder(definition), 2, capacity=100)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, pad_id=7).collect()}
     found = []
     for number, pieces in grouped(packed.collect(), "sequence_id", "offset").items():
@@ -70,7 +71,7 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(definition, monkeypa
     monkeypatch.setattr("salesprep.llm.tokenizing.CACHED_WORDS", 50)
     bits = [*"aZÉß.,!'9 \n\x0b\x1c\x85\xa0́̌JİΣ🍋×", "'s", "'LL", "<|endoftext|>", "the"]
     texts = ["".join(Random(seed).choices(bits, k=60)) for seed in range(1500)]
-    encoder = Encoder(definition, by_word=True)
+    encoder = WordEncoder(definition)
     found = [encoder.encode(text.encode()) + b"\2\0\0\0" for text in texts]
     assert found == plain_ids(definition, texts)
 
