@@ -1,12 +1,13 @@
 """Folders on any file system that the cluster can reach."""
 
+import json
 import os
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from typing import Self
+from contextlib import closing, contextmanager
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
@@ -64,6 +65,29 @@ class Folder:
         found = [re.fullmatch(rf"{label}=(-?\d+)", entry.getPath().getName()) for entry in entries]
         return sorted(int(match[1]) for match in found if match)
 
+    def hidden_folders(self) -> Iterator[str]:
+        """The paths of the outermost folders below this one that Spark's readers skip."""
+        level = as_pattern(self.path)
+        while self._files.globStatus(self._new_path(level)):
+            hidden = self._files.globStatus(self._new_path(f"{level}/[_.]*"))
+            yield from (entry.getPath().toString() for entry in hidden if entry.isDirectory())
+            level += "/[^_.]*"
+
+    def read_json(self, name: str) -> Any:
+        """The value in a small JSON file."""
+        stream = self._files.open(self._new_path(self.path_of(name)))
+        with closing(stream):
+            return json.loads(stream.readAllBytes())
+
+    def write_json(self, name: str, value: Any) -> None:
+        """Publish a small JSON file."""
+
+        def write(path: str) -> None:
+            with closing(self._files.create(self._new_path(path), False)) as stream:
+                stream.write(json.dumps(value).encode())
+
+        self.publish(name, write)
+
     def move_in(self, path: str, name: str) -> None:
         """Rename ``path`` to an entry of this folder, which must not exist yet."""
         target = self.path_of(name)

@@ -2,7 +2,7 @@
 
 An output folder belongs to one run of one job. Its tables appear whole or not at all, and a
 table that is there is not computed again, so running the job again with the same folder
-resumes it. Use a new folder for new inputs or parameters.
+resumes it. ``salesprep.storage.runs`` refuses a folder whose run had other inputs or parameters.
 """
 
 from __future__ import annotations
