@@ -5,10 +5,12 @@ why a record is bad. Deliveries differ in their headers and need a reason for ev
 they are read with these string functions instead.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesprep.functions.dates import ISO_DAY
+from salesprep.functions.dates import ISO_DAY, day_and_time
 
 # Field values that mean "missing", quoted or not.
 MISSING_TOKENS = (
@@ -44,20 +46,36 @@ VALUE_FORMS = {
 BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
+_OPENED = r'"(?:[^"]++|"")*+'
+_QUOTED = rf'(?:{_OPENED}")?+'
 _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_LEFT_OPEN = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 
 
 def split_records(content: Column) -> Column:
-    """The records of a file. Line breaks inside quotes stay; empty lines outside them go."""
+    """The records of a file. Line breaks inside quotes stay; empty lines outside them go.
+
+    A quote counts only at the start of a field, and only if a later one closes it.
+    """
     has_mark = content.startswith(BYTE_ORDER_MARK)
     text = F.when(has_mark, F.substr(content, F.lit(2))).otherwise(content)
+    text = F.concat(text, F.lit("\n"))
     with_quotes = F.regexp_extract_all(text, F.lit(_RECORD), 0)
     lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
     return F.when(content.contains('"'), with_quotes).otherwise(F.array_remove(lines, ""))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return line.contains('"') & line.rlike(_LEFT_OPEN)
+
+
+def has_unpaired_quote(line: Column) -> Column:
+    """Whether a line has a quote that is not doubled, as it must to open or close a field."""
+    return F.replace(line, F.lit('""')).contains('"')
+
+
 def split_fields(record: Column) -> Column:
     """The unquoted fields of a record. Blanks and backslashes are plain text."""
     written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1)
@@ -76,6 +94,13 @@ def value_sql(field: str) -> str:
     return f"if({field} IN ({tokens}), NULL, {field})"
 
 
+def typed(text: str, data_type: str, date_formats: Sequence[str] = ()) -> Column:
+    """``typed_sql`` as a column. With ``date_formats``, dates are read as ``day_and_time`` does."""
+    if date_formats and data_type == "date":
+        return day_and_time(F.expr(text), date_formats).cast("date")
+    return F.expr(typed_sql(text, data_type))
+
+
 def typed_sql(text: str, data_type: str) -> str:
     """SQL for the text as a value of the type, or null if it does not have that type's form."""
     if data_type == "string":

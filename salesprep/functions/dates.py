@@ -1,12 +1,23 @@
 """Reading date text and taking dates apart."""
 
 import math
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A day of the years 0001 to 9999, written exactly yyyy-MM-dd in ASCII digits.
 ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# What the parts of a datetime pattern may match. Spark alone also takes signs and more digits.
+PATTERN_PARTS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    **dict.fromkeys(["yy", "MM", "dd", "HH", "mm", "ss"], "[0-9]{2}"),
+    **dict.fromkeys(["M", "d", "H"], "[0-9]{1,2}"),
+    "[": "(?:",
+    "]": ")?",
+    "'": "",
+}
 
 
 def iso_date(text: Column) -> Column:
@@ -23,6 +34,24 @@ def local_time(text: Column, pattern: str) -> Column:
     return F.when(readable, F.to_timestamp_ntz(text, F.lit(pattern)))
 
 
+def day_and_time(text: Column, formats: Sequence[str]) -> Column:
+    """The timestamp without zone by the first Spark pattern for a day that fits, else null.
+
+    A blank and HH:mm:ss may follow the day. Without them it is midnight.
+    """
+
+    def part(match: re.Match) -> str:
+        return PATTERN_PARTS.get(match[0], ".+?" if match[0].isalpha() else re.escape(match[0]))
+
+    def parsed(pattern: str) -> Column:
+        form = re.sub(r"([A-Za-z])\1*|.", part, pattern)
+        return F.when(text.rlike(rf"\A{form}\z"), local_time(text, pattern))
+
+    if not formats:
+        raise ValueError("name at least one date format")
+    return F.coalesce(*[parsed(f"{day}[ HH:mm:ss]") for day in formats])
+
+
 def is_weekend(date: Column) -> Column:
     """1 on Saturday and Sunday, else 0, also for a missing date."""
     return F.when(F.weekday(date) >= 5, 1).otherwise(0)

@@ -20,6 +20,6 @@ def to_text(value: Column) -> Column:
     return F.to_json(value, EXACT_FORMATS)
 
 
-def from_text(text: str, data_type: ArrayType | StructType) -> Column:
+def from_text(text: str, data_type: ArrayType | StructType | str) -> Column:
     """The constant that ``to_text`` wrote as this text."""
     return F.from_json(F.lit(text), data_type, EXACT_FORMATS)

@@ -15,6 +15,7 @@ class Table:
     ``key`` is the business key, which real data repeats and leaves empty. A file whose header
     lacks one of ``required`` is rejected whole. ``provenance`` names what loading adds:
     ``row_id``, a row's place in its file, and ``received_at``, the time that it arrived.
+    ``date_formats`` are Spark patterns for its dates, if they are not exactly yyyy-MM-dd.
     """
 
     name: str
@@ -23,6 +24,7 @@ class Table:
     key: tuple[str, ...]
     required: tuple[str, ...] = ()
     provenance: tuple[str, ...] = ("row_id",)
+    date_formats: tuple[str, ...] = ()
 
 
 DEPT_SALES = Table(

@@ -1,9 +1,12 @@
 """Delivered CSV files as a table with one row per file.
 
 A source folder either holds that table as ``csv_files.parquet``, which is how many small files
-are best kept, or holds the files themselves in one subfolder per delivery.
+are best kept, or holds the files themselves in one subfolder per delivery. As everywhere in
+Spark, a folder whose name starts with ``_`` or ``.`` counts as still being written. It is
+reported and not read.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +14,15 @@ from pyspark.sql import functions as F
 
 from salesprep.operators.fitted import FITTED, Fitted, statistic
 from salesprep.sources.records import ABSENT_FILE, LARGE_FILE
+from salesprep.sources.scans import URI, in_files, listed_paths
 from salesprep.storage.folders import Folder, as_pattern
 from salesprep.storage.outputs import materialize, union_all
 
+logger = logging.getLogger(__name__)
+
 FILES_TABLE = "csv_files.parquet"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-# A file up to this size is read in one piece.
+# A file up to this size is read in one piece, and a larger one by many tasks.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 
@@ -35,37 +41,64 @@ def read_deliveries(
         return files.where(name.isin(names) if names else name.endswith(".csv"))
     if not folder.has("."):
         raise FileNotFoundError(f"{folder.path} does not exist")
-    pattern = "{" + ",".join(names) + "}" if names else "*.csv"
-    files = read_files(folder, folder.path, recursiveFileLookup="true", pathGlobFilter=pattern)
+    report_hidden_folders(folder)
+    pattern = "{" + ",".join(map(as_pattern, names)) + "}" if names else "*.csv"
+    files = read_files(folder, folder.path, pattern)
     for name in required:
-        if files.where(F.col("file_name") == name).isEmpty():
-            raise FileNotFoundError(f"{folder.path} holds neither {FILES_TABLE} nor any {name}")
+        require_any(files, source, [name])
     return files
 
 
-def read_files(root: Folder, path: str, **options: str) -> DataFrame:
-    """The files at a path below ``root``. Large ones come with their location, not their text."""
-    found = root.spark.read.load(as_pattern(path), "binaryFile", **options)
-    is_large = F.col("length") > WHOLE_FILE_BYTES
-    location = F.struct("path", F.col("_metadata.file_path").alias("uri")).alias(LARGE_FILE)
-    large = describe_files(found.where(is_large), root, location).drop("content")
-    return union_all([describe_files(found.where(~is_large), root), large])
+def require_any(files: DataFrame, source: str, names: Sequence[str]) -> None:
+    """Raise ``FileNotFoundError`` if a folder of real files has none of these names."""
+    if LARGE_FILE in files.columns and files.where(F.col("file_name").isin(*names)).isEmpty():
+        raise FileNotFoundError(f"{source} holds neither {FILES_TABLE} nor {' or '.join(names)}")
+
+
+def report_hidden_folders(source: Folder) -> None:
+    """Warn of every folder below the source that is not read because of its name."""
+    for path in source.hidden_folders():
+        logger.warning("%s is not read: rename it once its files are complete", path)
+
+
+def read_files(root: Folder, path: str, pattern: str = "*") -> DataFrame:
+    """The files at a path below ``root``. Large ones come with their location, not their text.
+
+    Files of size zero have a row too, without content or arrival time.
+    """
+    found = _scan(root.spark, path, pattern)
+    empty = listed_paths(found).join(found.select("path"), "path", "anti")
+    unread = describe_files(union_all([empty, found.limit(0)]), root)
+    return union_all([_with_text_or_location(found, root, path), unread])
+
+
+def fetch_deliveries(source: str, arrived: DataFrame) -> DataFrame:
+    """The files that a micro-batch of ``stream_deliveries`` points to."""
+    spark, folder = arrived.sparkSession, Folder(arrived.sparkSession, source)
+    is_wanted = in_files(F.col(URI), arrived.select("uri"))
+    if folder.has(FILES_TABLE):
+        table = spark.read.parquet(folder.path_of(FILES_TABLE)).where(is_wanted)
+        located = table.selectExpr("*", f"{URI} AS uri", "_metadata.row_index")
+        return located.join(arrived, ["uri", "row_index"], "semi")
+    found = _scan(spark, folder.path).where(is_wanted)
+    files = _with_text_or_location(found, folder, folder.path)
+    return files.join(arrived, ["folder", "file_name"], "semi")
 
 
 def describe_files(found: DataFrame, root: Folder, *more: Column) -> DataFrame:
-    """Turn rows of Spark's ``binaryFile`` source into delivered files.
+    """Turn rows of Spark's ``binaryFile`` source into delivered files, without their text.
 
-    The id is a hash of the path below ``root``, so it is the same in every run. The arrival
-    time is the modification time in UTC.
+    The id is a hash of the path below ``root``, the modification time and the length. It is the
+    same in every run, and changes when a file is sent again to the same path. The arrival time
+    is the modification time in UTC.
     """
     path = F.substr("path", F.lit(len(root.path) + 2))
     since_epoch = "unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01 00:00:00'"
     return found.select(
-        F.xxhash64(path).alias("file_id"),
+        F.xxhash64(path, "modificationTime", "length").alias("file_id"),
         F.regexp_replace(path, "/?[^/]*$", "").alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.expr(f"timestampadd(MICROSECOND, {since_epoch}) AS received_at"),
-        F.col("content").cast("string"),
         *more,
     )
 
@@ -89,3 +122,15 @@ def complete_folders(files: DataFrame, names: Sequence[str]) -> tuple[DataFrame,
         .withColumns({"reason": F.lit(ABSENT_FILE), "detail": F.lit("the folder is left out")})
     )
     return files.join(absent, "folder", "anti"), absent
+
+
+def _scan(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    options = {"recursiveFileLookup": True, "pathGlobFilter": pattern}
+    return spark.read.load(as_pattern(path), "binaryFile", **options)
+
+
+def _with_text_or_location(found: DataFrame, root: Folder, path: str) -> DataFrame:
+    is_large = F.col("length") > WHOLE_FILE_BYTES
+    location = F.struct(F.lit(path).alias("root"), F.col(URI).alias("uri")).alias(LARGE_FILE)
+    small = describe_files(found.where(~is_large), root, F.col("content").cast("string"))
+    return union_all([small, describe_files(found.where(is_large), root, location)])

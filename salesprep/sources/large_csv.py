@@ -1,71 +1,95 @@
 """Records of CSV files of any size, each read by many tasks.
 
 Spark's reader gives a file with line breaks inside quotes to a single task. Here a file is read
-as lines, which splits anywhere: a line continues a record exactly if an odd number of quotes
-precedes it.
-"""
+as lines, which splits anywhere. Whether a line ends inside quotes depends only on its text and
+on whether it starts inside them. So each line either keeps that state, flips it or sets it, and
+the state after a line is the last one set, flipped once for every flip since.
 
-from collections.abc import Sequence
+The quote rule is that of ``split_records``: a file gives the same records on either route.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesprep.functions.csv_text import ends_inside_quotes, has_unpaired_quote
+from salesprep.operators.filling import fill_forward
 from salesprep.operators.ordering import add_position, add_running_total
 from salesprep.operators.series import Series
+from salesprep.operators.series_features import Lags, add_series_features
+from salesprep.sources.scans import URI, in_files
 from salesprep.storage.folders import as_pattern
-from salesprep.storage.outputs import materialize
+from salesprep.storage.outputs import materialize, union_all
 
 FILE_ORDER = Series("uri", ("block", "line"))
+RECORD = ["uri", "record_number"]
 NOT_EMPTY = r"text NOT IN ('', '\r')"
-MAX_RECORD_CHARACTERS = 1_000_000
+# Two stray quotes can enclose any part of a file. Beyond this size it is not gathered in a task.
+MAX_RECORD_BYTES = 64 * 1024 * 1024
+
 
+def read_large_files(root: str, uris: DataFrame) -> DataFrame:
+    """The ``uri``, ``record_number`` and ``record`` of all records of these files below ``root``.
 
-def read_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``record`` and ``record_number`` of every record, with the ``uri`` of its file."""
-    lines = _lines(spark, paths)
-    if lines.where("quotes % 2 = 1").isEmpty():
+    ``record`` is null if its lines add up to more than ``MAX_RECORD_BYTES``.
+    """
+    lines = _lines(root, uris)
+    if lines.where("opens").isEmpty():
         records = add_position(lines.where(NOT_EMPTY), FILE_ORDER, "record_number")
     else:
         records = _join_continued_lines(lines)
     without_line_end = F.regexp_replace("text", r"\r\z", "")
-    return materialize(records.select("uri", "record_number", without_line_end.alias("record")))
+    return materialize(records.select(*RECORD, without_line_end.alias("record")))
 
 
-def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _lines(root: str, uris: DataFrame) -> DataFrame:
     """The lines with their place. Stored, since the place depends on how the scan was split."""
-    lines = spark.read.text([as_pattern(path) for path in paths], lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
+    scan = uris.sparkSession.read.text(as_pattern(root), lineSep="\n", recursiveFileLookup=True)
+    return materialize(
+        scan.where(in_files(F.col(URI), uris)).select(
+            F.col(URI).alias("uri"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+            F.col("value").alias("text"),
+            ends_inside_quotes(F.col("value")).alias("opens"),
+        )
     )
-    quotes = F.length("text") - F.length(F.replace("text", F.lit('"')))
-    return materialize(lines.withColumn("quotes", quotes))
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    in_order = FILE_ORDER.chunked(lines)
-    marked = materialize(
-        add_running_total(lines, in_order, "quotes", "quotes_so_far")
-        .withColumn("starts", F.expr("1 - (quotes_so_far - quotes) % 2"))
-        .where(f"starts = 0 OR {NOT_EMPTY}")
+    in_order = FILE_ORDER.chunked(lines, back=1)
+    marked = materialize(_with_starts(lines, in_order).where(f"starts = 0 OR {NOT_EMPTY}"))
+    numbered = materialize(
+        add_running_total(marked, in_order, "starts", "records_so_far").withColumn(
+            "record_number", F.expr("records_so_far - 1")
+        )
     )
-    _refuse_runaway_quotes(marked)
+    sizes = numbered.groupBy(*RECORD).agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+    oversized = materialize(sizes.where(F.col("bytes") - 1 > MAX_RECORD_BYTES).drop("bytes"))
     parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    return (
-        add_running_total(marked, in_order, "starts", "records_so_far")
-        .groupBy("uri", F.expr("records_so_far - 1 AS record_number"))
-        .agg(F.array_join(parts["text"], "\n").alias("text"))
-    )
+    gathered = numbered.join(oversized, RECORD, "anti").groupBy(*RECORD)
+    return union_all([gathered.agg(F.array_join(parts["text"], "\n").alias("text")), oversized])
 
 
-def _refuse_runaway_quotes(marked: DataFrame) -> None:
-    """A quote that is never closed would gather the rest of its file in one task."""
-    runaway = (
-        marked.groupBy("uri", "block")
-        .agg(F.max("starts").alias("starts"), F.sum(F.length("text")).alias("characters"))
-        .where(f"starts = 0 AND characters > {MAX_RECORD_CHARACTERS}")
-        .first()
+def _with_starts(lines: DataFrame, in_order: Series) -> DataFrame:
+    """The lines with ``starts``: 1 if the line before ends outside quotes, else 0."""
+    place = F.struct("block", "line")
+    unpaired = lines.where(has_unpaired_quote(F.col("text")))
+    last_quotes = materialize(unpaired.groupBy("uri").agg(F.max(place).alias("last_quote")))
+    # A quote that nothing closes is plain text, so a file is outside quotes after its last one.
+    can_close = F.coalesce(place < F.col("last_quote"), F.lit(False))
+    opens = can_close & F.col("opens")
+    stays_open = can_close & ends_inside_quotes(F.concat(F.lit('"'), "text"))
+    effects = lines.join(last_quotes, "uri", "left").select(
+        *FILE_ORDER.columns,
+        "text",
+        (opens & ~stays_open).cast("int").alias("flips"),
+        F.when(opens == stays_open, opens.cast("int")).alias("sets"),
+    )
+    flipped = add_running_total(effects, in_order, "flips", "flips_so_far")
+    based = materialize(flipped.withColumn("base", F.expr("sets + flips_so_far")))
+    ended = fill_forward(based, in_order, ["base"]).withColumn(
+        "inside", F.expr("(coalesce(base, 0) + flips_so_far) % 2")
+    )
+    return add_series_features(ended, in_order, Lags("inside", [1])).selectExpr(
+        *FILE_ORDER.columns, "text", "1 - coalesce(inside_lag_1, 0) AS starts"
     )
-    if runaway is not None:
-        raise ValueError(f"{runaway.uri} has a quote left open before byte {runaway.block}")

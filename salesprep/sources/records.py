@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from salesprep import sizing
 from salesprep.functions.columns import computed_once, quoted
-from salesprep.functions.csv_text import split_fields, split_records, typed_sql, value_sql
+from salesprep.functions.csv_text import split_fields, split_records, typed, value_sql
 from salesprep.sources.catalog import Table
-from salesprep.sources.large_csv import read_large_files
+from salesprep.sources.large_csv import MAX_RECORD_BYTES, read_large_files
 from salesprep.storage.outputs import materialize
 
 FILE_COLUMNS = ("file_id", "folder", "file_name", "received_at")
+FILES_SCHEMA = (
+    "file_id long, folder string, file_name string, received_at timestamp_ntz, content string"
+)
 REJECT_COLUMNS = (*FILE_COLUMNS, "record_number", "reason", "detail", "record")
 # Optional column of files: the path and uri of a file that is too large to be one value.
 LARGE_FILE = "large_file"
@@ -26,9 +29,21 @@ VALUE_PREFIX = "value_"
 ABSENT_FILE = "absent_file"
 ABSENT_COLUMN = "absent_column"
 OVERLONG = "overlong_record"
+OVERSIZED = "oversized_record"
 UNFIT = "unfit_value"
 MISSING_KEY = "missing_key"
 
+# The cases of a ``_verdict`` that hold for any record, and the columns made from a verdict.
+SHAPE_VERDICTS = f"""
+    WHEN record_number = 0 THEN NULL
+    WHEN record IS NULL THEN array('{OVERSIZED}', 'over {MAX_RECORD_BYTES} bytes')
+    WHEN size(fields) > size(header) THEN array('{OVERLONG}', size(fields) || ' fields')"""
+FINDINGS = (
+    "_verdict[0] AS reason",
+    "_verdict[1] AS detail",
+    "nvl2(_verdict, record, NULL) AS record",
+)
+
 
 class BadRecordError(ValueError):
     """A strict load met a record or a file that it would have to reject."""
@@ -39,9 +54,9 @@ def split_files(files: DataFrame) -> DataFrame:
     records = _split_content(files)
     if LARGE_FILE in files.columns:
         large = files.where(F.isnotnull(LARGE_FILE)).select(*FILE_COLUMNS, f"{LARGE_FILE}.*")
-        if paths := [file.path for file in large.select("path").collect()]:
+        if any_large := large.select("root").first():
             small = _split_content(files.where(F.isnull(LARGE_FILE)))
-            records = small.unionByName(_split_large(large, paths))
+            records = small.unionByName(_split_large(large.drop("root"), any_large.root))
     return records.withColumn("fields", computed_once(split_fields(F.col("record"))))
 
 
@@ -56,17 +71,19 @@ def _split_content(files: DataFrame) -> DataFrame:
     )
     # A scan of few tasks may be dominated by one large file; a scan of many tasks cannot be.
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if not files.isStreaming and sizing.estimated_bytes(files) < cores * sizing.TASK_BYTES:
+    if sizing.estimated_bytes(files) < cores * sizing.TASK_BYTES:
         return records.repartition(cores, "file_id", F.expr("record_number DIV 1000"))
     return records
 
 
-def _split_large(files: DataFrame, paths: list[str]) -> DataFrame:
-    records = read_large_files(files.sparkSession, paths)
-    first = records.where("record_number = 0")
-    headers = first.select("uri", split_fields(F.col("record")).alias("header"))
-    described = materialize(files.drop("path").join(headers, "uri"))
-    return records.join(described, "uri").drop("uri")
+def _split_large(files: DataFrame, root: str) -> DataFrame:
+    records = read_large_files(root, files.select("uri"))
+    first = records.where("record_number = 0").select("uri", "record")
+    headers = materialize(
+        files.join(first, "uri", "left").withColumn("header", split_fields(F.col("record")))
+    )
+    rest = records.where("record_number > 0").join(headers.drop("record"), "uri")
+    return rest.unionByName(headers.withColumn("record_number", F.lit(0))).drop("uri")
 
 
 def check_records(records: DataFrame, *tables: Table) -> DataFrame:
@@ -81,7 +98,8 @@ def check_records(records: DataFrame, *tables: Table) -> DataFrame:
     if any(types[name] != kind for table in tables for name, kind in table.columns.items()):
         raise ValueError("tables that are checked together must agree on their column types")
     texts = {name: f"_text_{index}" for index, name in enumerate(types)}
-    values = {VALUE_PREFIX + name: F.expr(typed_sql(texts[name], types[name])) for name in types}
+    formats = [pattern for table in tables for pattern in table.date_formats]
+    values = {VALUE_PREFIX + name: typed(texts[name], types[name], formats) for name in types}
 
     def field(name: str) -> Column:
         value = F.get("fields", F.array_position("header", name).cast("int") - 1)
@@ -99,8 +117,7 @@ def check_records(records: DataFrame, *tables: Table) -> DataFrame:
     ]
     verdict = f"""CASE
         WHEN _absent != '' THEN array('{ABSENT_COLUMN}', _absent)
-        WHEN record_number = 0 THEN NULL
-        WHEN size(fields) > size(header) THEN array('{OVERLONG}', size(fields) || ' fields')
+        {SHAPE_VERDICTS}
         WHEN _unfit != '' THEN array('{UNFIT}', _unfit)
     END"""
     return (
@@ -114,9 +131,7 @@ def check_records(records: DataFrame, *tables: Table) -> DataFrame:
             *FILE_COLUMNS,
             "record_number",
             *map(value_of, types),
-            "_verdict[0] AS reason",
-            "_verdict[1] AS detail",
-            "nvl2(_verdict, record, NULL) AS record",
+            *FINDINGS,
             "if(record_number = 0, header, NULL) AS header",
         )
     )

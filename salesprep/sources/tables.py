@@ -4,6 +4,7 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from salesprep.execution import side_by_side
 from salesprep.functions.columns import nan_to_null, quoted_all
@@ -11,7 +12,7 @@ from salesprep.sources import records
 from salesprep.sources.catalog import Table
 from salesprep.sources.deliveries import read_files
 from salesprep.storage.folders import Folder
-from salesprep.storage.outputs import materialize
+from salesprep.storage.outputs import materialize, read_paths
 
 PROVENANCE = {"row_id": "record_number", "received_at": "received_at"}
 
@@ -39,6 +40,16 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     return rows.selectExpr(*quoted_all(rows.drop(*last).columns), *last)
 
 
+def read_stored(spark: SparkSession, source: str, table: Table) -> DataFrame:
+    """The table from ``{name}.parquet``, or no rows if it has never been stored."""
+    if Folder(spark, source).has(f"{table.name}.parquet"):
+        return read_table(spark, source, table)
+    columns = {"row_id": "bigint", **table.columns, "received_at": "timestamp_ntz"}
+    wanted = [name for name in columns if name in (*table.columns, *table.provenance)]
+    schema = StructType.fromDDL(", ".join(f"{name} {columns[name]}" for name in wanted))
+    return read_paths(spark, [], schema)
+
+
 def read_tables(spark: SparkSession, source: str, *tables: Table) -> list[DataFrame]:
     """Several tables of one folder, opened at the same time."""
     return side_by_side(spark, *[partial(read_table, spark, source, table) for table in tables])

@@ -3,6 +3,7 @@
 import csv
 import io
 from datetime import date, datetime
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from salesprep.plans import deliveries, loading, preparation, preparation_sql
+from salesprep.sizing import CHUNK_ROWS_SETTING
 from salesprep.sources import catalog, records
 from salesprep.sources.catalog import PRODUCT_SALES, STORES
 from salesprep.sources.deliveries import read_deliveries
@@ -112,13 +114,41 @@ def test_files_read_by_many_tasks_give_the_same_records(spark, tmp_path, monkeyp
     assert_same_rows(split.toArrow(), whole.toArrow())
 
 
-def test_a_quote_left_open_in_a_large_file_is_refused(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("block_bytes", [64, 300, 100_000])
+def test_stray_and_open_quotes_give_the_same_records_on_both_routes(
+    spark, tmp_path, monkeypatch, block_bytes
+):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1500k")
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    session.conf.set("spark.sql.files.maxPartitionNum", 8)
+    session.conf.set(CHUNK_ROWS_SETTING, 40)
+    bits = ["a", "b", ",", ",", "\n", "\n", "\r\n", "\r", '"', '""', ',"', '12" thin']
+    texts = ["".join(Random(n).choices(bits, k=5 * n)) for n in range(1, 70)]
+    texts += ['name\n"left open\n' + "row\n" * 200, 'name\nPizza 12" thin\nx\n' * 9, "\n", "a\n\r"]
+    source = put(tmp_path, {f"{n}.csv": text for n, text in enumerate(texts)})
+
+    whole = records.split_files(read_deliveries(session, source)).toArrow()
+    monkeypatch.setattr("salesprep.sources.deliveries.WHOLE_FILE_BYTES", 0)
+    assert_same_rows(records.split_files(read_deliveries(session, source)).toArrow(), whole)
+
+
+def test_a_record_too_large_to_gather_is_a_reject(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("salesprep.sources.deliveries.WHOLE_FILE_BYTES", 100)
-    source = put(tmp_path, {"stores.csv": 'store\n"1\n' + ("9" * 999 + "\n") * 4000})
-    with pytest.raises(ValueError, match="quote left open"):
-        read_table(session, source, STORES)
+    monkeypatch.setattr("salesprep.sources.large_csv.MAX_RECORD_BYTES", 100)
+    source = put(tmp_path / "in", {"products.csv": 'product_id\n1\n"' + "9\n" * 99 + '"\n2\n'})
+    loaded = loading.load_product_files(spark, source, str(tmp_path / "out"))
+    assert column(loaded, "product_id", "product_id") == [1, 2]
+    rejects = spark.read.parquet(str(tmp_path / "out" / "rejects"))
+    assert rejects.select("record_number", "reason").collect() == [(2, "oversized_record")]
+
+
+def test_files_of_size_zero_count_and_hidden_folders_are_reported(spark, tmp_path, caplog):
+    put(tmp_path / "drop é+1%", WEEKLY_FILES | {"test.csv": "", "sales.csv": ""})
+    put(tmp_path / "week" / "_c", WEEKLY_FILES)
+    assert loading.load_store_dataset(spark, str(tmp_path)).count() == 3
+    assert "week/_c is not read" in caplog.text
+    report = deliveries.delivery_quality_report(spark, str(tmp_path))
+    assert report.drop("file_id").collect() == [("sales.csv", False, 0, 0, 0, 0, 0)]
 
 
 def test_jobs_give_the_same_result_from_csv_files_as_from_tables(spark, tmp_path):
@@ -151,6 +181,7 @@ def test_an_undeclared_file_is_read_with_inferred_types(spark, tmp_path):
 @pytest.mark.parametrize(
     "job",
     [
+        deliveries.prepare_open_schema_sales,
         loading.load_sales_files,
         loading.load_inventory_files,
         loading.load_product_files,
