@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.functions import moments
-from salesprep.functions.columns import as_names, number, numeric_columns, present, quoted_all
+from salesprep.functions.columns import (
+    as_names,
+    nan_to_null,
+    number,
+    numeric_columns,
+    present,
+    quoted_all,
+)
 from salesprep.operators.fitted import FITTED, Fitted, statistic
-from salesprep.operators.joins import join_tables, with_suffixes
+from salesprep.operators.joins import join_on, join_tables, with_suffixes
 from salesprep.operators.ordering import ALL_ROWS, EARLIER, SO_FAR
 from salesprep.operators.series import CHUNK, ChunkedSeries, Series
 
@@ -45,21 +52,23 @@ def join_and_fill_mean(
     keys: Sequence[str],
     by: Sequence[str] = (),
     exclude: Sequence[str] = (),
+    match_nulls: bool = True,
 ) -> DataFrame:
     """``fill_mean`` of the left join of two tables, where ``by`` is part of the ``keys``.
 
     The means are those of the joined rows, but the facts are not joined a second time to get
     them: one weighted row per key stands in for all the facts with that key.
     """
-    facts, lookup = with_suffixes(facts, lookup, keys)
-    joined = join_tables(facts, lookup, keys)
+    facts, lookup = with_suffixes(nan_to_null(facts, keys), nan_to_null(lookup, keys), keys)
+    joined = join_tables(facts, lookup, keys, match_nulls=match_nulls)
     summaries, weights = [F.count("*").alias("_rows")], {}
     for index, name in enumerate(numeric_columns(joined, exclude=[*by, *exclude])):
         weights[name] = "_rows" if name in lookup.columns else f"_values_{index}"
         if name not in lookup.columns:
             value = number(facts, name)
             summaries += [F.avg(value).alias(name), F.count(value).alias(weights[name])]
-    stand_ins = join_tables(facts.groupBy(*quoted_all(keys)).agg(*summaries), lookup, keys)
+    per_key = facts.groupBy(*quoted_all(keys)).agg(*summaries)
+    stand_ins = join_on(per_key, lookup, keys, match_nulls=match_nulls)
     means = [
         moments.weighted_mean(number(stand_ins, name), F.col(weight)).alias(name)
         for name, weight in weights.items()

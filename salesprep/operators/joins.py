@@ -1,11 +1,13 @@
 """Joins in which null keys match, shared column names get suffixes and no key stalls a task.
 
 Spark picks the strategy: it broadcasts a side only below its size threshold, and adaptive
-execution splits the partitions of a frequent key. It cannot split the right side of a left
-join, so ``join_tables`` salts the keys that are crowded there.
+execution splits the partitions of a frequent key. It judges by one side's input, though, while
+the work is left rows times right rows. So ``join_tables`` looks for the keys that explode, and
+joins them apart from the others, in tiles.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from salesprep.functions.columns import (
     quoted_all,
     require_columns,
 )
-from salesprep.operators.skew import burdensome_keys
+from salesprep.operators.skew import exploding_keys
 
 SALT = "_salt"
 # Default suffixes of the left and the right column where both tables use a name.
@@ -43,6 +45,13 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+class Join(NamedTuple):
+    """The joined ``rows``, and whether some key ``explodes`` in them."""
+
+    rows: DataFrame
+    explodes: bool
+
+
 def join_tables(
     left: DataFrame,
     right: DataFrame,
@@ -54,14 +63,32 @@ def join_tables(
     """Left or inner join of two business tables. Repeated keys multiply rows.
 
     A missing key matches a missing key unless ``match_nulls`` is false. Other columns that
-    both tables have get the left and the right suffix.
+    both tables have get the left and the right suffix. The keys of the right table are counted
+    first, so put the smaller table there.
     """
+    return plan_join(left, right, keys, how, suffixes, match_nulls).rows
+
+
+def plan_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    suffixes: tuple[str, str] = SUFFIXES,
+    match_nulls: bool = True,
+) -> Join:
+    """Like ``join_tables``, for a caller whose next step depends on whether a key explodes."""
     keys = _checked_keys(left, right, keys, how)
     left, right = with_suffixes(nan_to_null(left, keys), nan_to_null(right, keys), keys, suffixes)
-    matchable = right if match_nulls else right.dropna(subset=quoted_all(keys))
-    if how == "left" and (crowded := burdensome_keys(matchable, keys)) is not None:
-        return _salted_left_join(left, matchable, keys, crowded)
-    return join_on(left, right, keys, how, match_nulls)
+    if not match_nulls:
+        right = right.dropna(subset=quoted_all(keys))
+    is_batch = not (left.isStreaming or right.isStreaming)
+    crowded = exploding_keys(left, right, keys) if is_batch else None
+    if crowded is None:
+        return Join(join_on(left, right, keys, how, match_nulls), False)
+    ordinary = [join_on(side, F.broadcast(crowded), keys, "anti") for side in (left, right)]
+    tiled = _join_in_tiles(left, right, keys, crowded)
+    return Join(join_on(*ordinary, keys, how, match_nulls).unionByName(tiled), True)
 
 
 def with_suffixes(
@@ -95,17 +122,27 @@ def salt_keys(
     return dealt.drop("_chunks"), copied.drop("_chunks")
 
 
-def _salted_left_join(
+def _join_in_tiles(
     left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame
 ) -> DataFrame:
-    marked = join_on(left, crowded.drop("_chunks"), keys)
-    dealt, copied = salt_keys(right.withColumn("_matched", F.lit(True)), marked, keys, crowded)
-    # A crowded key is sure to have partners, so a copy that met an empty salt is no result.
-    return (
-        join_on(copied, dealt, [*keys, SALT])
-        .where("_crowd_id IS NULL OR _matched")
-        .drop("_crowd_id", SALT, "_matched")
-    )
+    """The pairs of the crowded keys. A row joins one part of its side and every part of the other.
+
+    The number of tasks is fixed, since Spark would merge these small inputs or broadcast them.
+    """
+    tiles = crowded.selectExpr("sum(_left_parts * _right_parts)").first()[0]
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        tile = F.array("_crowd_id", "_left_part", "_right_part").alias("_tile")
+        return (
+            join_on(side, F.broadcast(crowded), keys, "inner")
+            .withColumn(own, F.pmod(F.xxhash64(*quoted_all(side.columns)), F.col(f"{own}s")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .select(*quoted_all(side.columns), tile)
+            .repartition(tiles, "_tile")
+        )
+
+    partners = tiled(right, "_right_part", "_left_part").drop(*keys).hint("merge")
+    return tiled(left, "_left_part", "_right_part").join(partners, "_tile").drop("_tile")
 
 
 def audit_join(

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesprep import sizing
+from salesprep.execution import cached
 from salesprep.functions.columns import quoted_all
+from salesprep.storage.outputs import materialize, union_all
 
 # Upper limit on the keys that are collected and broadcast, whatever the size of the table.
 MAX_CROWDED_KEYS = 100_000
+# With no more partners than this, a task's output follows its input, which Spark keeps even.
+MAX_PARTNERS = 16
+# Fewer pairs of one key are not worth a join of their own.
+MIN_PAIRS = 20_000
 
 
 @dataclass(frozen=True)
@@ -46,9 +52,32 @@ def measure_key_load(df: DataFrame, keys: Sequence[str]) -> KeyLoad:
     return KeyLoad(max(1, math.ceil(total / rows)), frozen, found.num_rows > 0)
 
 
-def burdensome_keys(lookup: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """A lookup table's crowded keys, or None. A table that fits one task is not even scanned."""
-    if sizing.fits_one_task(lookup):
+def exploding_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys whose pairs in a join are more than one task's work, or None.
+
+    Each has a ``_crowd_id``, and the ``_left_parts`` and ``_right_parts`` that tile its pairs
+    into chunks. Chunks grow so that there are at most ``MAX_CROWDED_KEYS`` such keys. The left
+    table is read only if some key has more than ``MAX_PARTNERS`` rows on the right.
+    """
+    key = F.struct(*quoted_all(keys)).alias("key")
+    partners = right.groupBy(*quoted_all(keys)).agg(F.count("*").alias("_right"))
+    repeated = partners.where(F.col("_right") > MAX_PARTNERS).select(key, "_right")
+    if not repeated.take(1):
         return None
-    load = measure_key_load(lookup, keys)
-    return load.crowded if load.is_skewed else None
+    left_keys = left.select(key, F.lit(1).alias("_left"))
+    with cached(repeated):
+        counts = materialize(
+            union_all([left_keys.join(repeated, "key", "semi"), repeated])
+            .groupBy("key")
+            .agg(F.expr("greatest(count(_left), 1D) AS _left"), F.max("_right").alias("_right"))
+        )
+    total = int(counts.selectExpr("sum(_left * _right)").first()[0])
+    rows = max(sizing.chunk_rows(left.sparkSession, total, MIN_PAIRS), total / MAX_CROWDED_KEYS)
+    crowded = (
+        counts.withColumn("_tiles", F.expr(f"ceil(_left * _right / {rows})"))
+        .where("_tiles > 1")
+        .withColumn("_left_parts", F.expr("least(ceil(sqrt(_tiles * _left / _right)), _tiles)"))
+        .selectExpr("key.*", "_left_parts", "ceil(_tiles / _left_parts) AS _right_parts")
+    )
+    numbered = crowded.withColumn("_crowd_id", F.monotonically_increasing_id())
+    return None if crowded.isEmpty() else materialize(numbered)

@@ -24,7 +24,7 @@ from salesprep.plans import retail
 from salesprep.plans.retail import ALL_BY_DATE, DEPARTMENT_WEEKS, PRODUCT_DAYS, SALE, WEEK
 from salesprep.sources.catalog import DEPT_SALES, INVENTORY, PRODUCT_SALES, STORE_FEATURES, STORES
 from salesprep.sources.tables import read_table, read_tables
-from salesprep.storage.outputs import Output
+from salesprep.storage.runs import open_run
 
 INTERACTIONS = (
     ("quantity", "unit_price"),
@@ -144,7 +144,9 @@ def store_daily_features(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def sales_stock_features(spark: SparkSession, source: str) -> DataFrame:
+def sales_stock_features(
+    spark: SparkSession, source: str, *, match_nulls: bool = True
+) -> DataFrame:
     """Express each day's stock in days of recent demand.
 
     Demand is averaged before the join, so days without a stock count still count towards it.
@@ -152,7 +154,7 @@ def sales_stock_features(spark: SparkSession, source: str) -> DataFrame:
     demand = Rolling("quantity", [7], ["mean"])
     (mean,) = demand.names
     sales = add_series_features(_days(spark, source, "quantity"), PRODUCT_DAYS, demand)
-    return retail.with_stock(sales, read_table(spark, source, INVENTORY)).selectExpr(
+    return retail.with_stock(sales, read_table(spark, source, INVENTORY), match_nulls).selectExpr(
         *SALE,
         "quantity_x",
         "quantity_y",
@@ -178,13 +180,15 @@ def weekly_feature_table(
             Trend("weekly_sales", window),
         )
 
-    return Output.at(spark, output).table("weekly_features", build)
+    out = open_run(spark, output, "weekly_feature_table", source, window=window)
+    return out.table("weekly_features", build)
 
 
 def product_feature_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write ``product_features``: every default feature of each store and product's quantity."""
     days = _days(spark, source, "quantity", "discount")
-    return Output.at(spark, output).table(
+    out = open_run(spark, output, "product_feature_table", source)
+    return out.table(
         "product_features", lambda: retail.add_demand_features(days).drop("discount")
     )
 

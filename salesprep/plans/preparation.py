@@ -1,6 +1,7 @@
 """Joining and preparing the weekly and the daily data set.
 
 The source folder may hold the inputs as Parquet tables or as CSV files; see ``read_table``.
+Rows with a null key pair with all others that have one, unless ``match_nulls`` is false.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from salesprep.functions.columns import require_columns
 from salesprep.operators.filling import fill_forward
 from salesprep.operators.row_features import add_calendar, parse_date_column
+from salesprep.operators.series import Series
 from salesprep.plans import retail
 from salesprep.plans.profiling import validation_report
 from salesprep.sources.catalog import (
@@ -23,7 +25,8 @@ from salesprep.sources.catalog import (
     STORES,
 )
 from salesprep.sources.tables import read_table, read_tables
-from salesprep.storage.outputs import Output, union_all
+from salesprep.storage.outputs import union_all
+from salesprep.storage.runs import open_run
 
 # The tables that run_all_preparation writes, with the amount that its summary checks.
 AMOUNTS = {
@@ -41,56 +44,58 @@ def store_department_history(
     return sales.where((F.col("store") == store) & (F.col("dept") == dept))
 
 
-def join_features(spark: SparkSession, source: str, *, strict: bool = False) -> DataFrame:
+def join_features(
+    spark: SparkSession, source: str, *, strict: bool = False, match_nulls: bool = True
+) -> DataFrame:
     """Put the store's conditions of that week beside each weekly sale, without filling."""
-    sales = read_table(spark, source, DEPT_SALES)
-    return retail.with_conditions(sales, read_table(spark, source, STORE_FEATURES), strict=strict)
+    tables = read_tables(spark, source, DEPT_SALES, STORE_FEATURES)
+    return retail.with_conditions(*tables, strict, match_nulls)
 
 
-def join_stores(spark: SparkSession, source: str, *, strict: bool = False) -> DataFrame:
+def join_stores(
+    spark: SparkSession, source: str, *, strict: bool = False, match_nulls: bool = True
+) -> DataFrame:
     """Add the store master to the weekly sales and their conditions, without filling."""
-    weeks = join_features(spark, source, strict=strict)
-    return retail.with_stores(weeks, read_table(spark, source, STORES))
+    weeks = join_features(spark, source, strict=strict, match_nulls=match_nulls)
+    return retail.with_stores(weeks, read_table(spark, source, STORES), match_nulls)
 
 
-def join_products(spark: SparkSession, source: str) -> DataFrame:
+def join_products(spark: SparkSession, source: str, *, match_nulls: bool = True) -> DataFrame:
     """Add the product master to each daily sale, without filling."""
-    sales = read_table(spark, source, PRODUCT_SALES)
-    return retail.with_products(sales, read_table(spark, source, PRODUCTS))
+    return retail.with_products(*read_tables(spark, source, PRODUCT_SALES, PRODUCTS), match_nulls)
 
 
-def merge_sales_inventory(spark: SparkSession, source: str) -> DataFrame:
+def merge_sales_inventory(
+    spark: SparkSession, source: str, *, match_nulls: bool = True
+) -> DataFrame:
     """Put each daily sale beside the stock counts of the same store, product and day."""
-    sales = read_table(spark, source, PRODUCT_SALES)
-    return retail.with_stock(sales, read_table(spark, source, INVENTORY))
+    return retail.with_stock(*read_tables(spark, source, PRODUCT_SALES, INVENTORY), match_nulls)
 
 
-def prepare_store_sales(spark: SparkSession, source: str, *, strict: bool = False) -> DataFrame:
+def prepare_store_sales(
+    spark: SparkSession, source: str, *, strict: bool = False, match_nulls: bool = True
+) -> DataFrame:
     """Join and fill the weekly sales in file order, and add the calendar.
 
     Every gap, in keys and dates too, takes the value above it, even from another store. With
     ``strict``, unreadable date text fails the job instead of counting as a gap.
     """
-    tables = read_tables(spark, source, DEPT_SALES, STORE_FEATURES, STORES)
-    joined, series = retail.join_weeks(*tables, retail.JOINED_FILE_ORDER, strict=strict)
-    return retail.prepare_weeks(joined, series)
+    return _prepare_weeks(spark, source, retail.JOINED_FILE_ORDER, strict, match_nulls)
 
 
 def prepare_store_sales_by_series(
-    spark: SparkSession, source: str, *, strict: bool = False
+    spark: SparkSession, source: str, *, strict: bool = False, match_nulls: bool = True
 ) -> DataFrame:
     """Join the weekly sales and fill within each store and department, so no history leaks."""
-    tables = read_tables(spark, source, DEPT_SALES, STORE_FEATURES, STORES)
-    joined, series = retail.join_weeks(*tables, retail.JOINED_DEPARTMENT_WEEKS, strict=strict)
-    return retail.prepare_weeks(joined, series)
+    return _prepare_weeks(spark, source, retail.JOINED_DEPARTMENT_WEEKS, strict, match_nulls)
 
 
 def prepare_product_sales(
-    spark: SparkSession, source: str, *, exclude: Sequence[str] = ()
+    spark: SparkSession, source: str, *, exclude: Sequence[str] = (), match_nulls: bool = True
 ) -> DataFrame:
     """Join the daily sales to the products, fill numeric gaps with means and add the calendar."""
-    sales = read_table(spark, source, PRODUCT_SALES)
-    return retail.prepare_days(sales, read_table(spark, source, PRODUCTS), exclude=exclude)
+    tables = read_tables(spark, source, PRODUCT_SALES, PRODUCTS)
+    return retail.prepare_days(*tables, exclude=exclude, match_nulls=match_nulls)
 
 
 def prepare_sales_without_products(
@@ -131,11 +136,12 @@ def run_all_preparation(spark: SparkSession, source: str, output: str | None = N
     def prepare_weeks() -> DataFrame:
         return retail.prepare_weeks(*retail.join_weeks(*weekly_tables, retail.JOINED_FILE_ORDER))
 
-    stored = Output.at(spark, output).tables(
+    out = open_run(spark, output, "run_all_preparation", source)
+    stored = out.tables(
         validation_report=lambda: validation_report(inputs),
         prepared_store_sales=prepare_weeks,
         prepared_product_sales=lambda: retail.prepare_days(sales, products),
-        sales_inventory=retail.with_stock(sales, inventory),
+        sales_inventory=lambda: retail.with_stock(sales, inventory),
     )
     return union_all(
         [
@@ -148,3 +154,11 @@ def run_all_preparation(spark: SparkSession, source: str, output: str | None = N
             for name, amount in AMOUNTS.items()
         ]
     )
+
+
+def _prepare_weeks(
+    spark: SparkSession, source: str, series: Series, strict: bool, match_nulls: bool
+) -> DataFrame:
+    tables = read_tables(spark, source, DEPT_SALES, STORE_FEATURES, STORES)
+    joined, cuts = retail.join_weeks(*tables, series, strict=strict, match_nulls=match_nulls)
+    return retail.prepare_weeks(joined, cuts)

@@ -1,7 +1,7 @@
 """The series and preparation steps of the weekly and the daily data set, on DataFrames.
 
 Steps that take ``within`` treat each value of those columns, such as a delivery's folder, as
-a data set of its own.
+a data set of its own. In joins, null keys match each other unless ``match_nulls`` is false.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesprep.functions.columns import quoted_all
 from salesprep.operators.filling import fill_both_ways, fill_constant, fill_mean, join_and_fill_mean
-from salesprep.operators.joins import join_tables
+from salesprep.operators.joins import Join, join_tables, plan_join
 from salesprep.operators.row_features import (
     add_calendar,
     add_interactions,
@@ -21,7 +21,6 @@ from salesprep.operators.row_features import (
 )
 from salesprep.operators.series import ChunkedSeries, Series
 from salesprep.operators.series_features import Lags, Rolling, Trend, add_series_features
-from salesprep.operators.skew import burdensome_keys
 from salesprep.sources.catalog import INVENTORY, MARKDOWNS, PRODUCTS, STORE_FEATURES, STORES
 
 DEPARTMENT = ("store", "dept")
@@ -48,20 +47,15 @@ JOINED_FILE_ORDER = Series(order=WEEKLY_IDS)
 
 
 def with_conditions(
-    weeks: DataFrame, features: DataFrame, within: Sequence[str] = (), strict: bool = False
+    weeks: DataFrame, features: DataFrame, strict: bool = False, match_nulls: bool = True
 ) -> DataFrame:
     """Parse the dates of both tables and add the conditions of each week's store."""
-    weeks = parse_date_column(weeks, strict=strict)
-    features = parse_date_column(features, strict=strict)
-    features = features.withColumnRenamed("row_id", "features_row_id")
-    keys = [*within, *STORE_FEATURES.key]
-    return _ids_first(join_tables(weeks, features, keys, suffixes=("", "_features")))
+    return _ids_first(_join_conditions(weeks, features, (), strict, match_nulls).rows)
 
 
-def with_stores(weeks: DataFrame, stores: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def with_stores(weeks: DataFrame, stores: DataFrame, match_nulls: bool = True) -> DataFrame:
     """Add the master data of each week's store."""
-    stores = stores.withColumnRenamed("row_id", "stores_row_id")
-    return _ids_first(join_tables(weeks, stores, [*within, *STORES.key]))
+    return _ids_first(_join_stores(weeks, stores, (), match_nulls).rows)
 
 
 def join_weeks(
@@ -72,31 +66,33 @@ def join_weeks(
     back: int = 0,
     within: Sequence[str] = (),
     strict: bool = False,
+    match_nulls: bool = True,
 ) -> tuple[DataFrame, ChunkedSeries]:
     """Weekly sales with conditions and stores, and cuts for the joined rows' ``series``.
 
     The cuts are chosen on the sales alone, which spares running the joins for them, unless a
-    crowded key in a lookup table could blow up a few sales rows into a long series.
+    key explodes and so blows up a few sales rows into a long series.
     """
-    sales, features = (parse_date_column(df, strict=strict) for df in (sales, features))
-    joined = with_stores(with_conditions(sales, features, within), stores, within)
-    lookups = [(features, STORE_FEATURES.key), (stores, STORES.key)]
-    if any(burdensome_keys(df, [*within, *key]) is not None for df, key in lookups):
+    sales = parse_date_column(sales, strict=strict)
+    first = _join_conditions(sales, features, within, strict, match_nulls)
+    second = _join_stores(first.rows, stores, within, match_nulls)
+    joined = _ids_first(second.rows)
+    if first.explodes or second.explodes:
         return joined, series.chunked(joined, back)
     no_ids = {name: F.lit(None).cast(joined.schema[name].dataType) for name in WEEKLY_IDS[1:]}
     # The joined rows of a sale sort before its mark or on it, so one more sale is borrowed.
     return joined, series.chunked(sales.withColumns(no_ids), back + 1)
 
 
-def with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
+def with_products(sales: DataFrame, products: DataFrame, match_nulls: bool = True) -> DataFrame:
     """Add the master data of each sale's product."""
     products = products.withColumnRenamed("row_id", "products_row_id")
-    return _ids_first(join_tables(sales, products, PRODUCTS.key))
+    return _ids_first(join_tables(sales, products, PRODUCTS.key, match_nulls=match_nulls))
 
 
-def with_stock(sales: DataFrame, inventory: DataFrame) -> DataFrame:
+def with_stock(sales: DataFrame, inventory: DataFrame, match_nulls: bool = True) -> DataFrame:
     """Pair each sale with each stock count of the same store, product and day."""
-    return join_tables(sales, inventory, INVENTORY.key, "inner")
+    return join_tables(sales, inventory, INVENTORY.key, "inner", match_nulls=match_nulls)
 
 
 def zero_markdowns(weeks: DataFrame) -> DataFrame:
@@ -117,6 +113,7 @@ def prepare_days(
     products: DataFrame | None = None,
     within: Sequence[str] = (),
     exclude: Sequence[str] = (),
+    match_nulls: bool = True,
 ) -> DataFrame:
     """Join the products, if given, fill numeric gaps with means and add the calendar.
 
@@ -128,7 +125,8 @@ def prepare_days(
         filled = fill_mean(sales, by=within, exclude=unfilled)
     else:
         products = products.withColumnRenamed("row_id", "products_row_id")
-        filled = join_and_fill_mean(sales, products, [*within, *PRODUCTS.key], within, unfilled)
+        keys = [*within, *PRODUCTS.key]
+        filled = join_and_fill_mean(sales, products, keys, within, unfilled, match_nulls)
     return add_weekend_flag(add_calendar(_ids_first(filled)))
 
 
@@ -139,6 +137,22 @@ def add_demand_features(sales: DataFrame, series: Series = PRODUCT_DAYS) -> Data
     return add_interactions(days, [("quantity_lag_7", "discount")])
 
 
+def _join_conditions(
+    weeks: DataFrame, features: DataFrame, within: Sequence[str], strict: bool, match_nulls: bool
+) -> Join:
+    weeks, features = (parse_date_column(df, strict=strict) for df in (weeks, features))
+    features = features.withColumnRenamed("row_id", "features_row_id")
+    keys = [*within, *STORE_FEATURES.key]
+    return plan_join(weeks, features, keys, suffixes=("", "_features"), match_nulls=match_nulls)
+
+
+def _join_stores(
+    weeks: DataFrame, stores: DataFrame, within: Sequence[str], match_nulls: bool
+) -> Join:
+    stores = stores.withColumnRenamed("row_id", "stores_row_id")
+    return plan_join(weeks, stores, [*within, *STORES.key], match_nulls=match_nulls)
+
+
 def _ids_first(df: DataFrame) -> DataFrame:
     ids = [name for name in df.columns if name in (*WEEKLY_IDS, *DAILY_IDS)]
     return df.selectExpr(*ids, *quoted_all(name for name in df.columns if name not in ids))

@@ -37,6 +37,21 @@ def test_mean_fill_does_not_truncate_and_leaves_the_rest_alone(spark):
     ]
 
 
+def test_means_after_a_join_weigh_each_attribute_by_its_rows(spark):
+    sales = spark.createDataFrame([(1, 2), (1, 4), (1, None), (2, 10), (3, 4)], "k int, sold int")
+    products = spark.createDataFrame([(1, 10), (2, 30), (2, None), (9, 999)], "k int, price int")
+    # Product 2 is listed twice, so its sale counts twice: (2 + 4 + 10 + 10 + 4) / 5 = 6.
+    # Product 1 has three sales, so its price counts three times: (3 * 10 + 30) / 4 = 15.
+    assert sorted(filling.join_and_fill_mean(sales, products, ["k"], exclude=["k"]).collect()) == [
+        (1, 2, 10),
+        (1, 4, 10),
+        (1, 6, 10),
+        (2, 10, 15),
+        (2, 10, 30),
+        (3, 4, 15),
+    ]
+
+
 def test_constant_fill_skips_absent_columns(spark):
     filled = filling.fill_constant(series_of(spark, [None, NAN, -3]), ["v", "markdown5"])
     assert filled.columns == ["i", "v"]
@@ -75,7 +90,7 @@ def test_salting_a_crowded_right_side_changes_no_row(spark, tiny_chunks, match_n
         match_nulls=match_nulls,
     )
     assert Counter(map(tuple, joined.collect())) == expected
-    assert "_salt" in executed_plan(joined)
+    assert "_tile" in executed_plan(joined)
 
 
 def test_bad_joins_are_refused(spark):
