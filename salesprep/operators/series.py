@@ -22,9 +22,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -38,8 +39,12 @@ BORROWED = "_borrowed"
 
 # Upper limits, whatever the size of the table. The first bounds the cuts that are collected
 # and every per-chunk summary that is broadcast; the second bounds the sample that is sorted.
-MAX_CHUNKS = 32_768
+MAX_CHUNKS = 65_536
 MAX_SAMPLE_ROWS = 20_000_000
+# One task sorts the part of the sample that yields about this many cuts.
+CUTS_PER_TASK = 512
+# Cuts planned on a guessed size stand if their chunks are within this factor of the right size.
+GUESS_ERROR = 3
 
 # A chunk holds at least this many rows for each row that it borrows, and for each sampled row.
 ROWS_PER_BORROWED_ROW = 10
@@ -91,7 +96,9 @@ class Series:
         )
 
     def chunked(self, df: DataFrame, back: int = 0, ahead: int = 0) -> ChunkedSeries:
-        """Choose cuts for the long series of ``df``, at the cost of a count and a narrow scan.
+        """Choose cuts for the long series of ``df``, at the cost of a narrow scan.
+
+        The table is counted as well, unless the size of its files gives a guess that holds up.
 
         ``back`` and ``ahead`` are the rows that a frame reads before and after its own row.
         Operators call this themselves. To spare several of them the scan, pass them the result.
@@ -99,39 +106,72 @@ class Series:
         have all the rows of ``df``: its marks rely on them.
         """
         require_columns(df, self.columns)
-        uncut = ChunkedSeries(self.keys, self.order)
         if self.short:
-            return uncut
+            return ChunkedSeries(self.keys, self.order)
+        plan = partial(_plan_sample, df.sparkSession, back + ahead)
+        guess = sizing.guessed_rows(df) or 0
+        if guess > (tried := plan(guess)).chunk_rows:
+            cuts, total = self._cut(df, tried, back, ahead)
+            if cuts and 1 / GUESS_ERROR <= plan(total).chunk_rows / tried.chunk_rows <= GUESS_ERROR:
+                return cuts
         total = df.count()
-        stride = max(sizing.SAMPLES_PER_CHUNK, ROWS_PER_BORROWED_ROW * (back + ahead))
-        most_chunks = max(1, min(MAX_CHUNKS, MAX_SAMPLE_ROWS // stride))
-        rows = sizing.chunk_rows(df.sparkSession, total, at_least=ROWS_PER_SAMPLED_ROW * stride)
-        rows = max(rows, math.ceil(total / most_chunks))
-        if total <= rows:
-            return uncut
-        stride = max(min(stride, rows), back + ahead)
-
-        sample = df.select(*quoted_all(self.columns)).sample(min(1.0, stride / rows), seed=0)
-        cuts = self._every_nth(sample, stride, back, ahead)
-        in_order = F.sort_array(F.flatten(F.collect_list("marks")))
-        marks, series = cuts.agg(F.transform(in_order, to_text), F.collect_set("_series")).first()
-        return ChunkedSeries(
-            self.keys, self.order, marks, cuts.schema["marks"].dataType, series, (back, ahead)
+        if total <= plan(total).chunk_rows:
+            return ChunkedSeries(self.keys, self.order)
+        return self._cut(df, plan(total), back, ahead)[0]
+
+    def _cut(
+        self, df: DataFrame, plan: _SamplePlan, back: int, ahead: int
+    ) -> tuple[ChunkedSeries | None, int]:
+        """The cuts, unless there are too many, and the table's rows as the sample tells them."""
+        sample = df.select(*quoted_all(self.columns)).sample(plan.rate, seed=0)
+        placed = self._with_places(sample, plan.sorting_tasks, back, ahead)
+        is_cut = F.expr(f"(place - 1) % {plan.stride} = 0 AND place > 1 AND marks[2] IS NOT NULL")
+        in_order = F.sort_array(F.flatten(F.collect_list(F.when(is_cut, F.col("marks")))))
+        found = F.struct(
+            F.transform(in_order, to_text), F.collect_set(F.when(is_cut, F.col("_series")))
         )
+        cuts, sampled = placed.agg(
+            F.when(F.count_if(is_cut) <= MAX_CHUNKS, found), F.zeroifnull(F.sum("_copies"))
+        ).first()
+        marks_type, reach = placed.schema["marks"].dataType, (back, ahead)
+        chunked = cuts and ChunkedSeries(self.keys, self.order, cuts[0], marks_type, cuts[1], reach)
+        return chunked, round(sampled / plan.rate)
 
-    def _every_nth(self, sample: DataFrame, stride: int, back: int, ahead: int) -> DataFrame:
-        """The three ``marks`` of each cut, and the fingerprint of its ``_series``."""
-        key, in_order = self.sort_key(), self.window("_series")
-        around = F.array(F.lag(key, back).over(in_order), key, F.lead(key, ahead).over(in_order))
-        return (
-            sample.withColumn("_series", computed_once(_fingerprint(self.keys)))
-            .repartition("_series")
-            .distinct()
-            .select("_series", F.row_number().over(in_order).alias("place"), around.alias("marks"))
-            .where(f"(place - 1) % {stride} = 0 AND place > 1 AND marks[2] IS NOT NULL")
+    def _with_places(self, sample: DataFrame, tasks: int, back: int, ahead: int) -> DataFrame:
+        """Each distinct sampled row's ``place``, its ``marks`` and its ``_series``' fingerprint.
+
+        A large sample is sorted in ranges, and places are counted within each.
+        """
+        key, in_order = self.sort_key(), self.window("_series", "_range")
+        sample = sample.withColumn("_series", computed_once(_fingerprint(self.keys)))
+        rows = sample if tasks > 1 else sample.repartition("_series")
+        rows = rows.groupBy(*quoted_all(rows.columns)).agg(F.count("*").alias("_copies"))
+        if tasks > 1:
+            rows = rows.repartitionByRange(tasks, key)
+        marks = F.array(F.lag(key, back).over(in_order), key, F.lead(key, ahead).over(in_order))
+        return rows.withColumn("_range", F.spark_partition_id()).select(
+            "_series", "_copies", F.row_number().over(in_order).alias("place"), marks.alias("marks")
         )
 
 
+class _SamplePlan(NamedTuple):
+    chunk_rows: int
+    stride: int
+    rate: float
+    sorting_tasks: int
+
+
+def _plan_sample(spark: SparkSession, borrowed: int, total: int) -> _SamplePlan:
+    """How densely to sample so many rows, if every ``stride``-th sampled one is to be a cut."""
+    stride = max(sizing.SAMPLES_PER_CHUNK, ROWS_PER_BORROWED_ROW * borrowed)
+    most_chunks = max(1, min(MAX_CHUNKS // 2, MAX_SAMPLE_ROWS // stride))
+    rows = sizing.chunk_rows(spark, total, at_least=ROWS_PER_SAMPLED_ROW * stride)
+    rows = max(rows, math.ceil(total / most_chunks))
+    stride = max(min(stride, rows), borrowed)
+    rate = min(1.0, stride / rows)
+    return _SamplePlan(rows, stride, rate, math.ceil(total * rate / (stride * CUTS_PER_TASK)))
+
+
 @dataclass(frozen=True, eq=False, repr=False)
 class ChunkedSeries(Series):
     """A series definition with its cuts. ``CHUNK`` is null in the series that stay whole."""

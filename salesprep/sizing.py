@@ -37,6 +37,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_one_task(df: DataFrame) -> bool:
-    """Whether the table is so small that no key in it can be a burden."""
-    return configured_chunk_rows(df.sparkSession) is None and estimated_bytes(df) <= TASK_BYTES
+def guessed_rows(df: DataFrame) -> int | None:
+    """The rows of a table that only reads, filters and projects files, at a byte per value."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation":
+        return None
+    return int(plan.stats().sizeInBytes()) // plan.output().size()

@@ -67,12 +67,44 @@ OPERATIONS = {
 }
 
 
+def rows_per_task(df, folder) -> list[int]:
+    df.write.parquet(str(folder / "result"))
+    written = df.sparkSession.read.parquet(str(folder / "result"))
+    return [row["count"] for row in written.groupBy(F.input_file_name()).count().collect()]
+
+
 @pytest.mark.parametrize("operation", OPERATIONS)
-def test_no_task_gets_the_hot_key(lopsided, monkeypatch, tmp_path, operation):
-    monkeypatch.setattr("salesprep.sizing.TASK_BYTES", 1_000)
-    OPERATIONS[operation](lopsided).write.parquet(str(tmp_path / "result"))
-    written = lopsided.sparkSession.read.parquet(str(tmp_path / "result"))
-    per_task = [row["count"] for row in written.groupBy(F.input_file_name()).count().collect()]
+def test_no_task_gets_the_hot_key(lopsided, tmp_path, operation):
+    per_task = rows_per_task(OPERATIONS[operation](lopsided), tmp_path)
+    assert max(per_task) < sum(per_task) / 6
+
+
+@pytest.mark.parametrize(
+    "job",
+    [preparation.merge_sales_inventory, preparation.join_features, preparation.prepare_store_sales],
+)
+def test_a_key_that_is_crowded_on_both_sides_is_shared_out(lopsided, tmp_path, job):
+    session, keys = lopsided.sparkSession, ("store", "dept", "store_id", "product_id")
+    rows = session.range(5000, numPartitions=1).selectExpr(
+        "id AS row_id", "'2024-01-05' AS date", *[f"if(id < 600, NULL, id) AS {k}" for k in keys]
+    )
+    for name in ("product_sales", "inventory", "dept_sales", "store_features"):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows.select("row_id", "store").dropna().write.parquet(str(tmp_path / "stores.parquet"))
+
+    per_task = rows_per_task(job(session, str(tmp_path)), tmp_path)
+    assert sum(per_task) == 600 * 600 + 4400 and max(per_task) < sum(per_task) / 6
+    assert job(session, str(tmp_path), match_nulls=False).count() <= 5000
+
+
+def test_cuts_come_from_one_scan_and_a_sample_sorted_by_many_tasks(lopsided, monkeypatch, tmp_path):
+    lopsided.write.parquet(str(tmp_path / "rows"))
+    stored = lopsided.sparkSession.read.parquet(str(tmp_path / "rows"))
+    monkeypatch.setattr("salesprep.operators.series.CUTS_PER_TASK", 16)
+    monkeypatch.setattr(type(stored), "count", lambda _: pytest.fail("the table was counted"))
+    marked = mark_split(stored, WHOLE_TABLE, position="position")
+    assert [row.position for row in marked.orderBy("day", "i").collect()] == list(range(ROWS))
+    per_task = rows_per_task(marked, tmp_path)
     assert max(per_task) < sum(per_task) / 6
 
 
