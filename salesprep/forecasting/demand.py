@@ -5,7 +5,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesprep.forecasting.relative import clipped, stored_model, uplift
+from salesprep.forecasting.relative import clipped, raised, robust_target, stored_model, uplift
 from salesprep.operators.samples import LOOKAHEAD, LOOKBACK, consecutive_runs
 from salesprep.operators.series import Series
 from salesprep.storage.outputs import Output
@@ -14,8 +14,8 @@ RECENT_ROWS = 7
 # This many inputs at each end, the returns and the bulk orders, are left out of the level.
 TRIMMED_ROWS = 2
 RECENT_LIMIT = 1.0
-# Days outside this range of uplift are returns or bulk orders and teach nothing.
-PLAUSIBLE_UPLIFT = (-1.0, 5.0)
+# Days outside this range of uplift are returns or bulk orders, and weigh less.
+USUAL_UPLIFT = (-1.0, 5.0)
 
 INPUTS = ("recent", "extra_discount", *[f"weekday_{day}" for day in range(1, 7)])
 
@@ -48,14 +48,13 @@ def train(samples: DataFrame, out: Output) -> LinearRegressionModel:
     Inputs are kept to two decimals. Examples with equal inputs can then be merged into one
     weighted example, which leaves least squares unchanged and makes the fit tiny.
     """
-    target = F.col("target")
+    target, mean_uplift = F.col("target"), F.expr("sum(uplift * weight) / sum(weight)")
     examples = (
         samples.withColumn("target", F.explode("targets"))
-        .withColumn("uplift", uplift(target["quantity"], F.col("level")))
-        .where(F.col("uplift").between(*PLAUSIBLE_UPLIFT))
+        .withColumns(robust_target(uplift(target["quantity"], F.col("level")), USUAL_UPLIFT))
         .withColumns(_inputs(target))
         .groupBy(*INPUTS)
-        .agg(F.avg("uplift").alias("uplift"), F.count("*").alias("weight"))
+        .agg(mean_uplift.alias("uplift"), F.sum("weight").alias("weight"))
     )
     vectorise = VectorAssembler(inputCols=list(INPUTS), outputCol="features").transform
     return stored_model(out, "demand_model", examples, vectorise)
@@ -67,7 +66,7 @@ def predict(model: LinearRegressionModel, samples: DataFrame) -> DataFrame:
     def estimate(target: Column) -> Column:
         inputs = _inputs(target).values()
         effects = sum(value * float(weight) for value, weight in zip(inputs, model.coefficients))
-        return F.col("level") * (1 + model.intercept + effects)
+        return raised(F.col("level"), model.intercept + effects)
 
     return samples.withColumn("predicted", F.transform("targets", estimate))
 

@@ -15,11 +15,27 @@ from salesprep.execution import cached
 from salesprep.storage.outputs import Output
 
 RIDGE = 1e-3
+# A level closer to 0 is measured as if it were this large, so that idle series can move too.
+MIN_SCALE = 1.0
 
 
 def uplift(value: Column, level: Column) -> Column:
-    """How far a value lies above the level, as a share of it; null if the level is 0."""
-    return F.try_divide(value, level) - 1
+    """How far a value lies above the level, as a share of it."""
+    return (value - level) / _scale(level)
+
+
+def raised(level: Column, share: Column) -> Column:
+    """The value that has this uplift."""
+    return level + share * _scale(level)
+
+
+def robust_target(share: Column, usual: tuple[float, float]) -> dict[str, Column]:
+    """An example's ``uplift``, kept within the usual range, and its ``weight``.
+
+    An example outside the range counts at its edge, and the less the further out it lies.
+    """
+    edge = F.greatest(F.least(share, F.lit(usual[1])), F.lit(usual[0]))
+    return {"uplift": edge, "weight": 1 / (1 + F.abs(share - edge))}
 
 
 def clipped(share: Column, limit: float) -> Column:
@@ -55,3 +71,7 @@ def stored_model(
         model = regression.fit(vectorise(rows))
     out.publish(name, model.save)
     return model
+
+
+def _scale(level: Column) -> Column:
+    return F.greatest(F.abs(level), F.lit(MIN_SCALE))

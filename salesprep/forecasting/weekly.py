@@ -1,14 +1,17 @@
 """Weekly department sales from earlier weeks, the calendar, holidays and markdowns."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Interaction, VectorAssembler
+from typing import NamedTuple
+
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesprep.forecasting.relative import clipped, stored_model, uplift
+from salesprep.execution import cached
+from salesprep.forecasting.relative import clipped, raised, robust_target, stored_model, uplift
 from salesprep.functions.columns import computed_once
 from salesprep.functions.dates import on_circle
+from salesprep.operators.fitted import FITTED, Fitted, statistic
 from salesprep.operators.joins import join_on
 from salesprep.operators.ordering import last_rows
 from salesprep.operators.series import Series
@@ -23,14 +26,29 @@ LEVEL_WEEKS = 8
 LAGS = (1, 2, 3, 4)
 # Earlier weeks count as at most this far from the level, so one odd week has little say.
 LAG_LIMIT = 0.25
-# Weeks outside this range of uplift are taken for recording errors and teach nothing.
-PLAUSIBLE_UPLIFT = (-0.7, 2.0)
+# Weeks outside this range of uplift are likely recording errors, and weigh less.
+USUAL_UPLIFT = (-0.7, 2.0)
 
 HISTORY_INPUTS = (*[f"lag_{lag}" for lag in LAGS], "long_level")
 SEASON_INPUTS = ("holiday", "year_sin", "year_cos")
 WEEK_INPUTS = (*SEASON_INPUTS, "local_holiday", "has_markdown", "markdown_size")
-# Each department has its own season and holiday effect, in one of this many slots.
-DEPARTMENT_SLOTS = 128
+# A department's own effects are drawn towards 0 as if by this many ordinary weeks.
+SEASON_RIDGE = 10
+
+
+class WeeklyModel(NamedTuple):
+    """A regression for all series, and a table of each department's own season and holiday."""
+
+    shared: LinearRegressionModel
+    seasons: DataFrame
+
+    def with_uplift(self, inputs: DataFrame) -> DataFrame:
+        """Add ``predicted_uplift``. An unknown department has no effects of its own."""
+        own = sum(statistic("effects")[n] * F.col(name) for n, name in enumerate(SEASON_INPUTS))
+        scored = self.shared.transform(_vectorise(inputs))
+        attached = Fitted(self.seasons, ["dept"], stored=True).attach(scored)
+        total = F.col("predicted_uplift") + F.zeroifnull(own)
+        return attached.withColumn("predicted_uplift", total).drop(FITTED)
 
 
 def one_row_per_week(rows: DataFrame) -> DataFrame:
@@ -66,31 +84,48 @@ def level_of(history: Column) -> Column:
     return _median(_tail(history, LEVEL_WEEKS))
 
 
-def train(weeks: DataFrame, out: Output) -> LinearRegressionModel:
-    """Fit on weeks that have a ``history``, and store the model as ``weekly_model``."""
+def train(weeks: DataFrame, out: Output) -> WeeklyModel:
+    """Fit on weeks that have a ``history``, and store ``weekly_model`` and ``department_seasons``.
+
+    The seasons are fitted to what the shared regression leaves unexplained.
+    """
     examples = (
         _with_inputs(weeks)
-        .withColumn("uplift", uplift(F.col("weekly_sales"), F.col("level")))
-        .where(F.col("uplift").between(*PLAUSIBLE_UPLIFT))
-        .selectExpr("dept", *HISTORY_INPUTS, *WEEK_INPUTS, "uplift", "1 AS weight")
+        .withColumns(robust_target(uplift(F.col("weekly_sales"), F.col("level")), USUAL_UPLIFT))
+        .select("dept", *HISTORY_INPUTS, *WEEK_INPUTS, "uplift", "weight")
     )
-    return stored_model(out, "weekly_model", examples, _vectorise)
+    with cached(examples):
+        shared = stored_model(out, "weekly_model", examples, _vectorise)
+        errors = shared.transform(_vectorise(examples))
+        effects = [
+            F.expr(f"sum(weight * {name} * (uplift - predicted_uplift))")
+            / F.expr(f"sum(weight * {name} * {name}) + {SEASON_RIDGE}")
+            for name in SEASON_INPUTS
+        ]
+        seasons = errors.groupBy("dept").agg(F.array(*effects).alias("effects"))
+        return WeeklyModel(shared, out.table("department_seasons", seasons))
+
 
+def load(out: Output) -> WeeklyModel:
+    """The model that ``train`` has stored."""
+    shared = LinearRegressionModel.load(out.path_of("weekly_model"))
+    return WeeklyModel(shared, out.read("department_seasons"))
 
-def predict(model: LinearRegressionModel, weeks: DataFrame) -> DataFrame:
+
+def predict(model: WeeklyModel, weeks: DataFrame) -> DataFrame:
     """Add ``predicted``, one step ahead of each week's ``history``."""
-    scored = model.transform(_vectorise(_with_inputs(weeks)))
-    return scored.selectExpr(*weeks.columns, "level * (1 + predicted_uplift) AS predicted")
+    predicted = raised(F.col("level"), F.col("predicted_uplift")).alias("predicted")
+    return model.with_uplift(_with_inputs(weeks)).select(*weeks.columns, predicted)
 
 
-def forecast(model: LinearRegressionModel, latest: DataFrame, future: DataFrame) -> DataFrame:
+def forecast(model: WeeklyModel, latest: DataFrame, future: DataFrame) -> DataFrame:
     """A ``forecast`` for each future week of the series in ``latest``, each feeding the next.
 
     The model is linear, so the effect of a week's own calendar and markdowns is known ahead.
     The rest is a fold over the series' future weeks, in one job however long the horizon is.
     """
     no_history = dict.fromkeys(HISTORY_INPUTS, F.lit(0.0))
-    own_effects = model.transform(_vectorise(future.withColumns(no_history | _week_inputs())))
+    own_effects = model.with_uplift(future.withColumns(no_history | _week_inputs()))
     ahead = own_effects.groupBy(*WEEKS.keys).agg(
         F.sort_array(F.collect_list(F.struct("date", "predicted_uplift"))).alias("weeks")
     )
@@ -98,8 +133,8 @@ def forecast(model: LinearRegressionModel, latest: DataFrame, future: DataFrame)
     def extend(known: Column, week: Column) -> Column:
         def next_week(level: Column) -> Column:
             inputs = _history_inputs(_tail(known, HISTORY_WEEKS), level).values()
-            momentum = sum(x * float(weight) for x, weight in zip(inputs, model.coefficients))
-            return level * (1 + week["predicted_uplift"] + momentum)
+            momentum = sum(x * float(slope) for x, slope in zip(inputs, model.shared.coefficients))
+            return raised(level, week["predicted_uplift"] + momentum)
 
         return F.concat(known, F.transform(F.array(level_of(known)), next_week))
 
@@ -137,17 +172,8 @@ def _week_inputs() -> dict[str, Column]:
 
 
 def _vectorise(rows: DataFrame) -> DataFrame:
-    slot = F.expr(f"pmod(coalesce(dept, 0), {DEPARTMENT_SLOTS})")
-    categorical = {"ml_attr": {"type": "nominal", "num_vals": DEPARTMENT_SLOTS}}
-    stages = [
-        VectorAssembler(inputCols=list(SEASON_INPUTS), outputCol="season"),
-        Interaction(inputCols=["department", "season"], outputCol="department_season"),
-        VectorAssembler(
-            inputCols=[*HISTORY_INPUTS, *WEEK_INPUTS, "department_season"], outputCol="features"
-        ),
-    ]
-    slotted = rows.select("*", slot.alias("department", metadata=categorical))
-    return PipelineModel(stages).transform(slotted)
+    inputs = [*HISTORY_INPUTS, *WEEK_INPUTS]
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
 
 
 def _tail(values: Column, count: int) -> Column:

@@ -17,7 +17,7 @@ from salesprep.plans.preparation import prepare_forecast_horizon, prepare_store_
 from salesprep.plans.retail import DEPARTMENT, DEPARTMENT_WEEKS, WEEK
 from salesprep.sources.catalog import DEPT_HORIZON, DEPT_SALES, PRODUCT_SALES, STORE_FEATURES
 from salesprep.sources.tables import read_table, read_tables
-from salesprep.storage.outputs import Output
+from salesprep.storage.runs import open_run
 
 
 def baseline_forecast_backtest(
@@ -54,7 +54,8 @@ def train_weekly_sales_model(
 
     ``naive`` is the latest earlier sales figure, the forecast that the model has to beat.
     """
-    out, is_held_out = Output.at(spark, output), F.col("date") >= F.lit(holdout_from).cast("date")
+    out = open_run(spark, output, "train_weekly_sales_model", source, holdout_from=holdout_from)
+    is_held_out = F.col("date") >= F.lit(holdout_from).cast("date")
     sales, features = read_tables(spark, source, DEPT_SALES, STORE_FEATURES)
     used = parse_date_column(sales).dropna(subset=[*DEPT_SALES.key, "weekly_sales"])
     weeks = out.table(
@@ -79,7 +80,8 @@ def train_multistep_demand_model(
     A sample is for training if it lies wholly before ``holdout_from``, and is held out if all
     of its targets lie on or after that day.
     """
-    out, first_day = Output.at(spark, output), F.lit(holdout_from).cast("date")
+    out = open_run(spark, output, "train_multistep_demand_model", source, holdout_from=holdout_from)
+    first_day = F.lit(holdout_from).cast("date")
     used = read_table(spark, source, PRODUCT_SALES).dropna(subset=[*PRODUCT_SALES.key, "quantity"])
     samples = out.table("samples", lambda: demand.describe_samples(used, retail.PRODUCT_DAYS))
     model = demand.train(samples.where(F.array_max("targets.date") < first_day), out)
@@ -97,7 +99,7 @@ def forecast_dept_horizon(spark: SparkSession, source: str, output: str | None =
     its series' recent ``level``, and a series without history the mean level of its ``peers``:
     the same department elsewhere, else the same store, else everything.
     """
-    out = Output.at(spark, output)
+    out = open_run(spark, output, "forecast_dept_horizon", source)
     stored = out.tables(
         past_weeks=lambda: weekly.one_row_per_week(prepare_store_sales_by_series(spark, source)),
         future_weeks=lambda: weekly.one_row_per_week(prepare_forecast_horizon(spark, source)),

@@ -4,16 +4,20 @@ from datetime import date
 
 import numpy as np
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from salesprep.forecasting import weekly
+from salesprep.forecasting.relative import robust_target
 from salesprep.operators.joins import join_on
 from salesprep.plans import forecasts
 from salesprep.plans.retail_sql import DEPT_SALES, dated
+from salesprep.storage.outputs import Output
 from tests import odd_tables
 from tests.comparison import assert_same_rows, run_sql
+from tests.helpers import column, series_of
 
 HELD_OUT_WEEKS = f"""
     WITH used AS (
@@ -104,7 +108,7 @@ def test_every_horizon_row_is_forecast_and_each_week_feeds_the_next(
     assert_same_rows(result.drop("forecast", "basis").toArrow(), horizon)
     assert np.isfinite(result.toPandas().forecast).all()
 
-    model = LinearRegressionModel.load(str(tmp_path / "weekly_model"))
+    model = weekly.load(Output(spark, tmp_path))
     future = spark.read.parquet(str(tmp_path / "future_weeks"))
     latest = spark.read.parquet(str(tmp_path / "latest_history"))
     modelled = result.where("basis = 'model'").select(*weekly.WEEKS.columns, "forecast").distinct()
@@ -126,3 +130,41 @@ def test_every_horizon_row_is_forecast_and_each_week_feeds_the_next(
 )
 def test_no_history_is_no_error(spark, empty_source, job):
     assert job(spark, empty_source).count() == 0
+
+
+def test_the_horizon_forecast_beats_the_last_value_in_a_backtest(spark, medium_source, tmp_path):
+    names, is_future = ("dept_sales", "store_features", "stores"), pc.field("date") >= "2022-10-01"
+    tables = {name: pq.read_table(f"{medium_source}/{name}.parquet") for name in names}
+    future = tables["dept_sales"].filter(is_future).drop_columns(["row_id", "weekly_sales"])
+    tables |= {"dept_sales": tables["dept_sales"].filter(~is_future), "dept_horizon": future}
+    forecast = forecasts.forecast_dept_horizon(spark, odd_tables.write(tmp_path, tables)).toPandas()
+
+    sales = run_sql(medium_source, f"FROM {dated(DEPT_SALES)} ORDER BY date, row_id").to_pandas()
+    sales = sales.dropna(subset=["store", "dept", "date", "weekly_sales"])
+    last = sales[sales.date < date(2022, 10, 1)].groupby(["store", "dept"]).weekly_sales.last()
+    scored = sales.merge(forecast, on=["store", "dept", "date"])
+    scored = scored.join(last.rename("naive"), on=["store", "dept"], how="inner")
+    errors = scored[["forecast", "naive"]].sub(scored.weekly_sales, axis=0).abs().mean()
+    assert len(scored) > 1000 and errors.forecast < 0.65 * errors.naive
+
+
+def test_an_extreme_example_weighs_less_but_counts(spark):
+    examples = series_of(spark, [-4, 0.5, 11]).withColumns(robust_target(F.col("v"), (-1.0, 2.0)))
+    assert column(examples, "uplift") == [-1, 0.5, 2]
+    assert column(examples, "weight") == [0.25, 1, 0.1]
+
+
+def test_any_two_departments_can_differ_and_an_idle_one_can_rise(spark, tmp_path):
+    weeks = spark.range(900).selectExpr(
+        "1 AS store",
+        "array(1, 129, 7)[id % 3] AS dept",
+        "DATE '2018-01-05' + int(id DIV 3 * 7) AS date",
+        "double(id DIV 3 % 5 = 0) AS holiday",
+        "0D AS local_holiday",
+        "0D AS markdown",
+        "array(100 + 50 * holiday, 100 - 50 * holiday, holiday)[id % 3] AS weekly_sales",
+    )
+    weeks = weekly.with_history(weeks)
+    predicted = weekly.predict(weekly.train(weeks, Output(spark, tmp_path)), weeks)
+    on_holidays = dict(predicted.where("holiday = 1").groupBy("dept").avg("predicted").collect())
+    assert on_holidays[1] > 130 and on_holidays[129] < 70 and on_holidays[7] > 0.5
