@@ -2,23 +2,40 @@
 
 import math
 from collections.abc import Iterator
+from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from salesprep.functions.columns import nan_to_null
-from salesprep.operators.fitted import FITTED, Fitted, statistic
-from salesprep.sources.deliveries import BINARY_FILE_SCHEMA, FILES_TABLE, describe_files
-from salesprep.storage.folders import Folder
-from salesprep.storage.outputs import read_paths
+from salesprep.functions.literals import from_text, to_text
+from salesprep.sources.catalog import Table
+from salesprep.sources.deliveries import (
+    BINARY_FILE_SCHEMA,
+    FILES_TABLE,
+    describe_files,
+    report_hidden_folders,
+)
+from salesprep.sources.scans import URI, in_files
+from salesprep.sources.tables import read_tables
+from salesprep.storage.folders import Folder, as_pattern
+from salesprep.storage.outputs import materialize, read_paths
+from salesprep.streaming.sessions import stream_session
 
 MIN_BATCHES = 2
 MAX_BATCHES = 1_000
 BATCH_ROWS_PER_CORE = 1_000_000
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
+# The column that says which file a row is from. A file that is written again is another file.
+FILE = "_file"
+FILE_ID = f"xxhash64({URI}, _metadata.file_size, _metadata.file_modification_time) AS {FILE}"
+LATE_ARRIVAL = "late_arrival"
+TIMES_TYPE = "array<timestamp_ntz>"
+
 
 def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The Parquet table ``{name}.parquet`` as a stream of its files, in no particular order."""
@@ -37,19 +54,36 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def stream_deliveries(spark: SparkSession, source: str, file_name: str) -> DataFrame:
-    """The delivered files of one name as they arrive; the streaming ``read_deliveries``."""
-    folder = Folder(spark, source)
+    """The id and location of each file of one name as it arrives, for ``fetch_deliveries``."""
+    folder, uri = Folder(spark, source), F.col(URI).alias("uri")
     if folder.has(FILES_TABLE):
         files = stream_table(spark, source, FILES_TABLE.removesuffix(".parquet"))
-        return files.where(F.col("file_name") == file_name)
-    reader = _reader(spark).options(recursiveFileLookup=True, pathGlobFilter=file_name)
-    return describe_files(reader.load(folder.path, "binaryFile", BINARY_FILE_SCHEMA), folder)
+        named = files.where(F.col("file_name") == file_name)
+        return named.select("file_id", uri, "_metadata.row_index")
+    report_hidden_folders(folder)
+    reader = _reader(spark).options(recursiveFileLookup=True, pathGlobFilter=as_pattern(file_name))
+    return describe_files(reader.load(folder.path, "binaryFile", BINARY_FILE_SCHEMA), folder, uri)
+
+
+def read_growing(
+    spark: SparkSession, source: str, *tables: Table
+) -> tuple[list[DataFrame], DataFrame | None]:
+    """The tables with each row's ``FILE``, and a listing of all files, for an ``ArrivalFeed``.
+
+    There is no listing if a table comes from a CSV file.
+    """
+    folder, names = Folder(spark, source), [f"{table.name}.parquet" for table in tables]
+    if not all(map(folder.has, names)):
+        return [df.withColumn(FILE, F.lit(0)) for df in read_tables(spark, source, *tables)], None
+    paths = list(map(folder.path_of, names))
+    rows = [nan_to_null(spark.read.parquet(path).selectExpr("*", FILE_ID)) for path in paths]
+    return rows, spark.read.load(paths, "binaryFile", recursiveFileLookup=True).selectExpr(FILE_ID)
 
 
 def _reader(spark: SparkSession) -> DataStreamReader:
     """A reader that takes a backlog in several batches, so that a stop loses little work."""
     limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", limit)
+    return stream_session(spark).readStream.option("maxBytesPerTrigger", limit)
 
 
 class ArrivalFeed:
@@ -57,20 +91,35 @@ class ArrivalFeed:
 
     The files of a stored table are in no order that a watermark or a carried value could rely
     on. The feed sorts a backlog into batches with one write and then moves them into its inbox
-    one at a time, which also bounds the state and the work that a stop can lose. A later run
-    on the same folder adds only the rows that the table has gained since.
+    one at a time, which also bounds the state and the work that a stop can lose.
+
+    A later run on the same folder adds the rows that the table has gained. Given the listing
+    ``files`` of ``read_growing``, it reads new files only. Without one, or if a known file was
+    replaced, it has to compare all rows with those delivered.
+
+    With ``tolerance``, a row stamped that long before one of an earlier run is not delivered.
+    It goes to ``rejects`` in the feed's folder.
     """
 
-    def __init__(self, folder: Folder, rows: DataFrame, min_batches: int = MIN_BATCHES) -> None:
+    def __init__(
+        self,
+        folder: Folder,
+        rows: DataFrame,
+        min_batches: int = MIN_BATCHES,
+        files: DataFrame | None = None,
+        tolerance: timedelta | None = None,
+    ) -> None:
         if min_batches < 1:
             raise ValueError(f"a feed needs at least one batch, not {min_batches}")
-        self.rows, self.min_batches = rows, min_batches
+        self.rows, self._located, self._files = rows.drop(FILE), rows, files
+        self.min_batches, self.tolerance = min_batches, tolerance
         self.inbox, self.backlog = folder.subfolder("inbox"), folder.subfolder("backlog")
+        self.rejects = folder.subfolder("rejects")
         self.inbox.create()
 
     def stream(self) -> DataFrame:
         """The inbox as a stream."""
-        reader = self.inbox.spark.readStream.schema(self.rows.schema)
+        reader = stream_session(self.inbox.spark).readStream.schema(self.rows.schema)
         return reader.parquet(self.inbox.path, recursiveFileLookup=True)
 
     def read(self, batch: int) -> DataFrame:
@@ -81,38 +130,61 @@ class ArrivalFeed:
     def deliver(self) -> Iterator[int]:
         """Yield the number of every batch, oldest first, each once it is in the inbox."""
         yield from self.inbox.numbered("batch")
-        yield from self._release_backlog()
-        self._sort_new_rows()
-        yield from self._release_backlog()
-
-    def _release_backlog(self) -> Iterator[int]:
-        for first in self.backlog.numbered("first"):
-            waiting = self.backlog.subfolder(f"first={first}")
-            for batch in waiting.numbered("batch"):
-                self.inbox.move_in(waiting.path_of(f"batch={batch}"), f"batch={batch}")
-                yield batch
-
-    def _new_rows(self) -> DataFrame:
-        if not self.inbox.numbered("batch"):
-            return self.rows
+        runs = len(self.backlog.numbered("run"))
+        last_run = self.backlog.subfolder(f"run={runs - 1}") if runs else None
+        if last_run:
+            yield from self._release(runs - 1)
+        rows = self._new_rows(last_run) if last_run else self.rows
+        if rows is not None:
+            self.backlog.publish(f"run={runs}", partial(self._sort, rows, last_run))
+            yield from self._release(runs)
+
+    def _release(self, run: int) -> Iterator[int]:
+        waiting = self.backlog.subfolder(f"run={run}")
+        if waiting.has("late"):
+            self.rejects.create()
+            self.rejects.move_in(waiting.path_of("late"), f"run={run}")
+        for batch in waiting.numbered("batch"):
+            self.inbox.move_in(waiting.path_of(f"batch={batch}"), f"batch={batch}")
+            yield batch
+
+    def _new_rows(self, last_run: Folder) -> DataFrame | None:
+        if self._files is not None and last_run.has("files"):
+            known = read_paths(last_run.spark, [last_run.path_of("files")], self._files.schema)
+            if known.join(self._files, FILE, "anti").isEmpty():
+                added = materialize(self._files.join(known, FILE, "anti"))
+                if added.isEmpty():
+                    return None
+                pruned = self._located.where(in_files(F.col(FILE), added))
+                return pruned.join(added, FILE, "semi").select(*self.rows.columns)
         delivered = read_paths(self.inbox.spark, [self.inbox.path], self.rows.schema)
-        timed = Fitted(delivered.agg(F.max("received_at").alias("latest"))).attach(self.rows)
-        is_later = F.col("received_at") > statistic("latest")
-        if timed.where(~is_later).count() > delivered.count():
-            # Some new rows are not stamped later than the old ones; only a comparison finds them.
-            return self.rows.exceptAll(delivered)
-        return timed.where(is_later).drop(FITTED)
-
-    def _sort_new_rows(self) -> None:
-        rows, arrival = self._new_rows(), F.col("received_at")
-        last = max(self.inbox.numbered("batch"), default=-1)
-        total = rows.count()
-        if not total:
-            return
+        return materialize(self.rows.exceptAll(delivered))
+
+    def _sort(self, rows: DataFrame, last_run: Folder | None, path: str) -> None:
+        """Write the rows' batches, those that are too late, and what the next run must know."""
+        run, arrival = Folder(self.inbox.spark, path), F.col("received_at")
+        before = from_text(last_run.read_json("latest") if last_run else "[null]", TIMES_TYPE)[0]
+        is_late = F.lit(False)
+        if self.tolerance is not None:
+            is_late = F.coalesce(arrival <= before - F.lit(self.tolerance), is_late)
+        total, late, latest = rows.agg(
+            F.count("*"), F.count_if(is_late), to_text(F.array(F.greatest(F.max(arrival), before)))
+        ).first()
+        if total > late:
+            timely = rows.where(~is_late)
+            numbered = timely.withColumn("batch", self._batch_of(timely, total - late))
+            numbered.write.partitionBy("batch").parquet(path)
+        if late:
+            rejects = rows.where(is_late).withColumn("reason", F.lit(LATE_ARRIVAL))
+            rejects.write.parquet(run.path_of("late"))
+        if self._files is not None:
+            self._files.write.parquet(run.path_of("files"))
+        run.write_json("latest", latest)
+
+    def _batch_of(self, rows: DataFrame, total: int) -> Column:
         batch_rows = BATCH_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
         batches = max(self.min_batches, min(MAX_BATCHES, math.ceil(total / batch_rows)))
-        shares = [(index + 1) / batches for index in range(batches)]
-        ends = Fitted(rows.agg(F.percentile_approx(arrival, shares, 100 * batches).alias("ends")))
-        batch = last + 1 + F.size(F.filter(statistic("ends"), lambda end: end < arrival))
-        numbered = ends.attach(rows).withColumn("batch", batch).drop(FITTED)
-        self.backlog.publish(f"first={last + 1}", numbered.write.partitionBy("batch").parquet)
+        shares, arrival = [(index + 1) / batches for index in range(batches)], F.col("received_at")
+        (ends,) = rows.agg(to_text(F.percentile_approx(arrival, shares, 100 * batches))).first()
+        passed = F.filter(from_text(ends, TIMES_TYPE), lambda end: end < arrival)
+        return max(self.inbox.numbered("batch"), default=-1) + 1 + F.size(passed)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesprep.operators.joins import join_on
 from salesprep.operators.quality import ALERT_PERCENT, count_missing
 from salesprep.storage.outputs import Output
-from salesprep.storage.versioned import VersionedTable
+from salesprep.storage.versioned import ChangeLog, VersionedTable
 from salesprep.streaming.sinks import for_each_stateful_batch
 
 
@@ -49,12 +50,13 @@ def monitor_duplicates(
             F.expr("sum(if(is_total, 0, copies - 1)) AS duplicate_rows"),
         )
 
-    copies = VersionedTable(out.subfolder("copies"), counts.schema)
-    report = VersionedTable(out.subfolder("duplicates"), summarise(copies.read()).schema)
+    copies = ChangeLog(out.subfolder("copies"), counts.schema, counted)
+    report = ChangeLog(out.subfolder("duplicates"), summarise(copies.read()).schema, by)
 
     def update(changed: DataFrame, batch: int) -> None:
-        copies.upsert(batch, changed, counted)
-        report.replace(batch, summarise(copies.read()))
+        copies.upsert(batch, changed)
+        touched = changed.where("is_total").select(*by)
+        report.upsert(batch, join_on(summarise(copies.read()), touched, by, "semi"))
 
     for_each_stateful_batch(counts, out, update, "update")
     return report.read()

@@ -15,8 +15,8 @@ from salesprep.operators.joins import join_on
 from salesprep.operators.ordering import last_rows
 from salesprep.operators.series import Series
 from salesprep.operators.series_features import SeriesFeature, add_series_features
-from salesprep.storage.outputs import Output, read_paths
-from salesprep.storage.versioned import VersionedTable
+from salesprep.storage.outputs import Output, materialize, read_paths, union_all
+from salesprep.storage.versioned import ChangeLog
 from salesprep.streaming.feeds import ArrivalFeed
 from salesprep.streaming.sinks import append_batch, for_each_batch, read_batches
 
@@ -25,29 +25,40 @@ def fill_as_rows_arrive(feed: ArrivalFeed, series: Series, column: str, out: Out
     """Append the feed to ``filled``, giving gaps the series' last value, and return that table.
 
     ``series`` is ordered by arrival. ``was_filled`` marks the gaps that got a value, and the
-    table ``last_values`` carries the values across batches and restarts.
+    table ``last_values`` carries the values across batches and restarts. A row that is stamped
+    before its series' carried value takes its place by that stamp: it is filled from the stored
+    rows before it, and is not carried itself.
     """
-    last_schema = feed.rows.select(*series.keys, F.col(column).alias("_carried")).schema
-    last_values = VersionedTable(out.subfolder("last_values"), last_schema)
+    keys, place, is_known = series.keys, series.sort_key(), F.isnotnull(column)
+    carried = [*series.columns, column]
+    last_values = ChangeLog(out.subfolder("last_values"), feed.rows.select(*carried).schema, keys)
+    schema = feed.rows.withColumn("was_filled", F.lit(True)).schema
+
+    def earlier_values(rows: DataFrame) -> DataFrame:
+        first_gaps = rows.where(~is_known).groupBy(*keys).agg(F.min(place).alias("_first_gap"))
+        found = materialize(join_on(last_values.read(), first_gaps, keys, "inner"))
+        overtaken = found.where(place > F.col("_first_gap")).select(*keys)
+        if overtaken.isEmpty():
+            return found.select(*carried)
+        stored = read_batches(out, "filled", schema).where(is_known & ~F.col("was_filled"))
+        return union_all([found, join_on(stored, overtaken, keys, "semi")]).select(*carried)
 
     def filled(rows: DataFrame) -> DataFrame:
-        within_batch = fill_forward(rows.withColumn("_gap", F.isnull(column)), series, [column])
-        return (
-            join_on(within_batch, last_values.read(), series.keys)
-            .withColumn(column, F.coalesce(column, "_carried"))
-            .withColumn("was_filled", F.col("_gap") & F.isnotnull(column))
-            .drop("_gap", "_carried")
-        )
+        marked = rows.withColumn("_gap", ~is_known)
+        if last_values.versions():
+            marked = union_all([marked, earlier_values(rows)])
+        own = fill_forward(marked, series, [column]).where("_gap IS NOT NULL")
+        return own.withColumn("was_filled", F.col("_gap") & is_known).drop("_gap")
 
     def handle(rows: DataFrame, batch: int) -> None:
         # Rows go first: if the job stops in between, the replay still finds the earlier values.
         append_batch(out, "filled", batch, lambda: filled(rows))
-        newest = F.max_by(column, series.sort_key()).alias("_carried")
-        changes = rows.where(F.isnotnull(column)).groupBy(*series.keys).agg(newest)
-        last_values.upsert(batch, changes, series.keys)
+        newest = last_rows(rows.where(is_known).select(*carried), series, 1)
+        rivals = join_on(last_values.read(), newest.select(*keys), keys, "semi")
+        last_values.upsert(batch, last_rows(rivals.unionByName(newest), series, 1))
 
     for_each_batch(feed.stream(), out, handle, feed=feed)
-    return read_batches(out, "filled", feed.rows.withColumn("was_filled", F.lit(True)).schema)
+    return read_batches(out, "filled", schema)
 
 
 def keep_latest_features(
@@ -68,12 +79,12 @@ def keep_latest_features(
         return described.groupBy(*series.keys).agg(last, recent).select("last.*", "recent")
 
     schema = latest(read_paths(out.spark, [], stream.schema)).schema
-    table = VersionedTable(out.subfolder("latest_features"), schema)
+    table = ChangeLog(out.subfolder("latest_features"), schema, series.keys)
 
     def handle(rows: DataFrame, batch: int) -> None:
         touched = rows.select(*series.keys).distinct()
         earlier = join_on(table.read(), touched, series.keys, "semi").select(F.inline("recent"))
-        table.upsert(batch, latest(rows.unionByName(earlier)), series.keys)
+        table.upsert(batch, latest(rows.unionByName(earlier)))
 
     for_each_batch(stream, out, handle)
     return table.read().drop("recent")

@@ -1,15 +1,18 @@
 """What the streaming jobs remember, forget and freeze."""
 
+import os
 from datetime import date, datetime, timedelta
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from salesprep.plans import streams
+from salesprep.plans import incremental, streams
 from salesprep.plans.streams_sql import STREAM_MERGE_SALES_INVENTORY
+from salesprep.sources import records
 from salesprep.storage.folders import Folder
 from salesprep.streaming.feeds import ArrivalFeed
-from salesprep.streaming.sinks import PARTITIONS_SETTING
+from salesprep.streaming.sessions import PARTITIONS_SETTING
 from tests import odd_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import column
@@ -121,3 +124,71 @@ def test_salting_keys_that_are_crowded_in_either_stream_changes_no_pair(
     pairs = streams.stream_merge_sales_inventory(spark, source, str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out" / "crowded_keys")).count() == 4
     assert_same_rows(pairs.toArrow(), run_sql(source, STREAM_MERGE_SALES_INVENTORY))
+
+
+def sale_on(day: int, row_id: int, **values) -> dict:
+    return {"row_id": row_id, "received_at": datetime(2024, 1, day), **values}
+
+
+def spoil_rows(path) -> None:
+    """Deliberately corrupt a Parquet file's rows, keeping its footer, size and time."""
+    content, times = path.read_bytes(), path.stat()
+    footer = 8 + int.from_bytes(content[-8:-4], "little")
+    path.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])
+    os.utime(path, ns=(times.st_atime_ns, times.st_mtime_ns))
+
+
+def test_a_later_run_reads_neither_old_files_nor_delivered_rows(spark, tmp_path):
+    source, output = tmp_path / "in", tmp_path / "out"
+    arrive(source, "product_sales", [sale_on(5, 1, quantity=1), sale_on(6, 3, quantity=3)])
+    incremental.refresh_features_incrementally(spark, str(source), str(output))
+    for path in [*source.rglob("part-*"), *(output / "arrivals" / "inbox").rglob("part-*")]:
+        spoil_rows(path)
+    assert incremental.refresh_features_incrementally(spark, str(source), str(output)).count() == 2
+
+    arrive(source, "product_sales", [sale_on(1, 2, quantity=2)])
+    refreshed = incremental.refresh_features_incrementally(spark, str(source), str(output))
+    assert column(refreshed, "quantity_lag_1", "row_id") == [None, 1, 2]
+
+
+def test_a_table_that_is_written_again_gives_only_its_new_rows(spark, tmp_path):
+    for count in (2, 3):
+        rows = [sale_on(1 + n, n) for n in range(count)]
+        source = odd_tables.write(
+            tmp_path, {"product_sales": pa.Table.from_pylist(rows, SCHEMAS["product_sales"])}
+        )
+        filled = streams.stream_forward_fill(spark, source, str(tmp_path / "out"))
+        assert column(filled, "row_id", "row_id") == list(range(count))
+
+
+def test_a_row_stamped_too_early_to_be_matched_is_a_reject(spark, tmp_path):
+    arrive(tmp_path, "product_sales", [sale_on(10, 1)])
+    source, output = arrive(tmp_path, "inventory", [sale_on(10, 0)]), tmp_path / "out"
+    streams.stream_merge_sales_inventory(spark, source, str(output))
+    just_in_time = {"row_id": 3, "received_at": datetime(2024, 1, 9, 23, 1)}
+    arrive(tmp_path, "product_sales", [sale_on(9, 2), just_in_time])
+    pairs = streams.stream_merge_sales_inventory(spark, source, str(output))
+    assert column(pairs, "row_id", "row_id") == [1, 3]
+    rejects = spark.read.parquet(str(output / "arrivals" / "rejects"))
+    assert rejects.select("row_id", "reason").collect() == [(2, "late_arrival")]
+
+
+def test_a_row_stamped_early_is_filled_by_its_stamp_and_not_carried(spark, tmp_path):
+    deliveries = [
+        [sale_on(1, 1, unit_price=1.0), sale_on(10, 2, unit_price=10.0)],
+        [sale_on(3, 3), sale_on(5, 4, unit_price=5.0), sale_on(11, 5)],
+        [sale_on(12, 6)],
+    ]
+    for rows in deliveries:
+        source = arrive(tmp_path, "product_sales", rows)
+        filled = streams.stream_forward_fill(spark, source, str(tmp_path / "out"), batches=1)
+    assert column(filled, "unit_price", "row_id") == [1, 10, 1, 5, 10, 10]
+
+
+def test_a_large_streamed_file_takes_the_splittable_reader(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("salesprep.sources.deliveries.WHOLE_FILE_BYTES", 100)
+    monkeypatch.setattr(records, "read_large_files", Mock(wraps=records.read_large_files))
+    (tmp_path / "sales.csv").write_text("date,promo_code\n" + '2025-01-01,"A\nB"\n' * 500)
+    loaded = streams.stream_sales_files(spark, str(tmp_path))
+    assert column(loaded, "promo_code", "date") == ["A\nB"] * 500
+    records.read_large_files.assert_called_once()
