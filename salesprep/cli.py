@@ -7,23 +7,30 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from salesprep import plans
 from salesprep.session import build_session
-from salesprep.storage.outputs import Output
+from salesprep.storage.runs import open_run
 
 Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """The public functions of ``salesprep.plans`` that need only a session and a source."""
+    """The jobs of all modules of ``salesprep.plans``."""
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return jobs_in(*[importlib.import_module(module.name) for module in found])
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' public functions that need only a session and a source."""
     return {
         name: job
-        for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-        for name, job in inspect.getmembers(importlib.import_module(module.name), _is_job)
-        if job.__module__ == module.name
+        for module in modules
+        for name, job in inspect.getmembers(module, _is_job)
+        if job.__module__ == module.__name__
     }
 
 
@@ -34,9 +41,9 @@ def _is_job(member: object) -> bool:
     return [p.name for p in parameters if p.default is p.empty] == ["spark", "source"]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run the chosen job and show the first rows of its result."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     job, source, output = jobs[options.pop("job")], options.pop("source"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -44,7 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "output" in inspect.signature(job).parameters:
         result = job(spark, source, output, **options)
     elif output:
-        result = Output(spark, output).table(job.__name__, lambda: job(spark, source, **options))
+        out = open_run(spark, output, job.__name__, source, **options)
+        result = out.table(job.__name__, lambda: job(spark, source, **options))
     else:
         result = job(spark, source, **options)
     result.show()
@@ -68,7 +76,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if default is False:
         command.add_argument(flag, action="store_true")
-    elif isinstance(default, str):
+    elif isinstance(default, str | None):
         command.add_argument(flag, default=default, help=f"default: {default}")
     else:
         shown = f"JSON, default: {json.dumps(default)}"

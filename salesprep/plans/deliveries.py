@@ -7,15 +7,23 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesprep.functions.columns import as_names
 from salesprep.operators.joins import join_on
 from salesprep.operators.ordering import add_position
+from salesprep.operators.row_features import add_calendar, add_weekend_flag
 from salesprep.operators.series import Series
 from salesprep.plans import retail
-from salesprep.sources import catalog, records
+from salesprep.sources import catalog, open_schema, records
 from salesprep.sources.catalog import Table
-from salesprep.sources.deliveries import complete_folders, latest_files, read_deliveries
+from salesprep.sources.deliveries import (
+    complete_folders,
+    latest_files,
+    read_deliveries,
+    require_any,
+)
 from salesprep.sources.inference import infer_column_types
-from salesprep.storage.outputs import Output, materialize, union_all
+from salesprep.storage.outputs import materialize, union_all
+from salesprep.storage.runs import open_run
 
 logger = logging.getLogger(__name__)
 
@@ -61,7 +69,7 @@ def delivery_quality_report(spark: SparkSession, source: str) -> DataFrame:
             F.max("has_keys").alias("has_keys"),
             count("is_record").alias("records"),
             count(f"reason = '{records.OVERLONG}'").alias("overlong_records"),
-            count(f"reason = '{records.UNFIT}'").alias("unfit_records"),
+            count(f"reason != '{records.OVERLONG}'").alias("unfit_records"),
             count(f"{sound} AND ({key_is_missing})").alias("missing_key_records"),
             count(sound, each="copies - 1").alias("duplicate_key_records"),
         )
@@ -91,7 +99,8 @@ def prepare_delivered_store_sales(
         values = prepared.drop(*in_order.columns).columns
         return add_position(prepared, in_order).select("folder", "position", *values)
 
-    stored = Output.at(spark, output).tables(
+    out = open_run(spark, output, "prepare_delivered_store_sales", source)
+    stored = out.tables(
         prepared_store_sales=prepare, rejects=union_all([records.rejected(checked), absent])
     )
     _report_rejected_files(stored["rejects"])
@@ -116,13 +125,47 @@ def prepare_delivered_product_sales(
         prepared = retail.prepare_days(sales, products, PER_FOLDER, exclude=retail.STORE_PRODUCT)
         return prepared.drop(*retail.DAILY_IDS)
 
-    stored = Output.at(spark, output).tables(
+    out = open_run(spark, output, "prepare_delivered_product_sales", source)
+    stored = out.tables(
         prepared_product_sales=prepare, rejects=records.rejected(checked)
     )
     _report_rejected_files(stored["rejects"])
     return stored["prepared_product_sales"]
 
 
+def prepare_open_schema_sales(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    file_names: Sequence[str] = ("sales.csv", "sales.csv.bak"),
+    date_formats: Sequence[str] = ("yyyy-M-d", "M/d/yyyy", "yyyyMMdd"),
+) -> DataFrame:
+    """Load, profile and prepare sales exports with any columns, each file on its own.
+
+    A column is numeric if all its values are, and its gaps then get the file's mean. A time of
+    day may follow the date. Writes ``column_profile`` as found before filling, ``rejects``, and
+    ``prepared_sales`` with every column under its own name. The result has the same rows with
+    the values in arrays, so its schema does not depend on the files.
+    """
+    names, formats = as_names(file_names), as_names(date_formats)
+    files = read_deliveries(spark, source, optional=names)
+    require_any(files, source, names)
+    checked = materialize(open_schema.check_dated_records(records.split_files(files), formats))
+    rows = checked.where("reason IS NULL AND record_number > 0")
+    out = open_run(spark, output, "prepare_open_schema_sales", source, names=names, formats=formats)
+    profile = out.tables(
+        column_profile=open_schema.profile_files(rows), rejects=records.rejected(checked)
+    )["column_profile"]
+    numbered = add_position(rows, Series("file_id", "record_number"))
+    filled = open_schema.with_filled_values(numbered, profile).select(
+        "file_id", "position", "date", "numeric_names", "numbers", "text_names", "texts"
+    )
+    prepared = materialize(add_weekend_flag(add_calendar(filled)))
+    out.table("prepared_sales", lambda: open_schema.spread_columns(prepared, profile))
+    return prepared
+
+
 def _check(files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return materialize(records.check_records(records.split_files(files), *tables))
 

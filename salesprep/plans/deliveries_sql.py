@@ -14,6 +14,7 @@ from salesprep.plans.retail_sql import (
     DAILY_CALENDAR,
     ZERO_MARKDOWNS,
     day,
+    each,
     filled_both_ways,
     mean_filled,
     same,
@@ -95,3 +96,32 @@ PREPARE_DELIVERED_PRODUCT_SALES = f"""
           FROM {_latest("sales.csv", "date", "product_id")} s
           LEFT JOIN {_latest("products.csv", "product_id")} p
               ON {same("s", "p", "folder", "product_id")})"""
+
+_DAY_FORMS = r"(\d{4}-\d\d?-\d\d?|\d\d?/\d\d?/\d{4}|\d{8})( \d\d:\d\d:\d\d)?"
+_DAY_FORMATS = each("'{x}', '{x} %H:%M:%S'", ["%Y-%m-%d", "%m/%d/%Y", "%Y%m%d"])
+PREPARE_OPEN_SCHEMA_SALES = f"""
+    WITH dated AS (
+        SELECT *, fields[list_position(header, 'date')] AS written,
+               if(regexp_full_match(written, '{_DAY_FORMS}'),
+                  try_strptime(written, [{_DAY_FORMATS}]), NULL) AS date
+        FROM {RECORDS}
+        WHERE file_name IN ('sales.csv', 'sales.csv.bak') AND list_contains(header, 'date')),
+    accepted AS (
+        SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY place) - 1 AS position
+        FROM dated WHERE len(fields) <= len(header) AND (written IS NULL OR year(date) > 0)),
+    cells AS (
+        SELECT file_id, position, date, n, header[n] AS name, fields[n] AS text,
+               {TYPED["real"].replace("{x}", "text")} AS number
+        FROM (SELECT *, generate_subscripts(header, 1) AS n FROM accepted)
+        WHERE list_position(header, header[n]) = n),
+    typed AS (
+        SELECT *, if(name = 'date', NULL, count(text) OVER c = count(number) OVER c) AS is_numeric,
+               coalesce(number, avg(number) OVER c) AS filled
+        FROM cells WINDOW c AS (PARTITION BY file_id, n))
+    SELECT file_id, position, date,
+           coalesce(list(name ORDER BY n) FILTER (is_numeric), []) AS numeric_names,
+           coalesce(list(filled ORDER BY n) FILTER (is_numeric), []) AS numbers,
+           coalesce(list(name ORDER BY n) FILTER (NOT is_numeric), []) AS text_names,
+           coalesce(list(text ORDER BY n) FILTER (NOT is_numeric), []) AS texts,
+           {DAILY_CALENDAR}
+    FROM typed GROUP BY file_id, position, date"""

@@ -3,42 +3,68 @@
 Each job writes its accepted rows and a table ``rejects`` with everything that it left out and
 why. With ``strict`` it writes nothing and raises ``BadRecordError`` if there is any reject.
 Repeated records and files that were sent twice stay.
+
+Dates must be written yyyy-MM-dd unless ``date_formats`` lists Spark patterns for the day. Then a
+time may follow, and is dropped. To keep times and undeclared columns, see
+``prepare_open_schema_sales``.
 """
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesprep.execution import cached
+from salesprep.functions.columns import as_names
 from salesprep.sources import records
 from salesprep.sources.catalog import INVENTORY, PRODUCT_SALES, PRODUCTS, WEEKLY_TABLES, Table
 from salesprep.sources.deliveries import complete_folders, read_deliveries
-from salesprep.storage.outputs import Output, union_all
+from salesprep.storage.outputs import union_all
+from salesprep.storage.runs import open_run
 
 logger = logging.getLogger(__name__)
 
 
 def load_sales_files(
-    spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    strict: bool = False,
+    file_name: str = PRODUCT_SALES.file_name,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """Load every sales.csv into the table ``product_sales``, with parsed dates."""
-    return _load(spark, source, output, PRODUCT_SALES, strict)
+    """Load every sales file into the table ``product_sales``, with parsed dates."""
+    table = replace(PRODUCT_SALES, file_name=file_name, date_formats=as_names(date_formats))
+    return _load(spark, source, output, table, strict)
 
 
 def load_inventory_files(
-    spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    strict: bool = False,
+    file_name: str = INVENTORY.file_name,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """Load every inventory.csv into the table ``inventory``, with parsed dates."""
-    return _load(spark, source, output, INVENTORY, strict)
+    """Load every inventory file into the table ``inventory``, with parsed dates."""
+    table = replace(INVENTORY, file_name=file_name, date_formats=as_names(date_formats))
+    return _load(spark, source, output, table, strict)
 
 
 def load_product_files(
-    spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    strict: bool = False,
+    file_name: str = PRODUCTS.file_name,
 ) -> DataFrame:
-    """Load every products.csv into the table ``products``, keeping multi-line text as written."""
-    return _load(spark, source, output, PRODUCTS, strict)
+    """Load every products file into the table ``products``, keeping multi-line text as written."""
+    return _load(spark, source, output, replace(PRODUCTS, file_name=file_name), strict)
 
 
 def load_store_dataset(
@@ -54,7 +80,7 @@ def load_store_dataset(
     if incomplete := absent.select("folder").distinct().count():
         logger.error("%d folder(s) lack one of %s and are left out", incomplete, ", ".join(names))
 
-    stored = _store(files, WEEKLY_TABLES, Output.at(spark, output), strict, [absent])
+    stored = _store(files, WEEKLY_TABLES, source, output, strict, [absent])
     return union_all(
         [
             rows.select("file_id", F.lit(table.file_name).alias("file_name"), *table.columns)
@@ -67,13 +93,14 @@ def _load(
     spark: SparkSession, source: str, output: str | None, table: Table, strict: bool
 ) -> DataFrame:
     files = read_deliveries(spark, source, [table.file_name])
-    return _store(files, [table], Output.at(spark, output), strict)[0]
+    return _store(files, [table], source, output, strict)[0]
 
 
 def _store(
     files: DataFrame,
     tables: Sequence[Table],
-    out: Output,
+    source: str,
+    output: str | None,
     strict: bool,
     other_rejects: Sequence[DataFrame] = (),
 ) -> list[DataFrame]:
@@ -83,5 +110,7 @@ def _store(
         if strict:
             records.raise_on_rejects(rejects)
         loaded = {table.name: records.accepted(checked, table, "file_id") for table in tables}
+        read_as = {table.file_name: [table.name, *table.date_formats] for table in tables}
+        out = open_run(files.sparkSession, output, "load", source, files=read_as)
         stored = out.tables(**loaded, rejects=rejects)
     return [stored[table.name] for table in tables]

@@ -13,6 +13,7 @@ from salesprep.plans import retail
 from salesprep.sources.catalog import DEPT_SALES, INVENTORY, PRODUCT_SALES, STORE_FEATURES
 from salesprep.sources.tables import read_table
 from salesprep.storage.outputs import Output, union_all
+from salesprep.storage.runs import open_run
 
 
 def standard_scale(spark: SparkSession, source: str) -> DataFrame:
@@ -43,7 +44,8 @@ def fit_scalers(
     """Fit scalers on the daily sales, store each as ``{kind}_scaler`` and list them as stored."""
     sales = read_table(spark, source, PRODUCT_SALES)
     fitted = Scaler.fit_kinds(kinds, sales, columns)
-    return union_all([s.describe() for s in store_scalers(Output.at(spark, output), *fitted)])
+    out = open_run(spark, output, "fit_scalers", source, kinds=kinds, columns=columns)
+    return union_all([s.describe() for s in store_scalers(out, *fitted)])
 
 
 def standard_scale_holdout(
@@ -81,7 +83,8 @@ def scale_by_series(spark: SparkSession, source: str, output: str | None = None)
     """Scale each store and product on its own, and store the scalers for inverting forecasts."""
     sales = read_table(spark, source, PRODUCT_SALES).select(*retail.SALE, "quantity")
     fitted = Scaler.fit_kinds(list(KINDS), sales, ["quantity"], by=retail.STORE_PRODUCT)
-    scalers = store_scalers(Output.at(spark, output), *fitted)
+    out = open_run(spark, output, "scale_by_series", source)
+    scalers = store_scalers(out, *fitted)
     sales = preload(sales, *[scaler.fitted for scaler in scalers])
     for scaler in scalers:
         sales = scaler.transform(sales, into={"quantity": f"quantity_{scaler.kind}"})

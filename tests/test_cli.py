@@ -1,8 +1,12 @@
 """The command line."""
 
+from datetime import datetime
+
 import pytest
 
 from salesprep.cli import find_jobs, main
+from salesprep.storage.runs import StaleOutputError
+from tests.helpers import column
 
 
 def test_help_lists_every_job(capsys):
@@ -17,8 +21,35 @@ def test_a_job_takes_its_parameters_and_stores_its_result(spark, small_source, t
     stored = spark.read.parquet(str(tmp_path / "lag_features"))
     assert stored.columns[-2:] == ["weekly_sales_lag_2", "weekly_sales_lag_52"]
     assert "weekly_sales_lag_52" in capsys.readouterr().out
+    with pytest.raises(StaleOutputError, match="lags was"):
+        main(["lag_features", small_source, "--output", str(tmp_path), "--lags", "[3]"])
 
 
 def test_a_job_with_tables_of_its_own_gets_the_output_folder(spark, small_source, tmp_path):
     main(["fit_scalers", small_source, "--output", str(tmp_path), "--kinds", '["minmax"]'])
-    assert [path.name for path in tmp_path.iterdir()] == ["minmax_scaler"]
+    assert [path.name for path in tmp_path.iterdir() if path.is_dir()] == ["minmax_scaler"]
+
+
+def test_an_export_with_its_own_name_dates_and_columns_is_prepared(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "sales_2024.csv").write_text(
+        "date,footfall,Footfall,year\n01/05/2024,10,a,1\n02/05/2024 08:30:00,NA,b,1\n"
+        "03/05/2024,30,,1\n2024-05-04,99,c,1\n"
+    )
+    source, formats = str(tmp_path / "in"), ["--date-formats", '["dd/MM/yyyy"]']
+    options = ["--output", str(tmp_path / "out"), "--file-names", '["sales_2024.csv"]', *formats]
+    main(["prepare_open_schema_sales", source, *options])
+    prepared = spark.read.parquet(str(tmp_path / "out" / "prepared_sales"))
+    assert sorted(prepared.select("date", "footfall", "Footfall_", "year", "year_").collect()) == [
+        (datetime(2024, 5, 1), 10, "a", 2024, 1),
+        (datetime(2024, 5, 2, 8, 30), 20, "b", 2024, 1),
+        (datetime(2024, 5, 3), 30, None, 2024, 1),
+    ]
+    profile = spark.read.parquet(str(tmp_path / "out" / "column_profile")).where("place = 1")
+    assert profile.select("data_type", "missing_values", "max").collect() == [("double", 1, 30)]
+    assert spark.read.parquet(str(tmp_path / "out" / "rejects")).first().record_number == 4
+
+    options = ["--output", str(tmp_path / "loaded"), "--file-name", "sales_2024.csv", *formats]
+    main(["load_sales_files", source, *options])
+    loaded = spark.read.parquet(str(tmp_path / "loaded" / "product_sales"))
+    assert [f"{day:%m-%d}" for day in column(loaded, "date", "date")] == ["05-01", "05-02", "05-03"]
