@@ -12,7 +12,7 @@ from salesprep.llm import jobs
 from salesprep.llm.exact_dedup import drop_exact_duplicates
 from salesprep.llm.mixing import mix_sources
 from salesprep.llm.simhash import drop_near_duplicates
-from salesprep.storage.outputs import Output
+from salesprep.storage.runs import open_run
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     With an ``output`` folder the tables stay, and a stopped run resumes after its last stage.
     """
-    out, docs = Output.at(spark, output), jobs.read_corpus_table(spark, sf_dir)
+    out = open_run(spark, output, "corpus_pipeline", sf_dir)
+    docs = jobs.read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = out.table(name, partial(stage, spark, docs, sf_dir))
     return docs
