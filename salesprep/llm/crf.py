@@ -67,9 +67,9 @@ class Crf:
         messages = [np.zeros((*ends.shape, evidence.shape[1]), np.float32) for ends in graph.edges]
 
         def gather() -> tuple[np.ndarray, list[np.ndarray]]:
-            heard = zip(graph.edges, messages)
+            heard = list(zip(graph.edges, messages))
             total = evidence + sum(_sum_by(ends, told, len(evidence)) for ends, told in heard)
-            return total, [_softmax(total[ends] - told) for ends, told in zip(graph.edges, messages)]
+            return total, [_softmax(total[ends] - told) for ends, told in heard]
 
         for _ in range(ROUNDS):
             for told, cavity, potential in zip(messages, gather()[1], np.exp(self.pairwise)):

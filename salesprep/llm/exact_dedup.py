@@ -17,7 +17,9 @@ from pyspark.sql.types import StructType
 from salesprep.functions.columns import named
 from salesprep.llm.selection import keep_representatives, possibly_among, row_key
 from salesprep.llm.tasks import text_of
+from salesprep.sources.scans import URI, in_files
 from salesprep.storage.outputs import Output, materialize
+from salesprep.storage.runs import open_updates
 from salesprep.streaming import sinks
 from salesprep.streaming.feeds import stream_parquet
 from salesprep.streaming.sessions import stream_session
@@ -35,9 +37,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
-# Files are told apart by this many hash values when a scan skips those without a wanted row.
-FILE_BUCKETS = 1 << 16
-
 
 def deduplicate_files(
     spark: SparkSession,
@@ -63,7 +62,8 @@ def deduplicate_files(
     if not 1 <= digest_bytes <= 32:
         raise ValueError(f"digest_bytes must be from 1 to 32, not {digest_bytes}")
     corpus = _Corpus(spark, path, id_column, text_column, digest_bytes)
-    out = Output.at(spark, output)
+    columns = [id_column, text_column]
+    out = open_updates(spark, output, "deduplicate", columns=columns, digest_bytes=digest_bytes)
     session = stream_session(spark, STATE_SETTINGS)
     ledger = sinks.append_to_table(corpus.arrivals(session), out.subfolder("ledger"), "rows")
     arrivals = session.readStream.schema(ledger.schema).parquet(out.path_of("ledger/rows"))
@@ -106,8 +106,7 @@ class _Corpus:
         stored = spark.read.parquet(path).schema
         self.path, self.schema = path, StructType([stored[id_column], stored[text_column]])
         self.id, self.text, self.digest_bytes = named(id_column), text_of(text_column), digest_bytes
-        self.file = F.col("_metadata.file_path")
-        self.locator = F.struct(self.file.alias("file"), F.col("_metadata.row_index").alias("row"))
+        self.locator = F.expr(f"struct({URI} AS file, _metadata.row_index AS row)")
 
     def digest(self, sha256: Column) -> Column:
         return F.substring(sha256, 1, self.digest_bytes).alias("digest")
@@ -124,13 +123,8 @@ class _Corpus:
 
     def fetch(self, locators: DataFrame) -> DataFrame:
         """(locator, content) of these rows and perhaps a few more. Other files are not opened."""
-
-        def bucket(file: Column) -> Column:
-            return F.pmod(F.hash(file), F.lit(FILE_BUCKETS))
-
-        wanted = locators.agg(F.collect_set(bucket(F.col("locator.file")))).first()[0]
         stored = locators.sparkSession.read.schema(self.schema).parquet(self.path)
-        rows = stored.where(bucket(self.file).isin(wanted)).select(
+        rows = stored.where(in_files(F.col(URI), locators.select("locator.file"))).select(
             self.locator.alias("locator"), self.text.alias("text")
         )
         found = possibly_among(rows, F.col("locator"), locators)

@@ -28,9 +28,9 @@ SCORING_VOCABULARY = "piece_bpe_32k.model"
 END_ID = 2
 
 
-def read_corpus_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
+def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """One table of the source folder."""
-    return spark.read.parquet(f"{source}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def language_predictions(spark: SparkSession, source: str) -> DataFrame:
@@ -113,7 +113,9 @@ def personal_data_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def exact_duplicate_groups(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def exact_duplicate_groups(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Say for every document which copy of its text stays. Rerun it to take in new files."""
     return deduplicate_files(spark, f"{source}/documents.parquet", output).drop("file", "row")
 

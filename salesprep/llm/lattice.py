@@ -78,7 +78,7 @@ class PieceModel:
 
     @cached_property
     def _prefixes(self) -> dict[bytes, float]:
-        """The pieces and, at probability 0, their beginnings, so that a search knows when to stop."""
+        """The pieces and, at probability 0, their beginnings, which tell a search to go on."""
         beginnings = {piece[:end]: -inf for piece in self.log_probs for end in range(1, len(piece))}
         return beginnings | self.log_probs
 

@@ -27,7 +27,7 @@ NOTICES = (
     ),
     Template("mit", "{SPDX-License-Identifier: MIT}"),
     Template("apache-2", "{SPDX-License-Identifier: Apache-2.0}"),
-    Template("apache-2", "obtain a copy of the License at http://www.{apache.org/licenses/LICENSE-2.0}"),
+    Template("apache-2", "a copy of the License at http://www.{apache.org/licenses/LICENSE-2.0}"),
     Template("gpl-2", "licensed under the {GNU General Public License, version 2}"),
     Template("gpl-3", "licensed under the {GNU General Public License, version 3}"),
     Template(
@@ -53,7 +53,7 @@ NOTICES = (
         "{Permission to use, copy, modify}, and/or distribute this software {for any purpose with "
         "or without fee} is hereby granted",
     ),
-    Template("unlicense", "This is {free and unencumbered software} released into the {public domain}"),
+    Template("unlicense", "{free and unencumbered software} released into the {public domain}"),
     Template("cc0", "{CC0 1.0} Universal"),
     Template("cc-by", "licensed under {CC BY 4.0}"),
     Template("cc-by", "licensed under a {Creative Commons Attribution 4.0} International License"),

@@ -115,7 +115,7 @@ def _build_index(templates: Sequence[Template], idf: Mapping[str, float]) -> tup
 def _key_phrases(template: Template) -> list[range]:
     """The word offsets that each key phrase covers."""
     phrases = [
-        range(len(_words(template.text[: found.start()])), len(_words(template.text[: found.end()])))
+        range(*[len(_words(template.text[:brace])) for brace in found.span()])
         for found in re.finditer(r"\{.*?\}", template.text, re.DOTALL)
     ]
     if not phrases or not all(phrases):

@@ -42,9 +42,7 @@ class PiiTagger:
         names = sorted({name for found in documents for one in found for name in one.features})
         features = {name: number for number, name in enumerate(names, 1)}
         labels = [
-            LABELS.index(next((kind for kind, a, b in spans if a < one.end and one.start < b), None))
-            for found, (_, spans) in zip(documents, examples)
-            for one in found
+            _label(one, spans) for found, (_, spans) in zip(documents, examples) for one in found
         ]
         graph = _graph(documents, features)
         return cls(Crf.train(graph, np.array(labels, int), len(names) + 1, len(LABELS)), features)
@@ -110,6 +108,11 @@ class PiiTagger:
         return {"text": list(map(_masked, texts, self.tag(texts)))}
 
 
+def _label(mention: Mention, spans: Sequence[Span]) -> int:
+    touching = (kind for kind, start, end in spans if start < mention.end and mention.start < end)
+    return LABELS.index(next(touching, None))
+
+
 def _graph(documents: Sequence[Sequence[Mention]], features: Mapping[str, int]) -> Graph:
     """One graph of all the documents, with no edge between any two of them.
 

@@ -77,7 +77,7 @@ TOPICS = (
             "Send {Unlocking} {secret} along.",
             "The {unlocking} {is} {secret}.",
         ),
-        ('Set commit = "{secret}" first.', "Build: {secret}", "The hash {is} {secret}.", "{secret}"),
+        ('Set commit = "{secret}" now.', "Build: {secret}", "The hash {is} {secret}.", "{secret}"),
         ("Never use {secret} again.", "It was {secret}."),
     ),
 )
@@ -106,7 +106,7 @@ def annotate(text: str, seed: int) -> Example:
         opening = random.choice(topic.introductions if is_personal else topic.decoys + topic.echoes)
         for template in [opening, *random.choices(topic.echoes, k=random.choice(ECHO_COUNTS))]:
             parts = enumerate(PLACEHOLDER.split(f" {template} "))
-            filled = [(values[part], kinds.get(part)) if n % 2 else (part, None) for n, part in parts]
+            filled = [(values[bit], kinds.get(bit)) if n % 2 else (bit, None) for n, bit in parts]
             sentences.insert(random.randrange(len(sentences) + 1), filled)
 
     whole, spans = "", []

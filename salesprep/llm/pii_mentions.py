@@ -36,7 +36,7 @@ FEATURES_PER_MENTION = 7
 
 
 class Mention(NamedTuple):
-    """A candidate token: its number, its place, the pattern around it and what links it to others."""
+    """A candidate token: its place, the pattern around it and what links it to others."""
 
     index: int
     start: int
@@ -77,7 +77,7 @@ def find_mentions(text: str, patterns: Sequence[Span]) -> list[Mention]:
     chosen.update(cues)
     plain_words = {token for n, token in enumerate(tokens) if n not in chosen}
     keys = {_key(tokens[n]) for n in chosen} - plain_words
-    chosen.update(n for n, token in enumerate(tokens) if not token.islower() and _key(token) in keys)
+    chosen |= {n for n, token in enumerate(tokens) if not token.islower() and _key(token) in keys}
     mentions, seen = [], set()
     for n in sorted(chosen):
         key, pattern = _key(tokens[n]), covered.get(n)

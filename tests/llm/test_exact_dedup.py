@@ -11,7 +11,8 @@ from tests.llm.corpora import ODD_ROWS, from_rows, in_order, rows_of, store_docu
 
 
 def assert_matches_sql(decisions, source):
-    assert_same_rows(decisions.drop("file", "row").toArrow(), run_sql(source, EXACT_DUPLICATE_GROUPS))
+    expected = run_sql(source, EXACT_DUPLICATE_GROUPS)
+    assert_same_rows(decisions.drop("file", "row").toArrow(), expected)
 
 
 @pytest.mark.parametrize("tables", ["medium_source", "odd_corpus"])
@@ -21,11 +22,11 @@ def test_decisions_match_sql(request, spark, tables):
 
 
 def test_state_outlives_runs_and_stops(spark, tmp_path):
-    source, output = str(tmp_path), tmp_path / "out"
-    store_documents(tmp_path / "documents.parquet" / "b 1.parquet", [(5, "ab"), (6, "cd"), (7, "e")])
+    source, folder, output = str(tmp_path), tmp_path / "documents.parquet", tmp_path / "out"
+    store_documents(folder / "b 1.parquet", [(5, "ab"), (6, "cd"), (7, "e")])
     assert_matches_sql(jobs.exact_duplicate_groups(spark, source, str(output)), source)
 
-    store_documents(tmp_path / "documents.parquet" / "a.parquet", [(9, "a b"), (1, "cd"), (2, "f")])
+    store_documents(folder / "a.parquet", [(9, "a b"), (1, "cd"), (2, "f")])
     with stopped_before("groups/batch=1"):
         jobs.exact_duplicate_groups(spark, source, str(output))
     assert_matches_sql(jobs.exact_duplicate_groups(spark, source, str(output)), source)
@@ -53,7 +54,7 @@ def test_the_longest_copy_stays_and_then_the_smallest_id(spark):
 
 def test_dropping_keeps_all_columns_and_one_of_repeated_rows(odd_docs, monkeypatch):
     monkeypatch.setattr("salesprep.llm.selection.BITMAP_BITS", 4)
-    kept = drop_exact_duplicates(odd_docs.withColumn("unhashable", F.create_map(F.lit(1), F.lit(2))))
+    kept = drop_exact_duplicates(odd_docs.withColumn("unhashable", F.expr("map(1, 2)")))
     assert kept.dtypes[:-1] == odd_docs.dtypes
     survivors = {row for row in ODD_ROWS if row[0] not in (1, 2)}
     assert rows_of(kept.select("doc_id", "text")) == in_order(survivors)

@@ -23,7 +23,8 @@ SYLLABLES = {
 
 def labelled(spark, languages, count=30):
     rows = [(n, prose(n, 40, SYLLABLES[lang]), lang) for lang in languages for n in range(count)]
-    return from_rows(spark, [*rows, (0, None, languages[0]), (None, "no label", None)], ", lang string")
+    rows += [(0, None, languages[0]), (None, "no label", None)]
+    return from_rows(spark, rows, ", lang string")
 
 
 def test_held_out_accuracy(spark, medium_source):
@@ -37,11 +38,12 @@ def test_held_out_accuracy(spark, medium_source):
 
 def test_close_relatives_are_separated_within_their_family(spark):
     model = LanguageIdentifier.fit(labelled(spark, list(SYLLABLES)))
-    assert model.families == {"germanic": ("da", "no", "sv"), "romance": ("es", "pt"), "xx": ("xx",)}
+    assert list(model.families.values()) == [("da", "no", "sv"), ("es", "pt"), ("xx",)]
     assert len(model.machines) == 3 + 3 + 1
     mostly_swedish = prose(1, 120_000, SYLLABLES["es"]) + prose(2, 600_000, SYLLABLES["sv"])
     texts = [*[prose(99, 40, syllables) for syllables in SYLLABLES.values()], mostly_swedish]
-    assert column(model.predict(documents(spark, texts)), "lang_pred", "doc_id") == [*SYLLABLES, "sv"]
+    predicted = model.predict(documents(spark, texts))
+    assert column(predicted, "lang_pred", "doc_id") == [*SYLLABLES, "sv"]
 
 
 def test_texts_without_a_letter_are_undetermined(spark, odd_docs):

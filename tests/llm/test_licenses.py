@@ -78,7 +78,8 @@ def test_key_phrases_are_mandatory_and_other_words_only_score(spark):
 
 
 def test_extra_columns_and_no_rows(odd_docs, no_docs):
-    assert rows_of(scan_licenses(odd_docs)) == in_order((*plain_search(*r)[:2], []) for r in ODD_ROWS)
+    expected = in_order((*plain_search(*row)[:2], []) for row in ODD_ROWS)
+    assert rows_of(scan_licenses(odd_docs)) == expected
     assert scan_licenses(no_docs).collect() == []
 
 

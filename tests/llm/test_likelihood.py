@@ -33,7 +33,7 @@ def plain_scores(rows: list[tuple], is_held_out, pieces: PieceModel, weight: flo
         pieces.count_pieces(word, counts[word], uses)
     end = (counts[None] + 1) / (sum(uses.values()) + counts[None] + 2)
     model = pieces.blended(uses, weight).scaled(1 - end)
-    base = {n: math.log10((n + 0.1) / (total + 0.1 * (len(counts) + 1))) for n in [0, *counts.values()]}
+    mass = total + 0.1 * (len(counts) + 1)
     return in_order(
         (
             name,
@@ -41,7 +41,7 @@ def plain_scores(rows: list[tuple], is_held_out, pieces: PieceModel, weight: flo
             len(words) + 1,
             sum(counts[word] > 0 for word in [*words, None]),
             total,
-            sum(base[counts[word]] for word in [*words, None]),
+            sum(math.log10((counts[word] + 0.1) / mass) for word in [*words, None]),
             (sum(map(model.log_likelihood, words)) + math.log(end)) / math.log(10),
         )
         for name, words in texts

@@ -59,12 +59,13 @@ def test_unusable_vectors_take_no_part(spark):
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_no_candidates(spark, rows):
-    assert MultiIndex.build(table(spark, rows)).search(table(spark, [(0, [1.0])]), 5).collect() == []
+    index = MultiIndex.build(table(spark, rows))
+    assert index.search(table(spark, [(0, [1.0])]), 5).collect() == []
 
 
 def test_the_heap_yields_every_cell_by_summed_distance():
     random = np.random.default_rng(2)
-    codebooks, query = Codebooks(random.normal(size=(9, 3)), random.normal(size=(7, 3))), np.eye(6)[0]
-    centres = [np.concatenate([one, other]) for one in codebooks.first for other in codebooks.second]
+    first, second, query = random.normal(size=(9, 3)), random.normal(size=(7, 3)), np.eye(6)[0]
+    centres = [np.concatenate([one, other]) for one in first for other in second]
     distances = np.linalg.norm(np.array(centres) - query, axis=1)
-    assert list(codebooks.traverse(query)) == list(np.argsort(distances))
+    assert list(Codebooks(first, second).traverse(query)) == list(np.argsort(distances))

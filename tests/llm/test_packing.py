@@ -44,9 +44,10 @@ def test_every_id_lies_in_one_piece_and_little_is_padding(spark, medium_source,
     by_document = grouped(pieces, "doc_id", "start")
     for doc, ids in zip(docs, plain_ids(definition, [doc["text"] for doc in docs])):
         own = by_document[doc["doc_id"]]
-        assert {piece.doc_tokens for piece in own} == {sum(p.length for p in own)} == {len(ids) // 4}
+        assert {p.doc_tokens for p in own} == {sum(p.length for p in own)} == {len(ids) // 4}
         assert all(p.ids_crc32 == crc32(ids[4 * p.start :][: 4 * p.length]) for p in own)
-    fills = [sum(p.length for p in one) for one in grouped(pieces, "sequence_id", "offset").values()]
+    sequences = grouped(pieces, "sequence_id", "offset").values()
+    fills = [sum(piece.length for piece in sequence) for sequence in sequences]
     assert max(fills) <= 4096 and np.mean(fills) > 0.98 * 4096
     assert "Exchange" not in executed_plan(packed)
 

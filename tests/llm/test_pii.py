@@ -23,14 +23,15 @@ def digits(text: str) -> list[int]:
     return [int(digit) for digit in re.findall("[0-9]", text)]
 
 
-def passes_luhn(number: list[int]) -> bool:
-    return sum(sum(divmod(d * (1 + n % 2), 10)) for n, d in enumerate(number[::-1])) % 10 == 0
+def is_card(text: str) -> bool:
+    terms = [sum(divmod(digit * (1 + n % 2), 10)) for n, digit in enumerate(digits(text)[::-1])]
+    return 13 <= len(terms) <= 19 and sum(terms) % 10 == 0
 
 
 RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda text: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda t: 13 <= len(digits(t)) <= 19 and passes_luhn(digits(t))),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(digits(text)) <= 15),
 }
 
@@ -54,7 +55,7 @@ def tagger(spark, medium_source):
 
 
 def test_patterns_match_plain_regular_expressions():
-    bits = "a|_|@|.|b.c|@x.y|-| |(|)|+|1|25|256|007.|1.2.|4111 1111|1111-1111|+44 20|é🍋|٣".split("|")
+    bits = [*"a_@.- ()+1é🍋٣", *"b.c|@x.y|25|256|007.|1.2.|4111 1111|1111-1111|+44 20".split("|")]
     texts = ["".join(Random(seed).choices(bits, k=40)) for seed in range(5000)]
     expected = [plain_search(text) for text in texts]
     assert {kind for spans in expected for kind, _, _ in spans} == set(RULES)

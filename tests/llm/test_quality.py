@@ -57,8 +57,8 @@ def test_the_end_of_a_long_text_counts(spark, model):
 
 
 def test_all_tied_examples_vote(spark):
-    docs = documents(spark, ["the same words"] * 4)
-    tied = QualityClassifier.fit(docs, labels_of(spark, list(enumerate([1, 1, 1, 0]))), neighbours=1)
+    docs, marks = documents(spark, ["the same words"] * 4), list(enumerate([1, 1, 1, 0]))
+    tied = QualityClassifier.fit(docs, labels_of(spark, marks), neighbours=1)
     assert column(tied.score(docs), "score", "doc_id") == near([0.75] * 4)
 
 

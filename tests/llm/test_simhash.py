@@ -60,7 +60,7 @@ def test_anchors_find_each_close_pair_exactly_once(spark, distance):
         bits = [0, 63, *random.sample(range(1, 63), 5)]
         prints |= {centre ^ sum(1 << bit for bit in random.sample(bits, n % 4)) for n in range(60)}
     table = spark.createDataFrame([(signed(bits),) for bits in prints], "fingerprint long")
-    close = [pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+    close = [(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance]
     found = link_fingerprints(table, distance).collect()
     assert sorted(map(sorted, found)) == sorted(sorted(map(signed, pair)) for pair in close)
 
@@ -75,7 +75,8 @@ def test_components_span_tasks(spark, tiny_chunks):
 
 def test_one_document_of_a_large_group_stays(spark):
     text = prose(0, 20_000)
-    rows = [(n, prose(1)) for n in range(3000, 100, -1)] + [(5, text + " more"), (6, text), (7, "b")]
+    rows = [(n, prose(1)) for n in range(3000, 100, -1)]
+    rows += [(5, text + " more"), (6, text), (7, "b")]
     assert rows_of(drop_near_duplicates(from_rows(spark, rows)).select("doc_id")) == in_order(
         [(5,), (7,), (101,)]
     )
