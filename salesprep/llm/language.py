@@ -148,7 +148,7 @@ class LanguageIdentifier:
 
 
 def train_svm(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """Hinge-loss weights for signs of +1 and -1, by dual coordinate descent (Hsieh et al., 2008)."""
+    """Hinge-loss weights for signs of 1 and -1, by dual coordinate descent (Hsieh et al., 2008)."""
     weights, support = np.zeros(vectors.shape[1], np.float32), np.zeros(len(vectors))
     lengths, order = np.einsum("ij,ij->i", vectors, vectors), np.random.default_rng(0)
     for _ in range(EPOCHS):

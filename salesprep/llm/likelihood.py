@@ -78,7 +78,8 @@ def score_likelihood(
     scored = map_batches(
         spread, partial(_score_words, model), "word binary, seen long, trained long, score double"
     )
-    base = {"n_known": F.sign("trained"), "base_score": F.log10((scored.trained + SMOOTHING) / mass)}
+    smoothed = (F.col("trained") + SMOOTHING) / mass
+    base = {"n_known": F.sign("trained"), "base_score": F.log10(smoothed)}
 
     summed = _sum_over_words(rows, materialize(scored.withColumns(base).drop("trained")))
     return summed.select(
@@ -92,7 +93,9 @@ def score_likelihood(
     )
 
 
-def _fit(pieces: PieceModel, words: DataFrame, ends: int, weight: float) -> tuple[PieceModel, float]:
+def _fit(
+    pieces: PieceModel, words: DataFrame, ends: int, weight: float
+) -> tuple[PieceModel, float]:
     """The piece model for this corpus, and the probability that it leaves for the end token."""
     expected = map_batches(
         words.where("trained > 0"), partial(_expect_pieces, pieces), "piece binary, uses double"
@@ -122,11 +125,11 @@ def _sum_over_words(rows: DataFrame, scored: DataFrame) -> DataFrame:
 
 def _most_frequent(scored: DataFrame) -> pa.Table:
     """The short words above the lowest power-of-two count that keeps them within the limit."""
-    limit = sizing.configured_chunk_rows(scored.sparkSession) or FREQUENT_WORDS
+    limit = min(sizing.configured_chunk_rows(scored.sparkSession) or FREQUENT_WORDS, FREQUENT_WORDS)
     short, band = scored.where(F.length("word") <= FREQUENT_WORD_BYTES), F.floor(F.log2("seen"))
     bands = sorted(short.groupBy(band).count().collect(), reverse=True)
     so_far = accumulate(size for _, size in bands)
-    fitting = [level for (level, _), size in zip(bands, so_far) if size <= min(limit, FREQUENT_WORDS)]
+    fitting = [level for (level, _), size in zip(bands, so_far) if size <= limit]
     return short.where(band.isin(fitting)).select("word", *SUMS).toArrow()
 
 
