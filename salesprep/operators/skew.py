@@ -72,10 +72,11 @@ def exploding_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
             .agg(F.expr("greatest(count(_left), 1D) AS _left"), F.max("_right").alias("_right"))
         )
     total = int(counts.selectExpr("sum(_left * _right)").first()[0])
-    rows = max(sizing.chunk_rows(left.sparkSession, total, MIN_PAIRS), total / MAX_CROWDED_KEYS)
+    rows = max(sizing.chunk_rows(left.sparkSession, total), total / MAX_CROWDED_KEYS)
+    least = sizing.configured_chunk_rows(left.sparkSession) or MIN_PAIRS
     crowded = (
         counts.withColumn("_tiles", F.expr(f"ceil(_left * _right / {rows})"))
-        .where("_tiles > 1")
+        .where(f"_tiles > 1 AND _left * _right > {least}")
         .withColumn("_left_parts", F.expr("least(ceil(sqrt(_tiles * _left / _right)), _tiles)"))
         .selectExpr("key.*", "_left_parts", "ceil(_tiles / _left_parts) AS _right_parts")
     )
