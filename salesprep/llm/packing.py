@@ -8,12 +8,11 @@ for room, so every task packs its own documents and nothing is shuffled.
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ PIECE_FIELDS = {
     "offset": "long",
     "padded_length": "long",
 }
-# A sequence id is the task's number followed by this many bits that count its sequences.
+# A sequence id is the partition's number followed by this many bits that count its sequences.
 SEQUENCE_BITS = 32
 TOKENS_PER_BATCH = 1 << 20
 
@@ -75,8 +74,8 @@ def pack_documents(
     rows = docs.select(named(id_column).alias("id"), text.alias("text"))
     kernel = partial(_pack_partition, encoder, end_id, capacity, max_padding)
     schema = with_id(rows, ", ".join(f"{name} {kind}" for name, kind in PIECE_FIELDS.items()))
-    pieces = map_batches(rows.sortWithinPartitions("id", "text"), kernel, schema)
-    return pieces.withColumnRenamed("id", id_column)
+    ordered = rows.sortWithinPartitions("id", "text").withColumn("part", F.spark_partition_id())
+    return map_batches(ordered, kernel, schema).withColumnRenamed("id", id_column)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
@@ -135,9 +134,12 @@ def _pack_partition(
     max_padding: float,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
+    if (first := next(batches, None)) is None:
+        return
+
     def pieces() -> Iterator[Piece]:
         end = pack_ids([end_id])
-        for batch in batches:
+        for batch in chain([first], batches):
             names, texts = batch["id"].to_pylist(), batch["text"]
             # A fixed shuffle keeps the copies of a repeated document apart.
             for row in np.random.default_rng(0).permutation(batch.num_rows).tolist():
@@ -147,7 +149,7 @@ def _pack_partition(
                     yield Piece(names[row], start, len(ids) // ID_BYTES, part, length)
                     start += length
 
-    first_id = TaskContext.get().partitionId() << SEQUENCE_BITS
+    first_id = first["part"][0].as_py() << SEQUENCE_BITS
     sequences = enumerate(harmonic_bins(pieces(), capacity), first_id)
     for some in batched(sequences, max(1, TOKENS_PER_BATCH // capacity)):
         rows = [row for number, sequence in some for row in _placed(number, sequence, capacity)]

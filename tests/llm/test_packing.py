@@ -102,5 +102,10 @@ def test_a_task_ignores_the_order_of_its_rows(spark):
     assert rows_of(one) == rows_of(other)
 
 
+def test_sequence_ids_stay_apart_when_partitions_share_a_task(spark):
+    docs = spark.range(6, numPartitions=3).selectExpr("id AS doc_id", "'some words' AS text")
+    assert len(grouped(jobs.pack_corpus(docs).coalesce(1).collect(), "sequence_id", "offset")) == 3
+
+
 def test_no_rows(no_docs):
     assert assemble_sequences(jobs.pack_corpus(no_docs)).collect() == []
