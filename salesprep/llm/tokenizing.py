@@ -3,7 +3,7 @@
 import os
 import string
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from salesprep.llm.tasks import text_slices
 
 ID_BYTES = 4
-CACHED_WORDS = 800_000
+CACHED_WORDS = 600_000
 MAX_CACHED_WORD_BYTES = 48
 PUNCTUATION = string.punctuation.encode()
 END_OF_CYRILLIC = 0x0530
@@ -43,8 +43,7 @@ class Encoder:
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian 32-bit numbers, with no special tokens added."""
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return pack_ids(encoding.ids)
+        return _encode_in_full(self._tokenizer, text)
 
 
 class WordEncoder(Encoder):
@@ -61,36 +60,23 @@ class WordEncoder(Encoder):
 
     @cached_property
     def _known(self) -> dict[bytes, bytes]:
-        return _WordCache(self._encode_word)
-
-    @cached_property
-    def _spellings(self) -> dict[str, str]:
-        """How the merges see each Latin, Greek or Cyrillic letter that stays a single letter."""
-        spellings = {}
-        for letter in filter(str.isalpha, map(chr, range(END_OF_CYRILLIC))):
-            normal = self._tokenizer.normalizer.normalize_str(letter)
-            if len(normal) == 1:
-                spellings[letter] = self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0]
-        return spellings
-
-    def _encode_word(self, word: bytes) -> bytes:
-        stem = word.rstrip(PUNCTUATION)
-        letters = list(map(self._spellings.get, stem.decode(errors="replace")))
-        if not letters or None in letters:
-            return super().encode(word)
-        if stem != word:
-            return self._known[stem] + self._known[word[len(stem) :]]
-        return pack_ids([token.id for token in self._tokenizer.model.tokenize("".join(letters))])
+        return _WordIds(self._tokenizer)
 
 
-class _WordCache(dict):
-    """Remembers the ids of a bounded number of short words."""
+class _WordIds(dict):
+    """The ids of any word. Those of a bounded number of short words are remembered."""
 
-    def __init__(self, encode: Callable[[bytes], bytes]) -> None:
-        self.encode = encode
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        # How the merges see each Latin, Greek or Cyrillic letter that stays a single letter.
+        self.spellings = {
+            letter: tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0]
+            for letter in filter(str.isalpha, map(chr, range(END_OF_CYRILLIC)))
+            if len(normal := tokenizer.normalizer.normalize_str(letter)) == 1
+        }
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.encode(word)
+        ids = self._encode(word)
         if len(self) >= CACHED_WORDS:
             # The newest entries go: the words that came first are, by and large, the frequent ones.
             for _ in range(CACHED_WORDS // 4):
@@ -99,6 +85,19 @@ class _WordCache(dict):
             self[word] = ids
         return ids
 
+    def _encode(self, word: bytes) -> bytes:
+        stem = word.rstrip(PUNCTUATION)
+        letters = list(map(self.spellings.get, stem.decode(errors="replace")))
+        if not letters or None in letters:
+            return _encode_in_full(self.tokenizer, word)
+        if stem != word:
+            return self[stem] + self[word[len(stem) :]]
+        return pack_ids([token.id for token in self.merge("".join(letters))])
+
+
+def _encode_in_full(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return pack_ids(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     """Token ids as little-endian 32-bit numbers."""
