@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 
 from salesprep.functions.columns import named
 
+# A task holds several copies of a batch outside the heap. At Spark's default of 64 MB a batch,
+# they would outweigh every model here.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 21
 BLOCK_BYTES = 1 << 19
 BLOCK_ROWS = 256
 WHITESPACE = re.compile(rb"\s")
@@ -34,7 +38,7 @@ def text_function(
     for each field. It is broadcast once, together with the model that it holds.
     """
     schema = StructType.fromDDL(fields)
-    layout, shipped = to_arrow_schema(schema), _broadcast(spark, kernel)
+    layout, shipped = to_arrow_schema(schema), _prepare(spark, kernel)
 
     @F.arrow_udf(schema)
     def apply_kernel(texts: pa.Array) -> pa.Array:
@@ -51,7 +55,7 @@ def map_batches(
 ) -> DataFrame:
     """Pass the batches of each partition to ``kernel``, which is broadcast once."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    layout, shipped = to_arrow_schema(schema), _broadcast(rows.sparkSession, kernel)
+    layout, shipped = to_arrow_schema(schema), _prepare(rows.sparkSession, kernel)
 
     def apply_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in shipped.value(batches):
@@ -98,5 +102,8 @@ class _ByValue:
         return pickle.loads, (self.pickled,)
 
 
-def _broadcast(spark: SparkSession, kernel: Callable) -> Broadcast:
+def _prepare(spark: SparkSession, kernel: Callable) -> Broadcast:
+    """Broadcast a kernel, and ask for small batches unless the session has chosen their size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return spark.sparkContext.broadcast(_ByValue(kernel))
