@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from salesprep.functions.columns import named
 from salesprep.llm.components import connected_components
-from salesprep.llm.selection import keep_representatives, row_key
+from salesprep.llm.selection import keep_representatives, possibly_among, row_key
 from salesprep.llm.tasks import Columns, text_function, text_of, text_slices
 from salesprep.storage.outputs import materialize
 
@@ -108,6 +108,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         .selectExpr("anchor", "flips")
     )
     residents = housed.selectExpr("home AS anchor", "fingerprint AS resident")
+    # Nearly all anchors stand empty. A bounded bitmap keeps visits to those out of the shuffle.
+    visits = possibly_among(visits, F.col("anchor"), residents.select("anchor"))
     meetings = visits.join(residents.hint("shuffle_hash"), "anchor")
     is_at_home = F.expr("bit_count(flips) <= 1 AND flips != 1")
     return (
