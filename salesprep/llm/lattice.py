@@ -1,10 +1,12 @@
 """A unigram model over subword pieces, and sums over all the ways to spell a word with them."""
 
 from array import array
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from math import exp, inf, log, log1p
+from os.path import commonprefix
 from typing import Self
 
 from sentencepiece import SentencePieceProcessor
@@ -57,44 +59,68 @@ class PieceModel:
         """The same pieces, each with its probability multiplied by ``factor``."""
         return type(self)({piece: score + log(factor) for piece, score in self.log_probs.items()})
 
-    def log_likelihood(self, word: bytes) -> float:
-        """The log of the summed probability of all the word's segmentations."""
-        return self._forward(b" " + word)[-1]
-
-    def count_pieces(self, word: bytes, occurrences: int, counts: dict[bytes, float]) -> None:
-        """Add to ``counts`` how often each piece is expected in these occurrences of the word."""
-        text, lookup = b" " + word, self._prefixes.get
-        size, forward = len(text), self._forward(text)
-        flow = array("d", [0]) * size + array("d", [occurrences])
-        for start in reversed(range(size)):
-            for end in range(start + 1, size + 1):
-                score = lookup(piece := text[start:end])
-                if score is None:
-                    break
-                if score > -inf:
-                    expected = flow[end] * exp(forward[start] + score - forward[end])
-                    flow[start] += expected
-                    counts[piece] += expected
+    def log_likelihoods(self, words: Iterable[bytes]) -> Iterator[float]:
+        """For each word, the log of the summed probability of all its segmentations."""
+        lattice = _Lattice(self._endings)
+        for word in words:
+            lattice.move_to(b" " + word)
+            yield lattice.forward[-1]
+
+    def expected_uses(self, counts: Iterable[tuple[bytes, int]]) -> dict[bytes, float]:
+        """How often each piece is expected in so many occurrences of these words."""
+        lattice = _Lattice(self._endings)
+        for word, occurrences in counts:
+            lattice.move_to(b" " + word)
+            lattice.flow[-1] += occurrences
+        lattice.move_to(b"")
+        return lattice.uses
 
     @cached_property
-    def _prefixes(self) -> dict[bytes, float]:
-        """The pieces and, at probability 0, their beginnings, which tell a search to go on."""
-        beginnings = {piece[:end]: -inf for piece in self.log_probs for end in range(1, len(piece))}
-        return beginnings | self.log_probs
-
-    def _forward(self, text: bytes) -> array:
-        """For each position, the log probability of all segmentations of the text before it."""
-        size, lookup = len(text), self._prefixes.get
-        forward = array("d", [0]) + array("d", [-inf]) * size
-        for start in range(size):
-            so_far = forward[start]
-            for end in range(start + 1, size + 1):
-                score = lookup(text[start:end])
-                if score is None:
-                    break
+    def _endings(self) -> dict[bytes, float]:
+        """The pieces and, at probability 0, their endings, which tell a search to go on."""
+        endings = {piece[start:]: -inf for piece in self.log_probs for start in range(len(piece))}
+        return endings | self.log_probs
+
+
+class _Lattice:
+    """The lattice of one text after another. Sorted texts share most of it with their neighbours.
+
+    ``forward`` has, for each position, the log probability of all segmentations up to it.
+    ``flow`` has the expected number of paths through it that are not yet credited to ``uses``.
+    """
+
+    def __init__(self, endings: Mapping[bytes, float]) -> None:
+        self.lookup, self.text = endings.get, b""
+        self.forward, self.flow, self.uses = array("d", [0]), array("d", [0]), defaultdict(float)
+
+    def move_to(self, text: bytes) -> None:
+        shared = len(commonprefix([self.text, text]))
+        self._retreat(shared)
+        self.text = text
+        self._advance(shared)
+
+    def _advance(self, shared: int) -> None:
+        """The forward recursion, in log space."""
+        text, lookup, forward = self.text, self.lookup, self.forward
+        for end in range(shared + 1, len(text) + 1):
+            total, start = -inf, end - 1
+            while start >= 0 and (score := lookup(text[start:end])) is not None:
                 if score > -inf:
-                    new, old = so_far + score, forward[end]
-                    if new < old:
-                        new, old = old, new
-                    forward[end] = new + log1p(exp(old - new))
-        return forward
+                    path = forward[start] + score
+                    larger, smaller = (path, total) if path > total else (total, path)
+                    total = larger + log1p(exp(smaller - larger))
+                start -= 1
+            forward.append(total)
+            self.flow.append(0)
+
+    def _retreat(self, shared: int) -> None:
+        """Drop the positions after ``shared``, passing their flow back along the last pieces."""
+        text, lookup, forward, flow = self.text, self.lookup, self.forward, self.flow
+        for end in range(len(text), shared, -1):
+            total, paths, start = forward.pop(), flow.pop(), end - 1
+            while paths and start >= 0 and (score := lookup(piece := text[start:end])) is not None:
+                if score > -inf:
+                    expected = paths * exp(forward[start] + score - total)
+                    flow[start] += expected
+                    self.uses[piece] += expected
+                start -= 1

@@ -1,15 +1,16 @@
 """Scoring documents by their marginal probability under a subword unigram model.
 
 No piece spans two words, so a document's lattice is the product of its words' lattices, and
-each distinct word of the corpus needs the forward recursion just once. The scores of frequent
-words are broadcast. All other words meet their scores in a join, which so has no hot keys.
+each distinct word of the corpus needs the forward recursion just once. The words are sorted, so
+that they share the work on common beginnings. The scores of frequent words are broadcast. All
+other words meet their scores in a join, which therefore has no hot keys.
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import accumulate, repeat
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +74,7 @@ def score_likelihood(
     ).first()
     mass = trained + ends + SMOOTHING * (known + (ends > 0) + 1)
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, distinct // WORDS_PER_TASK)
-    spread = words.repartition(tasks, "word")
+    spread = words.repartitionByRange(tasks, "word").sortWithinPartitions("word")
     model, end_chance = _fit(pieces, spread, ends, corpus_weight)
     scored = map_batches(
         spread, partial(_score_words, model), "word binary, seen long, trained long, score double"
@@ -180,14 +181,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _expect_pieces(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    uses = defaultdict(float)
-    for batch in batches:
-        for word, occurrences in zip(batch["word"].to_pylist(), batch["trained"].to_pylist()):
-            model.count_pieces(word, occurrences, uses)
+    counts = (zip(batch["word"].to_pylist(), batch["trained"].to_pylist()) for batch in batches)
+    uses = model.expected_uses(chain.from_iterable(counts))
     yield {"piece": list(uses), "uses": list(uses.values())}
 
 
 def _score_words(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        natural = np.fromiter(map(model.log_likelihood, batch["word"].to_pylist()), float)
+        natural = np.fromiter(model.log_likelihoods(batch["word"].to_pylist()), float)
         yield dict(zip(batch.column_names, batch.columns), score=natural / math.log(10))

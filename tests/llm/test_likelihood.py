@@ -1,7 +1,7 @@
 """Lattice sums against enumeration, and document scores against a plain computation."""
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -28,9 +28,9 @@ def segmentations(text: bytes) -> list[list[bytes]]:
 def plain_scores(rows: list[tuple], is_held_out, pieces: PieceModel, weight: float) -> list[tuple]:
     texts = [(name, (text or "").encode().lower().split()) for name, text in rows]
     counts = Counter(w for name, words in texts if not is_held_out(name) for w in [*words, None])
-    total, uses = counts.total(), defaultdict(float)
+    total, uses = counts.total(), Counter()
     for word in filter(None, counts):
-        pieces.count_pieces(word, counts[word], uses)
+        uses.update(pieces.expected_uses([(word, counts[word])]))
     end = (counts[None] + 1) / (sum(uses.values()) + counts[None] + 2)
     model = pieces.blended(uses, weight).scaled(1 - end)
     mass = total + 0.1 * (len(counts) + 1)
@@ -42,7 +42,7 @@ def plain_scores(rows: list[tuple], is_held_out, pieces: PieceModel, weight: flo
             sum(counts[word] > 0 for word in [*words, None]),
             total,
             sum(math.log10((counts[word] + 0.1) / mass) for word in [*words, None]),
-            (sum(map(model.log_likelihood, words)) + math.log(end)) / math.log(10),
+            (sum(model.log_likelihoods(words)) + math.log(end)) / math.log(10),
         )
         for name, words in texts
     )
@@ -53,24 +53,29 @@ def assert_same_scores(found: list[tuple], expected: list[tuple]) -> None:
     np.testing.assert_allclose([row[5:] for row in found], [row[5:] for row in expected], 1e-9)
 
 
-@pytest.mark.parametrize("word", [b"a", b"bb", b"abab", b"ababbaabab"])
-def test_the_recursions_sum_over_all_segmentations(word):
-    ways = [(way, math.prod(map(TOY.get, way))) for way in segmentations(b" " + word)]
-    total, uses = sum(chance for _, chance in ways), defaultdict(float)
-    assert TOY_MODEL.log_likelihood(word) == pytest.approx(math.log(total))
-    TOY_MODEL.count_pieces(word, 3, uses)
-    for piece in TOY:
-        assert uses[piece] == pytest.approx(3 * sum(w.count(piece) * p for w, p in ways) / total)
+@pytest.mark.parametrize("order", [list, sorted])
+def test_the_recursions_sum_over_all_segmentations(order):
+    words = order([b"abab", b"a", b"bb", b"ababbaabab", b"abab", b"abb"])
+    totals, uses = [], Counter()
+    for word in words:
+        ways = [(way, math.prod(map(TOY.get, way))) for way in segmentations(b" " + word)]
+        totals.append(sum(chance for _, chance in ways))
+        for piece in TOY:
+            uses[piece] += 3 * sum(way.count(piece) * chance for way, chance in ways) / totals[-1]
+    assert list(TOY_MODEL.log_likelihoods(words)) == pytest.approx(np.log(totals))
+    assert dict(TOY_MODEL.expected_uses((word, 3) for word in words)) == pytest.approx(dict(uses))
 
 
 def test_a_very_long_word_does_not_underflow():
-    assert TOY_MODEL.log_likelihood(b"b" * 100_000) == pytest.approx(100_001 * math.log(0.1))
+    (score,) = TOY_MODEL.log_likelihoods([b"b" * 100_000])
+    assert score == pytest.approx(100_001 * math.log(0.1))
 
 
 def test_a_vocabulary_becomes_a_distribution_that_spells_any_bytes(pieces):
     for model in (pieces, pieces.blended({b" the": 5.0}, 0.5)):
         assert sum(map(math.exp, model.log_probs.values())) == pytest.approx(1)
-    assert -math.inf < pieces.log_likelihood(b"\x00\xff\x01") < pieces.log_likelihood(b"the")
+    noise, word = pieces.log_likelihoods([b"\x00\xff\x01", b"the"])
+    assert -math.inf < noise < word
 
 
 def test_sample_documents_match_a_plain_computation(spark, small_source, pieces):
