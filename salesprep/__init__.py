@@ -40,15 +40,17 @@ from salesprep.session import build_session
 from salesprep.sources.inference import infer_table
 from salesprep.sources.tables import read_table
 from salesprep.storage.outputs import materialize
+from salesprep.storage.runs import StaleOutputError
 from salesprep.storage.versioned import read_versioned, superseded_paths
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "Lags",
     "Rolling",
     "Scaler",
     "Series",
+    "StaleOutputError",
     "Trend",
     "add_calendar",
     "add_cycles",
