@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from salesprep.functions.columns import named
 from salesprep.storage.outputs import materialize
 
-# The bitmap has at most 2^20 words of 64 bits, whatever the number of keys.
+# The bitmap takes 8 MB at most, whatever the number of keys. A row holds a page of its words.
 BITMAP_BITS = 1 << 26
+PAGE_WORDS = 64
 
 
 def possibly_among(rows: DataFrame, key: Column, keys: DataFrame, how: str = "semi") -> DataFrame:
@@ -16,15 +17,14 @@ def possibly_among(rows: DataFrame, key: Column, keys: DataFrame, how: str = "se
     A broadcast bitmap of hashed keys decides. It never misses a key, and lets more and more
     other rows through as it fills.
     """
-
-    def word_and_bit(value: Column) -> tuple[Column, Column]:
-        slot = F.pmod(F.xxhash64(value), F.lit(BITMAP_BITS)).cast("int")
-        return F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), slot % 64)
-
-    word, bit = word_and_bit(keys[0])
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    word, bit = word_and_bit(key)
-    is_set = (word == bitmap["_word"]) & (bitmap["_bits"].bitwiseAND(bit) != 0)
+    page, word, bit = _slot(keys[0])
+    words = keys.groupBy(page.alias("_page"), word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    sparse = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("sparse")
+    dense = f"transform(sequence(0, {PAGE_WORDS - 1}), n -> coalesce(try_element_at(sparse, n), 0))"
+    bitmap = words.groupBy("_page").agg(sparse).selectExpr("_page", f"{dense} AS _bits")
+
+    page, word, bit = _slot(key)
+    is_set = (page == bitmap["_page"]) & (bitmap["_bits"][word].bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, how)
 
 
@@ -48,3 +48,10 @@ def keep_representatives(docs: DataFrame, key: Column, decisions: DataFrame) ->
     suspects = possibly_among(docs, key, keys).select(key.alias("id"), F.struct("*").alias("row"))
     survivors = suspects.dropDuplicates(["id"]).join(contested.where("NOT kept"), "id", "anti")
     return possibly_among(docs, key, keys, "anti").union(survivors.select("row.*"))
+
+
+def _slot(key: Column) -> tuple[Column, Column, Column]:
+    """A key's page of the bitmap, its word there, and the mask of its bit."""
+    slot = F.pmod(F.xxhash64(key), F.lit(BITMAP_BITS)).cast("int")
+    word, mask = F.shiftright(slot, 6), F.call_function("shiftleft", F.expr("1L"), slot % 64)
+    return F.call_function("div", word, F.lit(PAGE_WORDS)), word % PAGE_WORDS, mask

@@ -29,7 +29,7 @@ ODD_ROWS = [
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """id label rank row size score words word kept count fingerprint component_id
-    spans held_out length start offset draw copies weight digest vector cell _word _bits _found"""
+    spans held_out length start offset draw copies weight digest vector cell _page _bits _found"""
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
