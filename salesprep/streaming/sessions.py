@@ -14,10 +14,9 @@ def stream_session(spark: SparkSession, settings: Mapping[str, str] | None = Non
     never merged or split, so Spark's default of 200 is too many for one machine and too few for
     a large cluster.
     """
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    per_core = {PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}
-    for key, value in {**per_core, **spark.conf.getAll, **(settings or {})}.items():
-        if inherited.get(key) != value:
-            session.conf.set(key, value)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    if session.conf.get(PARTITIONS_SETTING, None) is None:
+        session.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    for key, value in (settings or {}).items():
+        session.conf.set(key, value)
     return session

@@ -6,13 +6,14 @@ from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 
 from salesprep.plans import incremental, streams
 from salesprep.plans.streams_sql import STREAM_MERGE_SALES_INVENTORY
 from salesprep.sources import records
 from salesprep.storage.folders import Folder
 from salesprep.streaming.feeds import ArrivalFeed
-from salesprep.streaming.sessions import PARTITIONS_SETTING
+from salesprep.streaming.sessions import PARTITIONS_SETTING, stream_session
 from tests import odd_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import column
@@ -109,6 +110,14 @@ def test_state_has_a_partition_per_core_unless_the_session_chooses(spark, odd_so
     assert session.conf.get(PARTITIONS_SETTING, None) is None
 
 
+def test_a_stream_session_inherits_all_settings_and_leaks_none(spark):
+    fixed = {"spark.checkpoint.dir": "hdfs:///scratch"}
+    caller = SparkSession(spark.sparkContext, spark.newSession()._jsparkSession, fixed)
+    own = stream_session(caller, {"spark.salesprep.example": "1"})
+    assert own.conf.get("spark.checkpoint.dir") == "hdfs:///scratch"
+    assert caller.conf.get("spark.salesprep.example", None) is None
+
+
 def test_salting_keys_that_are_crowded_in_either_stream_changes_no_pair(
     spark, tiny_chunks, tmp_path
 ):
