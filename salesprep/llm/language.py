@@ -93,6 +93,7 @@ class LanguageIdentifier:
             sample.select("label", "rank", features["vector"].alias("vector"))
             .join(F.broadcast(entrants), "label")
             .where("rank <= quota")
+            .repartitionById(max(1, len(contests)), "machine")
             .groupBy("machine")
             .applyInArrow(_train_machine, "machine int, weights binary")
         )
