@@ -85,19 +85,17 @@ class MultiIndex:
         spark, total = self.entries.sparkSession, int(self.cell_sizes.sum())
         depth = total if recall == 1 else max(k + 1, self.depth_for(k, recall))
         most_rows = max(1, MAX_SHARD_COMPONENTS // self.codebooks.dimension)
-        shard_rows = min(sizing.chunk_rows(spark, total), most_rows)
+        cores = spark.sparkContext.defaultParallelism
+        shard_rows = sizing.configured_chunk_rows(spark) or min(total // cores + 1, most_rows)
         probes = map_batches(
-            _usable(queries, self.id_column, self.vector_column).repartition(
-                spark.sparkContext.defaultParallelism, "id"
-            ),
+            _usable(queries, self.id_column, self.vector_column).repartition(cores, "id"),
             partial(_probe, self.codebooks, self.cell_sizes, depth, shard_rows),
             "shard long, id long, vector array<double>, cells array<int>",
         )
         together = self._sharded(shard_rows).unionByName(probes, allowMissingColumns=True)
         tasks = math.ceil((total + 1) / shard_rows)
-        entries_first = together.repartition(tasks, "shard").sortWithinPartitions(
-            "shard", F.isnull("cell")
-        )
+        by_shard = together.repartitionById(tasks, F.col("shard").cast("int"))
+        entries_first = by_shard.sortWithinPartitions("shard", F.isnull("cell"))
         rerank = partial(_rerank, self.codebooks.dimension, k)
         best = _top(map_batches(entries_first, rerank, MATCH_FIELDS), k)
         return best.withColumnRenamed("id", self.id_column)
