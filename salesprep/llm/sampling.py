@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_CLASSES = 256
+DRAW = "_draw"
 DRAWS = 1 << 48
 
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` distinct rows, chosen by a hash of their ``id``."""
-    ids = rows.agg(F.approx_count_distinct(_draw())).first()[0]
-    likely = rows.where(_draw() < _cutoff(ids, limit)).distinct()
-    return likely.orderBy(_draw(), F.xxhash64(*rows.columns)).limit(limit)
+    """At most ``limit`` distinct rows, chosen by a hash of their ``id``, or else of all values."""
+    drawn = _with_draws(rows)
+    ids = drawn.agg(F.approx_count_distinct(DRAW)).first()[0]
+    likely = drawn.where(F.col(DRAW) < _cutoff(ids, limit)).distinct()
+    return likely.orderBy(DRAW, F.xxhash64(*rows.columns)).limit(limit).drop(DRAW)
 
 
 def bounded_sample_by_label(rows: DataFrame, limit: int) -> tuple[DataFrame, list]:
@@ -19,19 +21,25 @@ def bounded_sample_by_label(rows: DataFrame, limit: int) -> tuple[DataFrame, lis
 
     The rows get their ``rank`` in the draw, from 1. Over ``MAX_CLASSES`` labels are an error.
     """
-    rows = rows.where(F.isnotnull("label"))
-    sizes = rows.groupBy("label").agg(F.approx_count_distinct(_draw())).take(MAX_CLASSES + 1)
+    drawn = _with_draws(rows.where(F.isnotnull("label")))
+    sizes = drawn.groupBy("label").agg(F.approx_count_distinct(DRAW)).take(MAX_CLASSES + 1)
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"there are more than {MAX_CLASSES} different labels")
     cutoffs = [F.when(F.col("label") == label, _cutoff(ids, limit)) for label, ids in sizes]
-    likely = rows.where(_draw() < F.coalesce(*cutoffs, F.lit(0))).distinct()
-    order = Window.partitionBy("label").orderBy(_draw(), F.xxhash64(*rows.columns))
-    ranked = likely.withColumn("rank", F.row_number().over(order))
+    likely = drawn.where(F.col(DRAW) < F.coalesce(*cutoffs, F.lit(0))).distinct()
+    order = Window.partitionBy("label").orderBy(DRAW, F.xxhash64(*rows.columns))
+    ranked = likely.withColumn("rank", F.row_number().over(order)).drop(DRAW)
     return ranked.where(F.col("rank") <= limit), [label for label, _ in sizes]
 
 
-def _draw() -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(DRAWS))
+def _with_draws(rows: DataFrame) -> DataFrame:
+    """Two branches, so that a count of the draws reads other columns only where ids are null."""
+
+    def draw(*columns: str) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(DRAWS))
+
+    by_id = rows.where("id IS NOT NULL").withColumn(DRAW, draw("id"))
+    return by_id.union(rows.where("id IS NULL").withColumn(DRAW, draw(*rows.columns)))
 
 
 def _cutoff(ids: int, limit: int) -> int:
