@@ -26,9 +26,9 @@ from salesprep.storage.outputs import materialize
 SMOOTHING = 0.1
 COUNTED_WORDS = 500_000
 WORDS_PER_TASK = 200_000
-# The broadcast holds at most this many words of at most this many bytes: 16 MB in all.
-FREQUENT_WORDS = 1 << 18
-FREQUENT_WORD_BYTES = 32
+# The broadcast has this many slots for words, 16 MB with their scores. A long word takes several.
+FREQUENT_SLOTS = 1 << 18
+SLOT_BYTES = 32
 
 SUMS = ("n_known", "base_score", "score")
 
@@ -125,13 +125,14 @@ def _sum_over_words(rows: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def _most_frequent(scored: DataFrame) -> pa.Table:
-    """The short words above the lowest power-of-two count that keeps them within the limit."""
-    limit = min(sizing.configured_chunk_rows(scored.sparkSession) or FREQUENT_WORDS, FREQUENT_WORDS)
-    short, band = scored.where(F.length("word") <= FREQUENT_WORD_BYTES), F.floor(F.log2("seen"))
-    bands = sorted(short.groupBy(band).count().collect(), reverse=True)
+    """The words seen most often per slot, down to the lowest power of two at which all fit."""
+    limit = min(sizing.configured_chunk_rows(scored.sparkSession) or FREQUENT_SLOTS, FREQUENT_SLOTS)
+    slots = F.ceil(F.length("word") / SLOT_BYTES)
+    band = F.floor(F.log2(F.col("seen") / slots))
+    bands = sorted(scored.groupBy(band).agg(F.sum(slots)).collect(), reverse=True)
     so_far = accumulate(size for _, size in bands)
     fitting = [level for (level, _), size in zip(bands, so_far) if size <= limit]
-    return short.where(band.isin(fitting)).select("word", *SUMS).toArrow()
+    return scored.where(band.isin(fitting)).select("word", *SUMS).toArrow()
 
 
 class _FrequentWords:

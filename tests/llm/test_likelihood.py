@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesprep.llm import PieceModel, jobs, read_vocabulary, score_likelihood
-from tests.llm.corpora import ODD_ROWS, in_order, rows_of, stored_rows
+from salesprep.storage.outputs import materialize
+from tests.llm.corpora import ODD_ROWS, from_rows, in_order, rows_of, stored_rows
 
 TOY = {b" ": 0.1, b"a": 0.2, b"b": 0.1, b" a": 0.2, b"ab": 0.2, b"ba": 0.1, b"abab": 0.1}
 TOY_MODEL = PieceModel({piece: math.log(chance) for piece, chance in TOY.items()})
@@ -91,5 +92,20 @@ def test_odd_rows_match_when_most_words_take_the_join(odd_docs, pieces, tiny_chu
     assert_same_scores(rows_of(found), expected)
 
 
+def test_a_frequent_long_word_stays_out_of_the_join(spark, pieces, tiny_chunks, monkeypatch):
+    ruler, stored = "-" * 80, []
+    rows = [(name, f"{ruler} word{name}") for name in range(60)]
+
+    def recorded(table):
+        stored.append(materialize(table))
+        return stored[-1]
+
+    monkeypatch.setattr("salesprep.llm.likelihood.materialize", recorded)
+    found = rows_of(score_likelihood(from_rows(spark, rows), pieces))
+    assert_same_scores(found, plain_scores(rows, lambda _: False, pieces, 0.5))
+    joined = Counter(bytes(word) for row in stored[-1].collect() for word in row.rare)
+    assert joined == {b"word%d" % name: 1 for name in range(60)}
+
+
 def test_no_rows(no_docs, pieces):
     assert score_likelihood(no_docs, pieces).collect() == []
