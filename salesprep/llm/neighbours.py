@@ -5,13 +5,14 @@ pairs by summed distance, and the entries of the cells that it passes are rerank
 Cells are read whole, and how far to walk is measured against brute force instead of fixed.
 
 Cells lie side by side in shards of bounded size, and a crowded cell spans several. A query
-travels only to the shards that hold its cells, where it streams past their entries.
+travels only to the shards that hold its cells, where it streams past their entries. Of many
+copies of one vector it meets just those that can win, so copies cost no quadratic work.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from itertools import groupby
 from typing import Self
 
@@ -25,6 +26,7 @@ from salesprep import sizing
 from salesprep.functions.columns import named
 from salesprep.llm.codebooks import Codebooks, lengths
 from salesprep.llm.sampling import bounded_sample
+from salesprep.llm.selection import possibly_among
 from salesprep.llm.tasks import Columns, map_batches
 from salesprep.storage.outputs import materialize
 
@@ -37,7 +39,7 @@ MATCH_FIELDS = "query_id long, id long, score double"
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Stored ``entries`` (id, vector, cell), their codebooks and the size of each cell.
+    """Stored ``entries`` (id, vector, cell) and their codebooks.
 
     A row takes no part if its id is null or its vector is null, zero or holds a null or
     non-finite component. Shorter vectors are padded with zeros. Repeated rows count once, and
@@ -46,7 +48,6 @@ class MultiIndex:
 
     entries: DataFrame
     codebooks: Codebooks
-    cell_sizes: np.ndarray
     id_column: str
     vector_column: str
 
@@ -68,10 +69,15 @@ class MultiIndex:
         codebooks = Codebooks.fit(sample if total else np.ones((1, dimension)), centroids)
         fields = "id long, vector array<double>, cell int"
         entries = materialize(map_batches(usable, partial(_file_entries, codebooks), fields))
-        counted = entries.groupBy("cell").count().toArrow()
-        cell_sizes = np.zeros(codebooks.cell_count, np.int64)
-        cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-        return cls(entries, codebooks, cell_sizes, id_column, vector_column)
+        return cls(entries, codebooks, id_column, vector_column)
+
+    @cached_property
+    def cell_sizes(self) -> np.ndarray:
+        """The number of entries in each cell."""
+        counted = self.entries.groupBy("cell").count().toArrow()
+        sizes = np.zeros(self.codebooks.cell_count, np.int64)
+        sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+        return sizes
 
     def search(self, queries: DataFrame, k: int, *, recall: float = 0.98) -> DataFrame:
         """The ``k`` nearest found for each query: ``query_id``, ``rank``, the id and ``score``.
@@ -82,23 +88,24 @@ class MultiIndex:
         """
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("k must be at least 1, and recall above 0 and at most 1")
-        spark, total = self.entries.sparkSession, int(self.cell_sizes.sum())
-        depth = total if recall == 1 else max(k + 1, self.depth_for(k, recall))
-        most_rows = max(1, MAX_SHARD_COMPONENTS // self.codebooks.dimension)
-        cores = spark.sparkContext.defaultParallelism
-        shard_rows = sizing.configured_chunk_rows(spark) or min(total // cores + 1, most_rows)
-        probes = map_batches(
-            _usable(queries, self.id_column, self.vector_column).repartition(cores, "id"),
-            partial(_probe, self.codebooks, self.cell_sizes, depth, shard_rows),
-            "shard long, id long, vector array<double>, cells array<int>",
-        )
-        together = self._sharded(shard_rows).unionByName(probes, allowMissingColumns=True)
-        tasks = math.ceil((total + 1) / shard_rows)
-        by_shard = together.repartitionById(tasks, F.col("shard").cast("int"))
-        entries_first = by_shard.sortWithinPartitions("shard", F.isnull("cell"))
-        rerank = partial(_rerank, self.codebooks.dimension, k)
-        best = _top(map_batches(entries_first, rerank, MATCH_FIELDS), k)
-        return best.withColumnRenamed("id", self.id_column)
+        return self.contenders(k)._search(queries, k, recall)
+
+    def contenders(self, k: int) -> Self:
+        """The index without the copies of a vector that are among no query's ``k`` nearest.
+
+        Copies tie, so those with the ``k + 1`` smallest ids beat the rest even if one of them is
+        the query itself. Each task sends on that many at most, and other vectors are not shuffled.
+        """
+        key = F.xxhash64("vector")
+        counts = self.entries.groupBy(key.alias("key")).count()
+        repeated = materialize(counts.where(F.col("count") > k + 1).select("key"))
+        if repeated.isEmpty():
+            return self
+        place = F.row_number().over(Window.partitionBy("cell", "vector").orderBy("id"))
+        copies = possibly_among(self.entries, key, repeated).withColumn("place", place)
+        first = copies.where(F.col("place") <= k + 1).drop("place")
+        others = possibly_among(self.entries, key, repeated, "anti")
+        return replace(self, entries=materialize(others.union(first)))
 
     def depth_for(self, k: int, recall: float, trials: int = 200) -> int:
         """How many entries a walk must pass to find that share of the true neighbours.
@@ -127,6 +134,25 @@ class MultiIndex:
         hits = truth.join(found.withColumnRenamed(self.id_column, "id"), ["query_id", "id"], "semi")
         return hits.count() / wanted if (wanted := truth.count()) else 1.0
 
+    def _search(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
+        spark, total = self.entries.sparkSession, int(self.cell_sizes.sum())
+        depth = total if recall == 1 else max(k + 1, self.depth_for(k, recall))
+        most_rows = max(1, MAX_SHARD_COMPONENTS // self.codebooks.dimension)
+        cores = spark.sparkContext.defaultParallelism
+        shard_rows = sizing.configured_chunk_rows(spark) or min(total // cores + 1, most_rows)
+        probes = map_batches(
+            _usable(queries, self.id_column, self.vector_column).repartition(cores, "id"),
+            partial(_probe, self.codebooks, self.cell_sizes, depth, shard_rows),
+            "shard long, id long, vector array<double>, cells array<int>",
+        )
+        together = self._sharded(shard_rows).unionByName(probes, allowMissingColumns=True)
+        tasks = math.ceil((total + 1) / shard_rows)
+        by_shard = together.repartitionById(tasks, F.col("shard").cast("int"))
+        entries_first = by_shard.sortWithinPartitions("shard", F.isnull("cell"))
+        rerank = partial(_rerank, self.codebooks.dimension, k)
+        best = _top(map_batches(entries_first, rerank, MATCH_FIELDS), k)
+        return best.withColumnRenamed("id", self.id_column)
+
     def _brute_force(self, queries: pa.Table, k: int) -> DataFrame:
         scan = partial(_scan, queries.select(["id", "vector"]), self.codebooks.dimension, k)
         return _top(map_batches(self.entries, scan, MATCH_FIELDS), k)

@@ -40,15 +40,31 @@ def test_clustered_vectors_need_only_a_short_walk(spark):
     assert index.measure_recall(queries, index.search(queries, 5), 5) >= 0.9
 
 
-def test_a_full_walk_is_exact_when_a_crowded_cell_spans_shards(spark, tiny_chunks):
-    drawn = np.random.default_rng(1).normal(size=(150, 7)).tolist()
-    vectors = {name: drawn[name if name % 3 else 0] for name in range(150)}
+@pytest.mark.parametrize("spread", [0, 0.01], ids=["copies", "near copies"])
+def test_a_full_walk_is_exact_when_a_crowded_cell_spans_shards(spark, tiny_chunks, spread):
+    drawn = np.random.default_rng(1).normal(size=(150, 7))
+    drawn[::3] = drawn[0] + spread * drawn[::3]
+    vectors = dict(enumerate(drawn.tolist()))
     rows = table(spark, list(vectors.items()))
     found = MultiIndex.build(rows).search(rows.where("vec_id < 12"), 4, recall=1).collect()
     expected = [other for name in range(12) for other in brute_force(vectors, name, 4)]
     assert [row.vec_id for row in sorted(found)] == expected
 
 
+def test_queries_meet_only_the_copies_that_can_win(spark):
+    drawn = np.random.default_rng(3).normal(size=(300, 6)).tolist()
+    vectors = {name: drawn[name if name % 3 else name % 2 * 3] for name in range(300)}
+    rows = table(spark, list(vectors.items()))
+    index = MultiIndex.build(rows)
+    left = sorted(row.id for row in index.contenders(4).entries.collect())
+    assert index.cell_sizes.sum() == 300
+    assert left == [name for name in vectors if name % 3 or name < 30]
+
+    found = index.search(rows.where("vec_id % 5 = 0"), 4, recall=1).collect()
+    expected = [other for name in range(0, 300, 5) for other in brute_force(vectors, name, 4)]
+    assert [row.vec_id for row in sorted(found)] == expected
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     usable = [(10, [1.0, 0.0]), (11, [3e200, 4e200]), (12, [2e-200]), (12, [2e-200]), (None, [1.0])]
