@@ -3,11 +3,13 @@
 Each source is owed words in proportion to its weight. One that would need more than
 ``max_epochs`` passes is clamped there, and its excess is shared among the others by weight
 until every target is feasible. A source that is owed 2.4 times its size then gives every
-document twice, and a seeded 40% of its words once more.
+document twice, and a seeded 40% of its words once more. For that, documents are taken in the
+order of their draws, and at the very end those that would overshoot give way to later ones.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from salesprep.storage.outputs import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 # Draws have 63 bits. Their top 12 split every source, however large, into ordered buckets.
 BUCKET_SHIFT = 51
+# A source's last gap is closed from a range of draws that holds about this many documents.
+LOOKAHEAD = 128
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -44,9 +48,10 @@ class Mixture:
         return self._with_copies(self._rows).select("row", copies).select("row.*")
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
-        copies = F.expr("int(whole_epochs) + if(draw <= last_draw, 1, 0)")
+        is_drawn = "draw <= last_draw OR array_contains(closing_draws, draw)"
+        copies = F.expr(f"int(whole_epochs) + if({is_drawn}, 1, 0)")
         planned = join_on(rows, self.sources, ["source"]).withColumn("copies", copies)
-        return planned.drop("draw", "whole_epochs", "last_draw")
+        return planned.drop("draw", "whole_epochs", "last_draw", "closing_draws")
 
 
 def mix_sources(
@@ -64,8 +69,8 @@ def mix_sources(
 
     ``weights`` maps sources to weights, 0 for those it lacks, or is a sequence that is dealt
     again and again to the sources in code-point order, null last. Documents are taken whole,
-    at most ``max_epochs`` times, and a source misses its target by at most half a document.
-    If every source is clamped, the mix is smaller than asked.
+    at most ``max_epochs`` times. A source misses its target by at most half a document, and
+    as a rule by a few words. If every source is clamped, the mix is smaller than asked.
 
     A null source is a source. A null or empty text has size 0 and long texts count in full.
     Rows with the same id and text are drawn together, as one document, and a null id is drawn
@@ -82,12 +87,15 @@ def mix_sources(
     size = F.regexp_count(text, F.lit(WORD)).cast("long").alias("size")
     measured = materialize(docs.select(named(id_column).alias("id"), source, size, draw))
 
-    sizes = materialize(measured.groupBy("source").agg(F.sum("size").alias("source_size")))
+    totals = F.sum("size").alias("source_size"), F.approx_count_distinct("draw").alias("documents")
+    sizes = materialize(measured.groupBy("source").agg(*totals))
     weighted = materialize(_with_weights(sizes, weights))
     targets = weighted.withColumn("target", _water_fill(weighted, share, max_epochs)).withColumn(
         "whole_epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)")
     )
-    sources = materialize(join_on(targets, _last_draws(measured, targets), ["source"]))
+    ends = materialize(join_on(targets, _last_draws(measured, targets), ["source"]))
+    closed = join_on(ends, _closing_draws(measured, ends), ["source"])
+    sources = materialize(closed.drop("documents", "gap"))
     return Mixture(sources, measured, docs.select(F.struct("*").alias("row"), source, draw))
 
 
@@ -114,7 +122,7 @@ def _water_fill(sources: DataFrame, share: float, max_epochs: int) -> Column:
 
 
 def _last_draws(measured: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source, the draw up to which its documents make up the fractional epoch.
+    """Per source, the draw up to which its documents fit the fractional epoch, and the gap left.
 
     Word counts per bucket locate the bucket where that epoch ends. Only this one is sorted.
     """
@@ -134,11 +142,41 @@ def _last_draws(measured: DataFrame, targets: DataFrame) -> DataFrame:
         .agg(F.max("bucket").alias("bucket"), F.min("owed").alias("owed"))
     )
     draws = join_on(bucketed, ends, ["source", "bucket"], "inner").groupBy(*ends.columns, "draw")
-    fits = words_before("draw") + F.col("words") / 2 < F.col("owed")
-    reached = F.when(fits, F.col("draw")).otherwise(F.shiftleft("bucket", BUCKET_SHIFT) - 1)
     return (
         draws.agg(words)
-        .select("source", reached.alias("reached"))
+        .withColumn("gap", F.col("owed") - words_before("draw") - F.col("words"))
         .groupBy("source")
-        .agg(F.max("reached").alias("last_draw"))
+        .agg(
+            F.expr(f"max(if(gap >= 0, draw, shiftleft(bucket, {BUCKET_SHIFT}) - 1)) AS last_draw"),
+            F.expr("min(if(gap >= 0, gap, owed)) AS gap"),
+        )
+    )
+
+
+def _closing_draws(measured: DataFrame, ends: DataFrame) -> DataFrame:
+    """Per source, those of its next draws that close its gap.
+
+    First come the ones that fit, in order. Then the smallest of the others, if it comes nearer.
+    """
+
+    def take(share_to_fit: float, taken: Column, doc: Column) -> Column:
+        fits = (doc.words * share_to_fit <= taken.gap) & ~F.array_contains(taken.draws, doc.draw)
+        gap, draws = taken.gap - doc.words, F.array_append(taken.draws, doc.draw)
+        return F.when(fits, F.struct(gap.alias("gap"), draws.alias("draws"))).otherwise(taken)
+
+    def upcoming(*order: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(*order)))
+
+    taken = F.struct("gap", F.array().cast("array<long>").alias("draws"))
+    taken = F.aggregate(upcoming("draw", "words"), taken, partial(take, 1.0))
+    taken = F.aggregate(upcoming("words", "draw"), taken, partial(take, 0.5))
+    return (
+        join_on(measured, ends, ["source"], "inner")
+        .where(f"draw > last_draw AND draw < last_draw + pow(2, 63) * {LOOKAHEAD} / documents")
+        .where("size > 0")
+        .groupBy("source", "gap", "draw")
+        .agg(F.sum("size").alias("words"))
+        .groupBy("source", "gap")
+        .agg(taken["draws"].alias("closing_draws"))
+        .drop("gap")
     )

@@ -46,6 +46,14 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
     assert found == pytest.approx(expected)
 
 
+def test_short_documents_close_the_gap_that_a_long_one_leaves(spark):
+    rows = [(n, "word " * (1000 if n % 20 == 0 else 30), f"s{n // 400}") for n in range(4000)]
+    report = mix_sources(from_rows(spark, rows, ", source string"), [1], share=1.4).report()
+    assert set(checked_targets(report.collect())) == {f"s{n}" for n in range(10)}
+    misses = report.groupBy("source").agg(F.expr("abs(sum(taken) - max(target))")).collect()
+    assert max(miss for _, miss in misses) <= 15
+
+
 def test_named_weights_and_a_budget_that_cannot_be_met(spark):
     mixture = mix_sources(corpus(spark, {"a": 10, "b": 10, None: 5}), {"a": 1, None: 9}, share=50)
     assert checked_targets(mixture.report().collect()) == {"a": 90, "b": 0, None: 45}
