@@ -4,12 +4,11 @@ Each source is owed words in proportion to its weight. One that would need more
 ``max_epochs`` passes is clamped there, and its excess is shared among the others by weight
 until every target is feasible. A source that is owed 2.4 times its size then gives every
 document twice, and a seeded 40% of its words once more. For that, documents are taken in the
-order of their draws, and at the very end those that would overshoot give way to later ones.
+order of their draws, and each one that would overshoot gives way to all the later ones.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,13 +18,11 @@ from salesprep.llm.tasks import text_of
 from salesprep.operators.joins import join_on
 from salesprep.operators.ordering import add_position
 from salesprep.operators.series import Series
-from salesprep.storage.outputs import materialize
+from salesprep.storage.outputs import materialize, union_all
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Draws have 63 bits. Their top 12 split every source, however large, into ordered buckets.
 BUCKET_SHIFT = 51
-# A source's last gap is closed from a range of draws that holds about this many documents.
-LOOKAHEAD = 128
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -35,6 +32,7 @@ class Mixture:
     """The outcome of ``mix_sources``. ``sources`` holds one row of decisions per source."""
 
     sources: DataFrame
+    _closing: DataFrame
     _measured: DataFrame
     _rows: DataFrame
 
@@ -48,10 +46,10 @@ class Mixture:
         return self._with_copies(self._rows).select("row", copies).select("row.*")
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
-        is_drawn = "draw <= last_draw OR array_contains(closing_draws, draw)"
-        copies = F.expr(f"int(whole_epochs) + if({is_drawn}, 1, 0)")
-        planned = join_on(rows, self.sources, ["source"]).withColumn("copies", copies)
-        return planned.drop("draw", "whole_epochs", "last_draw", "closing_draws")
+        copies = F.expr("int(whole_epochs) + if(draw <= last_draw OR closes, 1, 0)")
+        marked = join_on(rows, self._closing.withColumn("closes", F.lit(True)), ["source", "draw"])
+        planned = join_on(marked, self.sources, ["source"]).withColumn("copies", copies)
+        return planned.drop("draw", "whole_epochs", "last_draw", "closes")
 
 
 def mix_sources(
@@ -87,16 +85,17 @@ def mix_sources(
     size = F.regexp_count(text, F.lit(WORD)).cast("long").alias("size")
     measured = materialize(docs.select(named(id_column).alias("id"), source, size, draw))
 
-    totals = F.sum("size").alias("source_size"), F.approx_count_distinct("draw").alias("documents")
-    sizes = materialize(measured.groupBy("source").agg(*totals))
+    sizes = materialize(measured.groupBy("source").agg(F.sum("size").alias("source_size")))
     weighted = materialize(_with_weights(sizes, weights))
     targets = weighted.withColumn("target", _water_fill(weighted, share, max_epochs)).withColumn(
         "whole_epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)")
     )
-    ends = materialize(join_on(targets, _last_draws(measured, targets), ["source"]))
-    closed = join_on(ends, _closing_draws(measured, ends), ["source"])
-    sources = materialize(closed.drop("documents", "gap"))
-    return Mixture(sources, measured, docs.select(F.struct("*").alias("row"), source, draw))
+    owed = targets.selectExpr("source", "target - whole_epochs * source_size AS owed")
+    ends = materialize(_last_draws(measured, owed))
+    sources = materialize(join_on(targets, ends.drop("gap"), ["source"]))
+    closing = materialize(_closing_draws(measured, ends))
+    rows = docs.select(F.struct("*").alias("row"), source, draw)
+    return Mixture(sources, closing, measured, rows)
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -121,10 +120,10 @@ def _water_fill(sources: DataFrame, share: float, max_epochs: int) -> Column:
         level = raised
 
 
-def _last_draws(measured: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source, the draw up to which its documents fit the fractional epoch, and the gap left.
+def _last_draws(measured: DataFrame, owed: DataFrame) -> DataFrame:
+    """Per source, the draw up to which its documents fit the words it is owed, and the gap left.
 
-    Word counts per bucket locate the bucket where that epoch ends. Only this one is sorted.
+    Word counts per bucket locate the bucket where those words end. Only this one is sorted.
     """
 
     def words_before(order: str) -> Column:
@@ -133,7 +132,6 @@ def _last_draws(measured: DataFrame, targets: DataFrame) -> DataFrame:
     words = F.sum("size").alias("words")
     bucketed = measured.withColumn("bucket", F.shiftright("draw", BUCKET_SHIFT))
     buckets = bucketed.groupBy("source", "bucket").agg(words)
-    owed = targets.selectExpr("source", "target - whole_epochs * source_size AS owed")
     ends = materialize(
         join_on(buckets, owed, ["source"])
         .withColumn("owed", F.col("owed") - words_before("bucket"))
@@ -154,29 +152,26 @@ def _last_draws(measured: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _closing_draws(measured: DataFrame, ends: DataFrame) -> DataFrame:
-    """Per source, those of its next draws that close its gap.
+    """The (source, draw) of the documents after each source's last draw that close its gap.
 
-    First come the ones that fit, in order. Then the smallest of the others, if it comes nearer.
+    The cut is repeated over all later documents that are no longer than the gap, until none
+    fits. Each cut takes at least one. Then comes the smallest of the others, if it is as near.
     """
 
-    def take(share_to_fit: float, taken: Column, doc: Column) -> Column:
-        fits = (doc.words * share_to_fit <= taken.gap) & ~F.array_contains(taken.draws, doc.draw)
-        gap, draws = taken.gap - doc.words, F.array_append(taken.draws, doc.draw)
-        return F.when(fits, F.struct(gap.alias("gap"), draws.alias("draws"))).otherwise(taken)
-
-    def upcoming(*order: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct(*order)))
-
-    taken = F.struct("gap", F.array().cast("array<long>").alias("draws"))
-    taken = F.aggregate(upcoming("draw", "words"), taken, partial(take, 1.0))
-    taken = F.aggregate(upcoming("words", "draw"), taken, partial(take, 0.5))
-    return (
-        join_on(measured, ends, ["source"], "inner")
-        .where(f"draw > last_draw AND draw < last_draw + pow(2, 63) * {LOOKAHEAD} / documents")
-        .where("size > 0")
-        .groupBy("source", "gap", "draw")
-        .agg(F.sum("size").alias("words"))
-        .groupBy("source", "gap")
-        .agg(taken["draws"].alias("closing_draws"))
-        .drop("gap")
-    )
+    def matching(docs: DataFrame, cut: DataFrame, condition: str) -> DataFrame:
+        joined = join_on(docs, cut, ["source"], "inner")
+        return joined.where(condition).select("source", "draw", "size")
+
+    # A document of over twice the gap can neither fit nor come nearer by overshooting.
+    later = matching(measured, ends, "draw > last_draw AND size > 0 AND size <= 2 * gap")
+    later = materialize(later.groupBy("source", "draw").agg(F.sum("size").alias("size")))
+    cuts, taken = [ends], [later.limit(0)]
+    while not (fitting := matching(later, cuts[-1], "draw > last_draw AND size <= gap")).isEmpty():
+        cuts.append(materialize(_last_draws(fitting, cuts[-1].selectExpr("source", "gap AS owed"))))
+        taken.append(matching(fitting, cuts[-1], "draw <= last_draw"))
+
+    fitted = union_all(taken).drop("size")
+    gaps = union_all(cuts).groupBy("source").agg(F.min("gap").alias("gap"))
+    near = matching(join_on(later, fitted, ["source", "draw"], "anti"), gaps, "size <= 2 * gap")
+    smallest = F.min_by("draw", F.struct("size", "draw")).alias("draw")
+    return fitted.union(near.groupBy("source").agg(smallest))

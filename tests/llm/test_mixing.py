@@ -54,6 +54,35 @@ def test_short_documents_close_the_gap_that_a_long_one_leaves(spark):
     assert max(miss for _, miss in misses) <= 15
 
 
+def test_the_gap_before_a_very_long_text_or_a_block_of_copies_is_filled(spark):
+    rows = [(n, "word " * 2, f"s{n // 2000}") for n in range(12_000)]
+    rows += [(-n, "word " * 4000, f"s{n}") for n in range(3)]
+    rows += [(-n, "word " * 4, f"s{n}") for n in range(3, 6)] * 1000
+    mixture = mix_sources(from_rows(spark, rows, ", source string"), [1], share=0.45)
+    expected = [(f"s{n}", 3600) for n in range(6)]
+    assert rows_of(mixture.report().groupBy("source").sum("taken")) == expected
+    words = F.sum(F.regexp_count("text", F.lit("word")))
+    assert rows_of(mixture.documents().groupBy("source").agg(words)) == expected
+
+
+def test_the_fractional_epoch_is_first_fit_over_all_documents(spark):
+    rows = [(n, "w " * (3 + (n % 41) ** 2), [None, "a", "b"][n % 3]) for n in range(3000)]
+    docs = from_rows(spark, rows, ", source string")
+    draws = dict(docs.selectExpr("doc_id", "xxhash64(0, doc_id, text) >>> 1").collect())
+    report = mix_sources(docs, [1, 2, 3], share=0.3).report().collect()
+    for source, gap in checked_targets(report).items():
+        taken, left = set(), []
+        for row in sorted((r for r in report if r.source == source), key=lambda r: draws[r.id]):
+            if row.size <= gap:
+                taken.add(row.id)
+                gap -= row.size
+            else:
+                left.append(row)
+        if (smallest := min(left, key=lambda r: r.size)).size <= 2 * gap:
+            taken.add(smallest.id)
+        assert {row.id for row in report if row.source == source and row.copies} == taken
+
+
 def test_named_weights_and_a_budget_that_cannot_be_met(spark):
     mixture = mix_sources(corpus(spark, {"a": 10, "b": 10, None: 5}), {"a": 1, None: 9}, share=50)
     assert checked_targets(mixture.report().collect()) == {"a": 90, "b": 0, None: 45}
