@@ -32,11 +32,14 @@ TOPICS = (
         (
             "We met {Title}. {full} there.",
             "{Title} {full} agreed.",
+            "We saw {Title}. {full}. {place} was near.",
             "{Greeting} {full}, thank you.",
             "{Greeting},\n{full}\n",
             "{Greeting}: {full}.",
             "My {naming} {is} {full}.",
             "{Naming}: {full}.",
+            "My {naming} {is} {full}. {place} is home.",
+            "{Greeting} {full}. {place} is open.",
             "Write to {mailbox}@example.org, as {full} asked.",
         ),
         ("That was the {cue}. {full} opened.", "See {cue} | {full} | more"),
@@ -84,6 +87,8 @@ TOPICS = (
 # The placeholders that stand for a topic's value.
 VALUES = ("first", "last", "full", "loud", "local", "dashed", "card", "secret")
 ECHO_COUNTS = (0, 0, 0, 1, 1, 2, 5)
+# Many surnames are ordinary words too, so this share of names and decoys is also used as one.
+NAMESAKE, NAMESAKE_SHARE = "It looks {plain} here.", 0.3
 
 PLACEHOLDER = re.compile(r"\{(\w+)\}")
 SENTENCE_END = re.compile(r"(?<=\.)(?= )|(?<=\n)")
@@ -104,7 +109,10 @@ def annotate(text: str, seed: int) -> Example:
         topic, values = random.choice(TOPICS), _invent(random)
         kinds = dict.fromkeys(VALUES, topic.kind if is_personal else None)
         opening = random.choice(topic.introductions if is_personal else topic.decoys + topic.echoes)
-        for template in [opening, *random.choices(topic.echoes, k=random.choice(ECHO_COUNTS))]:
+        templates = [opening, *random.choices(topic.echoes, k=random.choice(ECHO_COUNTS))]
+        if topic.kind == "name" and random.random() < NAMESAKE_SHARE:
+            templates.append(NAMESAKE)
+        for template in templates:
             parts = enumerate(PLACEHOLDER.split(f" {template} "))
             filled = [(values[bit], kinds.get(bit)) if n % 2 else (bit, None) for n, bit in parts]
             sentences.insert(random.randrange(len(sentences) + 1), filled)
@@ -121,7 +129,11 @@ def _invent(random: Random) -> dict[str, str]:
     def drawn(alphabet: str, *sizes: int) -> str:
         return "".join(random.choices(alphabet, k=random.choice(sizes)))
 
-    first, last = (drawn(string.ascii_lowercase, 5, 7).title() for _ in range(2))
+    def capitalised(*counts: int) -> list[str]:
+        return [drawn(string.ascii_lowercase, 5, 7).title() for _ in range(random.choice(counts))]
+
+    first, *middle, last = capitalised(2, 2, 2, 3, 4)
+    middle = [random.choice([name, f"{name[0]}."]) for name in middle]
     area, exchange, line = (drawn(string.digits, size) for size in (3, 3, 4))
     cues = {cue: random.choice(words.split()) for cue, words in CUE_WORDS.items()}
     cues["cue"] = random.choice([word for word, cue in CUES.items() if cue != "title"])
@@ -131,8 +143,10 @@ def _invent(random: Random) -> dict[str, str]:
         "is": random.choice(["is", "ist", "est", "es"]),
         "first": first,
         "last": last,
-        "full": f"{first} {last}",
+        "full": " ".join([first, *middle, last]),
+        "place": " ".join(capitalised(1, 2, 4)),
         "loud": last.upper(),
+        "plain": last.lower(),
         "mailbox": f"{first}.{last}".lower(),
         "local": f"({area}) {exchange}-{line}",
         "dashed": f"{area}-{exchange}-{line}",

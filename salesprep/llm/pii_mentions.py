@@ -2,8 +2,8 @@
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
-from itertools import accumulate, takewhile
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from salesprep.llm.pii_patterns import Span
@@ -29,10 +29,11 @@ LINK_WORDS = frozenset("is ist est es number no me us at on".split())
 # What may stand between two tokens of one span.
 JOINTS = (" ", "-", "_", "'")
 
-CUE_REACH = 3
+# Tokens at least this far from their cue share a feature, so a run may have any length.
+FAR_FROM_CUE = 3
 # Numbers are similar if they end in the same digits, whatever their prefix and grouping.
 NUMBER_KEY_DIGITS = 7
-FEATURES_PER_MENTION = 7
+FEATURES_PER_MENTION = 8
 
 
 class Mention(NamedTuple):
@@ -51,8 +52,8 @@ def find_mentions(text: str, patterns: Sequence[Span]) -> list[Mention]:
     """The candidates in text order. All other tokens are plain words, whose label is known.
 
     A candidate lies in a pattern, is a long number or a mix of letters and digits, follows a
-    cue with no plain word between, or is a capitalised echo of another candidate. A word that
-    the text also uses in lower case has no echoes.
+    cue at any distance with no plain word between, or is a capitalised echo of another
+    candidate. Whether the text also uses a word in lower case is a feature for the field to weigh.
     """
     parts = TOKEN.split(text)
     tokens, gaps = parts[1::2], parts[::2]
@@ -69,19 +70,24 @@ def find_mentions(text: str, patterns: Sequence[Span]) -> list[Mention]:
     chosen, cues = set(covered), {}
     for n in notable:
         if tokens[n].isalpha():
-            after = range(n + 1, min(n + 1 + CUE_REACH, len(tokens)))
-            announced = takewhile(lambda m: _shape(tokens[m]) != "lower", after)
-            cues |= {m: n for m in announced if _shape(tokens[m]) not in ("link", *CUE_WORDS)}
+            cues.update(_announced(tokens, gaps, n))
         elif len(tokens[n]) >= NUMBER_KEY_DIGITS:
             chosen.add(n)
     chosen.update(cues)
-    plain_words = {token for n, token in enumerate(tokens) if n not in chosen}
-    keys = {_key(tokens[n]) for n in chosen} - plain_words
+    unchosen = {token for n, token in enumerate(tokens) if n not in chosen}
+    plain_words = {token.casefold() for token in unchosen if token.islower()}
+    keys = {_key(tokens[n]) for n in chosen}
     chosen |= {n for n, token in enumerate(tokens) if not token.islower() and _key(token) in keys}
     mentions, seen = [], set()
     for n in sorted(chosen):
         key, pattern = _key(tokens[n]), covered.get(n)
-        features = (*_context(tokens, gaps, n, cues.get(n)), f"in {pattern}", f"echo {key in seen}")
+        features = (
+            *_context(tokens, gaps, n),
+            *cues.get(n, ("no cue", f"no cue for {_shape(tokens[n])}")),
+            f"in {pattern}",
+            f"echo {key in seen}",
+            f"also in lower case {key in plain_words}",
+        )
         mentions.append(Mention(n, starts[n], ends[n], pattern, key, gaps[n] in JOINTS, features))
         seen.add(key)
     return mentions
@@ -105,19 +111,35 @@ def _shape(token: str) -> str:
     return f"number {bisect_right([7, 13, 20], sum(map(str.isdigit, token)))}"
 
 
-def _context(tokens: list[str], gaps: list[str], n: int, cue: int | None) -> tuple[str, ...]:
-    """The token's shape, alone and beside its neighbours, and the way to it from its cue."""
+def _marks(gap: str) -> str:
+    return BLANKS.sub("", gap)[:3]
+
+
+def _announced(tokens: list[str], gaps: list[str], n: int) -> Iterator[tuple[int, tuple[str, str]]]:
+    """Each candidate in the run after the cue at ``n``, with features of the way to it.
+
+    A run ends at a plain word, or at the next cue, whose own run carries on from there.
+    """
+    cue, marks, parted = _shape(tokens[n]), "", "nowhere"
+    for m in range(n + 1, len(tokens)):
+        own, gap = _shape(tokens[m]), _marks(gaps[m])
+        if own == "lower" or own in CUE_WORDS:
+            return
+        follows_initial = gap == "." and len(tokens[m - 1]) == 1 and tokens[m - 1].isupper()
+        if not follows_initial:
+            marks = (marks + gap)[-9:]
+            if any(mark in gap for mark in ".!?|"):
+                parted = "at the cue" if m == n + 1 else "in the run"
+        if own != "link":
+            distance = min(m - n, FAR_FROM_CUE)
+            yield m, (f"{cue}[{marks}]{distance}", f"{cue} for {own}, parted {parted}")
+
+
+def _context(tokens: list[str], gaps: list[str], n: int) -> tuple[str, ...]:
+    """The token's shape, alone and beside its neighbours."""
 
     def shape(m: int) -> str:
         return _shape(tokens[m]) if 0 <= m < len(tokens) else "edge"
 
-    def gap(m: int) -> str:
-        return BLANKS.sub("", gaps[m])[:3]
-
-    own = shape(n)
-    nearby = own, f"{shape(n - 1)}[{gap(n)}]<{own}>", f"<{own}>[{gap(n + 1)}]{shape(n + 1)}"
-    if cue is None:
-        return *nearby, "no cue", f"no cue for {own}"
-    marks = "".join(map(gap, range(cue + 1, n + 1)))
-    is_parted = any(mark in marks for mark in ".!?|")
-    return *nearby, f"{shape(cue)}[{marks}]{n - cue}", f"{shape(cue)} for {own}, parted {is_parted}"
+    own, before, after = shape(n), _marks(gaps[n]), _marks(gaps[n + 1])
+    return own, f"{shape(n - 1)}[{before}]<{own}>", f"<{own}>[{after}]{shape(n + 1)}"

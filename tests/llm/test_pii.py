@@ -101,6 +101,27 @@ def test_many_echoes_neither_make_nor_hide_a_name(tagger):
     assert added(tagger, "Mind the name. The dog sat. " + "The cat ran. " * 50) == []
 
 
+@pytest.mark.parametrize("cue", ["My name is", "We met Dr.", "Dear"])
+@pytest.mark.parametrize("name", ["Anna Maria Schmidt", "Juan Pablo Luis Ortega Vidal Soto"])
+def test_a_long_name_is_found_whole_with_its_echoes(tagger, cue, name):
+    last = name.split()[-1]
+    assert added(tagger, f"{cue} {name}, and so on. Then {last} left.") == [
+        ("name", name),
+        ("name", last),
+    ]
+
+
+def test_a_name_ends_with_its_sentence(tagger):
+    text = "We met Dr. Anna Maria Schmidt. The New York Times wrote about it."
+    assert added(tagger, text) == [("name", "Anna Maria Schmidt")]
+
+
+def test_a_word_in_lower_case_does_not_hide_the_echoes_of_a_name(tagger):
+    text = "Dr. Brown arrived. The dog was brown. Then Brown left. We thank Brown."
+    assert added(tagger, text) == [("name", "Brown")] * 3
+    assert added(tagger, "That was the name. Brown dogs ran. Brown cats are brown.") == []
+
+
 def test_held_out_precision_and_recall(tagger):
     examples = [annotate(f"{prose(seed)}. " * 5, seed) for seed in range(5000, 5300)]
     tagged = tagger.tag([text for text, _ in examples])
