@@ -29,6 +29,8 @@ MIN_BATCHES = 2
 MAX_BATCHES = 1_000
 BATCH_ROWS_PER_CORE = 1_000_000
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+# Spark skips a new file that is this much older than the newest one seen, by default a week.
+MAX_FILE_AGE = "1000000d"
 
 # The column that says which file a row is from. A file that is written again is another file.
 FILE = "_file"
@@ -81,9 +83,10 @@ def read_growing(
 
 
 def _reader(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes a backlog in several batches, so that a stop loses little work."""
+    """A reader of files of any age, in several batches so that a stop loses little work."""
     limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return stream_session(spark).readStream.option("maxBytesPerTrigger", limit)
+    reader = stream_session(spark).readStream
+    return reader.options(maxBytesPerTrigger=limit, maxFileAge=MAX_FILE_AGE)
 
 
 class ArrivalFeed:

@@ -1,5 +1,7 @@
 """The streaming deduplication against SQL, across runs and under colliding digests."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,18 @@ def test_state_outlives_runs_and_stops(spark, tmp_path):
     assert any((output / "state" / "progress" / "state").rglob("*.changelog"))
 
 
+def test_a_later_run_takes_in_a_back_dated_file(spark, tmp_path):
+    folder, output = tmp_path / "documents.parquet", tmp_path / "out"
+    store_documents(folder / "recent.parquet", [(1, "ab"), (2, "cd")])
+    deduplicate_files(spark, str(folder), str(output))
+
+    store_documents(folder / "backfill.parquet", [(3, "a b"), (4, "e")])
+    os.utime(folder / "backfill.parquet", (1, 1))
+    decisions = deduplicate_files(spark, str(folder), str(output))
+    assert decisions.count() == 4
+    assert_matches_sql(decisions, tmp_path)
+
+
 def test_texts_that_share_a_digest_are_told_apart_by_their_bytes(spark, tmp_path):
     folder, output = tmp_path / "documents.parquet", tmp_path / "out"
     for run in range(2):
