@@ -10,6 +10,8 @@ Their matches are evidence for the field, and always stay in the result.
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from random import Random
 from typing import Self
 
 import numpy as np
@@ -59,11 +61,19 @@ class PiiTagger:
     ) -> Self:
         """Learn from a corpus without labelled spans, by annotating a sample of it.
 
-        At most ``examples`` documents are drawn by a hash of the id, and those of up to
-        ``max_example_length`` characters are collected. Empty texts make up the number.
+        At most ``examples`` documents are drawn by a hash of the id and split into passages of
+        up to ``max_example_length`` characters. They take turns to give a random passage until
+        there are ``examples``. Only if the passages run out do empty texts make up the number.
         """
+        if max_example_length < 1:
+            raise ValueError(f"a passage needs at least one character, not {max_example_length}")
         rows = docs.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
-        sample = bounded_sample(rows, examples).where(F.length("text") <= max_example_length)
+        kernel = partial(_split_block, max_example_length)
+        split = text_function(docs.sparkSession, kernel, "passages array<string>")
+        passages = bounded_sample(rows, examples).select(
+            F.posexplode(split(F.col("text"))["passages"]).alias("turn", "text")
+        )
+        sample = passages.orderBy("turn", F.xxhash64("text")).limit(examples)
         texts = sorted(row.text for row in sample.collect())
         texts += [""] * (examples - len(texts))
         return cls.train([annotate(text, seed) for seed, text in enumerate(texts)])
@@ -108,6 +118,24 @@ class PiiTagger:
         return {"text": list(map(_masked, texts, self.tag(texts)))}
 
 
+def _split_block(length: int, block: list[bytes]) -> Columns:
+    return {"passages": [_passages(text.decode(errors="replace"), length) for text in block]}
+
+
+def _passages(text: str, length: int) -> list[str]:
+    """All of a text in a repeatable random order, cut after sentences or words where it can be."""
+    passages, start = [], 0
+    while start < len(text):
+        end, middle = start + length, start + length // 2
+        if end < len(text):
+            sentence = max(text.rfind(mark, middle, end) for mark in (". ", "\n"))
+            end = sentence + 1 or text.rfind(" ", middle, end) + 1 or end
+        passages.append(text[start:end])
+        start = end
+    Random(text).shuffle(passages)
+    return passages
+
+
 def _label(mention: Mention, spans: Sequence[Span]) -> int:
     touching = (kind for kind, start, end in spans if start < mention.end and mention.start < end)
     return LABELS.index(next(touching, None))

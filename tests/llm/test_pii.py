@@ -134,6 +134,23 @@ def test_held_out_precision_and_recall(tagger):
     assert len(found & truth) > 0.93 * max(len(found), len(truth))
 
 
+@pytest.mark.parametrize(("count", "sources"), [(30, 20), (4, 4)])
+def test_long_texts_fill_the_sample_with_their_passages(spark, monkeypatch, count, sources):
+    texts = [" ".join(f"Text {n} has line {line}." for line in range(3000)) for n in range(count)]
+    sample = []
+
+    def record(text: str, seed: int):
+        sample.append(text)
+        return annotate(text, seed)
+
+    monkeypatch.setattr("salesprep.llm.pii.annotate", record)
+    PiiTagger.fit(documents(spark, texts), examples=20)
+    assert len(set(sample) - {""}) == 20
+    assert all(len(passage) <= 10_000 and passage.endswith(".") for passage in sample)
+    assert all(passage in texts[int(passage.split()[1])] for passage in sample)
+    assert len({passage.split()[1] for passage in sample}) == sources
+
+
 def test_beliefs_are_close_to_exact_marginals_on_a_loop():
     random = np.random.default_rng(0)
     field = Crf(random.normal(size=(4, 3)), random.normal(0, 0.4, (2, 3, 3)))
