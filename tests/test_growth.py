@@ -5,12 +5,34 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from salesprep.operators.samples import cut_samples
 from salesprep.operators.series_features import Rolling, Trend, add_series_features
+from salesprep.plans import training_sets
+from salesprep.tuning import PARTITIONS_SETTING
 from tests.helpers import IN_ORDER, executed_plan, series_of
 
 SLIDING_AGGREGATE = re.compile(r"(avg|stddev_samp|collect_list)\([^\n]*windowspec")
+WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The tables that are written during the test, in which small inputs count as large."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        tables.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    monkeypatch.setattr("salesprep.storage.folders.Folder.size_of", lambda *_: 44 * 1024 * 1024)
+    return tables
+
+
+def settings_of(tables, name: str) -> set[int]:
+    return {int(df.sparkSession.conf.get(name)) for df in tables}
 
 
 def test_narrow_frames_and_short_runs_are_not_aggregated_anew_for_each_row(spark):
@@ -42,3 +64,11 @@ def test_short_and_long_runs_keep_their_gaps_alike(spark, lookback):
     assert [(row.x, row.y) for row in samples] == [
         (values[at - lookback : at], values[at : at + 2]) for at in range(lookback, 69)
     ]
+
+
+def test_samples_are_written_unsorted_and_the_callers_session_stays(spark, odd_source, written):
+    before = spark.conf.getAll
+    assert training_sets.product_training_set(spark, odd_source).sparkSession is spark
+    assert min(settings_of(written, WRITERS_SETTING)) > 2
+    assert settings_of(written, PARTITIONS_SETTING) == {11}
+    assert spark.conf.getAll == before
