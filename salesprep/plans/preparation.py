@@ -27,6 +27,7 @@ from salesprep.sources.catalog import (
 from salesprep.sources.tables import read_table, read_tables
 from salesprep.storage.outputs import union_all
 from salesprep.storage.runs import open_run
+from salesprep.tuning import bounded_tasks
 
 # The tables that run_all_preparation writes, with the amount that its summary checks.
 AMOUNTS = {
@@ -118,6 +119,7 @@ def prepare_forecast_horizon(spark: SparkSession, source: str) -> DataFrame:
     return add_calendar(retail.zero_markdowns(weeks)).drop(*retail.WEEKLY_IDS)
 
 
+@bounded_tasks(DEPT_SALES, STORE_FEATURES, PRODUCT_SALES, INVENTORY)
 def run_all_preparation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Validate and prepare both data sets, write the results and summarise them as stored.
 

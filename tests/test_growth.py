@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from salesprep.operators import quality
 from salesprep.operators.samples import cut_samples
 from salesprep.operators.series_features import Rolling, Trend, add_series_features
 from salesprep.plans import training_sets
@@ -72,3 +73,14 @@ def test_samples_are_written_unsorted_and_the_callers_session_stays(spark, odd_s
     assert min(settings_of(written, WRITERS_SETTING)) > 2
     assert settings_of(written, PARTITIONS_SETTING) == {11}
     assert spark.conf.getAll == before
+
+
+def test_only_rows_that_may_have_a_copy_are_compared_in_full(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("id % 2 AS k", "nullif(id % 2990, 4) AS v", "'a' AS `a.b`")
+    assert quality._possibly_repeated(rows).count() == 20
+    for bits in (quality.DIGEST_BITS, 3):
+        monkeypatch.setattr(quality, "DIGEST_BITS", bits)
+        counts = quality.count_duplicates(rows, by=["k"]).collect()
+        assert sorted(counts) == [(0, 1500, 5), (1, 1500, 5)]
+    values = series_of(spark, [0.0, -0.0, None, float("nan"), 1]).drop("i")
+    assert quality.count_duplicates(values).collect() == [(5, 2)]
