@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from salesprep.operators import quality
 from salesprep.operators.samples import cut_samples
 from salesprep.operators.series_features import Rolling, Trend, add_series_features
-from salesprep.plans import training_sets
+from salesprep.plans import streams, training_sets
 from salesprep.tuning import PARTITIONS_SETTING
 from tests.helpers import IN_ORDER, executed_plan, series_of
 
@@ -84,3 +84,13 @@ def test_only_rows_that_may_have_a_copy_are_compared_in_full(spark, monkeypatch)
         assert sorted(counts) == [(0, 1500, 5), (1, 1500, 5)]
     values = series_of(spark, [0.0, -0.0, None, float("nan"), 1]).drop("i")
     assert quality.count_duplicates(values).collect() == [(5, 2)]
+
+
+def test_seen_keys_lie_on_disk_in_partitions_that_follow_the_input(
+    spark, odd_source, written, tmp_path
+):
+    session, store = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    session.conf.unset(store)
+    streams.stream_duplicate_counts(session, odd_source, str(tmp_path))
+    assert spark.read.load(str(tmp_path / "progress"), "state-metadata").first().numPartitions == 11
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
