@@ -94,3 +94,15 @@ def test_seen_keys_lie_on_disk_in_partitions_that_follow_the_input(
     streams.stream_duplicate_counts(session, odd_source, str(tmp_path))
     assert spark.read.load(str(tmp_path / "progress"), "state-metadata").first().numPartitions == 11
     assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
+
+
+@pytest.mark.parametrize(
+    "job", ["approx_split_at_date", "chronological_split", "chronological_split_by_store"]
+)
+def test_the_sides_of_a_split_are_written_without_sorting_them(spark, odd_source, tmp_path, job):
+    getattr(training_sets, job)(spark, odd_source, str(tmp_path))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(at).physicalPlanDescription() for at in reversed(range(runs.size())))
+    plan = next(plan for plan in plans if "WriteFiles" in plan and str(tmp_path) in plan)
+    assert not re.search(r"table#\d+ ASC", plan)
