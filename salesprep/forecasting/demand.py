@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesprep.forecasting.relative import clipped, raised, robust_target, stored_model, uplift
-from salesprep.operators.samples import LOOKAHEAD, LOOKBACK, consecutive_runs
+from salesprep.operators.samples import LOOKAHEAD, LOOKBACK, consecutive_runs, run_values
 from salesprep.operators.series import Series
 from salesprep.storage.outputs import Output
 
@@ -17,6 +17,7 @@ RECENT_LIMIT = 1.0
 # Days outside this range of uplift are returns or bulk orders, and weigh less.
 USUAL_UPLIFT = (-1.0, 5.0)
 
+DAY_COLUMNS = ("date", "discount", "quantity")
 INPUTS = ("recent", "extra_discount", *[f"weekday_{day}" for day in range(1, 7)])
 
 
@@ -28,17 +29,24 @@ def describe_samples(sales: DataFrame, series: Series) -> DataFrame:
     days = sales.withColumns(
         {"quantity": F.col("quantity").cast("double"), "discount": clipped(F.col("discount"), 1.0)}
     )
-    runs = consecutive_runs(days, series, ["date", "discount", "quantity"], LOOKBACK + LOOKAHEAD)
-    inputs = F.slice("run.quantity", 1, LOOKBACK)
-    last = F.slice("run.quantity", LOOKBACK - RECENT_ROWS + 1, RECENT_ROWS)
-    recent = uplift(_trimmed_mean(last, RECENT_ROWS, 1), F.col("level"))
-    return runs.withColumn("level", _trimmed_mean(inputs, LOOKBACK, TRIMMED_ROWS)).select(
+    runs = consecutive_runs(days, series, DAY_COLUMNS, LOOKBACK + LOOKAHEAD)
+    inputs = run_values("quantity", range(LOOKBACK))
+    samples = runs.select(
+        *series.keys,
+        "sample_id",
+        F.sort_array(F.array(*inputs)).alias("_inputs"),
+        F.sort_array(F.array(*inputs[-RECENT_ROWS:])).alias("_last"),
+        (sum(run_values("discount", range(LOOKBACK))) / LOOKBACK).alias("usual_discount"),
+        F.array(*[_target(LOOKBACK + step) for step in range(LOOKAHEAD)]).alias("targets"),
+    )
+    recent = uplift(_trimmed_mean("_last", RECENT_ROWS, 1), F.col("level"))
+    return samples.withColumn("level", _trimmed_mean("_inputs", LOOKBACK, TRIMMED_ROWS)).select(
         *series.keys,
         "sample_id",
         "level",
         clipped(recent, RECENT_LIMIT).alias("recent"),
-        (_sum(F.slice("run.discount", 1, LOOKBACK)) / LOOKBACK).alias("usual_discount"),
-        F.slice("run", LOOKBACK + 1, LOOKAHEAD).alias("targets"),
+        "usual_discount",
+        "targets",
     )
 
 
@@ -78,10 +86,10 @@ def _inputs(target: Column) -> dict[str, Column]:
     return dict(zip(INPUTS, values + [(weekday == day).cast("int") for day in range(1, 7)]))
 
 
-def _trimmed_mean(values: Column, length: int, trimmed: int) -> Column:
-    kept = length - 2 * trimmed
-    return _sum(F.slice(F.sort_array(values), trimmed + 1, kept)) / kept
+def _target(place: int) -> Column:
+    return F.struct(*[F.col("run")[place][name].alias(name) for name in DAY_COLUMNS])
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _trimmed_mean(in_order: str, length: int, trimmed: int) -> Column:
+    kept = range(trimmed, length - trimmed)
+    return sum(F.get(in_order, place) for place in kept) / len(kept)

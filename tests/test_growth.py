@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from salesprep.forecasting import demand
 from salesprep.operators import quality
 from salesprep.operators.samples import cut_samples
 from salesprep.operators.series_features import Rolling, Trend, add_series_features
@@ -106,3 +107,15 @@ def test_the_sides_of_a_split_are_written_without_sorting_them(spark, odd_source
     plans = (runs.apply(at).physicalPlanDescription() for at in reversed(range(runs.size())))
     plan = next(plan for plan in plans if "WriteFiles" in plan and str(tmp_path) in plan)
     assert not re.search(r"table#\d+ ASC", plan)
+
+
+def test_demand_samples_are_summarised_without_collecting_or_folding_runs(spark):
+    days = series_of(spark, [900, *range(1, 37)]).selectExpr(
+        "i", "v AS quantity", "0.25D AS discount", "DATE '2024-01-01' + int(i) AS date"
+    )
+    samples = demand.describe_samples(days, IN_ORDER)
+    plan = executed_plan(samples)
+    assert not SLIDING_AGGREGATE.search(plan) and "lambda" not in plan
+    (sample,) = samples.collect()
+    assert (sample.level, sample.recent, sample.usual_discount) == (15.5, 10.5 / 15.5, 0.25)
+    assert [target.quantity for target in sample.targets] == list(range(30, 37))
