@@ -12,6 +12,8 @@ from salesprep.operators import quality
 from salesprep.operators.samples import cut_samples
 from salesprep.operators.series_features import Rolling, Trend, add_series_features
 from salesprep.plans import streams, training_sets
+from salesprep.storage.folders import Folder
+from salesprep.streaming.feeds import ArrivalFeed
 from salesprep.tuning import PARTITIONS_SETTING
 from tests.helpers import IN_ORDER, executed_plan, series_of
 
@@ -119,3 +121,14 @@ def test_demand_samples_are_summarised_without_collecting_or_folding_runs(spark)
     (sample,) = samples.collect()
     assert (sample.level, sample.recent, sample.usual_discount) == (15.5, 10.5 / 15.5, 0.25)
     assert [target.quantity for target in sample.targets] == list(range(30, 37))
+
+
+@pytest.mark.parametrize("batches", [1, 7, 8])
+def test_a_row_finds_its_batch_without_a_walk_over_all_batches(spark, written, tmp_path, batches):
+    rows = spark.range(batches).selectExpr(
+        "id", "timestampadd(DAY, id, TIMESTAMP_NTZ '2024-01-01') AS received_at"
+    )
+    feed = ArrivalFeed(Folder(spark, tmp_path), rows, batches)
+    found = [(batch, row.id) for batch in feed.deliver() for row in feed.read(batch).collect()]
+    assert found == [(n, n) for n in range(batches)]
+    assert "lambda" not in executed_plan(written[0])
