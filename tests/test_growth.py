@@ -11,7 +11,7 @@ from salesprep.forecasting import demand
 from salesprep.operators import quality
 from salesprep.operators.samples import cut_samples
 from salesprep.operators.series_features import Rolling, Trend, add_series_features
-from salesprep.plans import streams, training_sets
+from salesprep.plans import incremental, streams, training_sets
 from salesprep.storage.folders import Folder
 from salesprep.streaming.feeds import ArrivalFeed
 from salesprep.tuning import PARTITIONS_SETTING
@@ -132,3 +132,14 @@ def test_a_row_finds_its_batch_without_a_walk_over_all_batches(spark, written, t
     found = [(batch, row.id) for batch in feed.deliver() for row in feed.read(batch).collect()]
     assert found == [(n, n) for n in range(batches)]
     assert "lambda" not in executed_plan(written[0])
+
+
+def test_a_larger_backlog_does_not_rewrite_the_features_more_often(
+    spark, odd_source, tmp_path, monkeypatch
+):
+    rows = spark.read.parquet(f"{odd_source}/product_sales.parquet").count()
+    per_core = rows / (6 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr("salesprep.streaming.feeds.BATCH_ROWS_PER_CORE", per_core)
+    refreshed = incremental.refresh_features_incrementally(spark, odd_source, str(tmp_path))
+    assert refreshed.count() == rows
+    assert Folder(spark, tmp_path / "features").numbered("version") == [0, 1, 2]
