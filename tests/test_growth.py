@@ -11,7 +11,7 @@ from salesprep.forecasting import demand
 from salesprep.operators import quality
 from salesprep.operators.samples import cut_samples
 from salesprep.operators.series_features import Rolling, Trend, add_series_features
-from salesprep.plans import incremental, streams, training_sets
+from salesprep.plans import features, incremental, streams, training_sets
 from salesprep.storage.folders import Folder
 from salesprep.streaming.feeds import ArrivalFeed
 from salesprep.tuning import PARTITIONS_SETTING
@@ -143,3 +143,9 @@ def test_a_larger_backlog_does_not_rewrite_the_features_more_often(
     refreshed = incremental.refresh_features_incrementally(spark, odd_source, str(tmp_path))
     assert refreshed.count() == rows
     assert Folder(spark, tmp_path / "features").numbered("version") == [0, 1, 2]
+
+
+def test_the_feature_table_shares_lags_in_tasks_that_follow_the_input(spark, odd_source, written):
+    features.product_feature_table(spark, odd_source)
+    assert not SLIDING_AGGREGATE.search(executed_plan(written[0]))
+    assert settings_of(written, PARTITIONS_SETTING) == {11}
