@@ -11,7 +11,7 @@ from salesprep.forecasting import demand
 from salesprep.operators import quality
 from salesprep.operators.samples import cut_samples
 from salesprep.operators.series_features import Rolling, Trend, add_series_features
-from salesprep.plans import features, incremental, streams, training_sets
+from salesprep.plans import features, incremental, profiling, streams, training_sets
 from salesprep.storage.folders import Folder
 from salesprep.streaming.feeds import ArrivalFeed
 from salesprep.tuning import PARTITIONS_SETTING
@@ -149,3 +149,12 @@ def test_the_feature_table_shares_lags_in_tasks_that_follow_the_input(spark, odd
     features.product_feature_table(spark, odd_source)
     assert not SLIDING_AGGREGATE.search(executed_plan(written[0]))
     assert settings_of(written, PARTITIONS_SETTING) == {11}
+
+
+@pytest.mark.parametrize(("chosen", "used"), [("1g", 16 << 20), ("1m", 1 << 20)])
+def test_keys_are_counted_in_tasks_of_bounded_size(spark, odd_source, written, chosen, used):
+    session, split_size = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.conf.set(split_size, chosen)
+    profiling.duplicate_key_counts(session, odd_source)
+    assert settings_of(written, split_size) == {used}
+    assert settings_of(written, PARTITIONS_SETTING) == {11}
